@@ -1,0 +1,40 @@
+"""Filling the gaps of the noon sheet from the climate file."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metrotrek.functions.years import known_months, month_columns, year_of
+from metrotrek.operators.reshape import highest_by_month
+from metrotrek.operators.weather import climate_normals
+from metrotrek.sources.batch_table import BatchTable
+from metrotrek.sources.schemas import METRO
+from metrotrek.sources.sheets import Sheets
+from metrotrek.sources.storage import output_folder
+
+
+def weather_backfill_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the noon sheet as ``noon_backfilled`` and upsert daily maxima into it, keeping entered values."""
+    sheets = Sheets(spark, source)
+    table = BatchTable(spark, f"{output_folder(spark, output)}/noon_backfilled", METRO)
+    entered = highest_by_month({"noon": sheets["weather_noon"]}, METRO)
+    table.replace(entered.selectExpr(*METRO, *month_columns("noon"), "0 AS filled_cells", "false AS inserted"))
+    table.apply(backfilled_rows(table.read(), sheets["city_climate"]))
+    return table.read()
+
+
+def backfilled_rows(stored: DataFrame, climate: DataFrame) -> DataFrame:
+    """The rows that the climate file changes: stored metros with a gap it can fill, and metros it adds."""
+    normals = climate_normals(climate.where("variable = 'daily_max'"), ["daily_max"])
+    merged = year_of("coalesce({month}, daily_max[{index}])")
+    return (
+        normals.join(stored, METRO, "left")
+        .withColumns({"merged": merged, "gained": known_months(merged) - known_months(year_of())})
+        .where("gained > 0")
+        .selectExpr(
+            *METRO,
+            *month_columns("merged"),
+            "zeroifnull(filled_cells) + gained AS filled_cells",
+            "coalesce(inserted, true) AS inserted",
+        )
+    )

@@ -1,0 +1,97 @@
+"""Each state's count of visited goals, kept up to date from monthly batches of edits."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metrotrek.functions.dates import utc_day
+from metrotrek.operators.edits import EDIT_ORDER, deciding_edits, supersedes
+from metrotrek.operators.joins import has_key
+from metrotrek.operators.metros import goal_metros, with_visited
+from metrotrek.sources.batch_table import BatchTable
+from metrotrek.sources.schemas import METRO
+from metrotrek.sources.sheets import Sheets
+from metrotrek.sources.storage import concurrently, output_folder
+
+
+class StateProgress:
+    """The status of every goal, and the state counts after every month.
+
+    A month writes only the goals that it changes and adds their net effect to the counts before it.
+    Months are applied in calendar order; one that was applied before is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._status = BatchTable(spark, f"{folder}/goal_status", METRO)
+        self._counts = BatchTable(spark, f"{folder}/state_progress")
+
+    def start(self, roster: DataFrame, visits: DataFrame) -> None:
+        """Store the status and the counts that the sheets alone give, unless that has been done."""
+        goals = with_visited(goal_metros(roster), visits)
+        unedited = "CAST(NULL AS struct<edited_at: timestamp, edit_id: bigint>) AS applied"
+        self._status.apply(goals.selectExpr(*METRO, unedited, "int(is_visited) AS visited", "0 AS change"), 0)
+        counts = self._status.changes(0).groupBy("state_id")
+        counts = counts.agg(F.count("*").alias("goals"), F.sum("visited").alias("visited"))
+        self._counts.apply(counts.selectExpr("date(NULL) AS batch_month", "*", "0L AS visited_change"), 0)
+
+    def refresh(self, edits: DataFrame, month: dt.date) -> None:
+        """Apply the edits that arrived in the month beginning on that day."""
+        batch = month.toordinal()
+        deciding = deciding_edits(edits)
+        visited = F.isnotnull("is_legacy").cast("int")
+        changed = (
+            deciding.join(self._status.read(matching=edits.select(*METRO).distinct()), METRO)
+            .where(supersedes("applied"))
+            .select(
+                *METRO,
+                F.struct(*EDIT_ORDER).alias("applied"),
+                visited.alias("visited"),
+                (visited - F.col("visited")).alias("change"),
+            )
+        )
+        self._status.apply(changed, batch)
+        before = self._counts.changes(self._counts.last_batch).select("state_id", "goals", "visited")
+        net = self._status.changes(batch).select("state_id", "change")
+        change = F.zeroifnull(F.sum("change"))
+        after = (
+            before.unionByName(net, allowMissingColumns=True)
+            .groupBy(F.lit(month).alias("batch_month"), "state_id")
+            .agg(
+                F.sum("goals").alias("goals"),
+                (F.sum("visited") + change).alias("visited"),
+                change.alias("visited_change"),
+            )
+        )
+        self._counts.apply(after, batch)
+
+    def read(self) -> DataFrame:
+        """The counts after each month."""
+        return self._counts.read().where("batch_month IS NOT NULL")
+
+
+def state_progress_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Refresh each state's count of visited goals for every UTC month in which edits arrived.
+
+    Stores ``goal_status`` and ``state_progress``. A later run on the same folder adds only later months.
+    """
+    sheets = Sheets(spark, source)
+    edits = sheets["visit_edits"].where(has_key(METRO))
+    progress = StateProgress(spark, output_folder(spark, output))
+    months, _ = concurrently(
+        spark,
+        lambda: edits.agg(F.collect_set(F.trunc(utc_day("synced_at"), "month"))).first()[0],
+        lambda: progress.start(sheets["msa_roster"], sheets["msa_visit"]),
+    )
+    for month in sorted(months):
+        progress.refresh(_arrived_in(edits, month), month)
+    return progress.read()
+
+
+def _arrived_in(edits: DataFrame, month: dt.date) -> DataFrame:
+    """Plain bounds on the timestamp let the scan skip the parts of the log that hold other months."""
+    start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
+    end = (start + dt.timedelta(days=31)).replace(day=1)
+    return edits.where((F.col("synced_at") >= start) & (F.col("synced_at") < end))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrotrek.functions import comfort
@@ -26,10 +26,14 @@ def by_sheet(metro_readings: DataFrame) -> DataFrame:
     return metro_readings.selectExpr("*", stacked).drop("noon", "dusk")
 
 
+def has_all_readings() -> Column:
+    """Whether all twelve months of both ``noon`` and ``dusk`` are known; never null."""
+    return F.array_min(year_of("noon[{index}] IS NOT NULL AND dusk[{index}] IS NOT NULL"))
+
+
 def complete_profiles(metro_readings: DataFrame) -> DataFrame:
     """The metros that have all 24 readings, as ``profile``: the twelve noons, then the twelve dusks."""
-    profiles = metro_readings.withColumn("profile", F.concat("noon", "dusk")).drop("noon", "dusk")
-    return profiles.where(F.forall("profile", lambda reading: reading.isNotNull()))
+    return metro_readings.where(has_all_readings()).withColumn("profile", F.concat("noon", "dusk")).drop("noon", "dusk")
 
 
 def yearly_scores(metro_readings: DataFrame) -> DataFrame:

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrotrek.functions import forests
+from metrotrek.functions.forests import lowest_connected
 from metrotrek.operators.graph.network import both_ways
 from metrotrek.operators.joins import lookup
 from metrotrek.sources.storage import RollingTable, materialize, measured
 
+# The helper travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(forests)
+
+# A task follows the links of this many Arrow batches at a time: a million links, by default.
+_BATCHES_AT_A_TIME = 100
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``group`` to the nodes: a label shared by exactly the nodes that links connect, in either direction.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves to the smallest hash among
-    itself and its neighbours. The graph shrinks by a constant share per step, even if it is one long chain.
-    xxhash64 is one-to-one on a single 64-bit number, so different nodes never share a hash.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves to the smallest hash among the
+    nodes that any one task sees it connected to, which include all its neighbours. The graph shrinks by a
+    constant share per step at least, even if it is one long chain. xxhash64 is one-to-one on a single 64-bit
+    number, so different nodes never share a hash.
     """
     state = RollingTable(links.sparkSession)
     merges = []
@@ -26,8 +39,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         links, figures = measured(ends.where("node != neighbour").distinct(), state.store, links=F.count("*"))
         if figures["links"] == 0:
             return _final_groups(nodes, merges)
-        parent = F.min(F.least(F.xxhash64("node"), F.xxhash64("neighbour")))
-        merges.append(materialize(both_ways(links).groupBy("node").agg(parent.alias("parent"))))
+        merges.append(materialize(_parents_within_tasks(links).groupBy("node").agg(F.min("parent").alias("parent"))))
         links = _between_parents(links, merges[-1])
 
 
@@ -57,6 +69,20 @@ def communities(
         links = _between_parents(links, parents)
 
 
+def _parents_within_tasks(links: DataFrame) -> DataFrame:
+    """Each task's offers of a ``parent``: the smallest hash that its own share of the links connects a node to."""
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_A_TIME)):
+            *ends, node_hash, neighbour_hash = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+            hashes, seen_at, places = np.unique([node_hash, neighbour_hash], return_index=True, return_inverse=True)
+            lowest = lowest_connected(*places.reshape(2, -1), len(hashes))
+            yield pa.record_batch([np.concatenate(ends)[seen_at], hashes[lowest]], ["node", "parent"])
+
+    hashed = links.select("node", "neighbour", F.xxhash64("node"), F.xxhash64("neighbour"))
+    return hashed.mapInArrow(offers, "node bigint, parent bigint")
+
+
 def _best_partners(links: DataFrame, min_affinity: float) -> DataFrame:
     """Each node's ``partner``, if any: the neighbour with the highest weight over the product of their totals."""
     totals = links.groupBy(F.col("node").alias("neighbour")).agg(F.sum("weight").alias("total"))

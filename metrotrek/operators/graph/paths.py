@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrotrek.operators.joins import lookup
-from metrotrek.sources.storage import RollingTable, materialize, measured
+from metrotrek.operators.graph.network import StoredLinks
+from metrotrek.sources.storage import RollingTable, measured
 
 _STEPS_PER_STORE = 6
 
@@ -19,21 +19,21 @@ def shortest_paths(nodes: DataFrame, links: DataFrame, starts: DataFrame) -> Dat
     and several steps fit in one plan.
     """
     loops = nodes.selectExpr("node", "node AS neighbour", "0d AS weight")
-    links = materialize(links.where("node != neighbour").unionByName(loops))
+    roads = StoredLinks(links.where("node != neighbour").unionByName(loops))
     state = RollingTable(links.sparkSession)
     reached = starts.selectExpr("node", "0d AS length", "0 AS hops", "true AS improved")
     while True:
         for _ in range(_STEPS_PER_STORE):
-            reached = _relax(reached, links)
+            reached = _relax(reached, roads)
         reached, figures = measured(reached, state.store, improved=F.count_if("improved"))
         if figures["improved"] == 0:
             return reached.drop("improved")
 
 
-def _relax(reached: DataFrame, links: DataFrame) -> DataFrame:
+def _relax(reached: DataFrame, roads: StoredLinks) -> DataFrame:
     """A node is first reached over its fewest hops, so only its length can improve afterwards."""
     return (
-        lookup(links, reached, ["node"], "inner")
+        roads.carrying(reached)
         .where("improved OR node = neighbour")
         .groupBy(F.col("neighbour").alias("node"))
         .agg(

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrotrek.operators.graph.network import StoredLinks
 from metrotrek.operators.joins import lookup
-from metrotrek.sources.storage import RollingTable, materialize, measured
+from metrotrek.sources.storage import RollingTable, measured
 
-_STEPS_PER_STORE = 6
+_STEPS_PER_STORE = 8
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -25,25 +26,25 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         "node", "neighbour", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     # A loop without a share keeps nodes that nothing links to, and carries each node's value to the next step.
-    shares = materialize(shares.unionByName(nodes.selectExpr("node", "node AS neighbour", "0d AS share")))
+    flows = StoredLinks(shares.unionByName(nodes.selectExpr("node", "node AS neighbour", "0d AS share")))
     state = RollingTable(links.sparkSession)
     ranks, base = nodes.selectExpr("node", "1d AS rank"), 1 - damping
     change = F.col("rank") - F.col("previous")
     while True:
         for _ in range(_STEPS_PER_STORE):
-            ranks = _step(ranks, shares, base)
+            ranks = _step(ranks, flows, base)
         ranks, seen = measured(
             ranks, state.store, total=F.sum("rank"), low=F.min(change), mean=F.avg(change), high=F.max(change)
         )
         if seen["total"] is None or seen["high"] - seen["low"] <= tolerance * (base - seen["high"]):
             return ranks.select("node", (F.col("rank") / F.lit(seen["total"])).alias("rank"))
-        # Putting back what leaks out of nodes without links holds the total still and speeds up convergence.
-        base -= seen["mean"]
+        # Scaling to the total at which as much comes in as leaks out of nodes without links speeds up convergence.
+        ranks = ranks.select("node", (F.col("rank") * (base / (base - seen["mean"]))).alias("rank"))
 
 
-def _step(ranks: DataFrame, shares: DataFrame, base: float) -> DataFrame:
+def _step(ranks: DataFrame, flows: StoredLinks, base: float) -> DataFrame:
     return (
-        lookup(shares, ranks, ["node"], "inner")
+        flows.carrying(ranks)
         .groupBy(F.col("neighbour").alias("node"))
         .agg(F.expr(f"{base!r}d + sum(rank * share) AS rank"), F.expr("sum(if(node = neighbour, rank, 0)) AS previous"))
     )

@@ -18,8 +18,7 @@ from metrotrek.operators.sessions import SESSION_KEY, changed_sessions, session_
 from metrotrek.sources.batch_table import BatchTable
 from metrotrek.sources.schemas import METRO, VISIT_FIELDS
 from metrotrek.sources.sheets import Sheets
-from metrotrek.sources.storage import RollingTable
-from metrotrek.streaming.runner import catch_up, read_stream
+from metrotrek.streaming.runner import read_stream, stream_into, stream_through
 
 
 def land_edits(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -34,14 +33,10 @@ def land_edits(spark: SparkSession, landing: str, output: str) -> DataFrame:
     accepted, rejected = BatchTable(spark, f"{output}/edits"), BatchTable(spark, f"{output}/quarantine/edits")
 
     def store(rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            accepted.apply(rows.where("status != 'rejected'"), batch)
-            rejected.apply(rows.where("status = 'rejected'"), batch)
-        finally:
-            rows.unpersist()
-
-    catch_up(edits, store, f"{output}/_checkpoints/edits")
+        accepted.apply(rows.where("status != 'rejected'"), batch)
+        rejected.apply(rows.where("status = 'rejected'"), batch)
+
+    stream_through(edits, store, f"{output}/_checkpoints/edits")
     stored = accepted.read().unionByName(rejected.read())
     return stored.select("edit_id", *METRO, "edit_kind", "edited_at", "edit_day", "status")
 
@@ -49,7 +44,7 @@ def land_edits(spark: SparkSession, landing: str, output: str) -> DataFrame:
 def track_latest_visits(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Keep ``latest_visit``: each metro's latest visit record, deleted or not, and its number of edits."""
     table = BatchTable(spark, f"{output}/latest_visit", METRO)
-    catch_up(deciding_edits(_distinct_edits(spark, landing)), table.apply, f"{output}/_checkpoints/latest_visit")
+    stream_into(deciding_edits(_distinct_edits(spark, landing)), table, f"{output}/_checkpoints/latest_visit")
     return table.read().select(*METRO, "edits", "edit_id", "edited_at", "is_deleted", *VISIT_FIELDS)
 
 
@@ -79,7 +74,7 @@ def track_daily_activity(spark: SparkSession, landing: str, output: str) -> Data
         )
     )
     table = BatchTable(spark, f"{output}/daily_activity", ["state_id", "day"])
-    catch_up(days, table.apply, f"{output}/_checkpoints/daily_activity")
+    stream_into(days, table, f"{output}/_checkpoints/daily_activity")
     return table.read()
 
 
@@ -89,14 +84,14 @@ def track_edit_sessions(spark: SparkSession, landing: str, output: str, *, pause
     The stored sessions are the state: a batch is merged with those of the metros it touches.
     """
     table = BatchTable(spark, f"{output}/edit_sessions", SESSION_KEY)
-    arrivals = RollingTable(spark)
+    pause_seconds = pause_minutes * 60
 
     def store(edits: DataFrame, batch: int) -> None:
-        arrived = arrivals.store(session_fragments(edits, pause_minutes * 60))
-        stored = table.read(matching=arrived.select(*METRO).distinct()) if batch else None
-        table.apply(changed_sessions(arrived, stored, pause_minutes * 60), batch)
+        stored = table.read(matching=edits.select(*METRO).distinct()) if batch else None
+        table.apply(changed_sessions(session_fragments(edits, pause_seconds), stored, pause_seconds), batch)
 
-    catch_up(_distinct_edits(spark, landing).where(has_key(METRO)), store, f"{output}/_checkpoints/edit_sessions")
+    keyed = _distinct_edits(spark, landing).where(has_key(METRO))
+    stream_through(keyed, store, f"{output}/_checkpoints/edit_sessions")
     return table.read().where("NOT is_absorbed").drop("is_absorbed")
 
 
@@ -114,13 +109,12 @@ def track_new_goal_visits(spark: SparkSession, source: str, landing: str, output
         .agg(F.min(F.struct(*EDIT_ORDER)).alias("first"))
     )
     table = BatchTable(spark, f"{output}/new_goal_visits", METRO)
-    arrivals = RollingTable(spark)
 
     def store(visits: DataFrame, batch: int) -> None:
-        reached = with_region(arrivals.store(visits).join(goals, METRO), sheets["area_state"])
+        reached = with_region(visits.join(goals, METRO), sheets["area_state"])
         table.apply(reached.select(*METRO, "region_id", "first.edit_id", "first.edited_at"), batch)
 
-    catch_up(first_visits, store, f"{output}/_checkpoints/new_goal_visits")
+    stream_through(first_visits, store, f"{output}/_checkpoints/new_goal_visits")
     return table.read()
 
 

@@ -1,4 +1,8 @@
-"""Reading a landing folder as a stream, and running a stream until it has caught up."""
+"""Reading a landing folder as a stream, and running a stream until it has caught up.
+
+A run stops when nothing is waiting, and the next one goes on from the checkpoint. After a failure the
+unfinished batch comes again under its old number, which a ``BatchTable`` applies only once.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metrotrek.sources.batch_table import BatchTable
 from metrotrek.sources.schemas import COLUMNS, ddl
 from metrotrek.sources.sheets import conform
+from metrotrek.sources.storage import RollingTable
 
 _FILES_PER_BATCH = 10_000
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def read_stream(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The Parquet files that arrive in ``landing/table``, by the table's declared schema."""
@@ -18,13 +26,27 @@ def read_stream(spark: SparkSession, landing: str, table: str) -> DataFrame:
     return conform(reader.parquet(f"{landing}/{table}"), table)
 
 
-def catch_up(changes: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Hand each batch's new or changed rows to ``store`` until nothing is waiting, then stop.
+def stream_into(changes: DataFrame, table: BatchTable, checkpoint: str) -> None:
+    """Apply each batch's new or changed rows to the table."""
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        if batch > table.last_batch:
+            table.apply(rows, batch)
+        else:
+            # Spark commits the state of a batch only if its rows are computed, also when the batch comes again.
+            rows.write.format("noop").save(mode="append")
+
+    _catch_up(changes, handle, checkpoint)
+
+
+def stream_through(changes: DataFrame, store: BatchHandler, checkpoint: str) -> None:
+    """Hand each batch's new or changed rows to ``store``, which may read them any number of times."""
+    arrivals = RollingTable(changes.sparkSession)
+    _catch_up(changes, lambda rows, batch: store(arrivals.store(rows), batch), checkpoint)
+
 
-    The next call goes on from the checkpoint. After a failure the unfinished batch comes again under its old
-    number, so ``store`` has to apply a number only once.
-    """
-    writer = changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+def _catch_up(changes: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
+    writer = changes.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

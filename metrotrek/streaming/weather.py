@@ -11,7 +11,7 @@ from metrotrek.operators.reshape import by_month
 from metrotrek.operators.weather import readings
 from metrotrek.sources.batch_table import BatchTable
 from metrotrek.sources.schemas import METRO
-from metrotrek.streaming.runner import catch_up, read_stream
+from metrotrek.streaming.runner import read_stream, stream_into
 
 
 def track_comfort_scores(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -23,5 +23,5 @@ def track_comfort_scores(spark: SparkSession, landing: str, output: str) -> Data
     metros = readings(read_stream(spark, landing, "weather_noon"), read_stream(spark, landing, "weather_dusk"))
     scored = metros.withColumn("score", F.zip_with("noon", "dusk", lambda noon, dusk: comfort_score(noon, dusk)))
     table = BatchTable(spark, f"{output}/comfort_scores", METRO)
-    catch_up(scored, table.apply, f"{output}/_checkpoints/comfort_scores")
+    stream_into(scored, table, f"{output}/_checkpoints/comfort_scores")
     return by_month(table.read(), "noon", "dusk", "score").where(has_key(["noon", "dusk"])).drop("month_num")

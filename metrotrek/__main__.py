@@ -7,9 +7,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from metrotrek.catalog import JOBS, Job
+from metrotrek.catalog import FEED_JOBS, JOBS, Job
 from metrotrek.session import build_session
-from metrotrek.sources.storage import write_table
+from metrotrek.sources.storage import materialize, write_table
+
+_COMMANDS = JOBS | FEED_JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,9 +20,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, result, rows, width = (options.pop(name) for name in ("job", "result", "show", "truncate"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("metrotrek").setLevel(logging.INFO)
-    table = JOBS[job](build_session(), **options)
-    if result:
-        table = write_table(table, result)
+    table = _COMMANDS[job](build_session(), **options)
+    table = write_table(table, result) if result else materialize(table)
     table.printSchema()
     table.show(rows, width)
     print(f"{table.count()} rows")
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="metrotrek", description="Travel-planning data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_job_options(command, job)

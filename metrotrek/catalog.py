@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from metrotrek.plans.audits import keys, values
+from metrotrek.plans.audits import coordinates, keys, values
 from metrotrek.plans.datasets import main, places, resumable
 from metrotrek.plans.exchange import ingest, publish
 from metrotrek.plans.goals import progress, touring, walks
@@ -15,10 +15,11 @@ from metrotrek.plans.network import graphs
 from metrotrek.plans.trips import overlaps, routes, timing
 from metrotrek.plans.updates import noon, state_counts, visits
 from metrotrek.plans.weather import climate, comfort, neighbours
-from metrotrek.streaming import backfill
+from metrotrek.streaming import backfill, edits, weather
 
 Job = Callable[..., DataFrame]
 
+# Jobs that need nothing but a session and the folder of sheets.
 JOBS: dict[str, Job] = {
     job.__name__: job
     for job in [
@@ -47,9 +48,12 @@ JOBS: dict[str, Job] = {
         keys.metro_key_repair,
         values.visited_definitions_reconcile,
         values.weather_alignment_audit,
+        values.temperature_unit_audit,
         values.photo_date_audit,
+        values.trip_date_audit,
         values.state_marker_audit,
-        values.coordinate_outliers,
+        coordinates.coordinate_outliers,
+        coordinates.coordinate_repair,
         values.spot_check_sample,
         progress.region_progress_totals,
         progress.goal_criteria_progress,
@@ -101,3 +105,19 @@ JOBS: dict[str, Job] = {
         backfill.stream_comfort_scores,
     ]
 }
+
+# Jobs for data that arrives later: exported files, a corrected month, or a landing folder.
+FEED_JOBS: dict[str, Job] = {
+    job.__name__: job
+    for job in [
+        ingest.load_climate_csv,
+        ingest.load_roster_csv,
+        publish.weather_month_reload,
+        edits.land_edits,
+        edits.track_latest_visits,
+        edits.track_daily_activity,
+        edits.track_edit_sessions,
+        edits.track_new_goal_visits,
+        weather.track_comfort_scores,
+    ]
+}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Comfort limits in degrees Fahrenheit: coldest at dusk, hottest at noon.
 SCORE_COLD, SCORE_HOT = 45.0, 79.0
 PENALTY_COLD, PENALTY_HOT = 50.0, 75.0
+# Below this size a double tells all numbers with two decimals apart.
+_EXACT_HUNDREDTHS = 1e12
 
 
 def comfort_score(
@@ -42,4 +44,11 @@ def heat_penalty(noon: Column, hot: float = PENALTY_HOT) -> Column:
 
 
 def _shortfall(margin: Column) -> Column:
-    return F.when(margin < 0, F.round(margin, 1)).otherwise(0.0)
+    """A negative margin in tenths, halves away from zero, and 0 otherwise.
+
+    ``round`` goes through decimal text, which is slow, so it only gets the values that lie close to a half.
+    """
+    tenths = F.rint(margin * 10)
+    is_clear = (F.abs(margin * 10 - tenths) < 0.4) & (margin > -_EXACT_HUNDREDTHS)
+    rounded = F.when(is_clear, tenths / 10 + 0.0).otherwise(F.round(margin, 1))
+    return F.when(margin < 0, rounded).otherwise(0.0)

@@ -1,4 +1,4 @@
-"""Folding of hand-typed ids, and keys under which ids one typing slip apart meet."""
+"""Hand-typed ids: folding them, and undoing one typing slip."""
 
 from __future__ import annotations
 
@@ -20,19 +20,7 @@ def fold_id(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(compose_and_lower(column(text)), r"\p{IsWhite_Space}+", " "))
 
 
-def wildcard_keys(text: Column, *, inserted: bool = False) -> Column:
-    """Hashes of the text with one wildcard, which replaces each character or is inserted at each gap."""
-    covered = 0 if inserted else 1
-    length = F.length(text)
-    return F.transform(
-        F.sequence(F.lit(0), F.greatest(length - covered, F.lit(0))),
-        lambda before: F.xxhash64(before, F.left(text, before), F.right(text, length - before - covered)),
-    )
-
-
-def deletion_keys(text: Column) -> Column:
-    """Hashes of the text with each single character left out."""
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
-        lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, F.lit(1))),
-    )
+def without_character(text: Column | str, place: Column | str) -> Column:
+    """The text without the character at that place, counted from 1; unchanged if it has no such place."""
+    text, place = column(text), column(place)
+    return F.when(place > 0, F.overlay(text, F.lit(""), place, F.lit(1))).otherwise(text)

@@ -50,17 +50,16 @@ def state_table(cities: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def stage_counters(roster: DataFrame, coordinates: DataFrame, visits: DataFrame) -> DataFrame:
-    """One row with the row counts after each stage of :func:`city_table`.
+def stage_counters(roster: DataFrame, goals: DataFrame, coordinates: DataFrame, visits: DataFrame) -> DataFrame:
+    """One row with the size of the roster and the row counts after each stage of :func:`city_table`.
 
     ``visited`` adds legacy and pictured rows, so a legacy city with a photo counts twice. The joins are
     not carried out: their sizes are products of each sheet's row counts per key.
     """
-    roster_rows = typed_roster(roster)
-    roster_rows = roster_rows.groupBy(*roster_rows.columns).agg(F.count("*").alias("listed"))
     tallies = union_all(
         [
-            roster_rows.selectExpr(*METRO, "listed", "int(is_goal) AS goals"),
+            roster.selectExpr("count(*) AS listed"),
+            goals.selectExpr(*METRO, "1 AS goals"),
             coordinates.selectExpr(*METRO, "1 AS sites", "int(longitude IS NOT NULL) AS located"),
             visits.selectExpr(
                 *METRO, "1 AS visits", "int(photo_latest IS NOT NULL) AS photos", "int(is_legacy != 0) AS legacy"

@@ -51,15 +51,11 @@ def deciding_edits(edits: DataFrame) -> DataFrame:
     )
 
 
-def supersedes(applied: str) -> Column:
-    """Whether the row's edit is later than ``applied``, a struct of edit time and id that may be null."""
-    return F.isnull(applied) | (F.struct(*EDIT_ORDER) > F.col(applied))
-
-
 def newer_edits(deciding: DataFrame, stored: DataFrame) -> DataFrame:
     """The deciding edits that are later than the edit, if any, behind their metro's stored row."""
     applied = stored.where("edit_id IS NOT NULL").select(*METRO, F.struct(*EDIT_ORDER).alias("applied"))
-    return deciding.join(applied, METRO, "left").where(supersedes("applied")).drop("applied")
+    is_later = F.isnull("applied") | (F.struct(*EDIT_ORDER) > F.col("applied"))
+    return deciding.join(applied, METRO, "left").where(is_later).drop("applied")
 
 
 def as_versions(edits: DataFrame) -> DataFrame:

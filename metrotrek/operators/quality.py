@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrotrek.operators.joins import union_all
+
 
 class RepeatedRowsError(ValueError):
     """A table that has to be free of repeats is not."""
@@ -27,6 +29,12 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def key_copies(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each ``sheet`` and key that occurs in it more than once, with its ``copies``. Only the keys are read."""
+    stacked = union_all(rows.select(F.lit(name).alias("sheet"), *keys) for name, rows in tables.items())
+    return with_copies(stacked).where("copies > 1")
+
+
 def reject_repeats(repeats: DataFrame, description: str) -> None:
     """Abort, giving their number and an example, if there are any ``repeats``."""
     example = repeats.head()
@@ -34,6 +42,11 @@ def reject_repeats(repeats: DataFrame, description: str) -> None:
         raise RepeatedRowsError(f"Found {repeats.count()} repeated {description}, for example {example.asDict()}")
 
 
+def require_unique_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> None:
+    """Abort, naming a sheet and a key, if a key occurs twice in one of the tables."""
+    reject_repeats(key_copies(tables, keys), "keys")
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its ``column_type``, ``row_count`` and ``null_count``, from one pass."""
     columns = (

@@ -31,9 +31,9 @@ class Model:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store one row per term."""
-        terms = [F.struct(F.lit(term).alias("term"), F.lit(value).alias("weight")) for term, value in self.weights.items()]
-        table = spark.range(1, numPartitions=1).select(F.inline(F.array(*terms)), F.lit(self.logistic).alias("logistic"))
-        write_table(table, path)
+        weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
+        terms = spark.range(1, numPartitions=1).select(F.explode(weights).alias("term", "weight"))
+        write_table(terms.withColumn("logistic", F.lit(self.logistic)), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:

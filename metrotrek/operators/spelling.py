@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrotrek.functions.text import deletion_keys, fold_id, wildcard_keys
+from metrotrek.functions.text import fold_id, without_character
 from metrotrek.operators.joins import lookup
 from metrotrek.sources.storage import materialize
 
@@ -14,8 +14,6 @@ def closest_known_ids(ids: DataFrame) -> DataFrame:
     """For each distinct ``id`` that is not ``is_known``, the known ids at most one typing slip away once folded.
 
     Adds the least ``distance`` (0 or 1), the number of ``candidates`` at it and the smallest as ``match``.
-    Two texts one slip apart share a key: the text with a wildcard in place of the slip. Known texts under one
-    key differ in a single character, so a key has few of them however alike the ids are.
     """
     ids = materialize(ids.withColumn("folded", fold_id("id")))
     known = (
@@ -24,21 +22,9 @@ def closest_known_ids(ids: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("spellings"), F.min("id").alias("match"))
     )
     unknown = ids.where("NOT is_known").drop("is_known")
-
-    text, known_text = F.col("folded"), F.col("known")
-    whole_or_shortened = F.array_append(deletion_keys(text), F.xxhash64(text))
-    asked = F.concat(whole_or_shortened, wildcard_keys(text), wildcard_keys(text, inserted=True))
-    offered = F.array_append(wildcard_keys(known_text), F.xxhash64(known_text))
-    pairs = lookup(
-        unknown.select("folded").distinct().withColumn("key", F.explode(asked)),
-        known.withColumn("key", F.explode(offered)),
-        ["key"],
-        "inner",
-    )
     closest = (
-        pairs.drop("key")
-        .distinct()
-        .withColumn("distance", F.levenshtein(text, known_text, 1))
+        _within_one_slip(unknown.select("folded").distinct(), known)
+        .withColumn("distance", F.levenshtein("folded", "known", 1))
         .where("distance >= 0")
         .groupBy("folded", "distance")
         .agg(F.sum("spellings").alias("candidates"), F.min("match").alias("match"))
@@ -47,3 +33,22 @@ def closest_known_ids(ids: DataFrame) -> DataFrame:
         .select("folded", "closest.*")
     )
     return lookup(unknown, closest, ["folded"]).drop("folded").fillna({"candidates": 0})
+
+
+def _within_one_slip(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair each ``folded`` text with every ``known`` text that is at most one slip away, and rarely with others.
+
+    A known text is filed whole (place 0) and with each place left out. The texts under one key differ in a
+    single character, so a key has few of them however alike the ids are.
+    """
+    filed = known.withColumn("place", F.expr("explode(sequence(0, length(known)))"))
+    filed = filed.withColumn("key", F.xxhash64("place", without_character("known", "place"))).drop("place")
+    shortened = without_character("folded", "place")
+    slips = {
+        "replaced": F.xxhash64("place", shortened),
+        "missing": F.xxhash64("place", "folded"),
+        "extra": F.xxhash64(F.lit(0), shortened),
+    }
+    asked = typed.withColumn("place", F.expr("explode(sequence(0, length(folded) + 1))"))
+    asked = asked.select("folded", F.explode(F.array(*slips.values())).alias("key"))
+    return lookup(asked, filed, ["key"], "inner").drop("key").distinct()

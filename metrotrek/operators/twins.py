@@ -97,7 +97,8 @@ def _compare_along_key(
             stretch = pd.concat([behind, batch])
             ids, vectors = stretch["id"].to_numpy(), np.stack(stretch["vector"])
             for start in range(len(stretch) - len(batch), len(stretch), _QUERY_ROWS):
-                own, around = slice(start, start + _QUERY_ROWS), slice(max(start - reach, 0), start + _QUERY_ROWS + reach)
+                own = slice(start, start + _QUERY_ROWS)
+                around = slice(max(start - reach, 0), own.stop + reach)
                 twins, distances = closest_rows(vectors[own], vectors[around], count + 1)
                 asking = np.repeat(ids[own], twins.shape[1])
                 yield pd.DataFrame({"id": asking, "twin": ids[around][twins.ravel()], "distance": distances.ravel()})

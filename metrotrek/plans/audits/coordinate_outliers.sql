@@ -1,19 +1 @@
-WITH checked AS (
-    SELECT *, CASE WHEN longitude IS NULL OR latitude IS NULL THEN 'incomplete'
-                   WHEN abs(longitude) > 180 OR abs(latitude) > 90 THEN 'out_of_range'
-                   WHEN longitude = 0 AND latitude = 0 THEN 'origin' END AS defect
-    FROM (SELECT DISTINCT state_id, msa_id, if(isnan(longitude), NULL, longitude) AS longitude, if(isnan(latitude), NULL, latitude) AS latitude
-          FROM msa_lonlat WHERE state_id IS NOT NULL AND msa_id IS NOT NULL)
-),
-centres AS (
-    SELECT state_id, quantile_disc(longitude, 0.5) AS longitude, quantile_disc(latitude, 0.5) AS latitude
-    FROM checked WHERE defect IS NULL GROUP BY state_id
-)
-SELECT state_id, msa_id, p.longitude, p.latitude, coalesce(defect, 'far') AS problem,
-       CASE WHEN defect IS NULL THEN
-           2 * 3958.8 * asin(sqrt(least(1, pow(sin(radians(c.latitude - p.latitude) / 2), 2)
-               + cos(radians(p.latitude)) * cos(radians(c.latitude))
-               * pow(sin(radians(c.longitude - p.longitude) / 2), 2))))
-       END AS miles_from_centre
-FROM checked p LEFT JOIN centres c USING (state_id)
-WHERE defect IS NOT NULL OR miles_from_centre > 500
+SELECT state_id, msa_id, longitude, latitude, problem, miles_from_centre FROM outlying_points

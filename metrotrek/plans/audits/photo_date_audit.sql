@@ -1,10 +1,5 @@
 SELECT state_id, count(*) AS photo_rows, count(*) - count(day) AS unreadable_rows, max(photo_latest) AS latest_text,
        max(day) AS latest_date, coalesce(first(day ORDER BY photo_latest DESC) = max(day), false) AS text_is_latest
-FROM (
-    SELECT state_id, photo_latest,
-           CASE WHEN regexp_full_match(photo_latest, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(photo_latest, '%m/%d/%Y')
-                WHEN regexp_full_match(photo_latest, '\d{4}-\d{2}') THEN try_strptime(photo_latest, '%Y-%m')
-                ELSE try_strptime(regexp_extract(photo_latest, '^\d{4}-\d{2}-\d{2}'), '%Y-%m-%d') END::DATE AS day
-    FROM msa_visit WHERE state_id IS NOT NULL AND photo_latest IS NOT NULL
-)
+FROM msa_visit JOIN typed_dates ON photo_latest = text
+WHERE state_id IS NOT NULL
 GROUP BY state_id

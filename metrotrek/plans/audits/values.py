@@ -1,18 +1,18 @@
-"""Audits of what the cells say: visits, temperatures, dates, markers and coordinates."""
+"""Audits of what the cells say: visits, temperatures, dates and markers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotrek.functions.cells import flag
-from metrotrek.functions.dates import typed_date
-from metrotrek.functions.geo import POINT, great_circle_miles, on_globe
+from metrotrek.functions.dates import iso_date, typed_date
+from metrotrek.functions.years import known_months, year_of, year_total
 from metrotrek.operators.joins import has_key, lookup
 from metrotrek.operators.metros import goal_metros, roster_metros
-from metrotrek.operators.ordering import lower_medians, top_per_group
+from metrotrek.operators.ordering import top_per_group
 from metrotrek.operators.reshape import by_month
-from metrotrek.operators.weather import readings
+from metrotrek.operators.weather import by_sheet, readings
 from metrotrek.sources.schemas import METRO
 from metrotrek.sources.sheets import Sheets
 
@@ -63,6 +63,29 @@ def weather_alignment_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def temperature_unit_audit(spark: SparkSession, source: str, *, min_gap: float = 20.0) -> DataFrame:
+    """Find the metros whose noon or dusk temperatures seem to have been entered in Celsius.
+
+    A gap is the mean distance in degrees from the state's mean readings. A metro is listed if its gap exceeds
+    ``min_gap`` as typed, and converting it to Fahrenheit more than halves the gap.
+    """
+    sheets = Sheets(spark, source)
+    years = by_sheet(readings(sheets["weather_noon"], sheets["weather_dusk"]))
+    usual = years.groupBy("state_id", "sheet").agg(year_of("avg(reading[{index}])").alias("usual"))
+
+    def gap(degrees: str) -> Column:
+        return F.try_divide(year_total(year_of(f"abs({degrees} - usual[{{index}}])")), known_months("reading"))
+
+    gaps = lookup(years, usual, ["state_id", "sheet"]).select(
+        *METRO,
+        "sheet",
+        known_months("reading").alias("readings"),
+        gap("reading[{index}]").alias("gap_as_typed"),
+        gap("reading[{index}] * 1.8d + 32").alias("gap_converted"),
+    )
+    return gaps.where(F.col("gap_as_typed") > min_gap).where("2 * gap_converted < gap_as_typed")
+
+
 def photo_date_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find the states whose latest photo, taken as the greatest text, is not their latest by the calendar."""
     return (
@@ -80,6 +103,38 @@ def photo_date_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def trip_date_audit(spark: SparkSession, source: str) -> DataFrame:
+    """List the trips that the calendar jobs leave out for their dates, with the ``problem`` and a proposed repair.
+
+    The problem is the first that applies: a date is missing, unreadable, in another format than yyyy-MM-dd, or
+    the two are swapped. For the last two, ``start_date`` and ``end_date`` are the dates as read, put in order.
+    """
+    trips = (
+        Sheets(spark, source)["trip_roster"]
+        .where("trip_id IS NOT NULL")
+        .groupBy("trip_id")
+        .agg(
+            F.least(F.count("trip_start"), F.count("trip_end")).alias("entries"),
+            (F.min(iso_date("trip_start")) <= F.max(iso_date("trip_end"))).alias("is_in_order"),
+            F.min(typed_date("trip_start")).alias("first"),
+            F.max(typed_date("trip_end")).alias("last"),
+        )
+    )
+    is_readable = has_key(["first", "last"])
+    problem = (
+        F.when(F.col("entries") == 0, "missing")
+        .when(~is_readable, "unreadable")
+        .when(F.isnull("is_in_order"), "other_format")
+        .otherwise("swapped")
+    )
+    return trips.where("is_in_order IS NOT TRUE").select(
+        "trip_id",
+        problem.alias("problem"),
+        F.when(is_readable, F.least("first", "last")).alias("start_date"),
+        F.when(is_readable, F.greatest("first", "last")).alias("end_date"),
+    )
+
+
 def state_marker_audit(spark: SparkSession, source: str) -> DataFrame:
     """Check the hand-kept capital and largest-city markers against the state list and the populations."""
     sheets = Sheets(spark, source)
@@ -108,26 +163,6 @@ def state_marker_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def coordinate_outliers(spark: SparkSession, source: str, *, far_miles: float = 500.0) -> DataFrame:
-    """Find coordinates that are incomplete, impossible, left at (0, 0) or far from their state's median point."""
-    defect = (
-        F.when(~has_key(POINT), "incomplete")
-        .when(~on_globe(*POINT), "out_of_range")
-        .when(F.expr("longitude = 0 AND latitude = 0"), "origin")
-    )
-    coordinates = Sheets(spark, source)["msa_lonlat"].where(has_key(METRO))
-    points = coordinates.select(*METRO, *POINT).distinct().withColumn("problem", defect)
-    centres = lower_medians(points.where("problem IS NULL"), ["state_id"], POINT).toDF("state_id", "mid_lon", "mid_lat")
-    miles = F.when(F.isnull("problem"), great_circle_miles(*POINT, "mid_lon", "mid_lat"))
-    return (
-        lookup(points, centres, ["state_id"])
-        .withColumn("miles_from_centre", miles)
-        .where(F.isnotnull("problem") | (F.col("miles_from_centre") > far_miles))
-        .fillna({"problem": "far"})
-        .drop("mid_lon", "mid_lat")
-    )
-
-
 def spot_check_sample(spark: SparkSession, source: str, *, size: int = 5, seed: int = 1) -> DataFrame:
     """Draw ``size`` metros per state for checking by hand, each with the ``weight`` of metros it stands for.
 

@@ -1,8 +1,13 @@
-"""The main dataset: weather scores, goal cities and their roll-up to states."""
+"""The main dataset: weather scores, goal cities and their roll-up to states.
+
+The jobs take the sheets' rows as they stand, so a repeated key multiplies the rows joined to it. Two gates can
+stop a job before it writes any product: ``strict`` for repeated goal rows, ``unique_keys`` for repeated keys.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +17,11 @@ from metrotrek.operators import cities
 from metrotrek.operators.joins import union_all
 from metrotrek.operators.ordering import sorted_by_key
 from metrotrek.operators.places import typed_regions
-from metrotrek.operators.quality import reject_repeats, with_copies
+from metrotrek.operators.quality import key_copies, reject_repeats, require_unique_keys, with_copies
 from metrotrek.operators.weather import score_matrix
 from metrotrek.sources.schemas import METRO, METRO_DETAIL_SHEETS, WEATHER_SHEETS
 from metrotrek.sources.sheets import Sheets
-from metrotrek.sources.storage import concurrently, output_folder, write_table
+from metrotrek.sources.storage import concurrently, materialize, output_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,23 +29,23 @@ MAIN_SHEETS = ["area_region", "area_state", "msa_roster", *METRO_DETAIL_SHEETS]
 
 
 def main_dataset_build(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False, unique_keys: bool = False
 ) -> DataFrame:
     """Build the main dataset from seven sheets and return the state table.
 
-    Stores ``weather_score``, ``city``, ``state``, ``region``, ``stage_counters`` and the quality findings.
-    With ``strict``, repeated goal rows abort the job before it writes anything.
+    Stores ``weather_score``, ``city``, ``state``, ``region``, ``stage_counters``, ``repeated_weather_keys`` and
+    ``quarantine/goal_copies``, each in place of its earlier version.
     """
-    sheets = Sheets(spark, source).check(MAIN_SHEETS)
+    sheets = _open(spark, source, MAIN_SHEETS, unique_keys)
+    goals = _counted_goals(sheets, strict)
     output = output_folder(spark, output)
-    if strict:
-        _reject_repeated_goals(sheets)
 
     def store_states() -> DataFrame:
-        return write_table(cities.state_table(_store_cities(sheets, output), sheets["area_state"]), f"{output}/state")
+        stored_cities = _store_cities(sheets, goals, output)
+        return write_table(cities.state_table(stored_cities, sheets["area_state"]), f"{output}/state")
 
     def report_counters() -> None:
-        counters = write_table(_counters(sheets), f"{output}/stage_counters")
+        counters = write_table(_counters(sheets, goals), f"{output}/stage_counters")
         log.info("City compilation: %s", counters.first().asDict())
 
     states, *_ = concurrently(
@@ -54,30 +59,36 @@ def main_dataset_build(
 
 
 def comfort_score_matrix(
-    spark: SparkSession, source: str, output: str | None = None, *, cold: float = SCORE_COLD, hot: float = SCORE_HOT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    cold: float = SCORE_COLD,
+    hot: float = SCORE_HOT,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Score each metro's months by the share of the noon-to-dusk range that lies within the comfort limits.
 
     Stores ``weather_score`` and ``repeated_weather_keys``, the keys that multiply its rows.
     """
-    return _store_scores(Sheets(spark, source).check(WEATHER_SHEETS), output_folder(spark, output), cold, hot)
+    return _store_scores(_open(spark, source, WEATHER_SHEETS, unique_keys), output_folder(spark, output), cold, hot)
 
 
-def goal_city_table(spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False) -> DataFrame:
+def goal_city_table(
+    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False, unique_keys: bool = False
+) -> DataFrame:
     """Compile the goal cities with their coordinates, visit details, visited flags and region.
 
-    Stores ``city`` in key order. Of equal goal rows one is kept and the rest go to
-    ``quarantine/goal_copies``, unless ``strict`` makes them abort the job.
+    Stores ``city`` in key order. Of equal goal rows one is kept and the rest go to ``quarantine/goal_copies``.
     """
-    sheets = Sheets(spark, source).check(["msa_roster", "msa_lonlat", "msa_visit", "area_state"])
-    if strict:
-        _reject_repeated_goals(sheets)
-    return _store_cities(sheets, output_folder(spark, output))
+    sheets = _open(spark, source, ["msa_roster", "msa_lonlat", "msa_visit", "area_state"], unique_keys)
+    return _store_cities(sheets, _counted_goals(sheets, strict), output_folder(spark, output))
 
 
 def city_stage_counters(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows at each stage of the city compilation, as its quality report."""
-    return _counters(Sheets(spark, source))
+    sheets = Sheets(spark, source).check(["msa_roster", "msa_lonlat", "msa_visit"])
+    return _counters(sheets, cities.goal_rows(sheets["msa_roster"]).distinct())
 
 
 def roster_duplicate_gate(
@@ -87,30 +98,44 @@ def roster_duplicate_gate(
 
     Stores them with their counts as ``repeated_goals``; with ``strict`` they then abort the job.
     """
-    goals = _counted_goals(Sheets(spark, source))
-    repeated = write_table(goals.where("copies > 1"), f"{output_folder(spark, output)}/repeated_goals")
+    goals = cities.goal_rows(Sheets(spark, source)["msa_roster"])
+    repeated = write_table(with_copies(goals).where("copies > 1"), f"{output_folder(spark, output)}/repeated_goals")
     if strict:
         reject_repeats(repeated, "goal rows")
-    return goals.agg(
-        F.zeroifnull(F.sum("copies")).alias("goal_rows"),
-        F.count("*").alias("distinct_rows"),
-        F.count_if(F.col("copies") > 1).alias("repeated_groups"),
-    ).withColumn("passed", F.col("repeated_groups") == 0)
+    return union_all([goals.selectExpr("1 AS goal"), repeated.select("copies")]).selectExpr(
+        "count(goal) AS goal_rows",
+        "count(goal) - zeroifnull(sum(copies - 1)) AS distinct_rows",
+        "count(copies) AS repeated_groups",
+        "count(copies) = 0 AS passed",
+    )
 
 
-def ordered_cities(sheets: Sheets) -> DataFrame:
-    """The goal-city table in the order in which it is stored."""
-    goals = cities.goal_rows(sheets["msa_roster"]).distinct()
+def ordered_cities(sheets: Sheets, goals: DataFrame) -> DataFrame:
+    """The city table of the distinct ``goals``, in the order in which it is stored."""
     table = cities.city_table(goals, sheets["msa_lonlat"], sheets["msa_visit"], sheets["area_state"])
     return sorted_by_key(table, METRO)
 
 
-def _store_cities(sheets: Sheets, output: str) -> DataFrame:
-    repeated = _counted_goals(sheets).where("copies > 1")
-    surplus = repeated.withColumn("surplus_copies", F.col("copies") - 1).drop("copies")
+def _open(spark: SparkSession, source: str, names: Sequence[str], unique_keys: bool) -> Sheets:
+    sheets = Sheets(spark, source).check(names)
+    if unique_keys:
+        require_unique_keys({name: sheets[name] for name in names if name in METRO_DETAIL_SHEETS}, METRO)
+    return sheets
+
+
+def _counted_goals(sheets: Sheets, strict: bool) -> DataFrame:
+    """The distinct goal rows with their ``copies``. Whole rows are shuffled once, however many steps use them."""
+    goals = materialize(with_copies(cities.goal_rows(sheets["msa_roster"])))
+    if strict:
+        reject_repeats(goals.where("copies > 1"), "goal rows")
+    return goals
+
+
+def _store_cities(sheets: Sheets, goals: DataFrame, output: str) -> DataFrame:
+    surplus = goals.where("copies > 1").withColumn("surplus_copies", F.col("copies") - 1).drop("copies")
     table, _ = concurrently(
         sheets.spark,
-        lambda: write_table(ordered_cities(sheets), f"{output}/city"),
+        lambda: write_table(ordered_cities(sheets, goals.drop("copies")), f"{output}/city"),
         lambda: write_table(surplus, f"{output}/quarantine/goal_copies"),
     )
     return table
@@ -118,9 +143,8 @@ def _store_cities(sheets: Sheets, output: str) -> DataFrame:
 
 def _store_scores(sheets: Sheets, output: str, cold: float, hot: float) -> DataFrame:
     def report_repeated_keys() -> None:
-        keys = union_all(sheets[name].select(F.lit(name).alias("sheet"), *METRO) for name in WEATHER_SHEETS)
         path = f"{output}/repeated_weather_keys"
-        if count := write_table(with_copies(keys).where("copies > 1"), path).count():
+        if count := write_table(key_copies({name: sheets[name] for name in WEATHER_SHEETS}, METRO), path).count():
             log.warning("%d keys repeat in the weather sheets and multiply their scores; see %s", count, path)
 
     def store() -> DataFrame:
@@ -130,14 +154,6 @@ def _store_scores(sheets: Sheets, output: str, cold: float, hot: float) -> DataF
     return concurrently(sheets.spark, store, report_repeated_keys)[0]
 
 
-def _counters(sheets: Sheets) -> DataFrame:
+def _counters(sheets: Sheets, goals: DataFrame) -> DataFrame:
     """The state list has one row per state, so attaching regions changes no count."""
-    return cities.stage_counters(sheets["msa_roster"], sheets["msa_lonlat"], sheets["msa_visit"])
-
-
-def _counted_goals(sheets: Sheets) -> DataFrame:
-    return with_copies(cities.goal_rows(sheets["msa_roster"]))
-
-
-def _reject_repeated_goals(sheets: Sheets) -> None:
-    reject_repeats(_counted_goals(sheets).where("copies > 1"), "goal rows")
+    return cities.stage_counters(sheets["msa_roster"], goals, sheets["msa_lonlat"], sheets["msa_visit"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotrek.operators.cities import state_table
+from metrotrek.operators.cities import goal_rows, state_table
 from metrotrek.operators.joins import union_all
 from metrotrek.operators.weather import score_matrix
 from metrotrek.plans.datasets.main import MAIN_SHEETS, ordered_cities
@@ -19,7 +19,7 @@ def main_stages(spark: SparkSession, source: str) -> list[Stage]:
     sheets = Sheets(spark, source).check(MAIN_SHEETS)
     return [
         Stage("weather_score", lambda: score_matrix(sheets["weather_noon"], sheets["weather_dusk"])),
-        Stage("city", lambda: ordered_cities(sheets)),
+        Stage("city", lambda: ordered_cities(sheets, goal_rows(sheets["msa_roster"]).distinct())),
         Stage("state", lambda cities: state_table(cities, sheets["area_state"]), needs=["city"]),
     ]
 

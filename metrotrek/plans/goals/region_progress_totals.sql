@@ -1,4 +1,5 @@
-SELECT level, area_id, count(*) AS goals, count(*) FILTER (is_visited) AS visited, sum(population)::BIGINT AS population,
+SELECT level, area_id, count(*) AS goals, count(*) FILTER (is_visited) AS visited,
+       sum(population)::BIGINT AS population,
        coalesce(sum(population) FILTER (is_visited), 0)::BIGINT AS visited_population,
        count(*) FILTER (is_visited) / count(*) AS visited_share
 FROM (

@@ -30,9 +30,7 @@ def nearest_open_goals(spark: SparkSession, source: str, *, count: int = 3) -> D
     return (
         with_nearest(goals, goals, METRO, count + 1)
         .select(*METRO, F.posexplode(F.slice(others, 1, count)).alias("index", "near"))
-        .selectExpr(
-            *METRO, "index + 1 AS position", "near.state_id AS near_state_id", "near.msa_id AS near_msa_id", "near.miles"
-        )
+        .selectExpr(*METRO, "index + 1 AS position", *[f"near.{key} AS near_{key}" for key in METRO], "near.miles")
     )
 
 

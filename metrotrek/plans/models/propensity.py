@@ -62,7 +62,8 @@ def _squared_error(training: DataFrame, holdout: DataFrame) -> DataFrame:
 def _area_under_roc(holdout: DataFrame) -> DataFrame:
     """The chance that a visited metro outranks an unvisited one; a tie counts half."""
     scores = (
-        holdout.selectExpr("is_visited", "stack(2, 'model', probability, 'baseline', double(population)) AS (by, score)")
+        holdout.selectExpr("is_visited", "probability AS model", "double(population) AS baseline")
+        .unpivot("is_visited", ["model", "baseline"], "by", "score")
         .groupBy("by", "score")
         .agg(F.count_if("is_visited").alias("visited"), F.count_if(~F.col("is_visited")).alias("unvisited"))
     )

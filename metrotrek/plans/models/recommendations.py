@@ -15,7 +15,7 @@ from metrotrek.operators.ordering import numbered, top_per_group
 from metrotrek.operators.trips import trip_stops
 from metrotrek.plans.models.reporting import report_quality
 from metrotrek.sources.sheets import Sheets
-from metrotrek.sources.storage import materialize, output_folder, write_table
+from metrotrek.sources.storage import materialize, measured, output_folder, write_table
 
 _MIN_METROS_TO_TEST = 4
 # The kind that every trip belongs to; all others are not negative.
@@ -36,28 +36,21 @@ def trip_stop_recommendations(
     """
     output = output_folder(spark, output)
     stops = trip_stops(Sheets(spark, source)["trip_visit"])
-    tested = stops.groupBy("trip_id").agg(F.min("msa_id").alias("held_out_msa_id"), F.count("*").alias("metros"))
-    tested = materialize(tested.where(F.col("metros") >= _MIN_METROS_TO_TEST).drop("metros"))
+    trips = stops.groupBy("trip_id").agg(F.min("msa_id").alias("held_out_msa_id"), F.count("*").alias("metros"))
+    tested, figures = measured(trips.where(F.col("metros") >= _MIN_METROS_TO_TEST).drop("metros"), trips=F.count("*"))
     training = lookup(stops, tested, ["trip_id"]).where("msa_id IS DISTINCT FROM held_out_msa_id")
     training = materialize(training.drop("held_out_msa_id"))
 
     trip_kinds, kind_metros = train(training, f"{output}/model")
-    options = materialize(unvisited_options(trip_kinds.join(tested, "trip_id"), kind_metros, training, count))
-    is_general = F.col("kind") == _ALL_TRIPS
-    rank = F.min(F.col("position") + F.when(is_general, count).otherwise(0)).alias("rank")
-    distinct = options.groupBy("trip_id", "msa_id", "held_out_msa_id").agg(rank)
-    suggestions = top_per_group(distinct, ["trip_id"], ["rank"], count)
-
-    def hit_rate(rows: DataFrame) -> Column:
-        return F.try_divide(rows.selectExpr("count_if(msa_id = held_out_msa_id)").scalar(), "trips")
-
-    quality = tested.agg(F.count("*").alias("trips")).select(
-        F.lit("hit rate").alias("metric"),
-        hit_rate(suggestions).alias("model"),
-        hit_rate(options.where(is_general)).alias("baseline"),
-    )
-    report_quality(quality, output)
-    return suggestions.select("trip_id", "position", "msa_id", "held_out_msa_id")
+    lists = materialize(suggest(trip_kinds.join(tested, "trip_id"), kind_metros, training, count))
+
+    def hit_rate(metros: str) -> Column:
+        return F.try_divide(F.count_if(F.array_contains(metros, F.col("held_out_msa_id"))), F.lit(figures["trips"]))
+
+    rates = hit_rate("suggested").alias("model"), hit_rate("popular").alias("baseline")
+    report_quality(lists.select(F.lit("hit rate").alias("metric"), *rates), output)
+    suggestions = lists.selectExpr("*", "posexplode(suggested) AS (index, msa_id)")
+    return suggestions.selectExpr("trip_id", "index + 1 AS position", "msa_id", "held_out_msa_id")
 
 
 def train(stops: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -90,17 +83,27 @@ def train(stops: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     return trip_kinds, write_table(kind_metros, f"{folder}/kind_metros")
 
 
-def unvisited_options(trips: DataFrame, kind_metros: DataFrame, stops: DataFrame, count: int) -> DataFrame:
-    """For each trip the ``count`` most popular metros that it lacks, both of its kind and of all trips.
+def suggest(trips: DataFrame, kind_metros: DataFrame, stops: DataFrame, count: int) -> DataFrame:
+    """Add two lists of ``count`` metros that a trip, given with its ``kind`` and ``size``, does not have yet.
 
-    A trip with n stops can rule out only n metros, so the first n + count of a list are all that it can need.
+    ``popular`` holds the favourites of all trips. ``suggested`` holds those of the trip's kind, filled up from
+    ``popular``. A trip with n stops can rule out only n metros, so it needs just the first n + count of a list.
     """
     wanted = trips.withColumn("kind", F.explode(F.array("kind", F.lit(_ALL_TRIPS))))
     wanted = wanted.withColumn("page", F.expr(f"explode(sequence(0, (size + {count} - 1) div {_PAGE}))"))
     pages = kind_metros.selectExpr("kind", f"(position - 1) div {_PAGE} AS page", "position AS popularity", "msa_id")
     listed = lookup(wanted, pages, ["kind", "page"], "inner").where(F.col("popularity") <= F.col("size") + count)
     unvisited = lookup(listed, stops, ["trip_id", "msa_id"], "anti")
-    return top_per_group(unvisited, ["trip_id", "kind"], ["popularity"], count).drop("size", "page", "popularity")
+
+    def in_order(is_wanted: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_wanted, F.struct("position", "msa_id"))))["msa_id"]
+
+    own, popular = in_order(F.col("kind") != _ALL_TRIPS), in_order(F.col("kind") == _ALL_TRIPS)
+    return (
+        top_per_group(unvisited, ["trip_id", "kind"], ["popularity"], count)
+        .groupBy(*trips.drop("kind").columns)
+        .agg(F.slice(F.array_union(own, popular), 1, count).alias("suggested"), popular.alias("popular"))
+    )
 
 
 def _kinds_of_trips(stops: DataFrame, metro_kinds: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def temperature_from_geography(
     def quality(training: DataFrame, holdout: DataFrame) -> DataFrame:
         means = training.groupBy("month_num").agg(F.avg("noon").alias("mean"))
         return holdout.join(F.broadcast(means), "month_num", "left").selectExpr(
-            "'mean absolute error' AS metric", "avg(abs(noon - predicted)) AS model", "avg(abs(noon - mean)) AS baseline"
+            "'mean absolute error' AS metric",
+            "avg(abs(noon - predicted)) AS model",
+            "avg(abs(noon - mean)) AS baseline",
         )
 
     return _learn(months, "noon", _GEOGRAPHY_TERMS, quality, output_folder(spark, output))

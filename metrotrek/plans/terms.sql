@@ -33,6 +33,27 @@ points_by_id AS (
     SELECT msa_id, longitude, latitude FROM valid_points
     QUALIFY row_number() OVER (PARTITION BY msa_id ORDER BY longitude, latitude) = 1
 ),
+checked_points AS (
+    SELECT *, CASE WHEN longitude IS NULL OR latitude IS NULL THEN 'incomplete'
+                   WHEN abs(longitude) > 180 OR abs(latitude) > 90 THEN 'out_of_range'
+                   WHEN longitude = 0 AND latitude = 0 THEN 'origin' END AS defect
+    FROM (SELECT DISTINCT state_id, msa_id, if(isnan(longitude), NULL, longitude) AS longitude,
+                          if(isnan(latitude), NULL, latitude) AS latitude
+          FROM msa_lonlat WHERE state_id IS NOT NULL AND msa_id IS NOT NULL)
+),
+outlying_points AS (
+    SELECT *, coalesce(defect, 'far') AS problem,
+           CASE WHEN defect IS NULL THEN
+               2 * 3958.8 * asin(sqrt(least(1, pow(sin(radians(centre_latitude - latitude) / 2), 2)
+                   + cos(radians(latitude)) * cos(radians(centre_latitude))
+                   * pow(sin(radians(centre_longitude - longitude) / 2), 2))))
+           END AS miles_from_centre
+    FROM checked_points
+    LEFT JOIN (SELECT state_id, quantile_disc(longitude, 0.5) AS centre_longitude,
+                      quantile_disc(latitude, 0.5) AS centre_latitude
+               FROM checked_points WHERE defect IS NULL GROUP BY state_id) USING (state_id)
+    WHERE defect IS NOT NULL OR miles_from_centre > 500
+),
 
 -- Weather, with null for whatever is not a finite number.
 weather_rows AS (
@@ -98,8 +119,8 @@ goal_rows AS (
     FROM msa_roster WHERE coalesce(is_goal, 1) <> 0
 ),
 located_goal_rows AS (
-    SELECT g.*, if(isnan(l.longitude), NULL, l.longitude) AS longitude, if(isnan(l.latitude), NULL, l.latitude) AS latitude,
-           if(isnan(l.elevation), NULL, l.elevation) AS elevation
+    SELECT g.*, if(isnan(l.longitude), NULL, l.longitude) AS longitude,
+           if(isnan(l.latitude), NULL, l.latitude) AS latitude, if(isnan(l.elevation), NULL, l.elevation) AS elevation
     FROM (SELECT DISTINCT * FROM goal_rows) g
     LEFT JOIN msa_lonlat l ON g.state_id IS NOT DISTINCT FROM l.state_id AND g.msa_id IS NOT DISTINCT FROM l.msa_id
 ),
@@ -122,6 +143,15 @@ places AS (
     FROM msa_roster LEFT JOIN msa_visit USING (msa_id, state_id) LEFT JOIN msa_lonlat USING (msa_id, state_id)
 ),
 
+-- Every date text of the sheets, with the day that it names in any of the accepted formats.
+typed_dates AS (
+    SELECT text,
+           CASE WHEN regexp_full_match(text, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(text, '%m/%d/%Y')
+                WHEN regexp_full_match(text, '\d{4}-\d{2}') THEN try_strptime(text, '%Y-%m')
+                ELSE try_strptime(regexp_extract(text, '^\d{4}-\d{2}-\d{2}'), '%Y-%m-%d') END::DATE AS day
+    FROM (SELECT photo_latest AS text FROM msa_visit UNION SELECT unnest([trip_start, trip_end]) FROM trip_roster)
+),
+
 -- Trips and edits without their repeats.
 trips AS (
     SELECT trip_id, min(trip_name) AS trip_name,

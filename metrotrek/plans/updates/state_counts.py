@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotrek.functions.dates import utc_day
-from metrotrek.operators.edits import EDIT_ORDER, deciding_edits, supersedes
-from metrotrek.operators.joins import has_key
+from metrotrek.operators.edits import EDIT_ORDER, records_visit
+from metrotrek.operators.joins import has_key, union_all
 from metrotrek.operators.metros import goal_metros, with_visited
 from metrotrek.sources.batch_table import BatchTable
 from metrotrek.sources.schemas import METRO
@@ -18,54 +18,41 @@ from metrotrek.sources.storage import concurrently, output_folder
 
 
 class StateProgress:
-    """The status of every goal, and the state counts after every month.
+    """A log of the status of every goal, and the state counts after every month.
 
-    A month writes only the goals that it changes and adds their net effect to the counts before it.
+    A month appends only the goals that it changes and adds their net effect to the counts before it.
     Months are applied in calendar order; one that was applied before is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._status = BatchTable(spark, f"{folder}/goal_status", METRO)
+        self._status = BatchTable(spark, f"{folder}/goal_status")
         self._counts = BatchTable(spark, f"{folder}/state_progress")
 
     def start(self, roster: DataFrame, visits: DataFrame) -> None:
         """Store the status and the counts that the sheets alone give, unless that has been done."""
         goals = with_visited(goal_metros(roster), visits)
-        unedited = "CAST(NULL AS struct<edited_at: timestamp, edit_id: bigint>) AS applied"
-        self._status.apply(goals.selectExpr(*METRO, unedited, "int(is_visited) AS visited", "0 AS change"), 0)
+        unedited = "struct(timestamp(NULL) AS edited_at, bigint(NULL) AS edit_id, int(is_visited) AS visited)"
+        self._status.apply(goals.selectExpr(*METRO, f"{unedited} AS status", "0 AS change"), 0)
         counts = self._status.changes(0).groupBy("state_id")
-        counts = counts.agg(F.count("*").alias("goals"), F.sum("visited").alias("visited"))
+        counts = counts.agg(F.count("*").alias("goals"), F.sum("status.visited").alias("visited"))
         self._counts.apply(counts.selectExpr("date(NULL) AS batch_month", "*", "0L AS visited_change"), 0)
 
     def refresh(self, edits: DataFrame, month: dt.date) -> None:
         """Apply the edits that arrived in the month beginning on that day."""
         batch = month.toordinal()
-        deciding = deciding_edits(edits)
-        visited = F.isnotnull("is_legacy").cast("int")
-        changed = (
-            deciding.join(self._status.read(matching=edits.select(*METRO).distinct()), METRO)
-            .where(supersedes("applied"))
-            .select(
-                *METRO,
-                F.struct(*EDIT_ORDER).alias("applied"),
-                visited.alias("visited"),
-                (visited - F.col("visited")).alias("change"),
-            )
-        )
-        self._status.apply(changed, batch)
+        self._status.apply(_changed_goals(self._status.read(), edits), batch)
         before = self._counts.changes(self._counts.last_batch).select("state_id", "goals", "visited")
-        net = self._status.changes(batch).select("state_id", "change")
         change = F.zeroifnull(F.sum("change"))
         after = (
-            before.unionByName(net, allowMissingColumns=True)
-            .groupBy(F.lit(month).alias("batch_month"), "state_id")
+            union_all([before, self._status.changes(batch).select("state_id", "change")])
+            .groupBy("state_id")
             .agg(
                 F.sum("goals").alias("goals"),
                 (F.sum("visited") + change).alias("visited"),
                 change.alias("visited_change"),
             )
         )
-        self._counts.apply(after, batch)
+        self._counts.apply(after.select(F.lit(month).alias("batch_month"), "*"), batch)
 
     def read(self) -> DataFrame:
         """The counts after each month."""
@@ -90,6 +77,21 @@ def state_progress_refresh(spark: SparkSession, source: str, output: str | None
     return progress.read()
 
 
+def _changed_goals(log: DataFrame, edits: DataFrame) -> DataFrame:
+    """The goals with an edit later than every logged one: their new ``status`` and its ``change`` to the count.
+
+    A status sorts by the time and id of its edit, and the sheet's own status, which has neither, sorts first.
+    """
+    offered = F.struct(*EDIT_ORDER, records_visit().cast("int").alias("visited"))
+    return (
+        union_all([log.select(*METRO, F.col("status").alias("logged")), edits.select(*METRO, offered.alias("status"))])
+        .groupBy(*METRO)
+        .agg(F.max("logged").alias("logged"), F.max("status").alias("status"))
+        .where("status > logged")
+        .selectExpr(*METRO, "status", "status.visited - logged.visited AS change")
+    )
+
+
 def _arrived_in(edits: DataFrame, month: dt.date) -> DataFrame:
     """Plain bounds on the timestamp let the scan skip the parts of the log that hold other months."""
     start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)

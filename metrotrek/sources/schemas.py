@@ -51,7 +51,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "alt_name": "string",
     },
     "trip_visit": {"trip_id": "string", "msa_id": "string"},
-    "city_climate": {"id_city": "string", "id_state": "string", "variable": "string", **dict.fromkeys(MONTHS, "string")},
+    "city_climate": dict.fromkeys(["id_city", "id_state", "variable", *MONTHS], "string"),
     "visit_edits": {
         "edit_id": "bigint",
         "edited_at": "timestamp",

@@ -23,12 +23,15 @@ def conform(rows: DataFrame, sheet: str, *, without: Collection[str] = (), keep_
     Other columns are ignored, and so are those named in ``without``. NaN becomes null unless kept.
     """
     declared = {name: kind for name, kind in COLUMNS[sheet].items() if name not in without}
-    present = set(rows.columns)
+    present = dict(rows.dtypes)
     missing = [name for name in declared if name not in present]
     if missing:
         raise MissingColumnError(f"Sheet {sheet} lacks column {', '.join(missing)}")
 
     def typed(name: str, kind: str) -> str:
+        if (present[name], kind) == ("string", "bigint"):
+            # An export writes whole numbers as 12.0 if their column has blanks.
+            return rf"CAST(regexp_replace(`{name}`, r'\.0*$', '') AS bigint)"
         value = f"CAST(`{name}` AS {kind})"
         return f"nanvl({value}, NULL)" if kind == "double" and not keep_nan else value
 

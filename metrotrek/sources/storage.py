@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -31,7 +30,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return f"file:{os.path.abspath(tempfile.gettempdir())}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 

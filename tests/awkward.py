@@ -14,6 +14,7 @@ MISTYPED = ["An\u0303il AA", " town\u00a0 3 aa", "Twn 4 AA", "Towwn 5 AA", "Town
 TEXTS = [None, None, "x", "nan", "NaN", "", " ", 'say "hi", \\ then\nleave\r\n', "\U0001f600"]
 DATES = [None, "2021?", "2021-03", "2021-13", "3/9/2021", "2/30/2021", "2021-02-30", " 2021-03-09", "2021-3-9"]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
+ODD_POINTS = [(0.0, 0.0), (-97.0, 40.0), (40.0, -97.0), (None, 3.0), (math.nan, 2.0), (math.inf, None)]
 CLIMATE_JUNK = [None, "", "  ", "T", "NaN", "3,5", "1e3", "4.", ".5", "7\n", "\u2212", "\u0663"]
 
 
@@ -46,8 +47,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def point():
-        usual = pick([rng.uniform(-100, -95), rng.uniform(-100, -95), rng.uniform(179, 180), -179.5]), rng.uniform(38, 42)
-        return mostly(usual, [(0.0, 0.0), (-97.0, 40.0), (40.0, -97.0), (None, 3.0), (math.nan, 2.0), (math.inf, None)])
+        longitude = pick([rng.uniform(-100, -95), rng.uniform(-100, -95), rng.uniform(179, 180), -179.5])
+        return mostly((longitude, rng.uniform(38, 42)), ODD_POINTS)
 
     def weather(low):
         gaps = pick([0, 0, 0.2, 0.6, 1])
@@ -69,12 +70,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         waypoint = mostly((None, None, None), [(*point(), pick(TEXTS))], 0.3)
         ends = {"msa_start": mostly(pick(NAMES), [HOME_METRO, None]), "msa_end": mostly(pick(NAMES), MISTYPED, 0.05)}
         number = mostly(str(rng.randint(1, 12)), [None, "", "999", "1000", "1001", "2000", "b"])
-        return {"trip_id": trip(), "segment_id": number, **ends, **dict(zip(["alt_lon", "alt_lat", "alt_name"], waypoint))}
+        detour = dict(zip(["alt_lon", "alt_lat", "alt_name"], waypoint))
+        return {"trip_id": trip(), "segment_id": number, **ends, **detour}
 
     def roster_row():
         markers = {name: pick(TEXTS) for name in CRITERIA}
         population = pick([None, 0, -5, 100, 100, rng.randint(1, 10**4)])
-        return metro(*pick(keys), msa_name=pick(TEXTS), is_goal=pick([0, 1, 1, 2, None]), population=population, **markers)
+        listed = metro(*pick(keys), msa_name=pick(TEXTS), is_goal=pick([0, 1, 1, 2, None]), population=population)
+        return listed | markers
 
     edit_ids = iter(rng.sample(range(1000), 1000))
 
@@ -90,7 +93,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     state_columns = ["state_id", "region_id", "statehood", "is_state", "metro_population"]
     return {
         "area_region": [dict(zip(["region_id", "region_name", "is_contiguous"], row)) for row in regions],
-        "area_state": [dict(zip(state_columns, row), state_name=pick(TEXTS), capital_msa=pick(NAMES)) for row in states],
+        "area_state": [
+            dict(zip(state_columns, row), state_name=pick(TEXTS), capital_msa=pick(NAMES)) for row in states
+        ],
         "msa_roster": rows(90, roster_row),
         "msa_visit": rows(45, lambda: keyed(**visit())),
         "msa_lonlat": rows(

@@ -9,6 +9,9 @@ from metrotrek.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_sheets
 
+# Treats small tables like large ones: every join is shuffled and every partition kept.
+_AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Short jobs end before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
@@ -42,8 +47,16 @@ def configure(spark):
 
 @pytest.fixture
 def many_tasks(configure):
-    """Treat small tables like large ones: shuffle every join and keep every partition."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(_AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def spread_out(spark):
+    """A second session that always works as ``many_tasks`` does."""
+    session = spark.newSession()
+    for key, value in _AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -7,15 +7,21 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from metrotrek.functions.dates import MONTHS
 from metrotrek.plans.statements import statement, with_terms
-from metrotrek.sources.schemas import COLUMNS
-
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")}
+from metrotrek.sources.schemas import COLUMNS, METRO
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
 LOG_START = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -68,6 +74,16 @@ def query(source: str, sql: str) -> list[tuple]:
         return connection.sql(with_terms(sql)).fetchall()
 
 
+def profiles(source: str) -> pd.DataFrame:
+    """The twelve noon and twelve dusk readings of each metro that has all of them."""
+    complete = """
+        SELECT state_id, msa_id, list(noon ORDER BY month_num) || list(dusk ORDER BY month_num)
+        FROM readings GROUP BY state_id, msa_id HAVING count(noon + dusk) = 12
+    """
+    *keys, readings = zip(*query(source, complete))
+    return pd.DataFrame(list(readings), pd.MultiIndex.from_arrays(keys, names=METRO))
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """The rows in a fixed order, with timestamps as UTC wall-clock times."""
 
@@ -108,7 +124,17 @@ def assert_matches_statement(table: DataFrame, job, source: str) -> None:
         assert_rows(table, expected.fetchall())
 
 
+def plan(table: DataFrame) -> str:
+    """The physical plan as it stands."""
+    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(table: DataFrame) -> str:
     """Run the query and return the physical plan that it ended with."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan(table)
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    """The files that Spark wrote under a folder, in the order of their partitions."""
+    return sorted(Path(folder).rglob("part-*"))

@@ -4,25 +4,30 @@ import pytest
 
 from metrotrek.catalog import JOBS
 from metrotrek.plans.statements import statement
-from tests.support import assert_matches_statement
+from metrotrek.sources.storage import concurrently
+from tests.support import assert_matches_statement, plan
 
 STATED = [name for name, job in JOBS.items() if statement(job)]
 OPEN_ENDED = [name for name in JOBS if name not in STATED]
+UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_matches_statement(JOBS[name](spark, sample), JOBS[name], sample)
+def test_on_sample_awkward_and_empty_sheets(spark, spread_out, sample, awkward, empty, name):
+    job = JOBS[name]
 
+    def on_the_sample():
+        table = job(spark, sample)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan(table)]
+        assert_matches_statement(table, job, sample)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_spread_over_many_tasks(spark, awkward, many_tasks, name):
-    assert_matches_statement(JOBS[name](spark, awkward), JOBS[name], awkward)
+    def on_awkward_rows_spread_over_many_tasks():
+        assert_matches_statement(job(spread_out, awkward), job, awkward)
 
+    def on_empty_sheets():
+        assert_matches_statement(job(spark, empty), job, empty)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_sheets(spark, empty, name):
-    assert_matches_statement(JOBS[name](spark, empty), JOBS[name], empty)
+    concurrently(spark, on_the_sample, on_awkward_rows_spread_over_many_tasks, on_empty_sheets)
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)

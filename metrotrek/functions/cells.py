@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # What a spreadsheet export leaves in a blank text cell.
 BLANK_TEXT = "nan"
 UNICODE_MINUS = "\N{MINUS SIGN}"
-PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+PLAIN_NUMBER = rf"\A *[-+{UNICODE_MINUS}]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def column(value: Column | str) -> Column:
@@ -46,5 +46,5 @@ def finite(value: Column | str) -> Column:
 
 def typed_number(text: Column | str) -> Column:
     """A plain decimal number typed as text, allowing outer spaces and a Unicode minus; else null."""
-    cleaned = F.replace(F.trim(column(text)), F.lit(UNICODE_MINUS), F.lit("-"))
-    return F.when(cleaned.rlike(PLAIN_NUMBER), cleaned.try_cast("double"))
+    text = column(text)
+    return F.when(text.rlike(PLAIN_NUMBER), F.replace(text, F.lit(UNICODE_MINUS), F.lit("-")).try_cast("double"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from metrotrek.functions.cells import column
 EARTH_RADIUS_MILES = 3958.8
 POINT = ["longitude", "latitude"]
 
-_CURVE_BITS = 28
-# The Hilbert curve as a state machine. Entry 4 * orientation + 2 * x_bit + y_bit holds the
-# quadrant's place along the curve and the orientation of the curve inside that quadrant.
-_QUADRANT_PLACE = (0, 1, 3, 2, 0, 3, 1, 2, 2, 1, 3, 0, 2, 3, 1, 0)
-_QUADRANT_ORIENTATION = (1, 0, 2, 0, 0, 3, 1, 1, 2, 2, 0, 3, 3, 1, 3, 2)
+# The Hilbert curve is followed through grids of 8 by 8 cells, each inside a cell of the one before. Nine such
+# levels tell points a foot apart from each other.
+_GRID_BITS, _GRID_LEVELS = 3, 9
+_GRID_SIDE = 1 << _GRID_BITS
+# The two bits of a grid's orientation.
+_TRANSPOSED, _TURNED = 1, 2
 
 
 def on_globe(longitude: Column | str, latitude: Column | str) -> Column:
@@ -40,15 +43,33 @@ def unit_vector(longitude: Column | str, latitude: Column | str) -> dict[str, Co
 
 def curve_position(longitude: Column | str, latitude: Column | str) -> Column:
     """A point's place along a Hilbert curve over the map: runs of this order are compact patches."""
-    last_cell = (1 << _CURVE_BITS) - 1
-    x = ((column(longitude) + 180) * (last_cell / 360)).cast("long")
-    y = ((column(latitude) + 90) * (last_cell / 360)).cast("long")
-    moves = F.lit([4 * place + turn for place, turn in zip(_QUADRANT_PLACE, _QUADRANT_ORIENTATION)])
+    cells_per_degree = (_GRID_SIDE**_GRID_LEVELS - 1) / 360
+    x = F.floor((column(longitude) + 180) * cells_per_degree)
+    y = F.floor((column(latitude) + 90) * cells_per_degree)
+    entries = itertools.product(range(4), range(_GRID_SIDE), range(_GRID_SIDE))
+    moves = F.expr(f"array{tuple(itertools.starmap(_grid_move, entries))}")
 
-    def descend(state: Column, bit: Column) -> Column:
+    def descend(state: Column, shift: Column) -> Column:
+        """The state is four times the place so far, plus the orientation of the next grid."""
         orientation = state % 4
-        entry = orientation * 4 + F.getbit(x, bit) * 2 + F.getbit(y, bit)
-        return (state - orientation) * 4 + F.get(moves, entry.cast("int"))
+        east, north = (F.call_function("shiftright", axis, shift) % _GRID_SIDE for axis in (x, y))
+        entry = (orientation * _GRID_SIDE + east) * _GRID_SIDE + north
+        return (state - orientation) * _GRID_SIDE**2 + F.get(moves, entry.cast("int"))
+
+    shifts = F.lit([_GRID_BITS * level for level in reversed(range(_GRID_LEVELS))])
+    return F.shiftright(F.aggregate(shifts, F.lit(0).cast("long"), descend), 2)
+
 
-    bits = F.sequence(F.lit(_CURVE_BITS - 1), F.lit(0))
-    return F.shiftright(F.aggregate(bits, F.lit(0).cast("long"), descend), 2)
+def _grid_move(orientation: int, x: int, y: int) -> int:
+    """Four times a cell's place along the curve through its grid, plus the orientation of the grid inside it."""
+    place = 0
+    for bit in reversed(range(_GRID_BITS)):
+        east, north = x >> bit & 1, y >> bit & 1
+        if orientation & _TURNED:
+            east, north = 1 - east, 1 - north
+        if orientation & _TRANSPOSED:
+            east, north = north, east
+        place = 4 * place + (3 - north if east else north)
+        if not north:
+            orientation ^= _TRANSPOSED | _TURNED * east
+    return 4 * place + orientation

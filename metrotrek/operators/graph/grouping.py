@@ -35,8 +35,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     state = RollingTable(links.sparkSession)
     merges = []
     while True:
-        ends = links.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
-        links, figures = measured(ends.where("node != neighbour").distinct(), state.store, links=F.count("*"))
+        ends = _lower_end_first(links.select("node", "neighbour").where("node != neighbour"))
+        links, figures = measured(ends.distinct(), state.store, links=F.count("*"))
         if figures["links"] == 0:
             return _final_groups(nodes, merges)
         merges.append(materialize(_parents_within_tasks(links).groupBy("node").agg(F.min("parent").alias("parent"))))
@@ -54,12 +54,11 @@ def communities(
     those that picked either. This repeats until a step removes under ``min_merged_share`` of the groups.
     """
     state = RollingTable(links.sparkSession)
-    links = both_ways(links)
     merges = []
     while True:
-        summed = links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        links, figures = measured(summed, state.store, total=F.zeroifnull(F.sum("weight")))
-        choices = _best_partners(links, resolution / max(figures["total"], 1))
+        summed = _lower_end_first(links).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        links, figures = measured(summed, state.store, total=2 * F.zeroifnull(F.sum("weight")))
+        choices = _best_partners(both_ways(links), resolution / max(figures["total"], 1))
         parents, figures = measured(
             _around_mutual_choices(choices), groups=F.count("*"), merged=F.count_if(F.expr("node != parent"))
         )
@@ -69,6 +68,10 @@ def communities(
         links = _between_parents(links, parents)
 
 
+def _lower_end_first(links: DataFrame) -> DataFrame:
+    return links.withColumns({"node": F.least("node", "neighbour"), "neighbour": F.greatest("node", "neighbour")})
+
+
 def _parents_within_tasks(links: DataFrame) -> DataFrame:
     """Each task's offers of a ``parent``: the smallest hash that its own share of the links connects a node to."""
 

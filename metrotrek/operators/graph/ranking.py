@@ -1,4 +1,12 @@
-"""PageRank with a proven bound on the error of every value."""
+"""PageRank with a proven bound on the error of every value.
+
+PageRank is proportional to the solution of x = 1 + damping * (what flows in). Unrolled over a stride of several
+steps that is x = near + (what flows in from a stride away), where ``near`` is what the shorter paths bring.
+
+If a stride changes every value by between ``low`` and ``high`` times its ``near``, the values before it were
+between 1 - high and 1 - low times the solution, and the stride passes on only the part of that error that is
+not ``near``. The bound is relative, so the largest hub is held to the same standard as any other node.
+"""
 
 from __future__ import annotations
 
@@ -6,45 +14,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrotrek.operators.graph.network import StoredLinks
-from metrotrek.operators.joins import lookup
+from metrotrek.operators.joins import lookup, union_all
 from metrotrek.sources.storage import RollingTable, measured
 
-_STEPS_PER_STORE = 8
+_STRIDE = 6
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """Each node's ``rank`` under weighted, directed links without loops, within ``tolerance`` of its true value.
-
-    PageRank is proportional to the solution of x = base + damping * (what flows in) for any constant base.
-    If one step changes every x by between low and high, then x lies between the solutions for base - high and
-    base - low. The iteration stops when those two are within the tolerance of each other.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("The damping must be at least 0 and below 1")
+    """Each node's ``rank`` under weighted, directed links, with a relative error of at most ``tolerance``."""
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("The damping must be at least 0 and below 1, and the tolerance above 0")
     totals = links.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = lookup(links, totals, ["node"], "inner").select(
-        "node", "neighbour", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    # A loop without a share keeps nodes that nothing links to, and carries each node's value to the next step.
-    flows = StoredLinks(shares.unionByName(nodes.selectExpr("node", "node AS neighbour", "0d AS share")))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    flows = StoredLinks(lookup(links, totals, ["node"], "inner").select("node", "neighbour", share))
     state = RollingTable(links.sparkSession)
-    ranks, base = nodes.selectExpr("node", "1d AS rank"), 1 - damping
-    change = F.col("rank") - F.col("previous")
+
+    ranks = ones = nodes.selectExpr("node", "1d AS rank")
+    for _ in range(_STRIDE - 1):
+        ranks = _step(ranks, flows, ones)
+    ranks = state.store(ranks.withColumns({"near": F.col("rank"), "rank": F.col("rank") / (1 - damping**_STRIDE)}))
     while True:
-        for _ in range(_STEPS_PER_STORE):
-            ranks = _step(ranks, flows, base)
         ranks, seen = measured(
-            ranks, state.store, total=F.sum("rank"), low=F.min(change), mean=F.avg(change), high=F.max(change)
+            _stride(ranks, flows),
+            state.store,
+            low=F.expr("min((rank - previous) / near)"),
+            mean=F.expr("sum(rank - previous) / sum(near)"),
+            high=F.expr("max((rank - previous) / near)"),
+            near_share=F.expr("min(near / previous)"),
+            total=F.sum("previous"),
         )
-        if seen["total"] is None or seen["high"] - seen["low"] <= tolerance * (base - seen["high"]):
-            return ranks.select("node", (F.col("rank") / F.lit(seen["total"])).alias("rank"))
-        # Scaling to the total at which as much comes in as leaks out of nodes without links speeds up convergence.
-        ranks = ranks.select("node", (F.col("rank") * (base / (base - seen["mean"]))).alias("rank"))
-
-
-def _step(ranks: DataFrame, flows: StoredLinks, base: float) -> DataFrame:
-    return (
-        flows.carrying(ranks)
-        .groupBy(F.col("neighbour").alias("node"))
-        .agg(F.expr(f"{base!r}d + sum(rank * share) AS rank"), F.expr("sum(if(node = neighbour, rank, 0)) AS previous"))
-    )
+        if seen["total"] is None:
+            return ranks.select("node", "rank")
+        # Taking out the mean change leaves the same total and the same bound, and speeds up convergence.
+        steady = F.col("rank") - seen["mean"] * F.col("near")
+        floor = 1 - seen["high"]
+        if (seen["high"] - seen["low"]) * (1 - floor * seen["near_share"]) <= tolerance * floor:
+            return ranks.select("node", (steady / seen["total"]).alias("rank"))
+        ranks = ranks.withColumn("rank", steady / (1 - seen["mean"]))
+
+
+def _stride(ranks: DataFrame, flows: StoredLinks) -> DataFrame:
+    moving = ranks.select("node", "rank")
+    for _ in range(_STRIDE - 1):
+        moving = _step(moving, flows)
+    return _step(moving, flows, ranks.selectExpr("node", "near", "near AS rank", "rank AS previous"))
+
+
+def _step(ranks: DataFrame, flows: StoredLinks, *added: DataFrame) -> DataFrame:
+    """The rank that flows into each node, summed with the ``added`` rows."""
+    rows = union_all([flows.carrying(ranks).selectExpr("neighbour AS node", "rank * share AS rank"), *added])
+    return rows.groupBy("node").agg(*[F.sum(name).alias(name) for name in rows.columns if name != "node"])

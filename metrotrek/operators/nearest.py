@@ -1,10 +1,9 @@
 """Exact nearest neighbours on the globe, by equi-joins alone.
 
-The distinct target points are put in Hilbert order and cut into equally full cells, which are nested into a
-few levels of larger cells. Cells follow the density, so a crowded city is no hot key. A searching point takes
-a first radius from the cell that it falls in along the curve. It then descends the levels and keeps only
-cells whose bounding box lies within that radius. Boxes are in three dimensions, so longitude 180 and the
-poles need no special care.
+The targets are put in Hilbert order and cut into equally full cells, which are nested into a few levels of
+larger cells. Cells follow the density, so a crowded city is no hot key. A searching point takes a first radius
+from the cell that it falls in along the curve. It then descends the levels and keeps only cells whose bounding
+box lies within that radius. Boxes are in three dimensions, so longitude 180 and the poles need no special care.
 """
 
 from __future__ import annotations
@@ -27,60 +26,48 @@ _SLACK = 1e-11
 
 
 def with_nearest(rows: DataFrame, targets: DataFrame, ids: Sequence[str], count: int) -> DataFrame:
-    """Add ``nearest``: an array of the ``count`` nearest targets, however far, as ``miles`` and their ``ids``.
+    """Each row once for each of its ``count`` nearest targets, however far, or once with nulls without targets.
 
-    Both sides have a valid longitude and latitude. Ties go by the ids. The array is null without targets.
+    Adds ``near`` (a struct of the target's ``ids``, which also break ties), ``miles`` and ``position`` from 1.
+    Both sides have a valid longitude and latitude.
     """
     cell_size = max(_CELL_SIZE, count)
-    points, site_count = _points_along_curve(rows, targets, ids, count)
-    # The last cell takes the remainder, so that a cell is never short of sites unless it is the only one.
-    last_cell = max(site_count // cell_size - 1, 0)
-    points = points.withColumn("cell", F.expr(f"least(greatest(sites_so_far - 1, 0) div {cell_size}, {last_cell})"))
+    points, target_count = _along_curve(rows, targets, ids, count)
+    # The last cell takes the remainder, so that a cell is never short of targets unless it is the only one.
+    last_cell = max(target_count // cell_size - 1, 0)
+    points = points.withColumn("cell", F.expr(f"least(greatest(targets_so_far - 1, 0) div {cell_size}, {last_cell})"))
     cells = materialize(
-        points.where("size(occupants) > 0")
+        points.where("near IS NOT NULL")
         .groupBy("cell")
-        .agg(F.collect_list(F.struct(*POINT, *_AXES, "occupants")).alias("sites"), *_bounding_box("{axis}", "{axis}"))
+        .agg(F.collect_list(F.struct(*POINT, *_AXES, "near")).alias("sites"), *_bounding_box("{axis}", "{axis}"))
     )
     sites = cells.select("cell", "sites")
 
     first_radius = F.get(F.sort_array(F.transform("sites", _chord_to)), count - 1)
-    searches = lookup(points.where("is_searching"), sites, ["cell"], "inner").select(
+    searches = lookup(points.where("near IS NULL"), sites, ["cell"], "inner").select(
         *POINT, *_AXES, "cell", F.coalesce(first_radius + _SLACK, F.lit(math.inf)).alias("radius")
     )
     found = (
         lookup(_cells_within_radius(searches, cells.drop("sites"), last_cell), sites, ["cell"], "inner")
         .select(*POINT, *_AXES, "radius", F.explode("sites").alias("site"))
         .where(_chord_to(F.col("site")) <= F.col("radius"))
-        .select(
-            *POINT,
-            great_circle_miles(*POINT, "site.longitude", "site.latitude").alias("miles"),
-            F.inline("site.occupants"),
-        )
+        .select(*POINT, "site.near", great_circle_miles(*POINT, "site.longitude", "site.latitude").alias("miles"))
     )
-    nearest = (
-        top_per_group(found, POINT, ["miles", *ids], count)
-        .groupBy(*POINT)
-        .agg(F.sort_array(F.collect_list(F.struct("miles", *ids))).alias("nearest"))
-    )
-    return lookup(rows, nearest, POINT)
+    return lookup(rows, top_per_group(found, POINT, ["miles", "near"], count), POINT)
 
 
-def _points_along_curve(rows: DataFrame, targets: DataFrame, ids: Sequence[str], count: int) -> tuple[DataFrame, int]:
-    """The distinct points of both sides with the number of target ``sites_so_far``, and the number of sites.
+def _along_curve(rows: DataFrame, targets: DataFrame, ids: Sequence[str], count: int) -> tuple[DataFrame, int]:
+    """The targets and the distinct searching points, each with the ``targets_so_far``, and the number of targets.
 
-    Targets at one point tie, so only the first ``count`` of them, its ``occupants``, can ever be chosen.
+    Targets at one point tie, so only the first ``count`` of them can ever be chosen.
     """
-    occupants = top_per_group(targets, POINT, ids, count).select(*POINT, F.struct(*ids).alias("occupant"))
-    points = (
-        union_all([occupants, rows.select(*POINT)])
-        .groupBy(*POINT)
-        .agg(F.collect_list("occupant").alias("occupants"), F.bool_or(F.isnull("occupant")).alias("is_searching"))
-        .withColumn("curve", curve_position(*POINT))
+    eligible = top_per_group(targets, POINT, ids, count).select(*POINT, F.struct(*ids).alias("near"))
+    points = union_all([eligible, rows.select(*POINT).distinct()]).withColumn("curve", curve_position(*POINT))
+    ordered = running_totals(points, [], ["curve", *POINT], targets_so_far=F.isnotnull("near").cast("long"))
+    stored, figures = measured(
+        ordered.select(*POINT, "near", "targets_so_far").withColumns(unit_vector(*POINT)), targets=F.count("near")
     )
-    is_site = (F.size("occupants") > 0).cast("long")
-    ordered = running_totals(points, [], ["curve", *POINT], sites_so_far=is_site).withColumns(unit_vector(*POINT))
-    stored, figures = measured(ordered.drop("curve", "sites_so_far_total"), sites=F.zeroifnull(F.sum(is_site)))
-    return stored, figures["sites"]
+    return stored, figures["targets"]
 
 
 def _cells_within_radius(searches: DataFrame, boxes: DataFrame, last_cell: int) -> DataFrame:
@@ -94,7 +81,7 @@ def _cells_within_radius(searches: DataFrame, boxes: DataFrame, last_cell: int)
     above = _cells_within_radius(searches.withColumn("cell", parent), parents.drop("boxes"), last_cell // _CELL_SIZE)
     near_side = _length("greatest(box.low_{axis} - {axis}, {axis} - box.high_{axis}, 0d)")
     far_corner = _length("greatest({axis} - box.low_{axis}, box.high_{axis} - {axis})")
-    # Any one cell holds enough sites, so the search need not go beyond the closest far corner.
+    # Any one cell holds enough targets, so the search need not go beyond the closest far corner.
     radius = F.least("radius", F.min("far_corner").over(Window.partitionBy(*POINT)) + _SLACK)
     return (
         lookup(above, parents.select("cell", "boxes"), ["cell"], "inner")
@@ -113,9 +100,10 @@ def _bounding_box(low: str, high: str) -> list[Column]:
 
 
 def _length(component: str) -> Column:
-    return F.expr(f"sqrt({' + '.join(f'pow({component.format(axis=axis)}, 2)' for axis in _AXES)})")
+    squares = [f"pow({component.format(axis=axis)}, 2)" for axis in _AXES]
+    return F.sqrt(F.expr(" + ".join(squares)))
 
 
 def _chord_to(site: Column) -> Column:
-    dx, dy, dz = (site[axis] - F.col(axis) for axis in _AXES)
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+    dx, dy, dz = (F.pow(site[axis] - F.col(axis), 2) for axis in _AXES)
+    return F.sqrt(dx + dy + dz)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotrek.operators.joins import union_all
@@ -14,26 +14,38 @@ from metrotrek.sources.schemas import KEYS, METRO, METRO_DETAIL_SHEETS, WORKBOOK
 from metrotrek.sources.sheets import Sheets
 
 
-class ForeignKey(NamedTuple):
-    """The ``columns`` of ``sheet`` should be found in ``target_columns`` of ``target``."""
+class Key(NamedTuple):
+    """One or two columns of a sheet."""
 
     sheet: str
-    name: str
     columns: list[str]
-    target: str
-    target_columns: list[str]
 
 
+class ForeignKey(NamedTuple):
+    """The values of ``source`` should be found in ``target``."""
+
+    name: str
+    source: Key
+    target: Key
+
+
+_METROS = Key("msa_roster", METRO)
+_METRO_IDS = Key("msa_roster", ["msa_id"])
+_TRIPS = Key("trip_roster", ["trip_id"])
+_STATES = Key("area_state", ["state_id"])
+_REGIONS = Key("area_region", ["region_id"])
+
 FOREIGN_KEYS = [
-    ForeignKey("area_state", "region_id", ["region_id"], "area_region", ["region_id"]),
-    ForeignKey("msa_roster", "state_id", ["state_id"], "area_state", ["state_id"]),
-    *[ForeignKey(sheet, "metro", METRO, "msa_roster", METRO) for sheet in METRO_DETAIL_SHEETS],
-    ForeignKey("trip_route", "trip_id", ["trip_id"], "trip_roster", ["trip_id"]),
-    ForeignKey("trip_route", "msa_start", ["msa_start"], "msa_roster", ["msa_id"]),
-    ForeignKey("trip_route", "msa_end", ["msa_end"], "msa_roster", ["msa_id"]),
-    ForeignKey("trip_visit", "trip_id", ["trip_id"], "trip_roster", ["trip_id"]),
-    ForeignKey("trip_visit", "msa_id", ["msa_id"], "msa_roster", ["msa_id"]),
+    ForeignKey("region_id", Key("area_state", ["region_id"]), _REGIONS),
+    ForeignKey("state_id", Key("msa_roster", ["state_id"]), _STATES),
+    *[ForeignKey("metro", Key(sheet, METRO), _METROS) for sheet in METRO_DETAIL_SHEETS],
+    ForeignKey("trip_id", Key("trip_route", ["trip_id"]), _TRIPS),
+    ForeignKey("msa_start", Key("trip_route", ["msa_start"]), _METRO_IDS),
+    ForeignKey("msa_end", Key("trip_route", ["msa_end"]), _METRO_IDS),
+    ForeignKey("trip_id", Key("trip_visit", ["trip_id"]), _TRIPS),
+    ForeignKey("msa_id", Key("trip_visit", ["msa_id"]), _METRO_IDS),
 ]
+_KEYS_INVOLVED = [_METROS, _METRO_IDS, _TRIPS, _STATES, _REGIONS, *[foreign.source for foreign in FOREIGN_KEYS]]
 
 
 def key_uniqueness_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -53,39 +65,15 @@ def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     Referring and target values are stacked and grouped by value, so all keys are checked in one shuffle.
     """
     sheets = Sheets(spark, source).check(WORKBOOK_SHEETS)
-    targets: dict[tuple[str, ...], int] = {}
-    for number, key in enumerate(FOREIGN_KEYS):
-        target = (key.target, *key.target_columns)
-        targets[target] = targets.get(target, 0) | 1 << number
     values = union_all(
-        [
-            *[
-                sheets[key.sheet].selectExpr(*_as_key_pair(key.columns), f"{number} AS number")
-                for number, key in enumerate(FOREIGN_KEYS)
-            ],
-            *[
-                sheets[sheet].selectExpr(*_as_key_pair(columns), f"{satisfied} AS satisfies")
-                for (sheet, *columns), satisfied in targets.items()
-            ],
-        ]
+        sheets[key.sheet].selectExpr(*_as_key_pair(key.columns), f"{number} AS number")
+        for number, key in enumerate(_KEYS_INVOLVED)
     )
-    per_value = values.groupBy("key_1", "key_2").agg(
-        F.zeroifnull(F.bit_or("satisfies")).alias("satisfies"),
-        *[F.expr(f"count_if(number = {number}) AS rows_{number}") for number in range(len(FOREIGN_KEYS))],
+    occurrences = values.groupBy("key_1", "key_2").agg(
+        *[F.expr(f"count_if(number = {number}) AS rows_{number}") for number in range(len(_KEYS_INVOLVED))]
     )
-
-    def finding(number: int, key: ForeignKey) -> str:
-        blank = " OR ".join(f"key_{part} IS NULL" for part in range(1, len(key.columns) + 1))
-        orphans = f"if({blank} OR getbit(satisfies, {number}) = 1, 0, rows_{number})"
-        return (
-            f"named_struct('sheet', '{key.sheet}', 'reference', '{key.name}', "
-            f"'row_count', zeroifnull(sum(rows_{number})), "
-            f"'null_rows', zeroifnull(sum(if({blank}, rows_{number}, 0))), "
-            f"'orphan_rows', zeroifnull(sum({orphans})), 'orphan_keys', count_if({orphans} > 0))"
-        )
-
-    findings = ", ".join(finding(number, key) for number, key in enumerate(FOREIGN_KEYS))
-    return per_value.selectExpr(f"array({findings}) AS findings").select(F.inline("findings"))
+    findings = F.array(*map(_orphan_counts, FOREIGN_KEYS))
+    return occurrences.agg(findings.alias("findings")).select(F.inline("findings"))
 
 
 def metro_key_repair(spark: SparkSession, source: str) -> DataFrame:
@@ -104,6 +92,22 @@ def metro_key_repair(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _orphan_counts(foreign: ForeignKey) -> Column:
+    """One foreign key's findings, as aggregates over the number of rows that each value has under each key."""
+    rows, target_rows = (f"rows_{_KEYS_INVOLVED.index(key)}" for key in (foreign.source, foreign.target))
+    is_blank = " OR ".join(f"key_{part + 1} IS NULL" for part in range(len(foreign.source.columns)))
+    orphans = f"if({is_blank} OR {target_rows} > 0, 0, {rows})"
+    fields = [
+        f"'{foreign.source.sheet}' AS sheet",
+        f"'{foreign.name}' AS reference",
+        f"zeroifnull(sum({rows})) AS row_count",
+        f"zeroifnull(sum(if({is_blank}, {rows}, 0))) AS null_rows",
+        f"zeroifnull(sum({orphans})) AS orphan_rows",
+        f"count_if({orphans} > 0) AS orphan_keys",
+    ]
+    return F.expr(f"struct({', '.join(fields)})")
+
+
 def _as_key_pair(columns: list[str]) -> list[str]:
     first, second = [*columns, "string(NULL)"][:2]
     return [f"{first} AS key_1", f"{second} AS key_2"]

@@ -26,11 +26,14 @@ log = logging.getLogger(__name__)
 def nearest_open_goals(spark: SparkSession, source: str, *, count: int = 3) -> DataFrame:
     """For every unvisited goal with a point, find the nearest other such goals, to combine in one trip."""
     goals = materialize(_open_goal_points(Sheets(spark, source)))
-    others = F.filter("nearest", lambda near: F.struct(*[near[key].alias(key) for key in METRO]) != F.struct(*METRO))
+    # The search finds each goal itself as well. Whatever comes after it moves up one position.
+    own = F.struct(*METRO)
+    after_own = (F.col("miles") > 0) | (F.col("near") > own)
     return (
         with_nearest(goals, goals, METRO, count + 1)
-        .select(*METRO, F.posexplode(F.slice(others, 1, count)).alias("index", "near"))
-        .selectExpr(*METRO, "index + 1 AS position", *[f"near.{key} AS near_{key}" for key in METRO], "near.miles")
+        .withColumn("position", F.col("position") - after_own.cast("int"))
+        .where((F.col("near") != own) & (F.col("position") <= count))
+        .selectExpr(*METRO, "position", *[f"near.{key} AS near_{key}" for key in METRO], "miles")
     )
 
 

@@ -16,6 +16,8 @@ from metrotrek.sources.schemas import METRO, WEATHER_SHEETS
 from metrotrek.sources.sheets import Sheets
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+# The cosine and sine of a month's angle in the year.
+_WAVES = {"cos": "cos(pi() * ({index} + 1) / 6)", "sin": "sin(pi() * ({index} + 1) / 6)"}
 
 
 def climate_annual_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -58,32 +60,33 @@ def seasonal_curve_fit(
 ) -> DataFrame:
     """Fit a yearly sine curve to each metro's noon and dusk readings, and count readings that stray from it.
 
-    The least-squares fit of level + b cos + c sin has a closed form in the moments of the readings. They are
+    The least-squares fit of level + b cos + c sin has a closed form in means and covariances. They are
     grouped under the partitioning that the readings already have, so the fit adds no shuffle.
     """
     if min_readings < 3:
         raise ValueError("A curve with three parameters needs at least three readings")
     sheets = Sheets(spark, source)
     years = by_sheet(readings(sheets["weather_noon"], sheets["weather_dusk"]))
+    pairs = [("cos", "cos"), ("cos", "sin"), ("sin", "sin"), ("cos", "reading"), ("sin", "reading")]
     moments = (
         by_month(years, "reading")
         .where("reading IS NOT NULL")
-        .selectExpr("*", "cos(pi() * month_num / 6) AS u", "sin(pi() * month_num / 6) AS v", "reading AS y")
+        .withColumns({name: F.element_at(year_of(wave), F.col("month_num")) for name, wave in _WAVES.items()})
         .groupBy(*METRO, "sheet")
         .agg(
             F.count("*").cast("int").alias("readings"),
-            year_of("max(if(month_num = {index} + 1, y, NULL))").alias("observed"),
-            *[F.avg(name).alias(name) for name in "uvy"],
-            *[F.covar_pop(*pair).alias(pair) for pair in ("uu", "uv", "vv", "uy", "vy")],
+            year_of("max(if(month_num = {index} + 1, reading, NULL))").alias("observed"),
+            *[F.avg(name).alias(f"mean_{name}") for name in ["reading", *_WAVES]],
+            *[(F.avg(F.col(a) * F.col(b)) - F.avg(a) * F.avg(b)).alias(f"{a}_{b}") for a, b in pairs],
         )
         .where(F.col("readings") >= min_readings)
     )
-    angle = "pi() * ({index} + 1) / 6"
+    determinant = F.expr("cos_cos * sin_sin - cos_sin * cos_sin")
     return (
-        moments.withColumn("b", F.expr("(uy * vv - vy * uv) / (uu * vv - uv * uv)"))
-        .withColumn("c", F.expr("(vy * uu - uy * uv) / (uu * vv - uv * uv)"))
-        .withColumn("level", F.expr("y - b * u - c * v"))
-        .withColumn("misses", year_of(f"observed[{{index}}] - level - b * cos({angle}) - c * sin({angle})"))
+        moments.withColumn("b", F.expr("cos_reading * sin_sin - sin_reading * cos_sin") / determinant)
+        .withColumn("c", F.expr("sin_reading * cos_cos - cos_reading * cos_sin") / determinant)
+        .withColumn("level", F.expr("mean_reading - b * mean_cos - c * mean_sin"))
+        .withColumn("misses", year_of(f"observed[{{index}}] - level - b * {_WAVES['cos']} - c * {_WAVES['sin']}"))
         .select(
             *METRO,
             "sheet",

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotrek.functions.geo import POINT
-from metrotrek.functions.years import year_of
 from metrotrek.operators.joins import lookup
 from metrotrek.operators.metros import metro_points
 from metrotrek.operators.nearest import with_nearest
 from metrotrek.operators.reshape import by_month
 from metrotrek.operators.twins import approximate_neighbours
-from metrotrek.operators.weather import by_sheet, complete_profiles, has_all_readings, readings
+from metrotrek.operators.weather import complete_profiles, has_all_readings, readings
 from metrotrek.sources.schemas import METRO
 from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.storage import materialize
@@ -25,25 +23,17 @@ def weather_from_neighbours(spark: SparkSession, source: str, *, donors: int = 3
     metros = metro_points(sheets["msa_lonlat"]).join(known, METRO, "left")
     metros = materialize(metros.withColumn("is_donor", has_all_readings()))
     complete = metros.where("is_donor")
-    lacking = metros.where("NOT is_donor").select(
-        F.struct(*METRO).alias("metro"),
-        *POINT,
-        *[year_of(f"{name}[{{index}}] IS NULL").alias(f"lacks_{name}") for name in ("noon", "dusk")],
+    lacking = metros.where("NOT is_donor").withColumnsRenamed({"noon": "own_noon", "dusk": "own_dusk"})
+    donated = complete.select(F.struct(*METRO).alias("near"), "noon", "dusk")
+    offers = lookup(with_nearest(lacking, complete, METRO, donors), donated, ["near"])
+    cells = "stack(2, 'weather_noon', own_noon, noon, 'weather_dusk', own_dusk, dusk) AS (sheet, own, donated)"
+    return (
+        by_month(offers, "own_noon", "own_dusk", "noon", "dusk")
+        .selectExpr("*", cells)
+        .where("own IS NULL")
+        .groupBy(*METRO, "sheet", "month")
+        .agg(F.avg("donated").alias("estimate"), F.max("miles").alias("farthest_miles"))
     )
-    chosen = with_nearest(lacking, complete, METRO, donors).select(
-        "metro", "lacks_noon", "lacks_dusk", F.inline_outer("nearest")
-    )
-    estimate = "if(bool_or(lacks_{name}[{{index}}]), named_struct('value', avg({name}[{{index}}])), NULL)"
-    estimates = (
-        lookup(chosen, complete.select(*METRO, "noon", "dusk"), METRO)
-        .groupBy("metro")
-        .agg(
-            *[year_of(estimate.format(name=name)).alias(name) for name in ("noon", "dusk")],
-            F.max("miles").alias("farthest_miles"),
-        )
-    )
-    gaps = by_month(by_sheet(estimates), "reading").where("reading IS NOT NULL")
-    return gaps.selectExpr("metro.*", "sheet", "month", "reading.value AS estimate", "farthest_miles")
 
 
 def climate_twins(spark: SparkSession, source: str, *, count: int = 5) -> DataFrame:

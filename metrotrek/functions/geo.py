@@ -16,6 +16,7 @@ POINT = ["longitude", "latitude"]
 # levels tell points a foot apart from each other.
 _GRID_BITS, _GRID_LEVELS = 3, 9
 _GRID_SIDE = 1 << _GRID_BITS
+CURVE_BITS = 2 * _GRID_BITS * _GRID_LEVELS
 # The two bits of a grid's orientation.
 _TRANSPOSED, _TURNED = 1, 2
 
@@ -42,7 +43,10 @@ def unit_vector(longitude: Column | str, latitude: Column | str) -> dict[str, Co
 
 
 def curve_position(longitude: Column | str, latitude: Column | str) -> Column:
-    """A point's place along a Hilbert curve over the map: runs of this order are compact patches."""
+    """A point's place along a Hilbert curve over the map: runs of this order are compact patches.
+
+    The place has ``CURVE_BITS`` bits. Dropping the last two gives the place of a square twice as wide.
+    """
     cells_per_degree = (_GRID_SIDE**_GRID_LEVELS - 1) / 360
     x = F.floor((column(longitude) + 180) * cells_per_degree)
     y = F.floor((column(latitude) + 90) * cells_per_degree)

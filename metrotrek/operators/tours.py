@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from metrotrek.functions import routing
-from metrotrek.functions.geo import POINT, curve_position
+from metrotrek.functions.geo import CURVE_BITS, POINT, curve_position
 from metrotrek.functions.routing import cheapest_cuts, miles_between, short_path
 from metrotrek.operators.joins import lookup
 from metrotrek.operators.ordering import numbered
@@ -24,16 +24,18 @@ from metrotrek.sources.storage import materialize
 # The heuristics travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(routing)
 
-_BLOCK_SIZE = 500
+_BLOCK_SIZE = 1000
 
 
 def round_trips(points: DataFrame, group: str, name: str, block_size: int = _BLOCK_SIZE) -> DataFrame:
     """Order each group's points into one closed tour: ``position`` from the smallest name, and ``next_miles``.
 
     A block is routed from its first point to the first point of the next block, which closes the tour
-    without a join between blocks.
+    without a join between blocks. A tour of one block is at most twice as long as the minimum spanning tree.
     """
-    blocks = _in_blocks(points.select(group, name, *POINT), [group], [name], block_size)
+    points = materialize(points.select(group, name, *POINT, curve_position(*POINT).alias("curve")))
+    order = ["square_number", "curve", *POINT, name]
+    blocks = _in_blocks(_along_coarse_tour(points, group, block_size), [group], order, block_size)
     # The first point of a block is also the exit of the block before it, or of the last block.
     with_exits = blocks.withColumn("is_exit", F.expr("explode(if(opens_block, array(false, true), array(false)))"))
     with_exits = with_exits.withColumn("block", F.expr("pmod(block - int(is_exit), blocks)"))
@@ -78,13 +80,46 @@ def trips_from_home(
         return block[ids].iloc[rows].assign(**dict(zip(["trip", "stop", "leg_miles", "trip_miles"], columns)))
 
     schema = f"{points.select(*ids).schema.toDDL()}, trip bigint, stop int, leg_miles double, trip_miles double"
-    blocks = _in_blocks(points.select(*ids, *POINT), [], ids, block_size).select("block", *ids, *POINT, "position")
+    points = points.select(*ids, *POINT, curve_position(*POINT).alias("curve"))
+    blocks = _in_blocks(points, [], ["curve", *POINT, *ids], block_size).select("block", *ids, *POINT, "position")
     return _spread(blocks, ["block"]).applyInPandas(plan, schema)
 
 
-def _in_blocks(points: DataFrame, group: Sequence[str], ids: Sequence[str], block_size: int) -> DataFrame:
-    """Number each group's points along the curve and cut them into ``blocks`` of about equal size."""
-    ordered = numbered(points.withColumn("curve", curve_position(*POINT)), group, ["curve", *POINT, *ids])
+def _along_coarse_tour(points: DataFrame, group: str, block_size: int) -> DataFrame:
+    """Add ``square_number``: the place of a point's map square in a tour of the squares that its group occupies.
+
+    The curve alone goes to and fro along a coast or between outliers. So a group of several blocks is first
+    toured on the finest grid of which it occupies no more squares than a block has points.
+    """
+    large = points.groupBy(group).count().where(F.col("count") > block_size).select(group)
+    if large.isEmpty():
+        return points.withColumn("square_number", F.lit(0))
+    square = F.expr("shiftright(curve, shift)")
+    grids = (
+        lookup(points, large, [group], "semi")
+        .withColumn("shift", F.expr(f"explode(sequence(0, {CURVE_BITS}, 2))"))
+        .groupBy(group, "shift")
+        .agg(F.approx_count_distinct(square).alias("squares"))
+        .where(F.col("squares") <= block_size)
+        .groupBy(group)
+        .agg(F.min("shift").alias("shift"))
+    )
+    points = lookup(points, materialize(grids), [group]).withColumn("square", square)
+    middles = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in POINT]
+    squares = points.where("square IS NOT NULL").groupBy(group, "square").agg(*middles)
+
+    def number(occupied: pd.DataFrame) -> pd.DataFrame:
+        closed = occupied.sort_values("square").iloc[[*range(len(occupied)), 0]]
+        path = short_path(miles_between(closed["longitude"].to_numpy(), closed["latitude"].to_numpy()))
+        return closed[[group, "square"]].iloc[path[:-1]].assign(square_number=range(len(occupied)))
+
+    schema = f"{squares.select(group, 'square').schema.toDDL()}, square_number int"
+    return lookup(points, _spread(squares, [group]).applyInPandas(number, schema), [group, "square"])
+
+
+def _in_blocks(points: DataFrame, group: Sequence[str], order: Sequence[str], block_size: int) -> DataFrame:
+    """Number each group's points in that order and cut them into ``blocks`` of about equal size."""
+    ordered = numbered(points, group, order)
     return ordered.withColumn("blocks", F.ceil(F.col("group_size") / block_size)).selectExpr(
         "*",
         "(position - 1BD) * blocks div group_size AS block",

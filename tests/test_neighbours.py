@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from metrotrek.functions.geo import POINT
+from metrotrek.functions.routing import miles_between
 from metrotrek.operators.twins import approximate_neighbours
 from metrotrek.plans.goals import touring
 from metrotrek.plans.trips import overlaps
@@ -31,15 +32,22 @@ def open_goal_points(source):
 
 
 def spanning_tree_miles(points):
-    outside, total = dict.fromkeys(map(tuple, points), np.inf), 0.0
-    latest = outside.popitem()[0]
-    while outside:
-        outside = {point: min(miles, haversine(point, latest)) for point, miles in outside.items()}
-        latest = min(outside, key=outside.get)
-        total += outside.pop(latest)
+    miles = miles_between(*np.array(points).T)
+    outside, reach, total = np.arange(1, len(miles)), miles[0], 0.0
+    while len(outside):
+        nearest = outside[reach[outside].argmin()]
+        total += reach[nearest]
+        outside, reach = outside[outside != nearest], np.minimum(reach, miles[nearest])
     return total
 
 
+@pytest.fixture
+def coast(sheets):
+    """Several blocks of goals along one meridian, where even the best tour is twice the spanning tree."""
+    rng = random.Random(8)
+    return sheets(**goals_at([(-97.0, rng.uniform(20, 50)) for _ in range(3500)]))
+
+
 @pytest.fixture
 def uneven(sheets):
     """One state with a crowded town, a shared point, both sides of longitude 180, a pole and lone outposts."""
@@ -60,7 +68,7 @@ def test_there_may_be_fewer_neighbours_than_asked_for(spark, sheets, size):
     assert_matches_statement(touring.nearest_open_goals(spark, source), touring.nearest_open_goals, source)
 
 
-@pytest.mark.parametrize("folder", ["sample", "awkward", "uneven"])
+@pytest.mark.parametrize("folder", ["sample", "awkward", "uneven", "coast"])
 def test_tours_are_closed_and_not_much_longer_than_a_spanning_tree(spark, request, folder):
     source = request.getfixturevalue(folder)
     points = {key: point for key, point in open_goal_points(source).items() if point[0] is not None}

@@ -7,9 +7,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from metrotrek.catalog import FEED_JOBS, JOBS, Job
 from metrotrek.session import build_session
-from metrotrek.sources.storage import materialize, write_table
+from metrotrek.sources.storage import materialize
 
 _COMMANDS = JOBS | FEED_JOBS
 
@@ -20,13 +22,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, result, rows, width = (options.pop(name) for name in ("job", "result", "show", "truncate"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("metrotrek").setLevel(logging.INFO)
-    table = _COMMANDS[job](build_session(), **options)
-    table = write_table(table, result) if result else materialize(table)
+    table = _stored(_COMMANDS[job](build_session(), **options), result)
     table.printSchema()
     table.show(rows, width)
     print(f"{table.count()} rows")
 
 
+def _stored(table: DataFrame, folder: str | None) -> DataFrame:
+    """Compute the result once: into the folder, which must be new, or else into scratch space."""
+    if folder is None:
+        return materialize(table)
+    table.write.parquet(folder, mode="errorifexists")
+    return table.sparkSession.read.parquet(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="metrotrek", description="Travel-planning data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -34,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_job_options(command, job)
-        command.add_argument("--result", metavar="FOLDER", help="store the result there as Parquet, replacing it")
+        command.add_argument("--result", metavar="FOLDER", help="store the result as Parquet in this new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default 20)")
         command.add_argument("--truncate", type=int, default=20, metavar="WIDTH", help="cell width (default 20)")
     return parser

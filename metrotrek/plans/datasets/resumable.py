@@ -27,7 +27,8 @@ def main_stages(spark: SparkSession, source: str) -> list[Stage]:
 def main_dataset_resume(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build whatever products of the main dataset the output folder still lacks.
 
-    Returns each product's row count by state, with the number of the run that completed it.
+    Returns each product's row count by state, with the number of the run that completed it. Complete products
+    are kept even if the sheets have changed since, so new input needs a new output folder.
     """
     store = StageStore(spark, output_folder(spark, output))
     stages = main_stages(spark, source)

@@ -13,6 +13,7 @@ from metrotrek.operators.cities import typed_roster
 from metrotrek.operators.joins import union_all
 from metrotrek.operators.quality import column_profile
 from metrotrek.sources.csv_files import read_csv, write_csv
+from metrotrek.sources.folders import Folder
 from metrotrek.sources.schemas import MAIN_JOB_COLUMNS, WORKBOOK_SHEETS
 from metrotrek.sources.sheets import Sheets, conform
 from metrotrek.sources.storage import concurrently, output_folder, write_table
@@ -22,6 +23,8 @@ def sheet_import(spark: SparkSession, source: str, output: str | None = None) ->
     """Store the ten sheets as typed tables, and report each stored column's type, rows and nulls."""
     sheets = Sheets(spark, source, without=MAIN_JOB_COLUMNS).check(WORKBOOK_SHEETS)
     output = output_folder(spark, output)
+    if Folder(spark, output).address == Folder(spark, source).address:
+        raise ValueError("Importing into the source folder would overwrite the sheets")
 
     def store(name: str) -> DataFrame:
         stored = write_table(sheets[name], f"{output}/{name}.parquet")

@@ -47,8 +47,8 @@ def temperature_from_geography(
     months = by_month(_split(metro_sites(sheets["msa_lonlat"]).join(noon, METRO, "left"), seed), "noon")
 
     def quality(training: DataFrame, holdout: DataFrame) -> DataFrame:
-        means = training.groupBy("month_num").agg(F.avg("noon").alias("mean"))
-        return holdout.join(F.broadcast(means), "month_num", "left").selectExpr(
+        twelve_means = training.groupBy("month_num").agg(F.avg("noon").alias("mean"))
+        return holdout.join(F.broadcast(twelve_means), "month_num", "left").selectExpr(
             "'mean absolute error' AS metric",
             "avg(abs(noon - predicted)) AS model",
             "avg(abs(noon - mean)) AS baseline",

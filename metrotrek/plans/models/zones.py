@@ -40,4 +40,5 @@ def climate_zones(
     means = write_table(means, f"{output_folder(spark, output)}/zone_means")
     squares = F.zip_with("profile", F.concat("noon", "dusk"), lambda reading, mean: F.pow(reading - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # The means are one row per zone, however many metros there are.
     return zoned.join(F.broadcast(means), "zone").select(*METRO, "zone", distance.alias("distance"))

@@ -16,43 +16,47 @@ from metrotrek.sources.schemas import METRO
 from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.storage import concurrently, output_folder
 
+_MICROSECONDS_BEFORE_1970 = (dt.datetime(1970, 1, 1) - dt.datetime.min) // dt.timedelta(microseconds=1)
+
 
 class StateProgress:
     """A log of the status of every goal, and the state counts after every month.
 
-    A month appends only the goals that it changes and adds their net effect to the counts before it.
-    Months are applied in calendar order; one that was applied before is skipped.
+    A batch appends only the goals that it changes and adds their net effect to the counts before it. Batches are
+    numbered in order of arrival, from 1, and a number that is not higher than the last one is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._status = BatchTable(spark, f"{folder}/goal_status")
-        self._counts = BatchTable(spark, f"{folder}/state_progress")
+        self._counts = BatchTable(spark, f"{folder}/state_progress", ["batch_month", "state_id"])
 
     def start(self, roster: DataFrame, visits: DataFrame) -> None:
         """Store the status and the counts that the sheets alone give, unless that has been done."""
         goals = with_visited(goal_metros(roster), visits)
         unedited = "struct(timestamp(NULL) AS edited_at, bigint(NULL) AS edit_id, int(is_visited) AS visited)"
         self._status.apply(goals.selectExpr(*METRO, f"{unedited} AS status", "0 AS change"), 0)
-        counts = self._status.changes(0).groupBy("state_id")
+        counts = self._status.read().groupBy("state_id")
         counts = counts.agg(F.count("*").alias("goals"), F.sum("status.visited").alias("visited"))
         self._counts.apply(counts.selectExpr("date(NULL) AS batch_month", "*", "0L AS visited_change"), 0)
 
-    def refresh(self, edits: DataFrame, month: dt.date) -> None:
-        """Apply the edits that arrived in the month beginning on that day."""
-        batch = month.toordinal()
+    def refresh(self, edits: DataFrame, month: dt.date, batch: int) -> None:
+        """Apply edits that arrived in the month beginning on that day. Those applied before change nothing."""
+        counted = self._counts.last_batch
+        if batch <= counted:
+            return
         self._status.apply(_changed_goals(self._status.read(), edits), batch)
-        before = self._counts.changes(self._counts.last_batch).select("state_id", "goals", "visited")
         change = F.zeroifnull(F.sum("change"))
-        after = (
-            union_all([before, self._status.changes(batch).select("state_id", "change")])
+        earlier_this_month = F.zeroifnull(F.sum(F.when(F.col("batch_month") == month, F.col("visited_change"))))
+        counts = (
+            union_all([self._counts.changes(counted), self._status.changes(counted + 1).select("state_id", "change")])
             .groupBy("state_id")
             .agg(
                 F.sum("goals").alias("goals"),
                 (F.sum("visited") + change).alias("visited"),
-                change.alias("visited_change"),
+                (earlier_this_month + change).alias("visited_change"),
             )
         )
-        self._counts.apply(after.select(F.lit(month).alias("batch_month"), "*"), batch)
+        self._counts.apply(counts.select(F.lit(month).alias("batch_month"), "*"), batch)
 
     def read(self) -> DataFrame:
         """The counts after each month."""
@@ -62,18 +66,20 @@ class StateProgress:
 def state_progress_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Refresh each state's count of visited goals for every UTC month in which edits arrived.
 
-    Stores ``goal_status`` and ``state_progress``. A later run on the same folder adds only later months.
+    Stores ``goal_status`` and ``state_progress``. A month's batch is numbered by the time of its last arrival, so
+    a later run on the same folder works only on the months in which the log has grown.
     """
     sheets = Sheets(spark, source)
     edits = sheets["visit_edits"].where(has_key(METRO))
     progress = StateProgress(spark, output_folder(spark, output))
+    last_arrival = F.unix_micros(F.max("synced_at")) + _MICROSECONDS_BEFORE_1970
     months, _ = concurrently(
         spark,
-        lambda: edits.agg(F.collect_set(F.trunc(utc_day("synced_at"), "month"))).first()[0],
+        edits.groupBy(F.trunc(utc_day("synced_at"), "month")).agg(last_arrival).collect,
         lambda: progress.start(sheets["msa_roster"], sheets["msa_visit"]),
     )
-    for month in sorted(months):
-        progress.refresh(_arrived_in(edits, month), month)
+    for month, batch in sorted(months):
+        progress.refresh(_arrived_in(edits, month), month, batch)
     return progress.read()
 
 

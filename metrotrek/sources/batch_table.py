@@ -50,9 +50,9 @@ class BatchTable:
         if self._keys and len(self._current()[1]) >= self._compact_after:
             self._write(self.read(), _SNAPSHOT, batch)
 
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._load(_CHANGES, [batch]).drop("_batch")
+    def changes(self, since: int) -> DataFrame:
+        """The rows that were written by that batch and by later ones."""
+        return self._load(_CHANGES, [batch for batch in self._committed(_CHANGES) if batch >= since]).drop("_batch")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its (key) columns."""

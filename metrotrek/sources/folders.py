@@ -14,6 +14,11 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The full address, which is the same however the path was spelt."""
+        return self._files.makeQualified(self._root).toString()
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._hadoop_path(self._root, name))

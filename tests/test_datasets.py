@@ -28,7 +28,7 @@ def test_the_main_job_replaces_all_its_products(spark, sheets, awkward, output,
     }
     for product, job in products.items():
         assert_matches_statement(spark.read.parquet(f"{output}/{product}"), job, awkward)
-    surplus = query(awkward, "SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM goal_rows)) FROM goal_rows")
+    surplus = query(awkward, "SELECT count(*) - count(DISTINCT goal_rows) FROM goal_rows")
     assert_rows(spark.read.parquet(f"{output}/quarantine/goal_copies").agg(F.sum("surplus_copies")), surplus)
     cities = [row for file in data_files(f"{output}/city") for row in pq.read_table(file).to_pylist()]
     order = [[(row[key] is None, row[key] or "") for key in ("state_id", "msa_id")] for row in cities]

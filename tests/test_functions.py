@@ -77,8 +77,8 @@ def test_only_null_and_lower_case_nan_are_blank_markers(evaluate):
 
 
 def test_numbers_typed_as_text(evaluate):
-    good = {"41": 41.0, " 41.0 ": 41.0, "−8.3": -8.3, "+3.27": 3.27}
-    bad = [None, "", "T", "NaN", "3,5", "1e3", "4.", ".5", "7\n", "−", "٣", "1d"]
+    good = {"41": 41.0, " 41.0 ": 41.0, "\u22128.3": -8.3, "+3.27": 3.27}
+    bad = [None, "", "T", "NaN", "3,5", "1e3", "4.", ".5", "7\n", "\u2212", "\u0663", "1d"]
     assert evaluate(cells.typed_number, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
@@ -96,7 +96,7 @@ def test_days_are_taken_in_utc(evaluate):
 
 def test_folding_ignores_case_spacing_and_unicode_form(evaluate):
     # Deliberately mistyped ids, made up for the test.
-    assert evaluate(text.fold_id, ["Añil  AA", " AÑIL\taa ", None]) == [*["añil aa"] * 2, None]
+    assert evaluate(text.fold_id, ["An\u0303il  AA", "\u00a0A\u00d1IL\taa ", None]) == [*["a\u00f1il aa"] * 2, None]
 
 
 def test_distances_across_longitude_180_and_between_opposite_points(evaluate):

@@ -10,7 +10,7 @@ from tests.support import assert_rows, metro, year
 
 def test_ids_one_slip_from_the_roster_are_matched(spark, sheets):
     expected = [
-        (" OAK  aa", "Oak AA", 0, 1),
+        (" OAK\u00a0 aa", "Oak AA", 0, 1),
         ("ak AA", "Oak AA", 1, 1),
         ("Oak AAA", "Oak AA", 1, 1),
         ("Oak A", "Oak AA", 1, 1),

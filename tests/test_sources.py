@@ -26,7 +26,8 @@ def test_columns_are_taken_by_name_and_nan_becomes_null(spark, tmp_path):
 
 
 def test_a_sheet_may_be_a_csv_export(spark, tmp_path):
-    lines = ["state_id,msa_id,is_legacy,photo_count,miles_walked,photo_latest", "AA,A,,120.0,1.5,2021-03", "AA,B,1,10,,"]
+    header = "state_id,msa_id,is_legacy,photo_count,miles_walked,photo_latest"
+    lines = [header, "AA,A,,120.0,1.5,2021-03", "AA,B,1,10,,"]
     (tmp_path / "msa_visit.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     visits = Sheets(spark, str(tmp_path))["msa_visit"]
     assert dict(visits.dtypes) == COLUMNS["msa_visit"]
@@ -41,6 +42,12 @@ def test_a_missing_column_is_named_before_anything_is_written(spark, sheets, out
     assert not Path(output).exists()
 
 
+def test_an_import_never_overwrites_its_source(spark, sheets):
+    source = sheets()
+    with pytest.raises(ValueError, match="source folder"):
+        ingest.sheet_import(spark, source, f"file://{source}/")
+
+
 def test_a_missing_sheet_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="trip_visit"):
         Sheets(spark, str(tmp_path)).check(["trip_visit"])
@@ -56,7 +63,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample):
 def test_any_text_survives_a_csv_round_trip(spark, output, spreadsheet_style):
     # Deliberately garbled text, made up for the test.
     rng = random.Random(5)
-    pieces = ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "a", "null", " ", "\U0001f600"]
+    pieces = ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "a", "null", "\u00a0", "\U0001f600"]
     texts = [None, "", "long " * 30_000, *["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(900)]]
     rows = [(None, None), *zip(texts, texts[::-1])]
     write_csv(spark.createDataFrame(rows, "a string, b string"), output, spreadsheet_style=spreadsheet_style)
@@ -64,7 +71,7 @@ def test_any_text_survives_a_csv_round_trip(spark, output, spreadsheet_style):
 
 
 def test_climate_files_look_like_a_spreadsheets_and_bad_cells_keep_their_text(spark, sheets, output):
-    city = {"id_city": "A", "id_state": "AA", "variable": "daily_mean", **year(["−8.3", " T ", "", "3,5"])}
+    city = {"id_city": "A", "id_state": "AA", "variable": "daily_mean", **year(["\u22128.3", " T ", "", "3,5"])}
     observations = ingest.climate_csv_ingest(spark, sheets(city_climate=[city]), output)
     assert rows_of(observations.where("status = 'ok'").select("month", "value")) == [("jan", -8.3)]
     quarantined = spark.read.parquet(f"{output}/quarantine/climate_cells")

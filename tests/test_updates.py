@@ -37,15 +37,18 @@ def test_a_late_edit_does_not_revive_a_deleted_metro_and_keyless_edits_are_set_a
     assert rows_of(spark.read.parquet(f"{output}/quarantine/edits").select("edit_id")) == [(3,)]
 
 
-def test_state_counts_go_on_from_the_stored_months(spark, sheets, output):
-    july = [edit(1, "A", 10, is_legacy=0), edit(2, "No goal", 10, is_legacy=0)]
-    august = [edit(3, "A", 5, "delete", delay=40 * DAY), edit(4, "B", 40 * DAY, "delete")]
-    known = {"msa_roster": [metro("A"), metro("B")], "msa_visit": [metro("B", is_legacy=1)]}
-    state_counts.state_progress_refresh(spark, sheets(visit_edits=july, **known), output)
+def test_state_counts_go_on_from_the_middle_of_a_month_and_ignore_a_replay(spark, sheets, output):
+    early_july = [edit(1, "A", 10, is_legacy=0), edit(2, "No goal", 10, is_legacy=0)]
+    late_july = [edit(3, "C", 20 * DAY, is_legacy=1)]
+    august = [edit(4, "A", 5, "delete", delay=40 * DAY), edit(5, "B", 40 * DAY, "delete")]
+    known = {"msa_roster": [metro("A"), metro("B"), metro("C")], "msa_visit": [metro("B", is_legacy=1)]}
+    state_counts.state_progress_refresh(spark, sheets(visit_edits=early_july, **known), output)
+    source = sheets(visit_edits=early_july + late_july + august, **known)
+    expected = [(dt.date(2025, 7, 1), "AA", 3, 3, 2), (dt.date(2025, 8, 1), "AA", 3, 2, -1)]
+    assert_rows(state_counts.state_progress_refresh(spark, source, output), expected)
     files = data_files(output)
-    counts = state_counts.state_progress_refresh(spark, sheets(visit_edits=july + august, **known), output)
-    assert_rows(counts, [(dt.date(2025, 7, 1), "AA", 2, 2, 1), (dt.date(2025, 8, 1), "AA", 2, 1, -1)])
-    assert set(files) < set(data_files(output))
+    assert_rows(state_counts.state_progress_refresh(spark, source, output), expected)
+    assert data_files(output) == files
 
 
 def test_a_second_backfill_changes_nothing(spark, awkward):

@@ -29,7 +29,9 @@ def climate_zones(
     profiles, figures = measured(profiles, metros=F.count("*"))
     if figures["metros"]:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        zoned = KMeans(k=zones, seed=seed, tol=_SETTLED_DEGREES, predictionCol="zone").fit(vectors).transform(vectors)
+        # The default solver fails if there are fewer distinct profiles than zones.
+        k_means = KMeans(k=zones, seed=seed, tol=_SETTLED_DEGREES, solver="row", predictionCol="zone")
+        zoned = k_means.fit(vectors).transform(vectors)
     else:
         zoned = profiles.withColumn("zone", F.lit(0))
     means = zoned.groupBy("zone").agg(

@@ -124,6 +124,13 @@ def test_every_complete_metro_gets_its_distance_from_its_zone(spark, awkward):
     assert zoned["distance"].to_numpy() == pytest.approx(expected)
 
 
+def test_equal_climates_share_a_zone_even_if_there_are_too_few_to_fill_all(spark, sheets):
+    weather = [metro(name, **year(degrees)) for name, degrees in zip("ABC", [50.0, 50.0, 80.0])]
+    zoned = climate_zones(spark, sheets(weather_noon=weather, weather_dusk=weather)).toPandas().set_index("msa_id")
+    assert zoned["zone"]["A"] == zoned["zone"]["B"] != zoned["zone"]["C"]
+    assert not zoned["distance"].any()
+
+
 def hit_rates(table, source):
     """Check the form of the suggestions, and return their hit rate and that of the most visited metros."""
     trips = dict(query(source, "SELECT trip_id, list(msa_id ORDER BY msa_id) FROM stops GROUP BY trip_id"))

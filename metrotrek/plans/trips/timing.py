@@ -49,8 +49,9 @@ def metro_revisit_history(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("trips"), F.min("trip_id").alias("trip_id"))
     )
     previous_start = F.lag("start_date").over(Window.partitionBy("msa_id").orderBy("start_date"))
+    same_day = F.when(F.col("trips") > 1, F.col("start_date"))
     return (
-        days.withColumn("gap", F.datediff("start_date", previous_start))
+        days.withColumn("gap", F.datediff("start_date", F.coalesce(previous_start, same_day)))
         .groupBy("msa_id")
         .agg(
             F.sum("trips").alias("trips"),

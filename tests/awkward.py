@@ -16,10 +16,27 @@ DATES = [None, "2021?", "2021-03", "2021-13", "3/9/2021", "2/30/2021", "2021-02-
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 ODD_POINTS = [(0.0, 0.0), (-97.0, 40.0), (40.0, -97.0), (None, 3.0), (math.nan, 2.0), (math.inf, None)]
 CLIMATE_JUNK = [None, "", "  ", "T", "NaN", "3,5", "1e3", "4.", ".5", "7\n", "\u2212", "\u0663"]
+ID_COLUMNS = {"msa_id", "state_id", "id_city", "id_state", "capital_msa", "msa_start", "msa_end", "trip_id"}
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
+def awkward_tables(seed: int, sparse_parts: int = 40) -> dict[str, list[dict]]:
+    """One crowded part, and many sparse ones with ids of their own, in which groups of one or two rows abound."""
     rng = random.Random(seed)
+    tables = _crowded_tables(rng, days=28)
+    for part in range(1, sparse_parts + 1):
+        for name, rows in _crowded_tables(rng, days=2).items():
+            if name != "area_region":
+                share = rng.choice([0.05, 0.2, 0.6])
+                tables[name] += [_with_own_ids(row, part) for row in rows if rng.random() < share]
+    return tables
+
+
+def _with_own_ids(row: dict, part: int) -> dict:
+    own = {column: f"{part:02}{row[column]}" for column in ID_COLUMNS if row.get(column)}
+    return row | own | ({"edit_id": 1000 * part + row["edit_id"]} if "edit_id" in row else {})
+
+
+def _crowded_tables(rng: random.Random, days: int) -> dict[str, list[dict]]:
     pick = rng.choice
     keys = [(name, pick(STATES[:5])) for name in NAMES] + [(pick(NAMES), pick(STATES)) for _ in range(25)]
 
@@ -35,7 +52,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return metro(mostly(name, MISTYPED, 0.05), state, **cells)
 
     def date():
-        day = pick(["2020-12-", "2021-01-", "2021-03-", "2023-02-"]) + f"{rng.randint(1, 28):02}"
+        day = pick(["2020-12-", "2021-01-", "2021-03-", "2023-02-"]) + f"{rng.randint(1, days):02}"
         return mostly(day + pick(["", "", " 00:00:00"]), DATES)
 
     def visit():

@@ -2,6 +2,7 @@
 
 A window sends a whole group to one task. Here the rows are cut into slices, consecutive ranges of the order.
 Windows run inside a slice, and one summary row per group and slice carries the result across slices.
+Without a group Spark warns of a window in a single partition; that window holds only the summary rows.
 """
 
 from __future__ import annotations

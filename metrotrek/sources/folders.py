@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +42,12 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
+
+    @contextmanager
+    def for_a_while(self) -> Iterator[str]:
+        """Create the folder, which must be new, and remove it again when the block ends."""
+        self.create_temporary()
+        try:
+            yield self.path
+        finally:
+            self._files.delete(self._root, True)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,16 +22,20 @@ _CONCURRENT_JOBS = 8
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/metrotrek-{label}-{uuid.uuid4().hex}")
+    folder = _unused_folder(spark, label)
     folder.create_temporary()
     return folder.path
 
 
+def _unused_folder(spark: SparkSession, label: str) -> Folder:
+    return Folder(spark, f"{_shared_root(spark)}/metrotrek-{label}-{uuid.uuid4().hex}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file:{os.path.abspath(tempfile.gettempdir())}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
@@ -62,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block. What outlives the block must be stored before it ends."""
+    with _unused_folder(rows.sparkSession, "step").for_a_while() as path:
+        yield write_table(rows, path)
+
+
 def measured(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

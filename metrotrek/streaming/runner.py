@@ -10,12 +10,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metrotrek.session import temporary_settings
 from metrotrek.sources.batch_table import BatchTable
 from metrotrek.sources.schemas import COLUMNS, ddl
 from metrotrek.sources.sheets import conform
 from metrotrek.sources.storage import RollingTable
 
 _FILES_PER_BATCH = 10_000
+# The streams remember every key, which is more than the executors' heaps may hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -47,7 +55,8 @@ def stream_through(changes: DataFrame, store: BatchHandler, checkpoint: str) ->
 
 def _catch_up(changes: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
     writer = changes.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+    with temporary_settings(changes.sparkSession, _STATE_ON_DISK):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -56,7 +56,7 @@ def fit_additive_model(values: np.ndarray, labels: np.ndarray, *, cycles: int, p
     singles = _blank_terms(values, 1, _SINGLE_BINS)
     _boost(singles, values, labels, log_odds, cycles)
     couples = _blank_terms(values, 2, _PAIR_BINS)
-    couples.sort(key=lambda term: -_quadrant_gain(_histogram(term, term.cells(values), labels, log_odds)))
+    couples.sort(key=lambda term: -_quadrant_gains(_histogram(term, term.cells(values), labels, log_odds)).max())
     _boost(couples[:pairs], values, labels, log_odds, cycles)
     return AdditiveModel(intercept, (*singles, *couples[:pairs]))
 
@@ -75,7 +75,8 @@ def _boost(terms: Sequence[Term], values: np.ndarray, labels: np.ndarray, log_od
     """Update the tables and the rows' log-odds in place."""
     placed = [(term, term.cells(values)) for term in terms]
     for term, cells in placed * cycles:
-        step = _LEARNING_RATE * _tree(_histogram(term, cells, labels, log_odds), _TREE_DEPTH)
+        histogram = _histogram(term, cells, labels, log_odds)
+        step = _LEARNING_RATE * (_tree(histogram, _TREE_DEPTH) if len(term.features) == 1 else _pair_tree(histogram))
         term.table[...] += step
         log_odds += step.take(cells)
 
@@ -92,23 +93,29 @@ def _gain(sums: np.ndarray) -> np.ndarray:
 
 
 def _tree(histogram: np.ndarray, depth: int) -> np.ndarray:
-    """For each cell, the Newton step of its leaf in a greedy tree of that depth."""
-    total = histogram.reshape(2, -1).sum(axis=1)
-    best, split = _gain(total), None
-    for axis in range(1, histogram.ndim) if depth else ():
-        below = histogram.swapaxes(1, axis).reshape(2, histogram.shape[axis], -1).sum(axis=2).cumsum(axis=1)[:, :-1]
-        gains = _gain(below) + _gain(total[:, None] - below)
-        if gains.max(initial=0) > best:
-            # Cuts tie across empty bins, and the middle one leaves the widest margin.
-            best, tied = gains.max(), np.flatnonzero(gains == gains.max())
-            split = [tied[len(tied) // 2] + 1], axis
-    if split is None:
-        return np.full(histogram.shape[1:], total[0] / (total[1] + _RIDGE))
-    return np.concatenate([_tree(side, depth - 1) for side in np.split(histogram, *split)], split[1] - 1)
-
-
-def _quadrant_gain(histogram: np.ndarray) -> float:
-    """How much the best cut of a pair's table into four quadrants explains."""
+    """For each bin of one feature, the Newton step of its leaf in a greedy tree of that depth."""
+    below = histogram.cumsum(axis=1)
+    total = below[:, -1:]
+    gains = _gain(below) + _gain(total - below)
+    if depth == 0 or gains.max() <= gains[-1]:
+        return np.repeat(total[0] / (total[1] + _RIDGE), len(gains))
+    # Cuts tie across empty bins, and the middle one leaves the widest margin.
+    tied = np.flatnonzero(gains == gains.max())
+    return np.concatenate([_tree(side, depth - 1) for side in np.split(histogram, [tied[len(tied) // 2] + 1], axis=1)])
+
+
+def _pair_tree(histogram: np.ndarray) -> np.ndarray:
+    """The steps of a tree that cuts the first feature once, and the second once on either side.
+
+    A pure interaction gains nothing from the first cut alone, so that cut is taken from the best four quadrants.
+    """
+    cut = _quadrant_gains(histogram)[:-1].max(axis=1).argmax() + 1
+    sides = np.split(histogram, [cut], axis=1)
+    return np.concatenate([np.tile(_tree(side.sum(axis=1), 1), (side.shape[1], 1)) for side in sides])
+
+
+def _quadrant_gains(histogram: np.ndarray) -> np.ndarray:
+    """How much a pair's table explains if it is cut into four quadrants after each cell."""
     corner = histogram.cumsum(axis=1).cumsum(axis=2)
     rows, columns, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    return sum(map(_gain, [corner, rows - corner, columns - corner, total - rows - columns + corner])).max()
+    return sum(map(_gain, [corner, rows - corner, columns - corner, total - rows - columns + corner]))

@@ -1,14 +1,13 @@
-"""What the operators share: document ids, training samples, scores and disk space."""
+"""What the operators share: document ids, training samples and disk space."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from metrotrek.session import temporary_settings
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -46,15 +45,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return docs.join(F.broadcast(drawn), "doc_id").select("text", "label")
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops the shuffle files of a write as soon as it ends.
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this context, Spark drops the shuffle files of a write as soon as it ends.
 
     Otherwise they wait for a garbage collection, and a job of several steps needs disk for all of them at once.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

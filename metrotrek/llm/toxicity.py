@@ -16,6 +16,7 @@ from metrotrek.llm.corpus import training_sample
 from metrotrek.llm.kernels.arrays import logistic
 from metrotrek.llm.kernels.lexicon import STEM, Matcher, Unmasking
 from metrotrek.llm.kernels.texts import small_batches, text_portions
+from metrotrek.sources.storage import materialize
 
 # Everyday phrases in which a word that is otherwise an insult is harmless.
 HARMLESS_PHRASES = (
@@ -24,7 +25,9 @@ HARMLESS_PHRASES = (
 )
 # Added to every text's length, so that one word in a very short text is not overwhelming evidence.
 _PRIOR_WORDS = 100
-_STEM_LETTERS = 4
+_STEM_LENGTHS = range(4, 9)
+# A term must be in more toxic than clean documents by this many standard errors.
+_MIN_LEAD = 1.5
 _RIDGE, _FITTING_STEPS = 0.01, 1000
 
 
@@ -42,7 +45,7 @@ class Lexicon:
 
 
 def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
-    """The chance, from 0 to 1, that a text is toxic. Texts are read whole; null and empty ones score by the bias."""
+    """From 0 to 1, how likely a text is to be toxic. Texts are read whole; null and empty ones score by the bias."""
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -68,7 +71,7 @@ def learn_lexicon(
     labels: DataFrame,
     *,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
-    sample_size: int = 50_000,
+    sample_size: int = 30_000,
     max_terms: int = 5_000,
     max_hits: int = 2_000_000,
 ) -> Lexicon:
@@ -79,10 +82,10 @@ def learn_lexicon(
     collected. A logistic regression without negative weights then sets the weights, so that a word that merely
     keeps bad company gets little.
 
-    Null texts count as empty, and odd ids and labels follow ``training_sample``. Other columns are ignored.
-    Without toxic examples the lexicon is empty and finds nothing toxic.
+    Equal texts count once, null ones as empty, and odd ids and labels follow ``training_sample``. Other columns are
+    ignored. Without toxic examples the lexicon is empty and finds nothing toxic.
     """
-    sample = training_sample(docs, labels, sample_size)
+    sample = materialize(training_sample(docs, labels, sample_size).distinct())
     terms = _candidate_terms(sample, max_terms, max_hits)
 
     @F.arrow_udf("map<int, double>")
@@ -103,7 +106,7 @@ def _rates(matcher: Matcher, text: str | None) -> dict[int, float]:
 
 
 def _candidate_terms(sample: DataFrame, max_terms: int, max_hits: int) -> list[str]:
-    """The words and stems whose documents are mostly toxic by more than a standard error, surest first."""
+    """The words and stems whose documents are mostly toxic, surest first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unmask = Unmasking()
@@ -111,7 +114,7 @@ def _candidate_terms(sample: DataFrame, max_terms: int, max_hits: int) -> list[s
             seen, toxic = Counter(), Counter()
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
                 terms = set(unmask(text).split())
-                terms |= {word[:_STEM_LETTERS] + STEM for word in terms if len(word) >= _STEM_LETTERS}
+                terms |= {word[:length] + STEM for length in _STEM_LENGTHS for word in terms if len(word) >= length}
                 seen.update(terms)
                 toxic.update(terms if label else ())
             counts = [np.fromiter(values, np.int64) for values in (seen.values(), map(toxic.__getitem__, seen))]
@@ -122,7 +125,7 @@ def _candidate_terms(sample: DataFrame, max_terms: int, max_hits: int) -> list[s
         .groupBy("term")
         .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
         .withColumn("lead", F.expr("(2 * toxic - seen) / sqrt(seen)"))
-        .where("lead > 1")
+        .where(F.col("lead") > _MIN_LEAD)
         .orderBy(F.desc("lead"), "term")
         .limit(max_terms)
         .toArrow()
@@ -131,7 +134,11 @@ def _candidate_terms(sample: DataFrame, max_terms: int, max_hits: int) -> list[s
 
 
 def _fit(rates: pa.MapArray, labels: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression with weights of 0 or more, by accelerated projected gradient steps."""
+    """Ridge logistic regression with weights of 0 or more, by accelerated projected gradient steps.
+
+    Toxic examples are rare and fit their own terms better than unseen texts will, so they count more: by the
+    square root of how far they are outnumbered.
+    """
     if not n_terms:
         return np.zeros(0), math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
     size = len(labels)
@@ -139,11 +146,12 @@ def _fit(rates: pa.MapArray, labels: np.ndarray, n_terms: int) -> tuple[np.ndarr
     rows = np.append(np.repeat(np.arange(size), np.diff(rates.offsets.to_numpy())), np.arange(size))
     terms = np.append(rates.keys.to_numpy(), np.full(size, n_terms))
     values = np.append(rates.items.to_numpy(), np.ones(size))
-    curvature = np.bincount(terms, values * np.bincount(rows, values)[rows]) / 4 + _RIDGE
+    importance = np.where(labels == 1, math.sqrt(max(size / labels.sum() - 1, 1)), 1)
+    curvature = np.bincount(terms, values * (importance * np.bincount(rows, values))[rows]) / 4 + _RIDGE
     least = np.append(np.zeros(n_terms), -np.inf)
     weights = ahead = np.zeros(n_terms + 1)
     for step in range(_FITTING_STEPS):
-        errors = logistic(np.bincount(rows, values * ahead[terms])) - labels
+        errors = importance * (logistic(np.bincount(rows, values * ahead[terms])) - labels)
         gradient = np.bincount(terms, values * errors[rows]) + _RIDGE * ahead
         previous, weights = weights, np.maximum(ahead - gradient / curvature, least)
         ahead = weights + step / (step + 3) * (weights - previous)

@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from metrotrek.plans.audits import coordinates, keys, values
+from metrotrek.plans.audits import coordinates, keys, repairs, values
 from metrotrek.plans.datasets import main, places, resumable
 from metrotrek.plans.exchange import ingest, publish
 from metrotrek.plans.goals import progress, touring, walks
 from metrotrek.plans.models import propensity, recommendations, temperature, zones
 from metrotrek.plans.network import graphs
 from metrotrek.plans.trips import overlaps, routes, timing
-from metrotrek.plans.updates import noon, state_counts, visits
+from metrotrek.plans.updates import capture, noon, state_counts, visits
 from metrotrek.plans.weather import climate, comfort, neighbours
 from metrotrek.streaming import backfill, edits, weather
 
@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
         values.state_marker_audit,
         coordinates.coordinate_outliers,
         coordinates.coordinate_repair,
+        repairs.sheet_repair_apply,
         values.spot_check_sample,
         progress.region_progress_totals,
         progress.goal_criteria_progress,
@@ -106,10 +107,12 @@ JOBS: dict[str, Job] = {
     ]
 }
 
-# Jobs for data that arrives later: exported files, a corrected month, or a landing folder.
+# Jobs for data that arrives later: changed sheets, exported files, a corrected month, or a landing folder.
 FEED_JOBS: dict[str, Job] = {
     job.__name__: job
     for job in [
+        main.city_and_state_tables,
+        capture.capture_sheet_changes,
         ingest.load_climate_csv,
         ingest.load_roster_csv,
         publish.weather_month_reload,

@@ -18,6 +18,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark needs it if it may hold dots, spaces or anything else that a heading can."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def flag(value: Column | str, *, blank: bool = True) -> Column:
     """A 0/1 cell as a boolean. The sheets opt out with 0, so a blank is true unless told otherwise."""
     return F.coalesce(column(value) != 0, F.lit(blank))

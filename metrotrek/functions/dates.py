@@ -30,13 +30,20 @@ def iso_date(text: Column | str) -> Column:
     return F.regexp_substr(column(text), F.lit(_ISO_DAY)).try_cast("date")
 
 
+def slashed_date(text: Column | str) -> Column:
+    """The day if all of the text is a real month/day/yyyy day, else null."""
+    text = column(text)
+    return F.when(text.rlike(_SLASHED_DAY), F.regexp_replace(text, _SLASHED_DAY, "$3-$1-$2")).try_cast("date")
+
+
+def month_start(text: Column | str) -> Column:
+    """The month's first day if all of the text is a real yyyy-MM month, else null."""
+    return F.regexp_substr(column(text), F.lit(_ISO_MONTH)).try_cast("date")
+
+
 def typed_date(text: Column | str) -> Column:
     """Like :func:`iso_date`, but also reads month/day/yyyy, and yyyy-MM as the month's first day."""
-    text = column(text)
-    rewritten = F.when(text.rlike(_ISO_MONTH), text).when(
-        text.rlike(_SLASHED_DAY), F.regexp_replace(text, _SLASHED_DAY, "$3-$1-$2")
-    )
-    return F.coalesce(iso_date(text), rewritten.try_cast("date"))
+    return F.coalesce(iso_date(text), slashed_date(text), month_start(text))
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:

@@ -16,15 +16,15 @@ _BYTES_AT_A_TIME = 1 << 19
 _SPACE = ord(" ")
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts into portions of bounded size. No text is split."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), _BYTES_AT_A_TIME)
+def text_portions(texts: pa.Array, size: int = _BYTES_AT_A_TIME) -> Iterator[slice]:
+    """Cut an array of texts into portions of about ``size`` bytes. No text is split."""
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with a bounded amount of ``text``."""
+def small_batches(batches: Iterable[pa.RecordBatch], size: int = _BYTES_AT_A_TIME) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with about ``size`` bytes of ``text``."""
     for batch in batches:
-        for portion in text_portions(batch["text"]):
+        for portion in text_portions(batch["text"], size):
             yield batch[portion]
 
 

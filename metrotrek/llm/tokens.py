@@ -12,7 +12,6 @@ A token folder holds two Parquet tables, so that Spark commits them safely on an
 
 from __future__ import annotations
 
-import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from pathlib import Path
@@ -21,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from metrotrek.llm.corpus import freeing_shuffles
 from metrotrek.llm.kernels.arrays import offsets_of
 from metrotrek.llm.kernels.elias_fano import EliasFano, encode_sorted
-from metrotrek.llm.kernels.texts import small_batches, utf8
+from metrotrek.llm.kernels.encoder import Encoder
+from metrotrek.llm.kernels.texts import small_batches, text_portions
 from metrotrek.operators.ordering import running_totals
 
 _BLOCKS = (
@@ -36,7 +35,7 @@ _BLOCKS = (
 _SHARDS = "shard bigint, shard_start bigint"
 # Blocks are large and never equal, and a reader holds a whole row group of them.
 _FILE_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
-_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_BYTES = 1 << 20, 40
+_BLOCK_BYTES, _TEXT_BYTES_AT_A_TIME = 1 << 18, 12 << 20
 
 
 def write_token_files(
@@ -63,27 +62,18 @@ def write_token_files(
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = _Encoder(definition, end_id, by_word), 0
-        for batch in small_batches(batches):
-            documents, doc_ids = list(map(encoder.document, utf8(batch["text"]))), batch["doc_id"].to_numpy()
-            boundaries = offsets_of(np.array(list(map(len, documents)))) // encoder.width
-            block = {
-                "shard": batch["shard"][0].as_py(),
-                "offset": offset,
-                "n_tokens": int(boundaries[-1]),
-                "first_doc_id": int(doc_ids[0]),
-                "last_doc_id": int(doc_ids[-1]),
-                "width": encoder.width,
-                "doc_ids": encode_sorted(doc_ids - doc_ids[0]),
-                "boundaries": encode_sorted(boundaries),
-                "ids": b"".join(documents),
-            }
-            offset += block["n_tokens"]
-            yield pa.RecordBatch.from_pylist([block])
+        encoder, offset = Encoder(definition, end_id, by_word), 0
+        for batch in small_batches(batches, _TEXT_BYTES_AT_A_TIME):
+            documents, doc_ids = encoder.encode(batch["text"]), batch["doc_id"].to_numpy()
+            for portion in text_portions(documents, _BLOCK_BYTES):
+                block = _block(doc_ids[portion], documents[portion].to_pylist(), encoder.width)
+                yield pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), "offset": offset, **block}])
+                offset += block["n_tokens"]
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     size = rows.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + 8 * F.count("*")).first()[0]
-    shards = max(-(-size // shard_bytes), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    shards = cores * max(round(size / shard_bytes / cores), 1)
     ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     with freeing_shuffles(spark):
         packed = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(pack, _BLOCKS)
@@ -116,6 +106,19 @@ def _blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
 
 
+def _block(doc_ids: np.ndarray, documents: list[bytes], width: int) -> dict:
+    boundaries = offsets_of(np.array(list(map(len, documents)))) // width
+    return {
+        "n_tokens": int(boundaries[-1]),
+        "first_doc_id": int(doc_ids[0]),
+        "last_doc_id": int(doc_ids[-1]),
+        "width": width,
+        "doc_ids": encode_sorted(doc_ids - doc_ids[0]),
+        "boundaries": encode_sorted(boundaries),
+        "ids": b"".join(documents),
+    }
+
+
 def _documents(block: dict, first_id: int, last_id: int) -> pa.RecordBatch:
     doc_ids, base = EliasFano(block["doc_ids"]), block["first_doc_id"]
     first = bisect_left(doc_ids, first_id - base)
@@ -130,30 +133,3 @@ def _documents(block: dict, first_id: int, last_id: int) -> pa.RecordBatch:
             "ids": pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
         }
     )
-
-
-class _Encoder(dict):
-    """Packs the ids of texts. As a mapping it gives those of a word, and remembers a bounded number of words."""
-
-    def __init__(self, definition: str, end_id: int, by_word: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._code = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
-        self._end = struct.pack(f"<{self._code}", end_id)
-        self._by_word = by_word
-        self.width = len(self._end)
-
-    def document(self, text: bytes) -> bytes:
-        ids = b"".join(map(self.__getitem__, text.split())) if self._by_word else self._encode(text)
-        return ids + self._end
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) < _MAX_REMEMBERED_WORDS and len(word) <= _MAX_REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
-
-    def _encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
-        return struct.pack(f"<{len(ids)}{self._code}", *ids)

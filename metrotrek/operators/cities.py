@@ -6,13 +6,28 @@ and a null key matches a null key.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrotrek.functions.cells import flag
-from metrotrek.operators.joins import pair_rows, union_all
+from metrotrek.functions.cells import flag, quoted
+from metrotrek.operators.joins import lookup, pair_rows, union_all
 from metrotrek.operators.metros import with_region
-from metrotrek.sources.schemas import MARKERS, METRO
+from metrotrek.sources.schemas import COLUMNS, MARKERS, METRO
+
+STATE_MEASURES = [
+    "msa_large",
+    "msa_population",
+    "msa_total",
+    "msa_max_elevation",
+    "msa_latest",
+    "msa_visited",
+    "msa_legacy",
+    "msa_pictured",
+    "msa_pop_pct",
+]
+_CITY_SHEETS = ["msa_roster", "msa_lonlat", "msa_visit"]
 
 
 def typed_roster(roster: DataFrame) -> DataFrame:
@@ -27,14 +42,16 @@ def goal_rows(roster: DataFrame) -> DataFrame:
 
 def city_table(goals: DataFrame, coordinates: DataFrame, visits: DataFrame, states: DataFrame) -> DataFrame:
     """Goal rows with their coordinates, visit details, ``is_visited`` flag and region."""
+    goals, coordinates, visits = _told_apart([goals, coordinates, visits], _CITY_SHEETS, ["is_visited", "region_id"])
     cities = pair_rows(goals, [coordinates, visits], METRO, null_safe=True).withColumns(
         {"is_visited": F.isnotnull("is_legacy"), "is_legacy": flag("is_legacy", blank=False)}
     )
-    return with_region(cities.select(*METRO, *[name for name in cities.columns if name not in METRO]), states)
+    return with_region(cities.select(*METRO, *map(quoted, cities.drop(*METRO).columns)), states)
 
 
 def state_table(cities: DataFrame, states: DataFrame) -> DataFrame:
     """Every listed state with totals over its cities; they are all null for a state without cities."""
+    (states,) = _told_apart([states], ["area_state"], STATE_MEASURES)
     totals = cities.groupBy("state_id").agg(
         F.count_if("mega_city").alias("msa_large"),
         F.zeroifnull(F.sum("population")).alias("msa_population"),
@@ -50,11 +67,14 @@ def state_table(cities: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def stage_counters(roster: DataFrame, goals: DataFrame, coordinates: DataFrame, visits: DataFrame) -> DataFrame:
+def stage_counters(
+    roster: DataFrame, goals: DataFrame, coordinates: DataFrame, visits: DataFrame, states: DataFrame
+) -> DataFrame:
     """One row with the size of the roster and the row counts after each stage of :func:`city_table`.
 
     ``visited`` adds legacy and pictured rows, so a legacy city with a photo counts twice. The joins are
-    not carried out: their sizes are products of each sheet's row counts per key.
+    not carried out: their sizes are products of each sheet's row counts per key. ``final`` thus shows a state that
+    is listed twice, which doubles its cities.
     """
     tallies = union_all(
         [
@@ -75,6 +95,34 @@ def stage_counters(roster: DataFrame, goals: DataFrame, coordinates: DataFrame,
         "coord": "goals * located",
         "visited": "goals * greatest(sites, 1) * (photos + legacy)",
         "pictured": "goals * greatest(sites, 1) * photos",
-        "final": "goals * greatest(sites, 1) * greatest(visits, 1)",
+        "final": "goals * greatest(sites, 1) * greatest(visits, 1) * greatest(listings, 1)",
     }
+    per_key = lookup(per_key, states.groupBy("state_id").agg(F.count("*").alias("listings")), ["state_id"])
     return per_key.selectExpr(*[f"zeroifnull(sum({rows})) AS {name}" for name, rows in counters.items()])
+
+
+def _told_apart(tables: Sequence[DataFrame], sheets: Sequence[str], derived: Collection[str]) -> list[DataFrame]:
+    """Rename the columns that the owner added to the sheets where their names are taken, whatever the case.
+
+    Of two such columns the earlier gets ``_x`` and the later ``_y``. Declared columns and the ``derived`` ones,
+    which come last, keep their names, so nothing that reads them is affected.
+    """
+    names = [table.columns for table in tables]
+    holders: dict[str, tuple[int, int] | None] = {}
+
+    def claim(name: str, place: tuple[int, int] | None, suffix: str = "") -> None:
+        if place is not None:
+            side, index = place
+            name = names[side][index] = names[side][index] + suffix
+        if name.lower() not in holders:
+            holders[name.lower()] = place
+        elif place or holders[name.lower()]:
+            claim(name, holders.pop(name.lower()), "_x")
+            claim(name, place, "_y")
+
+    for side, (table, sheet) in enumerate(zip(tables, sheets)):
+        for index, name in enumerate(table.columns):
+            claim(name, None if name in COLUMNS[sheet] else (side, index))
+    for name in derived:
+        claim(name, None)
+    return [table if own == table.columns else table.toDF(*own) for table, own in zip(tables, names)]

@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(forests)
 
 # A task follows the links of this many Arrow batches at a time: a million links, by default.
 _BATCHES_AT_A_TIME = 100
+_MIN_NODES = 64
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -43,31 +44,41 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         links = _between_parents(links, merges[-1])
 
 
-def communities(
-    nodes: DataFrame, links: DataFrame, *, resolution: float = 2.0, min_merged_share: float = 0.05
-) -> DataFrame:
+def communities(nodes: DataFrame, links: DataFrame, *, resolution: float = 2.0) -> DataFrame:
     """Add ``group`` to the nodes: a label shared by nodes with much more weight among them than chance gives.
 
     Each group picks the neighbour with the most weight between them relative to that neighbour's total, which
-    keeps hubs from swallowing the graph. The weight must exceed ``resolution`` times what their totals
-    predict, so that merging the two raises modularity. Two groups that pick each other merge, and take along
-    those that picked either. This repeats until a step removes under ``min_merged_share`` of the groups.
+    keeps hubs from swallowing the graph. The weight must exceed ``resolution`` times what their totals predict
+    within their connected component, so that merging the two raises its modularity and unconnected parts of the
+    graph have no say. Two groups that pick each other merge, and take along those that picked either. This repeats
+    until nothing merges.
     """
     state = RollingTable(links.sparkSession)
+    links = _with_component_total(nodes, links)
     merges = []
     while True:
-        summed = _lower_end_first(links).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        links, figures = measured(summed, state.store, total=2 * F.zeroifnull(F.sum("weight")))
-        choices = _best_partners(both_ways(links), resolution / max(figures["total"], 1))
-        parents, figures = measured(
-            _around_mutual_choices(choices), groups=F.count("*"), merged=F.count_if(F.expr("node != parent"))
-        )
-        merges.append(parents)
-        if figures["merged"] <= min_merged_share * figures["groups"]:
+        summed = _lower_end_first(links).groupBy("node", "neighbour", "whole").agg(F.sum("weight").alias("weight"))
+        links = state.store(summed)
+        choices = _best_partners(both_ways(links), resolution)
+        parents, figures = measured(_around_mutual_choices(choices), merged=F.count_if(F.expr("node != parent")))
+        if figures["merged"] == 0:
             return _final_groups(nodes, merges)
+        merges.append(parents)
         links = _between_parents(links, parents)
 
 
+def _with_component_total(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``whole`` to the links: the weight of their connected component, counted at both ends.
+
+    Nothing stands out against a component that is one tight group, so a small one is scaled up to ``_MIN_NODES``.
+    """
+    components = connected_components(nodes.select("node"), links)
+    degrees = both_ways(links).groupBy("node").agg(F.sum("weight").alias("degree"))
+    whole = F.avg("degree") * F.greatest(F.count("*"), F.lit(_MIN_NODES))
+    totals = components.join(degrees, "node").groupBy("group").agg(whole.alias("whole"))
+    return lookup(links, lookup(components, totals, ["group"], "inner").drop("group"), ["node"], "inner")
+
+
 def _lower_end_first(links: DataFrame) -> DataFrame:
     return links.withColumns({"node": F.least("node", "neighbour"), "neighbour": F.greatest("node", "neighbour")})
 
@@ -86,7 +97,7 @@ def _parents_within_tasks(links: DataFrame) -> DataFrame:
     return hashed.mapInArrow(offers, "node bigint, parent bigint")
 
 
-def _best_partners(links: DataFrame, min_affinity: float) -> DataFrame:
+def _best_partners(links: DataFrame, resolution: float) -> DataFrame:
     """Each node's ``partner``, if any: the neighbour with the highest weight over the product of their totals."""
     totals = links.groupBy(F.col("node").alias("neighbour")).agg(F.sum("weight").alias("total"))
     # Both ends break a tie the same way, so that the best link of a neighbourhood is always a mutual choice.
@@ -94,9 +105,9 @@ def _best_partners(links: DataFrame, min_affinity: float) -> DataFrame:
     offer = F.struct((F.col("weight") / F.col("total")).alias("pull"), tie_break, "neighbour")
     return (
         lookup(links, totals, ["neighbour"], "inner")
-        .groupBy("node")
+        .groupBy("node", "whole")
         .agg(F.max(F.when(F.expr("node != neighbour"), offer)).alias("best"), F.sum("weight").alias("total"))
-        .select("node", F.when(F.expr("best.pull / total") > min_affinity, F.col("best.neighbour")).alias("partner"))
+        .selectExpr("node", f"if(best.pull * whole / total > {resolution}, best.neighbour, NULL) AS partner")
     )
 
 

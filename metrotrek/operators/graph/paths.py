@@ -14,12 +14,13 @@ _STEPS_PER_STORE = 6
 def shortest_paths(nodes: DataFrame, links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each node that directed links reach, the least total weight as ``length`` and the fewest ``hops``.
 
-    Bellman-Ford, run until nothing improves. Only nodes that improved in the last step make offers to their
-    neighbours. A link from each node to itself carries its own values on, so a step reads the state once
-    and several steps fit in one plan.
+    Bellman-Ford, run until nothing improves. Links are joined only to the frontier, the nodes that ``improved`` in
+    the last step. Any other node meets just a link to itself, which carries its values on, so a step reads the
+    state once and several steps fit in one plan.
     """
-    loops = nodes.selectExpr("node", "node AS neighbour", "0d AS weight")
-    roads = StoredLinks(links.where("node != neighbour").unionByName(loops))
+    loops = nodes.selectExpr("node", "node AS neighbour", "0d AS weight", "explode(array(true, false)) AS improved")
+    onward = links.where("node != neighbour").withColumn("improved", F.lit(True))
+    roads = StoredLinks(onward.unionByName(loops), ["node", "improved"])
     state = RollingTable(links.sparkSession)
     reached = starts.selectExpr("node", "0d AS length", "0 AS hops", "true AS improved")
     while True:
@@ -34,7 +35,6 @@ def _relax(reached: DataFrame, roads: StoredLinks) -> DataFrame:
     """A node is first reached over its fewest hops, so only its length can improve afterwards."""
     return (
         roads.carrying(reached)
-        .where("improved OR node = neighbour")
         .groupBy(F.col("neighbour").alias("node"))
         .agg(
             F.expr("min(length + weight) AS length"),

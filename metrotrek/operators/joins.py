@@ -1,19 +1,24 @@
-"""Equi-joins shaped so that adaptive execution can split a hot key over many tasks.
+"""Equi-joins in which a hot key is the work of many tasks.
 
-Spark splits a skewed join only if both sides come straight from a shuffle, and never splits the optional
-side of an outer join. The functions here remove both obstacles. They carry no broadcast hint: Spark
-broadcasts a side when its size is under the session's threshold and shuffles it otherwise.
+They carry no broadcast hint: Spark broadcasts a side when its size is under the session's threshold and shuffles
+it otherwise.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrotrek.functions.cells import quoted
+from metrotrek.sources.storage import materialize
+
 _ROUTE = "_route"
+# About the number of combinations of rows that one tile of a crowded key yields.
+_TILE_SIZE = 65_536
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -31,14 +36,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows``, in which a key may be very frequent.
 
-    ``how`` is left, inner, semi or anti. With ``null_safe`` a null key matches a null key. A hash of the key
-    leads the join columns. That gives the join shuffles of its own, even when a side was just grouped by
-    the same key, and lets a sort-merge join order most rows by one number.
+    ``how`` is left, inner, semi or anti. With ``null_safe`` a null key matches a null key. Adaptive execution
+    splits a skewed join only if both sides come straight from a shuffle, so a hash of the key leads the join
+    columns. That gives the join shuffles of its own, even when a side was just grouped by the same key, and lets a
+    sort-merge join order most rows by one number.
     """
     if how in ("left", "inner"):
-        clashes = sorted(set(rows.columns) & set(table.columns) - set(keys))
-        if clashes:
-            raise ValueError(f"Both sides of the join have column {', '.join(clashes)}")
+        _refuse_clashes([rows, table], keys)
     route = F.xxhash64(*keys)
     theirs = {key: f"_other_{key}" for key in [_ROUTE, *keys]}
     equals = "<=>" if null_safe else "="
@@ -52,29 +56,59 @@ def pair_rows(
 ) -> DataFrame:
     """Outer-join tables whose keys may all repeat: every combination of the rows of a key.
 
-    Unmatched ``rows`` stay; with ``full`` so do unmatched rows of the ``others``. Each table is padded with one
-    blank row for every key it lacks, found from the keys alone. That turns the outer joins into inner joins,
-    in which a hot key is split whichever table holds it.
+    Unmatched ``rows`` stay; with ``full`` so do unmatched rows of the ``others``. A few thousand copies of a key
+    make millions of combinations, which no measure of the input reveals. So the keys are counted first, each
+    table's rows of a crowded key are dealt into parts, and each combination of parts is joined as a tile of its
+    own. Rows are dealt by their place, so the tables must come from storage, not straight from a shuffle.
     """
     keyless = []
     if not null_safe:
         keyless = [table.where(~has_key(keys)) for table in others] if full else []
         others = [table.where(has_key(keys)) for table in others]
     tables = [rows, *others]
-    census = (
-        union_all(table.select(*keys, F.lit(1 << side).alias("sides")) for side, table in enumerate(tables))
-        .groupBy(*keys)
-        .agg(F.bit_or("sides").alias("sides"))
+    _refuse_clashes(tables, keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = materialize(_crowded_keys(tables, keys, 4 * partitions))
+    first, *rest = [_in_tiles(table, side, crowded, keys) for side, table in enumerate(tables)]
+    # All joins share this partitioning, and adaptive execution must not merge it by the size of their input.
+    paired = first.repartition(partitions, _ROUTE, "_tile")
+    for table in rest:
+        paired = paired.join(table, [_ROUTE, "_tile"], "full" if full else "left")
+    # A part may happen to be empty. Its tiles must not pass for a key that the table lacks.
+    genuine = [f"(_has_{side} OR zeroifnull(_tile._parts_{side}) = 0)" for side in range(len(tables))]
+    cells = [name for table in tables for name in table.columns]
+    columns = [F.col("_tile")[name].alias(name) if name in keys else quoted(name) for name in dict.fromkeys(cells)]
+    return union_all([paired.where(" AND ".join(genuine)).select(columns), *keyless])
+
+
+def _refuse_clashes(tables: Sequence[DataFrame], keys: Sequence[str]) -> None:
+    names = Counter(name for table in tables for name in set(table.columns) - set(keys))
+    if clashes := sorted(name for name, count in names.items() if count > 1):
+        raise ValueError(f"Both sides of the join have column {', '.join(clashes)}")
+
+
+def _crowded_keys(tables: Sequence[DataFrame], keys: Sequence[str], max_parts: int) -> DataFrame:
+    """The keys that need more than one tile, with the number of parts in each table; 0 if the table lacks them."""
+    part_size = round(_TILE_SIZE ** (1 / len(tables)))
+    sides = union_all(table.select(*keys, F.lit(side).alias("side")) for side, table in enumerate(tables))
+    parts = {
+        f"_parts_{side}": F.expr(f"least(ceil(count_if(side = {side}) / {part_size}), {max_parts})")
+        for side in range(len(tables))
+    }
+    return sides.groupBy(*keys).agg(*[count.alias(name) for name, count in parts.items()]).where(F.greatest(*parts) > 1)
+
+
+def _in_tiles(table: DataFrame, side: int, crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once for each ``_tile`` of its part. The tile holds the key, and a struct's nulls equal each other."""
+    parts = [name for name in crowded.columns if name not in keys]
+    counts = [f"greatest({name}, 1)" for name in parts]
+    own, before = counts.pop(side), " * ".join(["1", *counts[:side]])
+    # A tile's number has one digit per table. The row fixes that of its own table and takes all values of the others.
+    number = f"_others % ({before}) + {before} * (pmod(_place, {own}) + {own} * (_others div ({before})))"
+    return (
+        lookup(table.withColumn("_place", F.xxhash64(F.monotonically_increasing_id())), crowded, keys, null_safe=True)
+        .withColumn("_others", F.expr(f"explode(sequence(0, {' * '.join(counts)} - 1))"))
+        .withColumn("_tile", F.struct(*keys, *parts, F.expr(number).alias("number")))
+        .withColumns({_ROUTE: F.xxhash64("_tile"), f"_has_{side}": F.lit(True)})
+        .drop(*keys, *parts, "_place", "_others")
     )
-
-    def lacks(side: int) -> Column:
-        return F.getbit("sides", F.lit(side)) == 0
-
-    def padded(side: int) -> DataFrame:
-        needed = lacks(side) if full else lacks(side) & ~lacks(0)
-        return union_all([tables[side], census.where(needed).drop("sides")])
-
-    paired = padded(0) if full else rows
-    for side in range(1, len(tables)):
-        paired = lookup(paired, padded(side), keys, "inner", null_safe=True)
-    return union_all([paired, *keyless])

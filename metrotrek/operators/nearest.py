@@ -20,6 +20,8 @@ from metrotrek.operators.ordering import running_totals, top_per_group
 from metrotrek.sources.storage import materialize, measured
 
 _CELL_SIZE = 32
+# The top levels have too few cells to spread a shuffle of all searches, and so few boxes that they are broadcast.
+_BROADCAST_BOXES = _CELL_SIZE**3
 _AXES = "xyz"
 # Covers rounding in a chord of the unit sphere; it is about a tenth of a millimetre on the ground.
 _SLACK = 1e-11
@@ -83,8 +85,9 @@ def _cells_within_radius(searches: DataFrame, boxes: DataFrame, last_cell: int)
     far_corner = _length("greatest({axis} - box.low_{axis}, box.high_{axis} - {axis})")
     # Any one cell holds enough targets, so the search need not go beyond the closest far corner.
     radius = F.least("radius", F.min("far_corner").over(Window.partitionBy(*POINT)) + _SLACK)
+    children = parents.select("cell", "boxes")
     return (
-        lookup(above, parents.select("cell", "boxes"), ["cell"], "inner")
+        lookup(above, F.broadcast(children) if last_cell < _BROADCAST_BOXES else children, ["cell"], "inner")
         .select(*POINT, *_AXES, "radius", F.explode("boxes").alias("box"))
         .select(*POINT, *_AXES, "radius", "box.cell", near_side.alias("near_side"), far_corner.alias("far_corner"))
         .where("near_side <= radius")

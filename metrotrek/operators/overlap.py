@@ -105,13 +105,11 @@ def _similar_sets(stops: DataFrame, threshold: Fraction) -> DataFrame:
     )
     smaller = ranked.where(f"remaining * {over + under} >= 2 * size * {over}")
     larger = ranked.where(f"remaining * {under} >= size * {over}")
+    crowds = materialize(larger.groupBy("msa_id").agg(F.count("*").alias("crowd")))
+    firsts = lookup(smaller.withColumnRenamed("trip_id", "first"), crowds, ["msa_id"], "inner")
+    seconds = lookup(larger.toDF("second", "msa_id", "second_size", "second_remaining"), crowds, ["msa_id"], "inner")
     candidates = (
-        lookup(
-            smaller.withColumnRenamed("trip_id", "first"),
-            larger.toDF("second", "msa_id", "second_size", "second_remaining"),
-            ["msa_id"],
-            "inner",
-        )
+        _tiled_join(firsts, seconds, "msa_id", "crowd", "second")
         .where("size < second_size OR (size = second_size AND first < second)")
         .where(f"least(remaining, second_remaining) * {over + under} >= (size + second_size) * {over}")
         .selectExpr("first", "second", "size + second_size AS sizes")

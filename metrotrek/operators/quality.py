@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrotrek.functions.cells import quoted
 from metrotrek.operators.joins import union_all
 
 
@@ -14,9 +15,9 @@ class RepeatedRowsError(ValueError):
     """A table that has to be free of repeats is not."""
 
 
-def with_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, null equal to null, each with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def with_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
+    """The distinct rows, null equal to null, each with its number of copies."""
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(name))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -23,6 +23,9 @@ class Model:
 
     weights: dict[str, float]
     logistic: bool = False
+    # How the fit went; a linear model is solved directly, without iterations.
+    iterations: int = field(default=0, compare=False)
+    converged: bool = field(default=True, compare=False)
 
     def prediction(self) -> Column:
         """The predicted value, or the probability if the model is logistic."""
@@ -47,16 +50,20 @@ def is_holdout(keys: Sequence[str], seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(5)) == 0
 
 
-def fit(training: DataFrame, label: str, terms: Sequence[str], *, logistic: bool = False) -> Model:
+def fit(
+    training: DataFrame, label: str, terms: Sequence[str], *, logistic: bool = False, max_iterations: int = 1000
+) -> Model:
     """Fit the label to the terms, which must never be null. Without rows the model is neutral."""
     features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
     examples = training.select(features.alias("features"), F.col(label).cast("double").alias("label"))
     if training.isEmpty():
         return Model({"1": 0.0}, logistic)
     if logistic:
-        fitted = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(examples)
+        fitted = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4, maxIter=max_iterations).fit(examples)
     else:
         fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
     # With only one kind of label, the logistic intercept is infinite.
     intercept = min(max(fitted.intercept, -1e6), 1e6)
-    return Model({"1": intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}, logistic)
+    weights = {"1": intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}
+    iterations = fitted.summary.totalIterations
+    return Model(weights, logistic, iterations, iterations < max_iterations)

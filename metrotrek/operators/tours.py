@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from metrotrek.functions import routing
-from metrotrek.functions.geo import CURVE_BITS, POINT, curve_position
+from metrotrek.functions.geo import POINT, curve_position
 from metrotrek.functions.routing import cheapest_cuts, miles_between, short_path
 from metrotrek.operators.joins import lookup
-from metrotrek.operators.ordering import numbered
+from metrotrek.operators.ordering import numbered, top_per_group, with_next
 from metrotrek.sources.storage import materialize
 
 # The heuristics travel with the tasks, so executors need not have this package installed.
@@ -88,25 +88,18 @@ def trips_from_home(
 def _along_coarse_tour(points: DataFrame, group: str, block_size: int) -> DataFrame:
     """Add ``square_number``: the place of a point's map square in a tour of the squares that its group occupies.
 
-    The curve alone goes to and fro along a coast or between outliers. So a group of several blocks is first
-    toured on the finest grid of which it occupies no more squares than a block has points.
+    The curve alone goes to and fro along a coast or between outliers. So every group is first toured on the finest
+    grid of which it occupies no more squares than a block has points. Along the curve, a new square begins wherever
+    two neighbours differ above the grid's bits, so the grid follows exactly from the ``block_size``-th widest jump.
     """
-    large = points.groupBy(group).count().where(F.col("count") > block_size).select(group)
-    if large.isEmpty():
-        return points.withColumn("square_number", F.lit(0))
-    square = F.expr("shiftright(curve, shift)")
-    grids = (
-        lookup(points, large, [group], "semi")
-        .withColumn("shift", F.expr(f"explode(sequence(0, {CURVE_BITS}, 2))"))
-        .groupBy(group, "shift")
-        .agg(F.approx_count_distinct(square).alias("squares"))
-        .where(F.col("squares") <= block_size)
-        .groupBy(group)
-        .agg(F.min("shift").alias("shift"))
-    )
+    places = with_next(points.select(group, "curve").distinct(), [group], ["curve"], "curve", "next")
+    jumps = places.where("next IS NOT NULL").selectExpr(group, "curve ^ next AS jump")
+    widest = top_per_group(jumps, [group], [F.desc("jump")], block_size).where(F.col("position") == block_size)
+    grids = widest.selectExpr(group, "int(2 * ceil(length(bin(jump)) / 2)) AS shift")
+    square = F.expr("shiftright(curve, zeroifnull(shift))")
     points = lookup(points, materialize(grids), [group]).withColumn("square", square)
     middles = [((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in POINT]
-    squares = points.where("square IS NOT NULL").groupBy(group, "square").agg(*middles)
+    squares = points.groupBy(group, "square").agg(*middles)
 
     def number(occupied: pd.DataFrame) -> pd.DataFrame:
         closed = occupied.sort_values("square").iloc[[*range(len(occupied)), 0]]
@@ -114,7 +107,7 @@ def _along_coarse_tour(points: DataFrame, group: str, block_size: int) -> DataFr
         return closed[[group, "square"]].iloc[path[:-1]].assign(square_number=range(len(occupied)))
 
     schema = f"{squares.select(group, 'square').schema.toDDL()}, square_number int"
-    return lookup(points, _spread(squares, [group]).applyInPandas(number, schema), [group, "square"])
+    return lookup(points, materialize(_spread(squares, [group]).applyInPandas(number, schema)), [group, "square"])
 
 
 def _in_blocks(points: DataFrame, group: Sequence[str], order: Sequence[str], block_size: int) -> DataFrame:

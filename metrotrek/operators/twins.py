@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metrotrek.functions import vectors as vector_functions
 from metrotrek.functions.vectors import closest_rows, locality_key
 from metrotrek.operators.joins import union_all
-from metrotrek.operators.ordering import top_per_group
+from metrotrek.operators.ordering import numbered, top_per_group
 from metrotrek.sources.storage import RollingTable, concurrently
 
 # The numerics travel with the tasks, so executors need not have this package installed.
@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 _SAMPLE_ROWS = 2000
 _AUDIT_ROWS = 500
 _QUERY_ROWS = 256
-_MAX_TASK_ROWS = 1_000_000
+# A block of the sorted rows is this many times the reach, which its margins add on either side.
+_BLOCK_REACHES = 4
 
 
 def approximate_neighbours(
@@ -36,7 +37,8 @@ def approximate_neighbours(
 
     A pass sorts the vectors by a locality key and compares each with ``reach`` rows on either side. For a
     random sample the true neighbours are found by a full scan. Passes with fresh keys are added until
-    ``min_share`` of the sample's distances are within ``factor`` of the true ones.
+    ``min_share`` of the sample's distances are within ``factor`` of the true ones. The result depends on the ids
+    and vectors alone, not on how they are partitioned.
     """
     spark = rows.sparkSession
     size, sample = concurrently(spark, rows.count, lambda: _sample(rows))
@@ -48,7 +50,7 @@ def approximate_neighbours(
     state = RollingTable(spark)
 
     def search(seed: int, *earlier: DataFrame) -> DataFrame:
-        pairs = _compare_along_key(rows, size, locality_key(sampled, seed), count, max(reach, count))
+        pairs = _compare_along_key(rows, locality_key(sampled, seed), count, max(reach, count))
         if earlier:
             pairs = union_all([pairs, *earlier]).groupBy("id", "twin").agg(F.min("distance").alias("distance"))
         return state.store(top_per_group(pairs, ["id"], ["distance", "twin"], count))
@@ -84,28 +86,31 @@ def _true_distances(rows: DataFrame, ids: list[int], vectors: np.ndarray, count:
     return {(row.id, row.position - 1): row.distance for row in others.collect()}
 
 
-def _compare_along_key(
-    rows: DataFrame, size: int, key: Callable[[np.ndarray], np.ndarray], count: int, reach: int
-) -> DataFrame:
+def _compare_along_key(rows: DataFrame, key: Callable[[np.ndarray], np.ndarray], count: int, reach: int) -> DataFrame:
+    """The sorted rows are cut into blocks by rank, and each block also gets the rows within reach of its ends."""
+    size = _BLOCK_REACHES * reach
+
     @F.pandas_udf("bigint")
     def sort_key(vectors: pd.Series) -> pd.Series:
         return pd.Series(key(np.stack(vectors)))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        behind = None
-        for batch in batches:
-            stretch = pd.concat([behind, batch])
-            ids, vectors = stretch["id"].to_numpy(), np.stack(stretch["vector"])
-            for start in range(len(stretch) - len(batch), len(stretch), _QUERY_ROWS):
-                own = slice(start, start + _QUERY_ROWS)
-                around = slice(max(start - reach, 0), own.stop + reach)
-                twins, distances = closest_rows(vectors[own], vectors[around], count + 1)
-                asking = np.repeat(ids[own], twins.shape[1])
-                yield pd.DataFrame({"id": asking, "twin": ids[around][twins.ravel()], "distance": distances.ravel()})
-            behind = stretch.tail(reach)
-
-    parallelism = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(min(parallelism, size // (4 * reach)), size // _MAX_TASK_ROWS, 1)
-    keyed = rows.select("id", "vector", sort_key("vector").alias("key"))
-    ordered = keyed.repartitionByRange(tasks, "key", "id").sortWithinPartitions("key", "id")
-    return ordered.mapInPandas(compare, "id bigint, twin bigint, distance double").where("id != twin")
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("position")
+        ids, vectors, inside = block["id"].to_numpy(), np.stack(block["vector"]), np.flatnonzero(block["is_inside"])
+        found = []
+        for own in np.split(inside, range(_QUERY_ROWS, len(inside), _QUERY_ROWS)):
+            around = slice(max(own[0] - reach, 0), own[-1] + 1 + reach)
+            twins, distances = closest_rows(vectors[own], vectors[around], count + 1)
+            asking = np.repeat(ids[own], twins.shape[1])
+            found.append({"id": asking, "twin": ids[around][twins.ravel()], "distance": distances.ravel()})
+        return pd.concat(map(pd.DataFrame, found))
+
+    first, last = f"greatest(position - {reach}, 1)", f"least(position + {reach}, group_size)"
+    return (
+        numbered(rows.select("id", "vector", sort_key("vector").alias("key")), [], ["key", "id"])
+        .withColumn("block", F.expr(f"explode(sequence(({first} - 1) div {size}, ({last} - 1) div {size}))"))
+        .selectExpr("block", "position", "id", "vector", f"(position - 1) div {size} = block AS is_inside")
+        .groupBy("block")
+        .applyInPandas(compare, "id bigint, twin bigint, distance double")
+        .where("id != twin")
+    )

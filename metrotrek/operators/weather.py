@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from metrotrek.functions import comfort
 from metrotrek.functions.cells import finite, typed_number
+from metrotrek.functions.dates import MONTHS
 from metrotrek.functions.years import FINITE_CELL, month_columns, year_of
 from metrotrek.operators.joins import has_key, pair_rows
+from metrotrek.operators.ordering import lower_medians
 from metrotrek.operators.reshape import by_month, highest_by_month
 from metrotrek.sources.schemas import METRO
 
@@ -26,6 +28,12 @@ def by_sheet(metro_readings: DataFrame) -> DataFrame:
     return metro_readings.selectExpr("*", stacked).drop("noon", "dusk")
 
 
+def usual_years(years: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's year array ``usual``: by month, the lower median of its year arrays ``reading``."""
+    medians = lower_medians(years.selectExpr(*group, *month_columns("reading")), group, MONTHS)
+    return medians.select(*group, year_of().alias("usual"))
+
+
 def has_all_readings() -> Column:
     """Whether all twelve months of both ``noon`` and ``dusk`` are known; never null."""
     return F.array_min(year_of("noon[{index}] IS NOT NULL AND dusk[{index}] IS NOT NULL"))

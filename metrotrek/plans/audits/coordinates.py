@@ -33,19 +33,28 @@ def coordinate_repair(spark: SparkSession, source: str, *, far_miles: float = FA
 
     Of several such points, the one nearest to the state's median point is proposed.
     """
-    outliers = _outliers(Sheets(spark, source)["msa_lonlat"], far_miles).where("problem IN ('out_of_range', 'far')")
-    undone = ", ".join(f"'{slip}', {longitude}, {latitude}" for slip, (longitude, latitude) in _SLIPS.items())
     meant = ["meant_longitude", "meant_latitude"]
     return (
-        outliers.selectExpr("*", f"stack({len(_SLIPS)}, {undone}) AS (slip, meant_longitude, meant_latitude)")
-        .withColumn("miles_from_centre", great_circle_miles(*meant, *_CENTRE))
-        .where(on_globe(*meant) & (F.col("miles_from_centre") <= far_miles))
+        undone_slips(Sheets(spark, source)["msa_lonlat"], far_miles)
         .groupBy(*METRO, *POINT)
         .agg(F.min(F.struct("miles_from_centre", "slip", *meant)).alias("best"))
         .select(*METRO, *POINT, *[f"best.{name}" for name in ["slip", *meant, "miles_from_centre"]])
     )
 
 
+def undone_slips(coordinates: DataFrame, far_miles: float) -> DataFrame:
+    """Each outlier once for every ``slip`` whose undoing gives a meant point near the centre of its state."""
+    undone = ", ".join(f"'{slip}', {longitude}, {latitude}" for slip, (longitude, latitude) in _SLIPS.items())
+    meant = ["meant_longitude", "meant_latitude"]
+    return (
+        _outliers(coordinates, far_miles)
+        .where("problem IN ('out_of_range', 'far')")
+        .selectExpr("*", f"stack({len(_SLIPS)}, {undone}) AS (slip, meant_longitude, meant_latitude)")
+        .withColumn("miles_from_centre", great_circle_miles(*meant, *_CENTRE))
+        .where(on_globe(*meant) & (F.col("miles_from_centre") <= far_miles))
+    )
+
+
 def _outliers(coordinates: DataFrame, far_miles: float) -> DataFrame:
     """The distinct points that have a ``problem``, with their state's centre."""
     defect = (

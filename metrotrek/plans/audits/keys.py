@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metrotrek.operators.joins import union_all
 from metrotrek.operators.quality import repeated_keys
 from metrotrek.operators.spelling import closest_known_ids
-from metrotrek.sources.schemas import KEYS, METRO, METRO_DETAIL_SHEETS, WORKBOOK_SHEETS
+from metrotrek.sources.schemas import KEYS, METRO, METRO_DETAIL_SHEETS, WORKBOOK_SHEETS, as_key_pair
 from metrotrek.sources.sheets import Sheets
 
 
@@ -53,7 +53,7 @@ def key_uniqueness_audit(spark: SparkSession, source: str) -> DataFrame:
     sheets = Sheets(spark, source).check(KEYS)
     return union_all(
         repeated_keys(sheets.with_nan(name), keys).selectExpr(
-            f"'{name}' AS sheet", *_as_key_pair(keys), "row_count", "distinct_rows", "distinct_rows > 1 AS is_conflict"
+            f"'{name}' AS sheet", *as_key_pair(keys), "row_count", "distinct_rows", "distinct_rows > 1 AS is_conflict"
         )
         for name, keys in KEYS.items()
     )
@@ -66,7 +66,7 @@ def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     sheets = Sheets(spark, source).check(WORKBOOK_SHEETS)
     values = union_all(
-        sheets[key.sheet].selectExpr(*_as_key_pair(key.columns), f"{number} AS number")
+        sheets[key.sheet].selectExpr(*as_key_pair(key.columns), f"{number} AS number")
         for number, key in enumerate(_KEYS_INVOLVED)
     )
     occurrences = values.groupBy("key_1", "key_2").agg(
@@ -78,8 +78,13 @@ def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def metro_key_repair(spark: SparkSession, source: str) -> DataFrame:
     """Propose the roster id meant by each metro id that is not in the roster, so that lost matches can be won back."""
+    return roster_matches(Sheets(spark, source))
+
+
+def roster_matches(sheets: Sheets) -> DataFrame:
+    """Each ``typed_id`` that the roster lacks, with the closest ``roster_id`` and the number of such ``candidates``."""
     typed_in = [*METRO_DETAIL_SHEETS, "trip_visit"]
-    sheets = Sheets(spark, source).check(["msa_roster", *typed_in])
+    sheets.check(["msa_roster", *typed_in])
     listed = sheets["msa_roster"].selectExpr("msa_id", "true AS listed")
     ids = (
         union_all([listed, *[sheets[name].selectExpr("msa_id", "false AS listed") for name in typed_in]])
@@ -106,8 +111,3 @@ def _orphan_counts(foreign: ForeignKey) -> Column:
         f"count_if({orphans} > 0) AS orphan_keys",
     ]
     return F.expr(f"struct({', '.join(fields)})")
-
-
-def _as_key_pair(columns: list[str]) -> list[str]:
-    first, second = [*columns, "string(NULL)"][:2]
-    return [f"{first} AS key_1", f"{second} AS key_2"]

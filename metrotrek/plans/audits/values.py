@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotrek.functions.cells import flag
-from metrotrek.functions.dates import iso_date, typed_date
+from metrotrek.functions.dates import iso_date, month_start, slashed_date, typed_date
 from metrotrek.functions.years import known_months, year_of, year_total
 from metrotrek.operators.joins import has_key, lookup
 from metrotrek.operators.metros import goal_metros, roster_metros
 from metrotrek.operators.ordering import top_per_group
 from metrotrek.operators.reshape import by_month
-from metrotrek.operators.weather import by_sheet, readings
+from metrotrek.operators.weather import by_sheet, readings, usual_years
 from metrotrek.sources.schemas import METRO
 from metrotrek.sources.sheets import Sheets
+from metrotrek.sources.storage import materialize
 
 
 def visited_definitions_reconcile(spark: SparkSession, source: str) -> DataFrame:
@@ -66,12 +67,12 @@ def weather_alignment_audit(spark: SparkSession, source: str) -> DataFrame:
 def temperature_unit_audit(spark: SparkSession, source: str, *, min_gap: float = 20.0) -> DataFrame:
     """Find the metros whose noon or dusk temperatures seem to have been entered in Celsius.
 
-    A gap is the mean distance in degrees from the state's mean readings. A metro is listed if its gap exceeds
-    ``min_gap`` as typed, and converting it to Fahrenheit more than halves the gap.
+    A gap is the mean distance in degrees from the state's median readings, which a wild entry cannot move. A metro
+    is listed if its gap exceeds ``min_gap`` as typed, and converting it to Fahrenheit more than halves the gap.
     """
     sheets = Sheets(spark, source)
-    years = by_sheet(readings(sheets["weather_noon"], sheets["weather_dusk"]))
-    usual = years.groupBy("state_id", "sheet").agg(year_of("avg(reading[{index}])").alias("usual"))
+    years = materialize(by_sheet(readings(sheets["weather_noon"], sheets["weather_dusk"])))
+    usual = usual_years(years, ["state_id", "sheet"])
 
     def gap(degrees: str) -> Column:
         return F.try_divide(year_total(year_of(f"abs({degrees} - usual[{{index}}])")), known_months("reading"))
@@ -107,31 +108,41 @@ def trip_date_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the trips that the calendar jobs leave out for their dates, with the ``problem`` and a proposed repair.
 
     The problem is the first that applies: a date is missing, unreadable, in another format than yyyy-MM-dd, or
-    the two are swapped. For the last two, ``start_date`` and ``end_date`` are the dates as read, put in order.
+    the two are swapped. For the last two, ``start_date`` and ``end_date`` are proposed. Two full dates are put in
+    order. A bare month stands for its first day as a start and for its last as an end; it never moves the other
+    date, and where it contradicts that one, nothing is proposed for it.
     """
+    start, end = "trip_start", "trip_end"
     trips = (
         Sheets(spark, source)["trip_roster"]
         .where("trip_id IS NOT NULL")
         .groupBy("trip_id")
         .agg(
-            F.least(F.count("trip_start"), F.count("trip_end")).alias("entries"),
-            (F.min(iso_date("trip_start")) <= F.max(iso_date("trip_end"))).alias("is_in_order"),
-            F.min(typed_date("trip_start")).alias("first"),
-            F.max(typed_date("trip_end")).alias("last"),
+            F.least(F.count(start), F.count(end)).alias("entries"),
+            (F.min(iso_date(start)) <= F.max(iso_date(end))).alias("is_in_order"),
+            F.coalesce(F.min(iso_date(start)), F.min(slashed_date(start))).alias("first_day"),
+            F.coalesce(F.max(iso_date(end)), F.max(slashed_date(end))).alias("last_day"),
+            F.min(month_start(start)).alias("first_month"),
+            F.last_day(F.max(month_start(end))).alias("last_month"),
         )
     )
-    is_readable = has_key(["first", "last"])
+    first, last = F.coalesce("first_day", "first_month"), F.coalesce("last_day", "last_month")
     problem = (
         F.when(F.col("entries") == 0, "missing")
-        .when(~is_readable, "unreadable")
+        .when(first.isNull() | last.isNull(), "unreadable")
         .when(F.isnull("is_in_order"), "other_format")
         .otherwise("swapped")
     )
+
+    def proposed(as_read: Column, own_day: str, other_day: str) -> Column:
+        in_order = F.when(F.isnotnull(own_day), F.coalesce(other_day, own_day))
+        return F.when(first <= last, as_read).when(first > last, in_order)
+
     return trips.where("is_in_order IS NOT TRUE").select(
         "trip_id",
         problem.alias("problem"),
-        F.when(is_readable, F.least("first", "last")).alias("start_date"),
-        F.when(is_readable, F.greatest("first", "last")).alias("end_date"),
+        proposed(first, "first_day", "last_day").alias("start_date"),
+        proposed(last, "last_day", "first_day").alias("end_date"),
     )
 
 

@@ -2,6 +2,10 @@
 
 The jobs take the sheets' rows as they stand, so a repeated key multiplies the rows joined to it. Two gates can
 stop a job before it writes any product: ``strict`` for repeated goal rows, ``unique_keys`` for repeated keys.
+
+With ``added_columns``, whatever columns the owner has added to the roster, coordinates and visits reach the city
+table, and those of the state list the state table. Turn ``multi_line`` off for large CSV exports without line
+breaks in their cells, so that they can be split.
 """
 
 from __future__ import annotations
@@ -26,38 +30,51 @@ from metrotrek.sources.storage import concurrently, materialize, output_folder,
 log = logging.getLogger(__name__)
 
 MAIN_SHEETS = ["area_region", "area_state", "msa_roster", *METRO_DETAIL_SHEETS]
+_CITY_SHEETS = ["msa_roster", "msa_lonlat", "msa_visit", "area_state"]
 
 
 def main_dataset_build(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False, unique_keys: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    unique_keys: bool = False,
+    added_columns: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Build the main dataset from seven sheets and return the state table.
 
-    Stores ``weather_score``, ``city``, ``state``, ``region``, ``stage_counters``, ``repeated_weather_keys`` and
-    ``quarantine/goal_copies``, each in place of its earlier version.
+    Stores ``weather_score``, ``city``, ``state``, ``region``, ``stage_counters``, ``repeated_weather_keys``,
+    ``quarantine/goal_copies`` and the unreadable ``quarantine/cells``, each in place of its earlier version.
     """
-    sheets = _open(spark, source, MAIN_SHEETS, unique_keys)
-    goals = _counted_goals(sheets, strict)
+    sheets = _checked(Sheets(spark, source, keep_added=added_columns, multi_line=multi_line), MAIN_SHEETS, unique_keys)
+    goals = counted_goals(sheets, strict)
     output = output_folder(spark, output)
 
-    def store_states() -> DataFrame:
-        stored_cities = _store_cities(sheets, goals, output)
-        return write_table(cities.state_table(stored_cities, sheets["area_state"]), f"{output}/state")
-
     def report_counters() -> None:
         counters = write_table(_counters(sheets, goals), f"{output}/stage_counters")
         log.info("City compilation: %s", counters.first().asDict())
 
     states, *_ = concurrently(
         spark,
-        store_states,
+        lambda: _store_states(sheets, goals, output),
         report_counters,
         lambda: _store_scores(sheets, output, SCORE_COLD, SCORE_HOT),
         lambda: write_table(typed_regions(sheets["area_region"]), f"{output}/region"),
+        lambda: sheets.quarantine_bad_cells(output),
     )
     return states
 
 
+def city_and_state_tables(
+    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False, added_columns: bool = False
+) -> DataFrame:
+    """Run the part of the main job that needs no weather: store ``city`` and ``state``, and return the latter."""
+    sheets = Sheets(spark, source, keep_added=added_columns).check(_CITY_SHEETS)
+    return _store_states(sheets, counted_goals(sheets, strict), output_folder(spark, output))
+
+
 def comfort_score_matrix(
     spark: SparkSession,
     source: str,
@@ -71,7 +88,8 @@ def comfort_score_matrix(
 
     Stores ``weather_score`` and ``repeated_weather_keys``, the keys that multiply its rows.
     """
-    return _store_scores(_open(spark, source, WEATHER_SHEETS, unique_keys), output_folder(spark, output), cold, hot)
+    sheets = _checked(Sheets(spark, source), WEATHER_SHEETS, unique_keys)
+    return _store_scores(sheets, output_folder(spark, output), cold, hot)
 
 
 def goal_city_table(
@@ -81,13 +99,13 @@ def goal_city_table(
 
     Stores ``city`` in key order. Of equal goal rows one is kept and the rest go to ``quarantine/goal_copies``.
     """
-    sheets = _open(spark, source, ["msa_roster", "msa_lonlat", "msa_visit", "area_state"], unique_keys)
-    return _store_cities(sheets, _counted_goals(sheets, strict), output_folder(spark, output))
+    sheets = _checked(Sheets(spark, source), _CITY_SHEETS, unique_keys)
+    return _store_cities(sheets, counted_goals(sheets, strict), output_folder(spark, output))
 
 
 def city_stage_counters(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows at each stage of the city compilation, as its quality report."""
-    sheets = Sheets(spark, source).check(["msa_roster", "msa_lonlat", "msa_visit"])
+    sheets = Sheets(spark, source).check(_CITY_SHEETS)
     return _counters(sheets, cities.goal_rows(sheets["msa_roster"]).distinct())
 
 
@@ -110,37 +128,47 @@ def roster_duplicate_gate(
     )
 
 
+def counted_goals(sheets: Sheets, strict: bool) -> DataFrame:
+    """The distinct goal rows with their ``_copies``. Whole rows are shuffled once, however many steps use them."""
+    goals = materialize(with_copies(cities.goal_rows(sheets["msa_roster"]), "_copies"))
+    if strict:
+        reject_repeats(goals.where("_copies > 1"), "goal rows")
+    return goals
+
+
+def quarantine_goal_copies(goals: DataFrame, output: str) -> None:
+    """Store the counted goals that were entered more than once, with their ``surplus_copies``."""
+    surplus = goals.where("_copies > 1").withColumn("surplus_copies", F.col("_copies") - 1).drop("_copies")
+    write_table(surplus, f"{output}/quarantine/goal_copies")
+
+
 def ordered_cities(sheets: Sheets, goals: DataFrame) -> DataFrame:
-    """The city table of the distinct ``goals``, in the order in which it is stored."""
-    table = cities.city_table(goals, sheets["msa_lonlat"], sheets["msa_visit"], sheets["area_state"])
+    """The city table of the counted goals, in the order in which it is stored."""
+    table = cities.city_table(goals.drop("_copies"), sheets["msa_lonlat"], sheets["msa_visit"], sheets["area_state"])
     return sorted_by_key(table, METRO)
 
 
-def _open(spark: SparkSession, source: str, names: Sequence[str], unique_keys: bool) -> Sheets:
-    sheets = Sheets(spark, source).check(names)
+def _checked(sheets: Sheets, names: Sequence[str], unique_keys: bool) -> Sheets:
+    sheets.check(names)
     if unique_keys:
         require_unique_keys({name: sheets[name] for name in names if name in METRO_DETAIL_SHEETS}, METRO)
     return sheets
 
 
-def _counted_goals(sheets: Sheets, strict: bool) -> DataFrame:
-    """The distinct goal rows with their ``copies``. Whole rows are shuffled once, however many steps use them."""
-    goals = materialize(with_copies(cities.goal_rows(sheets["msa_roster"])))
-    if strict:
-        reject_repeats(goals.where("copies > 1"), "goal rows")
-    return goals
-
-
 def _store_cities(sheets: Sheets, goals: DataFrame, output: str) -> DataFrame:
-    surplus = goals.where("copies > 1").withColumn("surplus_copies", F.col("copies") - 1).drop("copies")
     table, _ = concurrently(
         sheets.spark,
-        lambda: write_table(ordered_cities(sheets, goals.drop("copies")), f"{output}/city"),
-        lambda: write_table(surplus, f"{output}/quarantine/goal_copies"),
+        lambda: write_table(ordered_cities(sheets, goals), f"{output}/city"),
+        lambda: quarantine_goal_copies(goals, output),
     )
     return table
 
 
+def _store_states(sheets: Sheets, goals: DataFrame, output: str) -> DataFrame:
+    stored_cities = _store_cities(sheets, goals, output)
+    return write_table(cities.state_table(stored_cities, sheets["area_state"]), f"{output}/state")
+
+
 def _store_scores(sheets: Sheets, output: str, cold: float, hot: float) -> DataFrame:
     def report_repeated_keys() -> None:
         path = f"{output}/repeated_weather_keys"
@@ -155,5 +183,5 @@ def _store_scores(sheets: Sheets, output: str, cold: float, hot: float) -> DataF
 
 
 def _counters(sheets: Sheets, goals: DataFrame) -> DataFrame:
-    """The state list has one row per state, so attaching regions changes no count."""
-    return cities.stage_counters(sheets["msa_roster"], goals, sheets["msa_lonlat"], sheets["msa_visit"])
+    roster, *details = (sheets[name] for name in _CITY_SHEETS)
+    return cities.stage_counters(roster, goals, *details)

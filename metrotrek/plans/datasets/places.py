@@ -28,8 +28,8 @@ def place_weather_report_build(
 ) -> DataFrame:
     """Refine places and weather from ten sheets, and report the best months and one metro's year.
 
-    Stores ``state``, ``place``, ``coordinate_gaps``, ``weather_penalty`` and the region and trip sheets as
-    imported.
+    Stores ``state``, ``place``, ``coordinate_gaps``, ``weather_penalty``, the region and trip sheets as imported,
+    and the cells that could not be read as ``quarantine/cells``.
     """
     sheets = Sheets(spark, source, without=MAIN_JOB_COLUMNS).check(WORKBOOK_SHEETS)
     output = output_folder(spark, output)
@@ -44,7 +44,8 @@ def place_weather_report_build(
         return _weather_report(penalties, metro, top).withColumn("total_rows", F.lit(figures["size"]).cast("long"))
 
     imports = [partial(write_table, sheets[name], f"{output}/{name}") for name in ["area_region", *TRIP_SHEETS]]
-    return concurrently(spark, report, lambda: _store_places(sheets, output), *imports)[0]
+    quarantine = partial(sheets.quarantine_bad_cells, output)
+    return concurrently(spark, report, lambda: _store_places(sheets, output), *imports, quarantine)[0]
 
 
 def place_refinement(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

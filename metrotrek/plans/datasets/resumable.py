@@ -5,33 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotrek.operators.cities import goal_rows, state_table
+from metrotrek.operators.cities import state_table
 from metrotrek.operators.joins import union_all
 from metrotrek.operators.weather import score_matrix
-from metrotrek.plans.datasets.main import MAIN_SHEETS, ordered_cities
+from metrotrek.plans.datasets.main import MAIN_SHEETS, counted_goals, ordered_cities, quarantine_goal_copies
 from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.stages import Stage, StageStore
-from metrotrek.sources.storage import output_folder
+from metrotrek.sources.storage import concurrently, output_folder
 
 
-def main_stages(spark: SparkSession, source: str) -> list[Stage]:
-    """The stages of the main dataset, in order."""
+def main_stages(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> list[Stage]:
+    """The stages of the main dataset, in order. That of the cities also fills the quarantine in ``output``."""
     sheets = Sheets(spark, source).check(MAIN_SHEETS)
+
+    def gated_cities() -> DataFrame:
+        goals, folder = counted_goals(sheets, strict), output_folder(spark, output)
+        concurrently(spark, lambda: quarantine_goal_copies(goals, folder), lambda: sheets.quarantine_bad_cells(folder))
+        return ordered_cities(sheets, goals)
+
     return [
         Stage("weather_score", lambda: score_matrix(sheets["weather_noon"], sheets["weather_dusk"])),
-        Stage("city", lambda: ordered_cities(sheets, goal_rows(sheets["msa_roster"]).distinct())),
+        Stage("city", gated_cities),
         Stage("state", lambda cities: state_table(cities, sheets["area_state"]), needs=["city"]),
     ]
 
 
-def main_dataset_resume(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def main_dataset_resume(
+    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Build whatever products of the main dataset the output folder still lacks.
 
     Returns each product's row count by state, with the number of the run that completed it. Complete products
-    are kept even if the sheets have changed since, so new input needs a new output folder.
+    are kept even if the sheets have changed since, so new input needs a new output folder. Repeated goal rows go
+    to ``quarantine/goal_copies``, or with ``strict`` stop the run before the cities.
     """
-    store = StageStore(spark, output_folder(spark, output))
-    stages = main_stages(spark, source)
+    output = output_folder(spark, output)
+    store = StageStore(spark, output)
+    stages = main_stages(spark, source, output, strict)
     store.run(stages)
     rows = union_all(
         store.read(stage.product).select(

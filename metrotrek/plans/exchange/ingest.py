@@ -13,24 +13,26 @@ from metrotrek.operators.cities import typed_roster
 from metrotrek.operators.joins import union_all
 from metrotrek.operators.quality import column_profile
 from metrotrek.sources.csv_files import read_csv, write_csv
-from metrotrek.sources.folders import Folder
 from metrotrek.sources.schemas import MAIN_JOB_COLUMNS, WORKBOOK_SHEETS
-from metrotrek.sources.sheets import Sheets, conform
-from metrotrek.sources.storage import concurrently, output_folder, write_table
+from metrotrek.sources.sheets import Sheets, bad_cells, conform
+from metrotrek.sources.storage import concurrently, output_folder, temporary_table, write_table
 
 
 def sheet_import(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the ten sheets as typed tables, and report each stored column's type, rows and nulls."""
+    """Store the ten sheets as typed tables, and report each stored column's type, rows and nulls.
+
+    Cells that are not of their column's type become null and go to ``quarantine/cells``.
+    """
     sheets = Sheets(spark, source, without=MAIN_JOB_COLUMNS).check(WORKBOOK_SHEETS)
     output = output_folder(spark, output)
-    if Folder(spark, output).address == Folder(spark, source).address:
-        raise ValueError("Importing into the source folder would overwrite the sheets")
+    sheets.protect_from(output)
 
     def store(name: str) -> DataFrame:
         stored = write_table(sheets[name], f"{output}/{name}.parquet")
         return column_profile(stored).select(F.lit(name).alias("sheet"), "*")
 
-    return union_all(concurrently(spark, *[partial(store, name) for name in WORKBOOK_SHEETS]))
+    quarantine = partial(sheets.quarantine_bad_cells, output)
+    return union_all(concurrently(spark, *[partial(store, name) for name in WORKBOOK_SHEETS], quarantine)[:-1])
 
 
 def load_climate_csv(spark: SparkSession, files: str, output: str | None = None) -> DataFrame:
@@ -56,18 +58,20 @@ def load_climate_csv(spark: SparkSession, files: str, output: str | None = None)
 def load_roster_csv(spark: SparkSession, files: str, output: str | None = None) -> DataFrame:
     """Load roster CSV files with their text intact and their flags typed.
 
-    Stores rows with a complete key as ``roster`` and the others as ``quarantine/roster``, and returns both.
+    Stores rows with a complete key as ``roster`` and the others as ``quarantine/roster``, and returns both. Numbers
+    that cannot be read become null and go to ``quarantine/cells``. The files are parsed once.
     """
     output = output_folder(spark, output)
-    roster = typed_roster(conform(read_csv(spark, files, keep_empty_text=True), "msa_roster"))
-    rows = roster.withColumn("accepted", F.expr("(msa_id != '' AND state_id != '') IS TRUE"))
-    return union_all(
-        concurrently(
+    with temporary_table(read_csv(spark, files, keep_empty_text=True)) as parsed:
+        roster = typed_roster(conform(parsed, "msa_roster"))
+        rows = roster.withColumn("accepted", F.expr("(msa_id != '' AND state_id != '') IS TRUE"))
+        accepted, rejected, _ = concurrently(
             spark,
             partial(write_table, rows.where("accepted"), f"{output}/roster"),
             partial(write_table, rows.where("NOT accepted"), f"{output}/quarantine/roster"),
+            partial(write_table, bad_cells(parsed, "msa_roster"), f"{output}/quarantine/cells"),
         )
-    )
+    return union_all([accepted, rejected])
 
 
 def climate_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

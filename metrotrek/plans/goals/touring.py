@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotrek.functions.dates import month_name
@@ -49,8 +49,9 @@ def seasonal_trip_plan(
 
     Stores ``trip_plan``, one row per goal: its ``trip_id`` and ``stop``, the ``leg_miles`` to reach it, the
     ``trip_miles`` from home and back, and the ``month`` with the highest mean comfort, the ``trip_score``.
-    Goals without a point are put in trips by state and have no miles. In the mean, a goal without a ``score``
-    counts like the average metro of its state.
+    Goals without a point are put in trips by state and have no miles; so are all goals if ``home`` has no point,
+    and a home that no sheet knows is an error. In the mean, a goal without a ``score`` counts like the average
+    metro of its state. A trip of whose weather nothing is known has no month.
     """
     sheets = Sheets(spark, source).check(["msa_roster", *METRO_DETAIL_SHEETS])
     goals, scores = concurrently(
@@ -58,14 +59,15 @@ def seasonal_trip_plan(
         lambda: materialize(_open_goal_points(sheets, "left")),
         lambda: materialize(yearly_scores(readings(sheets["weather_noon"], sheets["weather_dusk"]))),
     )
+    home_point = None if goals.isEmpty() else _home_point(sheets, home)
+    is_routed = F.isnotnull("longitude") & F.lit(home_point is not None)
 
     def routed_trips() -> DataFrame:
-        located = goals.where("longitude IS NOT NULL")
-        trips = trips_from_home(located, METRO, _home_point(sheets, home, located), max_stops)
+        trips = trips_from_home(goals.where(is_routed), METRO, home_point, max_stops)
         return trips.withColumn("trip_id", F.expr("concat('route-', trip)"))
 
     def unrouted_trips() -> DataFrame:
-        return numbered(goals.where("longitude IS NULL"), ["state_id"], ["msa_id"]).selectExpr(
+        return numbered(goals.where(~is_routed), ["state_id"], ["msa_id"]).selectExpr(
             *METRO,
             f"concat('state-', state_id, '-', (position - 1) div {max_stops} + 1) AS trip_id",
             f"int((position - 1) % {max_stops} + 1) AS stop",
@@ -81,23 +83,24 @@ def _open_goal_points(sheets: Sheets, how: str = "inner") -> DataFrame:
     return goals.join(metro_points(sheets["msa_lonlat"]), METRO, how).select(*METRO, *POINT)
 
 
-def _home_point(sheets: Sheets, home: str, goals: DataFrame) -> tuple[float, float]:
-    point = metro_points(sheets["msa_lonlat"].where(F.col("msa_id") == home), ["msa_id"]).select(*POINT).first()
-    if point is None:
-        log.warning("Home metro %s has no coordinates; trips leave from the mean position of the goals", home)
-        point = goals.agg(*[F.zeroifnull(F.avg(name)) for name in POINT]).first()
-    return point[0], point[1]
+def _home_point(sheets: Sheets, home: str) -> tuple[float, float] | None:
+    entries, coordinates = (sheets[name].where(F.col("msa_id") == home) for name in ("msa_roster", "msa_lonlat"))
+    point = metro_points(coordinates, ["msa_id"]).select(*POINT).first()
+    if point is not None:
+        return point[0], point[1]
+    if entries.isEmpty() and coordinates.isEmpty():
+        raise ValueError(f"Home metro {home} is neither in the roster nor among the coordinates")
+    log.warning("Home metro %s has no coordinates, so trips are planned by state and without routes", home)
+    return None
 
 
 def _with_best_month(stops: DataFrame, scores: DataFrame) -> DataFrame:
+    """A month in which no stop's weather is known is no candidate. In the others, unknown weather scores 0."""
     state_scores = scores.groupBy("state_id").agg(year_of("avg(score[{index}])").alias("usual"))
     stops = lookup(stops.join(scores, METRO, "left"), state_scores, ["state_id"])
-    expected = F.collect_list(year_of("coalesce(score[{index}], usual[{index}], 0d)"))
-    years = expected.over(Window.partitionBy("trip_id"))
-    totals = F.aggregate("years", year_of("0d"), lambda total, year: F.zip_with(total, year, lambda a, b: a + b))
+    total = "sum(coalesce(score[{index}], usual[{index}])) OVER (PARTITION BY trip_id)"
+    means = year_of(f"rint({total} / count(*) OVER (PARTITION BY trip_id) * 1e6) / 1e6")
     best = F.array_position("means", F.array_max("means")).cast("int")
-    return (
-        stops.withColumn("years", years)
-        .withColumn("means", F.transform(totals, lambda total: F.rint(total / F.size("years") * 1e6) / 1e6))
-        .withColumns({"month": month_name(best), "score": F.get("score", best - 1), "trip_score": F.array_max("means")})
+    return stops.withColumn("means", means).withColumns(
+        {"month": month_name(best), "score": F.get("score", best - 1), "trip_score": F.array_max("means")}
     )

@@ -9,7 +9,7 @@ from metrotrek.functions.geo import POINT, unit_vector
 from metrotrek.operators import regression
 from metrotrek.operators.metros import metro_points, roster_metros, with_visited
 from metrotrek.operators.ordering import running_totals
-from metrotrek.plans.models.reporting import report_quality
+from metrotrek.plans.models.reporting import report_fit, report_quality
 from metrotrek.sources.schemas import CRITERIA, METRO
 from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.storage import concurrently, materialize, output_folder
@@ -29,7 +29,7 @@ _TERMS = [
 def visit_propensity(spark: SparkSession, source: str, output: str | None = None, *, seed: int = 1) -> DataFrame:
     """Learn each roster metro's ``probability`` of being visited from its size, markers and position.
 
-    Stores ``model`` and ``quality``. The baselines are the visited share of the training metros for the
+    Stores ``model``, ``fit`` and ``quality``. The baselines are the visited share of the training metros for the
     squared error, and population alone for the ranking.
     """
     sheets = Sheets(spark, source)
@@ -46,6 +46,7 @@ def visit_propensity(spark: SparkSession, source: str, output: str | None = None
     concurrently(
         spark,
         lambda: model.save(spark, f"{output}/model"),
+        lambda: report_fit(spark, output, model.iterations, model.converged),
         lambda: report_quality(_squared_error(training, holdout).unionByName(_area_under_roc(holdout)), output),
     )
     return scored.select(*METRO, "is_visited", "probability", "is_holdout")

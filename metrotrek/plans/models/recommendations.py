@@ -18,8 +18,9 @@ from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.storage import materialize, measured, output_folder, write_table
 
 _MIN_METROS_TO_TEST = 4
-# The kind that every trip belongs to; all others are not negative.
-_ALL_TRIPS = -1
+# Two kinds that every trip belongs to, which differ only in how they break ties. All others are not negative.
+_ALL_TRIPS, _BASELINE = -1, -2
+_KINDS = f"explode(array(kind, {_ALL_TRIPS}, {_BASELINE}))"
 # A metro on more trips than this says proportionally less about the kind of each.
 _TELLING_TRIPS = 20
 # Lists of metros are joined in pages of this many positions.
@@ -73,12 +74,12 @@ def train(stops: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     trip_kinds = write_table(_kinds_of_trips(stops, metro_kinds), f"{folder}/trip_kinds")
     popularity = (
         lookup(stops, trip_kinds, ["trip_id"], "inner")
-        .select("msa_id", F.explode(F.array("kind", F.lit(_ALL_TRIPS))).alias("kind"))
+        .select("msa_id", F.expr(_KINDS).alias("kind"))
         .groupBy("kind", "msa_id")
         .agg(F.count("*").alias("trips"))
     )
-    # Within a kind, ties go by a hash: the order of the ids must not tell the model anything.
-    ties = F.when(F.col("kind") != _ALL_TRIPS, F.xxhash64("msa_id"))
+    # Only the baseline breaks ties by id: the order of the ids must not tell the model anything.
+    ties = F.when(F.col("kind") != _BASELINE, F.xxhash64("msa_id"))
     kind_metros = numbered(popularity, ["kind"], [F.desc("trips"), ties, "msa_id"]).drop("group_size")
     return trip_kinds, write_table(kind_metros, f"{folder}/kind_metros")
 
@@ -87,9 +88,9 @@ def suggest(trips: DataFrame, kind_metros: DataFrame, stops: DataFrame, count: i
     """Add two lists of ``count`` metros that a trip, given with its ``kind`` and ``size``, does not have yet.
 
     ``popular`` holds the favourites of all trips. ``suggested`` holds those of the trip's kind, filled up from
-    ``popular``. A trip with n stops can rule out only n metros, so it needs just the first n + count of a list.
+    the former. A trip with n stops can rule out only n metros, so it needs just the first n + count of a list.
     """
-    wanted = trips.withColumn("kind", F.explode(F.array("kind", F.lit(_ALL_TRIPS))))
+    wanted = trips.withColumn("kind", F.expr(_KINDS))
     wanted = wanted.withColumn("page", F.expr(f"explode(sequence(0, (size + {count} - 1) div {_PAGE}))"))
     pages = kind_metros.selectExpr("kind", f"(position - 1) div {_PAGE} AS page", "position AS popularity", "msa_id")
     listed = lookup(wanted, pages, ["kind", "page"], "inner").where(F.col("popularity") <= F.col("size") + count)
@@ -98,11 +99,11 @@ def suggest(trips: DataFrame, kind_metros: DataFrame, stops: DataFrame, count: i
     def in_order(is_wanted: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(is_wanted, F.struct("position", "msa_id"))))["msa_id"]
 
-    own, popular = in_order(F.col("kind") != _ALL_TRIPS), in_order(F.col("kind") == _ALL_TRIPS)
+    own, filler, popular = map(in_order, [F.col("kind") >= 0, F.col("kind") == _ALL_TRIPS, F.col("kind") == _BASELINE])
     return (
         top_per_group(unvisited, ["trip_id", "kind"], ["popularity"], count)
         .groupBy(*trips.drop("kind").columns)
-        .agg(F.slice(F.array_union(own, popular), 1, count).alias("suggested"), popular.alias("popular"))
+        .agg(F.slice(F.array_union(own, filler), 1, count).alias("suggested"), popular.alias("popular"))
     )
 
 

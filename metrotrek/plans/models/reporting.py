@@ -1,10 +1,11 @@
-"""Reporting a model's held-out quality beside that of a simple baseline."""
+"""Reporting a model's fit, and its held-out quality beside that of a simple baseline."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metrotrek.sources.storage import write_table
 
@@ -15,3 +16,14 @@ def report_quality(quality: DataFrame, output: str) -> None:
     """Store the few rows of ``metric``, ``model`` and ``baseline`` as ``quality``, and log them."""
     for row in write_table(quality, f"{output}/quality").collect():
         log.info("Held-out %s: model %s, baseline %s", row.metric, row.model, row.baseline)
+
+
+def report_fit(spark: SparkSession, output: str, iterations: int, converged: bool, labels_left_out: int = 0) -> None:
+    """Store how the training went as the one row of ``fit``, and warn if it stopped early or ignored labels."""
+    figures = {"iterations": iterations, "converged": converged, "labels_left_out": labels_left_out}
+    columns = [F.lit(value).alias(name) for name, value in figures.items()]
+    write_table(spark.range(1, numPartitions=1).select(columns), f"{output}/fit")
+    if not converged:
+        log.warning("The model had not converged after %d iterations", iterations)
+    if labels_left_out:
+        log.warning("%d impossible labels were left out of the training", labels_left_out)

@@ -1,4 +1,4 @@
-"""Models that supply temperatures to metros that lack them. Each stores ``model`` and ``quality``."""
+"""Models that supply temperatures to metros that lack them. Each stores ``model``, ``fit`` and ``quality``."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ from metrotrek.operators.joins import has_key
 from metrotrek.operators.metros import metro_sites
 from metrotrek.operators.reshape import by_month, highest_by_month
 from metrotrek.operators.weather import climate_normals
-from metrotrek.plans.models.reporting import report_quality
+from metrotrek.plans.models.reporting import report_fit, report_quality
 from metrotrek.sources.schemas import METRO
 from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.storage import concurrently, materialize, output_folder
 
-# Degrees Fahrenheit beyond which a value can only be a slip. Such labels are not learnt from, and such
+# Degrees Fahrenheit beyond which a value can only be a slip. Such labels are counted but not learnt from, and such
 # inputs are clipped.
 _COLDEST, _HOTTEST = -130, 150
 
@@ -91,11 +91,13 @@ def _learn(
 ) -> DataFrame:
     spark = months.sparkSession
     training = months.where("NOT is_holdout")
-    model = regression.fit(training.where(F.col(label).between(_COLDEST, _HOTTEST)), label, terms)
+    is_possible = F.col(label).between(_COLDEST, _HOTTEST)
+    model = regression.fit(training.where(is_possible), label, terms)
     predicted = months.withColumn("predicted", model.prediction())
     concurrently(
         spark,
         lambda: model.save(spark, f"{output}/model"),
+        lambda: report_fit(spark, output, model.iterations, model.converged, training.where(~is_possible).count()),
         lambda: report_quality(quality(training, predicted.where("is_holdout")), output),
     )
     return predicted.select(*METRO, "month", label, "predicted", "is_holdout")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metrotrek.functions.years import year_of
 from metrotrek.operators.weather import complete_profiles, readings
+from metrotrek.plans.models.reporting import report_fit
 from metrotrek.sources.schemas import METRO
 from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.storage import measured, output_folder, write_table
@@ -18,28 +19,36 @@ _SETTLED_DEGREES = 0.5
 
 
 def climate_zones(
-    spark: SparkSession, source: str, output: str | None = None, *, zones: int = 8, seed: int = 1
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    zones: int = 8,
+    seed: int = 1,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """Cluster the metros that have all 24 readings by k-means, with each one's ``distance`` from its zone's mean.
 
-    Stores each zone's size and mean readings as ``zone_means``.
+    Stores each zone's size and mean readings as ``zone_means``, and whether the centres settled as ``fit``.
     """
-    sheets = Sheets(spark, source)
+    sheets, output = Sheets(spark, source), output_folder(spark, output)
     profiles = complete_profiles(readings(sheets["weather_noon"], sheets["weather_dusk"]))
     profiles, figures = measured(profiles, metros=F.count("*"))
     if figures["metros"]:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         # The default solver fails if there are fewer distinct profiles than zones.
         k_means = KMeans(k=zones, seed=seed, tol=_SETTLED_DEGREES, solver="row", predictionCol="zone")
-        zoned = k_means.fit(vectors).transform(vectors)
+        model = k_means.setMaxIter(max_iterations).fit(vectors)
+        zoned, iterations = model.transform(vectors), model.summary.numIter
     else:
-        zoned = profiles.withColumn("zone", F.lit(0))
+        zoned, iterations = profiles.withColumn("zone", F.lit(0)), 0
+    report_fit(spark, output, iterations, iterations < max_iterations)
     means = zoned.groupBy("zone").agg(
         F.count("*").alias("metros"),
         year_of("avg(profile[{index}])").alias("noon"),
         year_of("avg(profile[12 + {index}])").alias("dusk"),
     )
-    means = write_table(means, f"{output_folder(spark, output)}/zone_means")
+    means = write_table(means, f"{output}/zone_means")
     squares = F.zip_with("profile", F.concat("noon", "dusk"), lambda reading, mean: F.pow(reading - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # The means are one row per zone, however many metros there are.

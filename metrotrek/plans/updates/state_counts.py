@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrotrek.functions.dates import utc_day
@@ -12,89 +12,106 @@ from metrotrek.operators.edits import EDIT_ORDER, records_visit
 from metrotrek.operators.joins import has_key, union_all
 from metrotrek.operators.metros import goal_metros, with_visited
 from metrotrek.sources.batch_table import BatchTable
+from metrotrek.sources.folders import Folder
 from metrotrek.sources.schemas import METRO
 from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.storage import concurrently, output_folder
 
-_MICROSECONDS_BEFORE_1970 = (dt.datetime(1970, 1, 1) - dt.datetime.min) // dt.timedelta(microseconds=1)
-
 
 class StateProgress:
-    """A log of the status of every goal, and the state counts after every month.
+    """The ``history`` of every goal, and the state counts after every month.
 
-    A batch appends only the goals that it changes and adds their net effect to the counts before it. Batches are
-    numbered in order of arrival, from 1, and a number that is not higher than the last one is skipped.
+    A history lists the edit that decided the goal from each month on, after the sheet's own entry, which has no
+    month and sorts before any edit. A batch rewrites only the histories that it changes, and adds their ``effects``
+    to the counts of the months concerned. So batches may come in any order, in part or again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._status = BatchTable(spark, f"{folder}/goal_status")
+        self._status = BatchTable(spark, f"{folder}/goal_status", METRO, bucket_by=METRO)
         self._counts = BatchTable(spark, f"{folder}/state_progress", ["batch_month", "state_id"])
+        self._applied = Folder(spark, f"{folder}/_applied")
 
     def start(self, roster: DataFrame, visits: DataFrame) -> None:
-        """Store the status and the counts that the sheets alone give, unless that has been done."""
-        goals = with_visited(goal_metros(roster), visits)
+        """Store the histories and the counts that the sheets alone give, unless that has been done."""
         unedited = "struct(timestamp(NULL) AS edited_at, bigint(NULL) AS edit_id, int(is_visited) AS visited)"
-        self._status.apply(goals.selectExpr(*METRO, f"{unedited} AS status", "0 AS change"), 0)
-        counts = self._status.read().groupBy("state_id")
-        counts = counts.agg(F.count("*").alias("goals"), F.sum("status.visited").alias("visited"))
-        self._counts.apply(counts.selectExpr("date(NULL) AS batch_month", "*", "0L AS visited_change"), 0)
-
-    def refresh(self, edits: DataFrame, month: dt.date, batch: int) -> None:
-        """Apply edits that arrived in the month beginning on that day. Those applied before change nothing."""
-        counted = self._counts.last_batch
-        if batch <= counted:
+        history = f"array(struct(date(NULL) AS month, {unedited} AS edit)) AS history"
+        goals = with_visited(goal_metros(roster), visits).selectExpr(*METRO, history)
+        self._status.apply(goals.withColumn("effects", F.expr(_steps("history", 1))), 0)
+        visited = F.sum(F.expr("history[0].edit.visited"))
+        counts = self._status.read().groupBy("state_id").agg(F.count("*").alias("goals"), visited.alias("visited"))
+        self._counts.apply(counts.selectExpr("date(NULL) AS batch_month", "*", "visited AS visited_change"), 0)
+
+    def refresh(self, edits: DataFrame, month: dt.date, digest: str) -> None:
+        """Apply edits that arrived in the month beginning on that day, unless those with that ``digest`` have been."""
+        if self._applied.holds(f"{month}_{digest}"):
             return
-        self._status.apply(_changed_goals(self._status.read(), edits), batch)
-        change = F.zeroifnull(F.sum("change"))
-        earlier_this_month = F.zeroifnull(F.sum(F.when(F.col("batch_month") == month, F.col("visited_change"))))
-        counts = (
-            union_all([self._counts.changes(counted), self._status.changes(counted + 1).select("state_id", "change")])
-            .groupBy("state_id")
-            .agg(
-                F.sum("goals").alias("goals"),
-                (F.sum("visited") + change).alias("visited"),
-                (earlier_this_month + change).alias("visited_change"),
-            )
-        )
-        self._counts.apply(counts.select(F.lit(month).alias("batch_month"), "*"), batch)
+        stored = self._status.read(matching=edits.select(*METRO).distinct())
+        self._status.apply(_changed_goals(stored, edits, month))
+        # A run may have stopped between the two tables, so the counts catch up on all batches that they lack.
+        effects = self._status.changes(self._counts.last_batch + 1).select("state_id", F.inline("effects"))
+        self._counts.apply(_with_effects(self._latest_counts(), effects, month), self._status.last_batch)
+        self._applied.mark(f"{month}_{digest}")
 
     def read(self) -> DataFrame:
         """The counts after each month."""
-        return self._counts.read().where("batch_month IS NOT NULL")
+        return self._latest_counts().where("batch_month IS NOT NULL")
+
+    def _latest_counts(self) -> DataFrame:
+        """Every batch writes the counts of all months, so the last one is the whole table."""
+        return self._counts.changes(self._counts.last_batch)
 
 
 def state_progress_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Refresh each state's count of visited goals for every UTC month in which edits arrived.
 
-    Stores ``goal_status`` and ``state_progress``. A month's batch is numbered by the time of its last arrival, so
-    a later run on the same folder works only on the months in which the log has grown.
+    Stores ``goal_status`` and ``state_progress``. A month is recognised by a digest of its edits, so a later run on
+    the same folder works only on the months that have gained edits, wherever in the log these lie.
     """
     sheets = Sheets(spark, source)
     edits = sheets["visit_edits"].where(has_key(METRO))
     progress = StateProgress(spark, output_folder(spark, output))
-    last_arrival = F.unix_micros(F.max("synced_at")) + _MICROSECONDS_BEFORE_1970
+    digest = F.sum(F.xxhash64("edit_id").cast("decimal(38)")).cast("string")
     months, _ = concurrently(
         spark,
-        edits.groupBy(F.trunc(utc_day("synced_at"), "month")).agg(last_arrival).collect,
+        edits.groupBy(F.trunc(utc_day("synced_at"), "month")).agg(digest).collect,
         lambda: progress.start(sheets["msa_roster"], sheets["msa_visit"]),
     )
-    for month, batch in sorted(months):
-        progress.refresh(_arrived_in(edits, month), month, batch)
+    for month, content in sorted(months):
+        progress.refresh(_arrived_in(edits, month), month, content)
     return progress.read()
 
 
-def _changed_goals(log: DataFrame, edits: DataFrame) -> DataFrame:
-    """The goals with an edit later than every logged one: their new ``status`` and its ``change`` to the count.
+def _changed_goals(stored: DataFrame, edits: DataFrame, month: dt.date) -> DataFrame:
+    """The goals for which the month brings an edit later than all that had arrived by its end.
 
-    A status sorts by the time and id of its edit, and the sheet's own status, which has neither, sorts first.
+    That edit also takes the place of the older ones that arrived afterwards.
     """
-    offered = F.struct(*EDIT_ORDER, records_visit().cast("int").alias("visited"))
+    latest = F.max(F.struct(*EDIT_ORDER, records_visit().cast("int").alias("visited")))
+    offers = edits.groupBy(*METRO).agg(F.struct(F.lit(month).alias("month"), latest.alias("edit")).alias("new"))
+    standing = "filter(history, old -> (old.month >= new.month AND old.edit <= new.edit) IS NOT TRUE)"
+    return (
+        stored.join(offers, METRO)
+        .where("forall(history, old -> old.edit < new.edit OR old.month > new.month)")
+        .withColumn("revised", F.expr(f"sort_array(array_append({standing}, new))"))
+        .selectExpr(*METRO, "revised AS history", f"concat({_steps('revised', 1)}, {_steps('history', -1)}) AS effects")
+    )
+
+
+def _steps(history: str, sign: int) -> str:
+    """SQL for what a history adds to its state's count in each of its months, times ``sign``."""
+    step = f"{sign} * (entry.edit.visited - zeroifnull(get({history}, place - 1).edit.visited))"
+    return f"transform({history}, (entry, place) -> struct(entry.month AS batch_month, {step} AS visited_change))"
+
+
+def _with_effects(counts: DataFrame, effects: DataFrame, month: dt.date) -> DataFrame:
+    this_month = counts.where("batch_month IS NULL").select(F.lit(month).alias("batch_month"), "state_id")
+    so_far = Window.partitionBy("state_id").orderBy("batch_month")
     return (
-        union_all([log.select(*METRO, F.col("status").alias("logged")), edits.select(*METRO, offered.alias("status"))])
-        .groupBy(*METRO)
-        .agg(F.max("logged").alias("logged"), F.max("status").alias("status"))
-        .where("status > logged")
-        .selectExpr(*METRO, "status", "status.visited - logged.visited AS change")
+        union_all([counts, effects, this_month])
+        .groupBy("batch_month", "state_id")
+        .agg(F.max("goals").alias("goals"), F.zeroifnull(F.sum("visited_change")).alias("visited_change"))
+        .withColumns({"goals": F.max("goals").over(so_far), "visited": F.sum("visited_change").over(so_far)})
+        .select(counts.columns)
     )
 
 

@@ -17,7 +17,7 @@ class VisitTable:
     """The stored visit sheet. A deleted metro leaves a hidden row, so that a late, older edit cannot revive it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path, METRO)
+        self._table = BatchTable(spark, path, METRO, bucket_by=METRO)
 
     def load(self, sheet: DataFrame) -> None:
         """Start over from the sheet."""
@@ -38,7 +38,7 @@ class VisitHistory:
     """Every version of each metro's visit record, with the period in which it held."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = BatchTable(spark, path, [*METRO, "edit_id"])
+        self._table = BatchTable(spark, path, [*METRO, "edit_id"], bucket_by=METRO)
 
     def merge(self, edits: DataFrame) -> None:
         """Add a batch of edits, rewriting only the stored versions whose periods they cut short."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metrotrek.operators.joins import lookup
 from metrotrek.operators.metros import metro_points
 from metrotrek.operators.nearest import with_nearest
+from metrotrek.operators.ordering import numbered
 from metrotrek.operators.reshape import by_month
 from metrotrek.operators.twins import approximate_neighbours
 from metrotrek.operators.weather import complete_profiles, has_all_readings, readings
@@ -43,7 +44,7 @@ def climate_twins(spark: SparkSession, source: str, *, count: int = 5) -> DataFr
     """
     sheets = Sheets(spark, source)
     profiles = complete_profiles(readings(sheets["weather_noon"], sheets["weather_dusk"]))
-    metros = materialize(profiles.selectExpr(*METRO, "profile AS vector", "monotonically_increasing_id() AS id"))
+    metros = materialize(numbered(profiles, [], METRO).selectExpr(*METRO, "profile AS vector", "position AS id"))
     names = metros.select("id", *METRO)
     twins = approximate_neighbours(metros, count).join(names, "id")
     twins = lookup(twins, names.toDF("twin", "twin_state_id", "twin_msa_id"), ["twin"], "inner")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from metrotrek.operators.joins import lookup
+from metrotrek.operators.joins import lookup, union_all
 from metrotrek.sources.folders import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _COMPACTED, _CHANGES = "snapshot", "compacted", "changes"
 
 
 class BatchTable:
@@ -19,17 +20,28 @@ class BatchTable:
 
     A batch writes only the rows it changes, to a folder of its own, and counts once a marker file says so.
     A reader never sees half a batch, and a batch number that comes again is skipped. A changed row replaces
-    all earlier rows with its ``keys``; without keys, rows are only appended. After ``compact_after`` batches
-    a keyed table gets a fresh snapshot, which bounds the work of a read.
+    all earlier rows with its ``keys``; without keys, rows are only appended.
+
+    Rows lie in buckets by a hash of ``bucket_by``, some or all of the keys, so that a batch reads only the buckets
+    that it touches. There are as many as the session has shuffle partitions when the table is first written. After
+    ``compact_after`` batches the buckets that they changed are rewritten, which bounds the work of a read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        compact_after: int = 16,
+        *,
+        bucket_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self._path = path
         self._keys = list(keys)
+        self._bucket_by = list(bucket_by)
         self._compact_after = compact_after
         self._commits = Folder(spark, f"{path}/_commits")
-        self._schema: StructType | None = None
 
     @property
     def last_batch(self) -> int:
@@ -47,51 +59,81 @@ class BatchTable:
         if batch <= last:
             return
         self._write(rows, _CHANGES, batch)
-        if self._keys and len(self._current()[1]) >= self._compact_after:
-            self._write(self.read(), _SNAPSHOT, batch)
+        pending = self._current()[1]
+        if self._keys and len(pending) >= self._compact_after:
+            touched = set().union(*[self._buckets_in(_CHANGES, number) for number in pending])
+            self._write(self._read(touched), _COMPACTED, batch)
 
     def changes(self, since: int) -> DataFrame:
         """The rows that were written by that batch and by later ones."""
-        return self._load(_CHANGES, [batch for batch in self._committed(_CHANGES) if batch >= since]).drop("_batch")
+        batches = [batch for batch in self._committed(_CHANGES) if batch >= since]
+        return self._load(_CHANGES, batches, range(self._layout["buckets"])).drop("_batch")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its (key) columns."""
+        if matching is None:
+            return self._read(range(self._layout["buckets"]))
+        return self._read({row[0] for row in matching.select(self._bucket()).distinct().collect()}, matching)
 
-        def load(kind: str, batches: list[int]) -> DataFrame:
-            rows = self._load(kind, batches)
+    def _read(self, buckets: Collection[int], matching: DataFrame | None = None) -> DataFrame:
+        def load(kind: str, batches: list[int], chosen: Collection[int]) -> DataFrame:
+            rows = self._load(kind, batches, chosen)
             return rows if matching is None else lookup(rows, matching, matching.columns, "semi")
 
-        snapshot, batches = self._current()
-        if not batches:
-            return load(_SNAPSHOT, snapshot).drop("_batch")
-        current = changed = load(_CHANGES, batches)
-        if self._keys and len(batches) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
-            current = changed.withColumn("_age", age).where("_age = 1").drop("_age")
-        if snapshot:
-            kept = load(_SNAPSHOT, snapshot)
-            if self._keys:
-                kept = lookup(kept, changed.select(*self._keys), self._keys, "anti")
-            current = kept.unionByName(current)
-        return current.drop("_batch")
-
-    def _current(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches after it."""
-        snapshot = self._committed(_SNAPSHOT)[-1:]
-        return snapshot, [batch for batch in self._committed(_CHANGES) if batch > max(snapshot, default=-1)]
+        bases, batches = self._current()
+        parts, lacking = [], set(buckets)
+        for kind, batch in bases:
+            found = lacking & self._buckets_in(kind, batch)
+            if found or not parts:
+                parts.append(load(kind, [batch], found))
+            lacking -= found
+        if batches:
+            changed = load(_CHANGES, batches, buckets)
+            if self._keys and parts:
+                parts = [lookup(union_all(parts), changed.select(*self._keys), self._keys, "anti")]
+            if self._keys and len(batches) > 1:
+                age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
+                changed = changed.withColumn("_age", age).where("_age = 1").drop("_age")
+            parts.append(changed)
+        return union_all(parts).drop("_batch")
+
+    def _current(self) -> tuple[list[tuple[str, int]], list[int]]:
+        """The folders of whole buckets back to the latest snapshot, newest first, and the batches after them."""
+        if self.last_batch < 0:
+            raise FileNotFoundError(f"No batch has been applied to {self._path}")
+        snapshot = max(self._committed(_SNAPSHOT), default=-1)
+        bases = [(kind, n) for kind in (_COMPACTED, _SNAPSHOT) for n in self._committed(kind)[::-1] if n >= snapshot]
+        return bases, [batch for batch in self._committed(_CHANGES) if not bases or batch > bases[0][1]]
 
     def _committed(self, kind: str) -> list[int]:
         return sorted(int(name.split("-")[1]) for name in self._commits.names() if name.startswith(f"{kind}-"))
 
+    def _buckets_in(self, kind: str, batch: int) -> set[int]:
+        names = Folder(self.spark, f"{self._path}/{kind}/_batch={batch}").names()
+        return {int(name.split("=")[1]) for name in names if name.startswith("_bucket=")}
+
+    @cached_property
+    def _layout(self) -> dict:
+        """The ``schema`` and the number of ``buckets``, which the first batch fixes."""
+        if not self._commits.holds("layout.json"):
+            raise FileNotFoundError(f"No batch has been applied to {self._path}")
+        return json.loads(self._commits.read_text("layout.json"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self._bucket_by), F.lit(self._layout["buckets"]))
+
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        rows.write.parquet(f"{self._path}/{kind}/_batch={batch}", mode="overwrite")
+        if self.last_batch < 0:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self._bucket_by else 1
+            self._layout = {"schema": rows.schema.toNullable().toDDL(), "buckets": buckets}
+            self._commits.write_text("layout.json", json.dumps(self._layout))
+        rows = rows.withColumn("_bucket", self._bucket())
+        writer = (rows.hint("rebalance", "_bucket") if self._bucket_by else rows).write.partitionBy("_bucket")
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self._path}/{kind}/_batch={batch}", "overwrite")
         self._commits.mark(f"{kind}-{batch}")
-        self._schema = rows.schema
 
-    def _load(self, kind: str, batches: list[int]) -> DataFrame:
-        if not batches:
-            raise FileNotFoundError(f"No batch has been applied to {self._path}")
-        reader = self.spark.read.option("basePath", f"{self._path}/{kind}")
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*[f"{self._path}/{kind}/_batch={batch}" for batch in batches])
+    def _load(self, kind: str, batches: list[int], buckets: Collection[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._layout['schema']}, _batch bigint, _bucket int")
+        folders = [f"{self._path}/{kind}/_batch={batch}" for batch in batches]
+        rows = reader.option("basePath", f"{self._path}/{kind}").parquet(*folders)
+        return rows.where(f"_bucket IN ({', '.join(map(str, [-1, *buckets]))})").drop("_bucket")

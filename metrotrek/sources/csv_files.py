@@ -30,17 +30,18 @@ def write_csv(rows: DataFrame, path: str, *, spreadsheet_style: bool = False) ->
     )
 
 
-def read_csv(spark: SparkSession, path: str, *, keep_empty_text: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, *, keep_empty_text: bool = False, multi_line: bool = True) -> DataFrame:
     """Read every cell as text. A file with another header or a malformed row fails the job.
 
-    Empty cells are null; ``keep_empty_text`` reads a pair of quotes as empty text instead.
+    Empty cells are null; ``keep_empty_text`` reads a pair of quotes as empty text instead. A file that may have
+    ``multi_line`` cells is one task's work; without them a file of any size is split over many.
     """
     return spark.read.csv(
         path,
         header=True,
         enforceSchema=False,
         escape='"',
-        multiLine=True,
+        multiLine=multi_line,
         mode="FAILFAST",
         # Spark nulls unquoted empty cells and cells equal to this value, which no real cell will be.
         nullValue=uuid.uuid4().hex if keep_empty_text else "",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +36,16 @@ class Folder:
         """Create an empty marker file. It has no content, so it is either wholly there or absent."""
         self._files.create(self._hadoop_path(self._root, name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file, in place of any earlier one."""
+        with closing(self._files.create(self._hadoop_path(self._root, name), True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:
+            return stream.readAllBytes().decode()
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._root):

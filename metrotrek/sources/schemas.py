@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from metrotrek.functions.dates import MONTHS
 
@@ -83,3 +83,14 @@ KEYS: dict[str, list[str]] = {
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and types as a schema string for a reader."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def as_key_pair(columns: Sequence[str]) -> list[str]:
+    """SQL for one or two key columns as ``key_1`` and ``key_2``, so that the rows of all sheets can be stacked."""
+    first, second = [*columns, "NULL"][:2]
+    return [f"string({first}) AS key_1", f"string({second}) AS key_2"]
+
+
+def key_pair(sheet: str) -> list[str]:
+    """What identifies a row of the sheet, as such a pair. Sheets without a listed key go by their first column."""
+    return as_key_pair(KEYS.get(sheet, list(COLUMNS[sheet])[:1]))

@@ -2,74 +2,132 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metrotrek.functions.cells import BLANK_TEXT, UNICODE_MINUS, quoted
+from metrotrek.operators.joins import union_all
 from metrotrek.sources.csv_files import read_csv
 from metrotrek.sources.folders import Folder
-from metrotrek.sources.schemas import COLUMNS
-from metrotrek.sources.storage import concurrently
+from metrotrek.sources.schemas import COLUMNS, key_pair
+from metrotrek.sources.storage import concurrently, write_table
+
+log = logging.getLogger(__name__)
+
+_BAD_CELL = ["sheet", "key_1", "key_2", "column_name", "text"]
 
 
 class MissingColumnError(ValueError):
     """A sheet lacks a column that its schema declares."""
 
 
-def conform(rows: DataFrame, sheet: str, *, without: Collection[str] = (), keep_nan: bool = False) -> DataFrame:
+def conform(
+    rows: DataFrame, sheet: str, *, without: Collection[str] = (), keep_nan: bool = False, keep_added: bool = False
+) -> DataFrame:
     """Select a sheet's declared columns by name and give them their declared types.
 
-    Other columns are ignored, and so are those named in ``without``. NaN becomes null unless kept.
+    Those named in ``without`` are ignored. So are undeclared ones, unless ``keep_added`` lets them follow with the
+    types they have. Text that cannot be read as its column's type becomes null, and so does NaN unless kept.
     """
-    declared = {name: kind for name, kind in COLUMNS[sheet].items() if name not in without}
+    kinds = {name: kind for name, kind in COLUMNS[sheet].items() if name not in without}
     present = dict(rows.dtypes)
-    missing = [name for name in declared if name not in present]
-    if missing:
+    if missing := [name for name in kinds if name not in present]:
         raise MissingColumnError(f"Sheet {sheet} lacks column {', '.join(missing)}")
+    if keep_added:
+        kinds |= {name: kind for name, kind in present.items() if name not in COLUMNS[sheet]}
+
+    def cell(name: str, kind: str) -> str:
+        value = _typed(name, present[name], kind)
+        return f"nanvl({value}, {kind}(NULL))" if kind in ("double", "float") and not keep_nan else value
+
+    return rows.selectExpr(*[f"{cell(name, kind)} AS {quoted(name)}" for name, kind in kinds.items()])
+
 
-    def typed(name: str, kind: str) -> str:
-        if (present[name], kind) == ("string", "bigint"):
-            # An export writes whole numbers as 12.0 if their column has blanks.
-            return rf"CAST(regexp_replace(`{name}`, r'\.0*$', '') AS bigint)"
-        value = f"CAST(`{name}` AS {kind})"
-        return f"nanvl({value}, NULL)" if kind == "double" and not keep_nan else value
+def bad_cells(rows: DataFrame, sheet: str) -> DataFrame:
+    """The cells whose ``text`` :func:`conform` cannot read, with their ``sheet``, key and ``column_name``."""
+    cells = [
+        f"'{name}', if({_typed(name, kind, COLUMNS[sheet][name])} IS NULL, {quoted(name)}, NULL)"
+        for name, kind in rows.dtypes
+        if kind == "string" and COLUMNS[sheet].get(name, kind) != kind
+    ]
+    if not cells:
+        return rows.sparkSession.range(0).selectExpr(*[f"string(NULL) AS {name}" for name in _BAD_CELL]).limit(0)
+    listed = rows.selectExpr(f"'{sheet}'", *key_pair(sheet), f"stack({len(cells)}, {', '.join(cells)})")
+    return listed.toDF(*_BAD_CELL).where(f"lower(trim(text)) NOT IN ('', '{BLANK_TEXT}')")
 
-    return rows.selectExpr(*[f"{typed(name, kind)} AS `{name}`" for name, kind in declared.items()])
+
+def _typed(name: str, present: str, wanted: str) -> str:
+    if present == wanted:
+        return quoted(name)
+    if present != "string":
+        return f"CAST({quoted(name)} AS {wanted})"
+    text = f"replace({quoted(name)}, '{UNICODE_MINUS}', '-')"
+    if wanted == "bigint":
+        # An export writes whole numbers as 12.0 if their column has blanks.
+        text = rf"regexp_replace({text}, r'\.0* *$', '')"
+    return f"try_cast({text} AS {wanted})"
 
 
 class Sheets:
     """A folder that holds each table as ``NAME.parquet`` or, failing that, ``NAME.csv`` (a file or a folder).
 
-    The columns named in ``without`` are neither read nor required.
+    The columns named in ``without`` are neither read nor required, and undeclared ones are read only with
+    ``keep_added``. CSV files that have no ``multi_line`` cells can be split over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, without: Collection[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        without: Collection[str] = (),
+        keep_added: bool = False,
+        multi_line: bool = True,
+    ) -> None:
         self.spark = spark
         self._folder = Folder(spark, folder)
-        self._without = without
+        self._conform = partial(conform, without=without, keep_added=keep_added)
+        self._multi_line = multi_line
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, sheet: str) -> DataFrame:
         """One table, lazily, with NaN as null."""
-        return conform(self._open(sheet), sheet, without=self._without)
+        return self._conform(self._open(sheet), sheet)
+
+    def __contains__(self, sheet: str) -> bool:
+        return self._folder.holds(f"{sheet}.parquet") or self._folder.holds(f"{sheet}.csv")
 
     def with_nan(self, sheet: str) -> DataFrame:
         """One table in which NaN stays distinct from null."""
-        return conform(self._open(sheet), sheet, without=self._without, keep_nan=True)
+        return self._conform(self._open(sheet), sheet, keep_nan=True)
+
+    def quarantine_bad_cells(self, output: str) -> None:
+        """Store the :func:`bad_cells` of the sheets opened so far as ``quarantine/cells``, and warn of any."""
+        path = f"{output}/quarantine/cells"
+        cells = union_all(bad_cells(rows, sheet) for sheet, rows in list(self._opened.items()))
+        if count := write_table(cells, path).count():
+            log.warning("%d cells could not be read and count as blank; see %s", count, path)
 
     def check(self, sheets: Iterable[str]) -> Sheets:
         """Fail now, before anything is written, if one of these sheets is absent or lacks a column."""
         concurrently(self.spark, *[partial(self.__getitem__, sheet) for sheet in sheets])
         return self
 
+    def protect_from(self, output: str) -> None:
+        """Fail if sheets written to that folder would replace these."""
+        if Folder(self.spark, output).address == self._folder.address:
+            raise ValueError("Writing into the source folder would overwrite the sheets")
+
     def _open(self, sheet: str) -> DataFrame:
         if sheet not in self._opened:
             stem = f"{self._folder.path}/{sheet}"
             if self._folder.holds(f"{sheet}.parquet"):
                 self._opened[sheet] = self.spark.read.parquet(f"{stem}.parquet")
             elif self._folder.holds(f"{sheet}.csv"):
-                self._opened[sheet] = read_csv(self.spark, f"{stem}.csv")
+                self._opened[sheet] = read_csv(self.spark, f"{stem}.csv", multi_line=self._multi_line)
             else:
                 raise FileNotFoundError(f"Neither {stem}.parquet nor {stem}.csv exists")
         return self._opened[sheet]

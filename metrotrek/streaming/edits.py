@@ -18,6 +18,7 @@ from metrotrek.operators.sessions import SESSION_KEY, changed_sessions, session_
 from metrotrek.sources.batch_table import BatchTable
 from metrotrek.sources.schemas import METRO, VISIT_FIELDS
 from metrotrek.sources.sheets import Sheets
+from metrotrek.sources.storage import materialize
 from metrotrek.streaming.runner import read_stream, stream_into, stream_through
 
 
@@ -83,7 +84,7 @@ def track_edit_sessions(spark: SparkSession, landing: str, output: str, *, pause
 
     The stored sessions are the state: a batch is merged with those of the metros it touches.
     """
-    table = BatchTable(spark, f"{output}/edit_sessions", SESSION_KEY)
+    table = BatchTable(spark, f"{output}/edit_sessions", SESSION_KEY, bucket_by=METRO)
     pause_seconds = pause_minutes * 60
 
     def store(edits: DataFrame, batch: int) -> None:
@@ -99,9 +100,11 @@ def track_new_goal_visits(spark: SparkSession, source: str, landing: str, output
     """Keep ``new_goal_visits``: the first edit that records a visit to each goal the sheets show as unvisited.
 
     The stream is reduced to one row per metro before it meets the sheets, so a busy metro is no hot join key.
+    The open goals are worked out once per run, however many batches it has.
     """
     sheets = Sheets(spark, source)
     goals = open_goals(sheets["msa_roster"], sheets["msa_visit"]).select(*METRO)
+    goals = materialize(with_region(goals, sheets["area_state"]))
     first_visits = (
         read_stream(spark, landing, "visit_edits")
         .where(has_key(METRO) & records_visit())
@@ -111,8 +114,7 @@ def track_new_goal_visits(spark: SparkSession, source: str, landing: str, output
     table = BatchTable(spark, f"{output}/new_goal_visits", METRO)
 
     def store(visits: DataFrame, batch: int) -> None:
-        reached = with_region(visits.join(goals, METRO), sheets["area_state"])
-        table.apply(reached.select(*METRO, "region_id", "first.edit_id", "first.edited_at"), batch)
+        table.apply(visits.join(goals, METRO).select(*METRO, "region_id", "first.edit_id", "first.edited_at"), batch)
 
     stream_through(first_visits, store, f"{output}/_checkpoints/new_goal_visits")
     return table.read()

@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from metrotrek.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_sheets
+from tests.support import assert_scalable, write_sheets
 
 # Treats small tables like large ones: every join is shuffled and every partition kept.
 _AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -57,6 +58,18 @@ def many_tasks(configure):
     configure(_AS_IF_LARGE)
 
 
+@pytest.fixture
+def scalable_writes(monkeypatch):
+    """Check the plan of everything that is written, since a job's result may be only the scan that reads it back."""
+    begin_writing = DataFrameWriter.__init__
+
+    def checked(writer, table):
+        assert_scalable(table)
+        begin_writing(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", checked)
+
+
 @pytest.fixture(scope="session")
 def spread_out(spark):
     """A second session that always works as ``many_tasks`` does."""
@@ -69,6 +82,8 @@ def spread_out(spark):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder of sheets with a few thousand metros."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables as sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

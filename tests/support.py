@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
+_UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 LOG_START = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -47,6 +48,30 @@ def year(values) -> dict:
     return dict(zip(MONTHS, values if isinstance(values, list) else [values] * 12))
 
 
+def point(msa_id: str, longitude: float, latitude: float, **cells) -> dict:
+    return metro(msa_id, longitude=float(longitude), latitude=float(latitude), **cells)
+
+
+def scoring(scores: dict[str, list]) -> dict[str, list[dict]]:
+    """Weather sheets that give each metro these comfort scores from January on, over a range of 25 degrees."""
+
+    def sheet(coldest: float) -> list[dict]:
+        return [
+            metro(name, **year([None if score is None else coldest + 25 * score for score in months]))
+            for name, months in scores.items()
+        ]
+
+    return {"weather_noon": sheet(45.0), "weather_dusk": sheet(20.0)}
+
+
+def trip(trip_id: str, start: str | None = None, end: str | None = None, **cells) -> dict:
+    return {"trip_id": trip_id, "trip_start": start, "trip_end": end, **cells}
+
+
+def stop(trip_id: str | None, msa_id: str | None) -> dict:
+    return {"trip_id": trip_id, "msa_id": msa_id}
+
+
 def edit(edit_id: int, msa_id: str | None, minute: float, kind: str = "upsert", delay: float = 0, **cells) -> dict:
     """An edit made that many minutes into the log and received ``delay`` minutes later."""
     made = LOG_START + dt.timedelta(minutes=minute)
@@ -129,6 +154,12 @@ def plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(table: DataFrame) -> None:
+    """The plan pairs no rows without a key and runs no Python row by row."""
+    steps = plan(table)
+    assert not [step for step in _UNSCALABLE_STEPS if step in steps], steps
+
+
 def final_plan(table: DataFrame) -> str:
     """Run the query and return the physical plan that it ended with."""
     table.collect()

@@ -1,6 +1,7 @@
 """What the two end-to-end jobs store, report and refuse."""
 
 import logging
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from metrotrek.operators.quality import RepeatedRowsError
 from metrotrek.plans.datasets import main, places
 from metrotrek.plans.datasets.resumable import main_dataset_resume, main_stages
 from metrotrek.sources.stages import Stage, StageStore, UnfinishedStageError
-from tests.support import assert_matches_statement, assert_rows, data_files, metro, query, rows_of, year
+from tests.support import arrow_table, assert_matches_statement, assert_rows, data_files, metro, query, rows_of, year
 
 
 def test_the_main_job_replaces_all_its_products(spark, sheets, awkward, output, many_tasks, caplog):
@@ -55,7 +56,56 @@ def test_state_totals_of_a_worked_example(spark, sheets):
     ]
 
 
-@pytest.mark.parametrize("job", [main.main_dataset_build, main.goal_city_table, main.roster_duplicate_gate])
+def test_hand_typed_cells_are_read_or_quarantined(spark, sheets, output, caplog):
+    source = sheets(area_state=[{"state_id": "AA"}], msa_roster=[metro("A"), metro("B")])
+    Path(source, "msa_lonlat.parquet").unlink()
+    # The garbled cells are made up for the test.
+    lines = ["state_id,msa_id,longitude,latitude,elevation", "AA,A,west,nan,\u22128.3", 'AA,B, 2 , ,"1,5"']
+    Path(source, "msa_lonlat.csv").write_text("\n".join(lines), encoding="utf-8")
+    assert main.main_dataset_build(spark, source, output).first().msa_max_elevation == -8.3
+    assert rows_of(spark.read.parquet(f"{output}/quarantine/cells")) == [
+        ("msa_lonlat", "AA", "A", "longitude", "west"),
+        ("msa_lonlat", "AA", "B", "elevation", "1,5"),
+    ]
+    assert "2 cells could not be read" in caplog.text
+
+
+def test_the_final_count_shows_a_state_that_is_listed_twice(spark, sheets):
+    source = sheets(area_state=[{"state_id": "AA"}] * 2, msa_roster=[metro("A"), metro("B", "??")])
+    assert main.city_stage_counters(spark, source).first().final == main.goal_city_table(spark, source).count() == 3
+
+
+def test_added_columns_are_carried_only_on_request_and_told_apart(spark, sheets, output):
+    rows = {"area_state": [{"state_id": "AA"}], "msa_roster": [metro("A", population=5)] * 2, "msa_lonlat": [metro("A")]}
+    added = {
+        "area_state": {"motto": ["Onward"], "msa_total": [-1]},
+        "msa_roster": {"note": ["first", "second"], "No. of `parks`": [[1], [2]], "region_id": [8, 9]},
+        "msa_lonlat": {"Note": [math.nan], "population": [True]},
+    }
+    source = sheets(**rows)
+    for name, columns in added.items():
+        table = arrow_table(name, rows[name])
+        for heading, cells in columns.items():
+            table = table.append_column(heading, [cells])
+        pq.write_table(table, f"{source}/{name}.parquet")
+    (state,) = main.main_dataset_build(spark, source, output, added_columns=True).collect()
+    assert (state.motto, state.msa_total_x, state.msa_total, state.msa_population) == ("Onward", -1, 2, 10)
+    names = ["note_x", "No. of `parks`", "region_id_x", "Note_y", "population_y", "population"]
+    cities = sorted([row[name] for name in names] for row in spark.read.parquet(f"{output}/city").collect())
+    assert cities == [["first", [1], 8, None, True, 5], ["second", [2], 9, None, True, 5]]
+    (plain,) = main.city_and_state_tables(spark, source).collect()
+    assert plain.msa_total == 1 and "motto" not in plain
+
+
+def test_the_resumable_job_quarantines_copies_as_the_main_job_does(spark, sheets, output):
+    main_dataset_resume(spark, sheets(msa_roster=[metro("A")] * 3), output)
+    copies = spark.read.parquet(f"{output}/quarantine/goal_copies")
+    assert rows_of(copies.select("msa_id", "surplus_copies")) == [("A", 2)]
+
+
+@pytest.mark.parametrize(
+    "job", [main.main_dataset_build, main.goal_city_table, main.roster_duplicate_gate, main_dataset_resume]
+)
 def test_strict_mode_aborts_on_goal_rows_that_are_equal_once_typed(spark, sheets, output, job):
     source = sheets(msa_roster=[metro("A", is_goal=1, mega_city="x"), metro("A", mega_city="yes")])
     with pytest.raises(RepeatedRowsError, match="1 repeated goal rows"):

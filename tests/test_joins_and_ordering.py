@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from metrotrek.operators import joins
 from metrotrek.operators.joins import lookup, pair_rows
 from metrotrek.operators.ordering import lower_medians, numbered, running_totals, top_per_group, with_next
 from tests.support import assert_rows, final_plan, rows_of
@@ -68,10 +69,40 @@ def test_a_hot_key_is_split_even_if_the_other_side_was_just_grouped(hot, small_p
     assert "skew=true" in final_plan(lookup(hot, hot.groupBy("key").count(), ["key"]))
 
 
+def rows_per_task(table):
+    return [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("full", [False, True])
+def test_a_hot_key_is_split_on_the_optional_side_of_an_outer_join(spark, hot, many_tasks, full):
+    paired = pair_rows(spark.range(100).toDF("key"), [hot], ["key"], null_safe=True, full=full)
+    tasks = rows_per_task(paired.where("key = 0"))
+    assert sum(tasks) == 20_000 and max(tasks) < 0.4 * sum(tasks)
+
+
+@pytest.mark.parametrize(("full", "broadcast_limit"), [(True, "-1"), (False, "-1"), (False, "10m")])
+def test_a_key_repeated_on_both_sides_is_spread_under_default_thresholds(spark, configure, full, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    copies = [spark.range(1500, numPartitions=1).selectExpr("'hot' AS key", f"1 AS {name}") for name in "ab"]
+    tasks = rows_per_task(pair_rows(copies[0], copies[1:], ["key"], null_safe=True, full=full))
+    assert sum(tasks) == 1500**2 and max(tasks) < 0.4 * sum(tasks)
+
+
 @pytest.mark.parametrize("full", [False, True])
-def test_a_hot_key_is_split_on_the_optional_side_of_an_outer_join(spark, hot, small_partitions, full):
-    rows = spark.range(100).toDF("key")
-    assert "skew=true" in final_plan(pair_rows(rows, [hot], ["key"], null_safe=True, full=full))
+def test_tiles_yield_every_combination_once_even_if_some_parts_are_empty(spark, monkeypatch, many_tasks, full):
+    monkeypatch.setattr(joins, "_TILE_SIZE", 1)
+    copies = dict(zip([None, *range(26)], itertools.product([3, 1, 0], repeat=3)))
+    first, *others = [
+        spark.createDataFrame([(key, n) for key in copies for n in range(copies[key][side])], f"key int, {name} int")
+        for side, name in enumerate("abc")
+    ]
+    expected = [
+        (key, *combination)
+        for key, counts in copies.items()
+        if (any(counts) if full else counts[0])
+        for combination in itertools.product(*[range(count) or [None] for count in counts])
+    ]
+    assert_rows(pair_rows(first, others, ["key"], null_safe=True, full=full), expected)
 
 
 def test_top_rows_are_trimmed_before_the_shuffle(hot):

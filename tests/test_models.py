@@ -14,6 +14,8 @@ from metrotrek.plans.models.zones import climate_zones
 from metrotrek.sources.schemas import METRO
 from tests.support import assert_rows, metro, profiles, query, rows_of, year
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 LABELLED_ROWS = {
     temperature_from_geography: """
         SELECT state_id, msa_id, month, noon
@@ -157,3 +159,23 @@ def test_suggestions_find_the_hidden_stop_twice_as_often_as_popularity(spark, sa
 def test_suggestions_are_well_formed_for_damaged_trips(spark, awkward, output, many_tasks):
     rates = hit_rates(trip_stop_recommendations(spark, awkward, output), awkward)
     assert reported(spark, output) == {"hit rate": pytest.approx(rates)}
+
+
+def test_a_fit_reports_whether_it_converged(spark, sample, output, caplog):
+    climate_zones(spark, sample, output, max_iterations=1)
+    assert rows_of(spark.read.parquet(f"{output}/fit")) == [(1, False, 0)] and "not converged" in caplog.text
+    climate_zones(spark, sample, output)
+    assert spark.read.parquet(f"{output}/fit").first().converged
+    examples = spark.range(200).selectExpr("id AS x", "id % 7 + id / 50 > 5 AS label")
+    stopped, finished = (fit(examples, "label", ["x"], logistic=True, max_iterations=most) for most in (1, 100))
+    assert finished.converged and not stopped.converged
+
+
+def test_impossible_labels_are_counted(spark, sheets, output):
+    names = [f"M{number}" for number in range(20)]
+    source = sheets(
+        msa_lonlat=[metro(name, longitude=1.0, latitude=2.0) for name in names],
+        weather_noon=[metro(name, **year([60.0, 999.0])) for name in names],
+    )
+    trained_on = temperature_from_geography(spark, source, output).where("month = 'feb' AND NOT is_holdout")
+    assert spark.read.parquet(f"{output}/fit").first().labels_left_out == trained_on.count() > 0

@@ -13,7 +13,9 @@ from metrotrek.plans.goals import touring
 from metrotrek.plans.trips import overlaps
 from metrotrek.plans.weather.neighbours import climate_twins
 from metrotrek.sources.schemas import HOME_METRO, METRO
-from tests.support import assert_matches_statement, haversine, metro, profiles, query, year
+from tests.support import assert_matches_statement, assert_rows, haversine, metro, profiles, query, rows_of, year
+
+pytestmark = pytest.mark.usefixtures("scalable_writes")
 
 OPEN_GOALS = """
     SELECT state_id, msa_id, longitude, latitude FROM goals LEFT JOIN points USING (state_id, msa_id)
@@ -111,6 +113,26 @@ def test_the_trip_plan_keeps_near_goals_together_and_goes_in_their_season(spark,
     assert trips.to_dict() == {"jan": ["M0", "M1", "M2"], "feb": ["M3", "M4", "M5"]}
 
 
+def test_the_trip_plan_invents_neither_a_home_nor_a_month(spark, sheets):
+    tables = goals_at([(179.0, 51.0), (-179.0, 51.0)])
+    with pytest.raises(ValueError, match="Hoem"):
+        touring.seasonal_trip_plan(spark, sheets(**tables), home="Hoem")
+    tables["msa_roster"].append(metro("Home", is_goal=0))
+    plan = touring.seasonal_trip_plan(spark, sheets(**tables), home="Home")
+    assert_rows(plan.select("msa_id", "trip_miles", "month", "trip_score"), [(f"M{n}", *[None] * 3) for n in (0, 1)])
+
+
+def test_climate_twins_do_not_depend_on_the_partitioning(spark, sheets, configure, many_tasks):
+    rng = np.random.default_rng(3)
+    readings = rng.random((2, 9000, 2)) @ rng.random((2, 12))
+    noon, dusk = ([metro(f"M{number}", **year(row)) for number, row in enumerate(rows)] for rows in readings.tolist())
+    source, results = sheets(weather_noon=noon, weather_dusk=dusk), []
+    for partitions in ("2", "5"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        results.append(rows_of(climate_twins(spark, source)))
+    assert results[0] == results[1]
+
+
 def assert_close_to_the_true_neighbours(vectors, own, twin, position, distance, count):
     squares = (vectors**2).sum(axis=1)
     between = np.sqrt(np.maximum(squares[:, None] + squares - 2 * vectors @ vectors.T, 0))

@@ -1,11 +1,16 @@
 """The audits that propose repairs find planted mistakes. All of the damaged values are made up for the tests."""
 
 import datetime as dt
+import math
+
+import pytest
 
 from metrotrek.plans.audits.coordinates import coordinate_repair
 from metrotrek.plans.audits.keys import metro_key_repair
+from metrotrek.plans.audits.repairs import sheet_repair_apply
 from metrotrek.plans.audits.values import temperature_unit_audit, trip_date_audit
-from tests.support import assert_rows, metro, year
+from metrotrek.sources.schemas import COLUMNS
+from tests.support import assert_rows, metro, point, query, rows_of, stop, trip, year
 
 
 def test_ids_one_slip_from_the_roster_are_matched(spark, sheets):
@@ -35,8 +40,9 @@ def test_swapped_and_wrongly_signed_points_are_put_back(spark, sheets):
     )
 
 
-def test_a_row_in_celsius_is_told_from_a_cold_place(spark, sheets):
-    noon = [metro(f"Sound {number}", **year([50.0, 68.0, 86.0])) for number in range(20)]
+@pytest.mark.parametrize("wild_rows", [[], [metro("Wild", **year(-999.0))]])
+def test_a_row_in_celsius_is_told_from_a_cold_place(spark, sheets, wild_rows):
+    noon = [metro(f"Sound {number}", **year([50.0, 68.0, 86.0])) for number in range(20)] + wild_rows
     noon += [metro("Celsius", **year([10.0, None, 30.0])), metro("Summit", **year([25.0, 43.0, 61.0]))]
     suspects = temperature_unit_audit(spark, sheets(weather_noon=noon))
     assert_rows(suspects.select("msa_id", "sheet", "readings"), [("Celsius", "weather_noon", 2)])
@@ -54,3 +60,63 @@ def test_trip_dates_are_explained_and_put_in_order(spark, sheets):
     expected = [(name, name, None, None) for name in ("missing", "unreadable")]
     expected += [(name, name, dt.date(2021, 3, 1), dt.date(2021, 3, 9)) for name in ("other_format", "swapped")]
     assert_rows(trip_date_audit(spark, sheets(trip_roster=trips)), expected)
+
+
+def test_a_bare_month_never_moves_a_full_date(spark, sheets):
+    cases = [
+        ("2024-10-09", "2024-10", dt.date(2024, 10, 9), dt.date(2024, 10, 31)),
+        ("2024-10-09", "2024-09", dt.date(2024, 10, 9), None),
+        ("2024-11", "2024-10-09", None, dt.date(2024, 10, 9)),
+        ("2024-02", "2024-02", dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+        ("2024-03", "2024-02", None, None),
+        ("10/9/2024", "2024-10-01", dt.date(2024, 10, 1), dt.date(2024, 10, 9)),
+    ]
+    source = sheets(trip_roster=[trip(str(number), *case[:2]) for number, case in enumerate(cases)])
+    expected = [(str(number), "other_format", *case[2:]) for number, case in enumerate(cases)]
+    assert_rows(trip_date_audit(spark, source), expected)
+
+
+def test_no_proposal_for_the_sample_loses_a_valid_date(spark, sample):
+    valid = {trip_id: days for trip_id, *days in query(sample, "SELECT trip_id, start_date, end_date FROM trips")}
+    for trip_id, problem, *proposed in trip_date_audit(spark, sample).collect():
+        assert problem in ("missing", "unreadable") or set(valid[trip_id]) - {None} <= set(proposed)
+
+
+def test_planted_mistakes_are_undone_and_a_second_pass_finds_nothing(spark, sheets, tmp_path):
+    common = {"area_state": [{"state_id": "AA"}], "msa_roster": [metro("Oak AA"), metro("Elm AA"), metro("Elk AA")]}
+    points = [point(f"Sound {number}", -97, 40) for number in range(3)]
+    noon = [metro(f"Sound {number}", **year([50.0, 68.0, 86.0])) for number in range(3)]
+    unclear = stop("T", "Ely AA")
+    meant = {
+        "msa_visit": [metro("Oak AA", is_legacy=0, photo_latest="2021-03-09")],
+        "msa_lonlat": [*points, point("Oak AA", -98, 41, elevation=7.0), point("Elm AA", -96, 39)],
+        "weather_noon": [*noon, metro("Elm AA", **year([50.0, math.inf, 86.0]))],
+        "trip_roster": [trip("T", "2021-03-01", "2021-03-09 00:00:00"), trip("U", "2/30/2021", "2020-01")],
+        "trip_route": [{"trip_id": "T", "segment_id": "1", "msa_start": "Oak AA", "msa_end": "Oak AA"}],
+        "trip_visit": [stop("T", "Oak AA"), stop("T", "Oak AA"), unclear],
+    }
+    typed = {
+        "msa_visit": [metro("oak aa", is_legacy=0, photo_latest="3/9/2021")],
+        "msa_lonlat": [*points, point("Oakk AA", 41, -98, elevation=7.0), point("Elm AA", 96, 39)],
+        "weather_noon": [*noon, metro("Elm AA", **year([10.0, math.inf, 30.0]))],
+        "trip_roster": [trip("T", "2021-03-09 00:00:00", "3/1/2021"), trip("U", "2/30/2021", "2020-01")],
+        "trip_route": [{"trip_id": "T", "segment_id": "1", "msa_start": "oak aa", "msa_end": "Oakk AA"}],
+        "trip_visit": [stop("T", "oak aa"), stop("T", "oak aa"), unclear],
+    }
+    counts = ["state_id", "id_rows", "point_rows", "unit_rows", "date_rows"]
+    report = sheet_repair_apply(spark, sheets(**common, **typed), f"{tmp_path}/once")
+    assert_rows(
+        report.select(*counts, report.colRegex("`msa_(visited|latest|max_elevation)_.*`")),
+        [("AA", 2, 2, 1, 1, None, 7.0, None, "2021-03-09", 0, 1), (None, 3, 0, 0, 1, *[None] * 6)],
+    )
+    for name, rows in meant.items():
+        expected = [[row.get(column) for column in COLUMNS[name]] for row in rows]
+        assert_rows(spark.read.parquet(f"{tmp_path}/once/sheets/{name}.parquet"), expected)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/once/changed_cells").where("sheet = 'msa_visit'").drop("sheet")) == [
+        ("AA", "oak aa", "date", "photo_latest", "3/9/2021", "2021-03-09"),
+        ("AA", "oak aa", "id", "msa_id", "oak aa", "Oak AA"),
+    ]
+    again = sheet_repair_apply(spark, f"{tmp_path}/once/sheets", f"{tmp_path}/twice")
+    assert_rows(again.select(counts), [("AA", 0, 0, 0, 0), (None, 0, 0, 0, 0)])
+    with pytest.raises(ValueError, match="source folder"):
+        sheet_repair_apply(spark, f"{tmp_path}/once/sheets", f"{tmp_path}/once")

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from metrotrek.plans.exchange import ingest, publish
 from metrotrek.sources.batch_table import BatchTable
@@ -34,6 +35,14 @@ def test_a_sheet_may_be_a_csv_export(spark, tmp_path):
     assert rows_of(visits) == [("A", "AA", 1.5, 120, "2021-03", None), ("B", "AA", None, 10, None, 1)]
 
 
+def test_a_csv_file_without_multi_line_cells_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "trip_visit.csv").write_text("\n".join(["trip_id,msa_id", *[f'T{n},"A, B"' for n in range(2000)]]))
+    whole, split = (Sheets(spark, str(tmp_path), multi_line=allowed)["trip_visit"] for allowed in (True, False))
+    assert rows_of(split) == rows_of(whole)
+    assert split.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_missing_column_is_named_before_anything_is_written(spark, sheets, output):
     source = sheets()
     pq.write_table(arrow_table("weather_dusk", []).drop_columns("mar"), f"{source}/weather_dusk.parquet")

@@ -4,12 +4,13 @@ import pytest
 
 from metrotrek.catalog import JOBS
 from metrotrek.plans.statements import statement
-from metrotrek.sources.storage import concurrently
-from tests.support import assert_matches_statement, plan
+from metrotrek.sources.storage import concurrently, materialize
+from tests.support import assert_matches_statement, assert_scalable
 
 STATED = [name for name, job in JOBS.items() if statement(job)]
 OPEN_ENDED = [name for name in JOBS if name not in STATED]
-UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
+pytestmark = pytest.mark.usefixtures("scalable_writes")
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -18,7 +19,7 @@ def test_on_sample_awkward_and_empty_sheets(spark, spread_out, sample, awkward,
 
     def on_the_sample():
         table = job(spark, sample)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan(table)]
+        assert_scalable(table)
         assert_matches_statement(table, job, sample)
 
     def on_awkward_rows_spread_over_many_tasks():
@@ -33,3 +34,8 @@ def test_on_sample_awkward_and_empty_sheets(spark, spread_out, sample, awkward,
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_other_jobs_return_nothing_for_empty_sheets(spark, empty, name):
     assert JOBS[name](spark, empty).collect() == []
+
+
+def test_a_cross_join_is_caught_even_if_its_result_is_stored(spark):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from metrotrek.sources.batch_table import BatchTable
 from metrotrek.streaming import edits, weather
-from tests.support import LOG_START, arrow_table, edit, metro, rows_of, year
+from tests.support import LOG_START, arrow_table, edit, metro, plan, rows_of, year
 
 MONTH = 31 * 24 * 60
 
@@ -78,6 +79,26 @@ def test_an_announced_first_visit_is_corrected_but_never_withdrawn(deliver, shee
     assert rows_of(table) == [("AA", "Open", None, 7, at(0))]
 
 
+def test_the_open_goals_are_worked_out_once_however_many_batches_follow(deliver, sheets, monkeypatch):
+    plans, apply = [], BatchTable.apply
+
+    def record_and_apply(table, rows, batch):
+        plans.append(plan(rows))
+        apply(table, rows, batch)
+
+    monkeypatch.setattr(BatchTable, "apply", record_and_apply)
+    track = partial(edits.track_new_goal_visits, source=sheets(msa_roster=[metro("A")]))
+    assert deliver(track, visit_edits=[edit(1, "A", 0, is_legacy=0)]).count() == 1
+    assert plans and not [steps for steps in plans if "is_goal" in steps or "Aggregate" in steps]
+
+
+def test_state_is_kept_off_the_heap_whatever_the_session_says(spark, deliver, output):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    deliver(edits.track_latest_visits, visit_edits=[edit(1, "A", 0)])
+    assert "RocksDB" in Path(output, "_checkpoints/latest_visit/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get(provider)
+
+
 def test_a_score_waits_for_both_sides_and_follows_a_higher_reading(deliver):
     track = weather.track_comfort_scores
     assert deliver(track, weather_noon=[], weather_dusk=[metro("A", **year([40.0]))]).isEmpty()

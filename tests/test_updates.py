@@ -1,11 +1,15 @@
 """Merges give the same table however the edits are ordered, batched or repeated."""
 
 import datetime as dt
+import math
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from metrotrek.operators.edits import arrival_batches
-from metrotrek.plans.updates import noon, state_counts, visits
+from metrotrek.plans.updates import capture, noon, state_counts, visits
+from metrotrek.sources.batch_table import BatchTable
 from metrotrek.sources.sheets import Sheets
 from tests.support import assert_matches_statement, assert_rows, data_files, edit, metro, rows_of
 
@@ -51,6 +55,70 @@ def test_state_counts_go_on_from_the_middle_of_a_month_and_ignore_a_replay(spark
     assert data_files(output) == files
 
 
+@pytest.mark.parametrize("arrival", [5 * DAY, 40 * DAY - 1, 40 * DAY])
+def test_a_second_run_on_a_grown_log_equals_a_fresh_run(spark, sheets, output, arrival):
+    log = [edit(1, "A", 0, delay=40 * DAY, is_legacy=0), edit(2, "C", 0, delay=40 * DAY, is_legacy=0)]
+    gained = [edit(3, "B", 0, delay=arrival, is_legacy=0), edit(4, "C", 1, "delete", delay=arrival - 1)]
+    roster = [metro("A"), metro("B"), metro("C"), metro("Z", "BB")]
+    job = state_counts.state_progress_refresh
+    job(spark, sheets(msa_roster=roster, visit_edits=log), output)
+    for added in (gained[:1], gained):
+        grown = sheets(msa_roster=roster, visit_edits=log + added)
+        assert_matches_statement(job(spark, grown, output), job, grown)
+
+
+def test_state_counts_catch_up_after_a_stop_between_their_two_tables(spark, sheets, output, monkeypatch):
+    source = sheets(msa_roster=[metro("A")], visit_edits=[edit(1, "A", 0, is_legacy=0)])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(state_counts, "_with_effects", None)
+        state_counts.state_progress_refresh(spark, source, output)
+    assert_rows(state_counts.state_progress_refresh(spark, source, output), [(dt.date(2025, 7, 1), "AA", 1, 1, 1)])
+
+
+def test_a_batch_for_one_metro_reads_and_compacts_only_its_bucket(spark, output):
+    table = BatchTable(spark, output, ["key"], compact_after=2, bucket_by=["key"])
+    table.replace(spark.range(400).selectExpr("id AS key", "0 AS value"))
+    one, other = (spark.range(key, key + 1).toDF("key") for key in (7, 8))
+    # Every other bucket is overwritten with made-up junk, so that reading it would fail.
+    others = [file for file in data_files(output) if 7 not in pq.ParquetFile(file).read()["key"].to_pylist()]
+    contents = [file.read_bytes() for file in others]
+    for file in others:
+        file.write_bytes(b"junk")
+    for value in (1, 2, 3):
+        assert rows_of(table.read(matching=one)) == [(7, value - 1)]
+        table.apply(one.withColumn("value", F.lit(value)))
+    assert len(others) == 7 and len(data_files(f"{output}/compacted")) == 1
+    for file, content in zip(others, contents):
+        file.write_bytes(content)
+    for value in (4, 5, 6):
+        table.apply(other.withColumn("value", F.lit(value)))
+    assert_rows(table.read(), [(key, {7: 3, 8: 6}.get(key, 0)) for key in range(400)])
+
+
+def test_changes_between_exports_count_repeats_and_name_the_columns(spark, sheets, output):
+    same = [metro("Same", miles_walked=math.nan), metro(None, photo_count=1)]
+    old = [*same, metro("Gone"), metro("Pasted"), metro("Edited", photo_count=1, is_legacy=0)]
+    new = [metro("Same"), metro(None), metro("gone"), *[metro("Pasted")] * 3, metro("Edited", photo_count=2)]
+    changes = capture.capture_sheet_changes(spark, sheets(msa_visit=old), sheets(msa_visit=new), output)
+    assert_rows(
+        changes.drop("sheet", "state_id"),
+        [
+            (None, "changed", 1, 1, ["photo_count"]),
+            ("Gone", "removed", 1, 0, []),
+            ("gone", "added", 0, 1, []),
+            ("Pasted", "changed", 1, 3, []),
+            ("Edited", "changed", 1, 1, ["is_legacy", "photo_count"]),
+        ],
+    )
+    before, after = (Sheets(spark, sheets(msa_visit=rows))["msa_visit"] for rows in (old, new))
+    removed, added = (spark.read.parquet(f"{output}/msa_visit/{name}") for name in ("remove", "add"))
+    assert_rows(before.exceptAll(removed).union(added), rows_of(after))
+
+
+def test_equal_exports_have_no_changes(spark, awkward):
+    assert capture.capture_sheet_changes(spark, awkward, awkward).isEmpty()
+
+
 def test_a_second_backfill_changes_nothing(spark, awkward):
     merged = noon.weather_backfill_merge(spark, awkward)
     assert merged.agg(F.sum("filled_cells")).first()[0] > 0

@@ -8,6 +8,9 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from metrotrek.llm.kernels.texts import Folding
 
@@ -36,35 +39,47 @@ def _letter(character: str) -> str:
     return letter if letter.isalnum() else " "
 
 
+def _accented_letter(character: str) -> str:
+    """The same letter with the accents that the character had."""
+    accents = filter(unicodedata.combining, unicodedata.normalize("NFD", character))
+    return (letter := _letter(character)) and unicodedata.normalize("NFC", "".join([letter, *accents]))[0]
+
+
 class Unmasking:
-    """Turns a text into lower-case words without look-alike letters, one space apart."""
+    """Turns a text into lower-case words without look-alike letters, one space apart.
+
+    An accent may be a disguise or tell two words apart, so a text with accents has two spellings of equal length:
+    first with them, then without.
+    """
 
     def __init__(self) -> None:
-        self._folding = Folding(_letter)
+        self._accented, self._plain = Folding(_accented_letter), Folding(_letter)
 
-    def __call__(self, text: str | None) -> str:
-        return self._folding.text(_NO_LETTERS.sub(" ", text or ""))
+    def __call__(self, text: str | None) -> list[str]:
+        words = self._accented.text(_NO_LETTERS.sub(" ", unicodedata.normalize("NFC", text or "")))
+        return [words] if words.isascii() else [words, self._plain.text(words)]
 
 
 class Matcher:
     """An Aho-Corasick automaton of terms and exception phrases, which finds all of them in one pass.
 
-    Both are words or phrases and match whole words; with ``STEM`` at the end they match any ending.
+    Both are words or phrases and match whole words; with ``STEM`` at the end they match any ending. One with
+    accents matches only with these, and one without matches with any.
     """
 
     def __init__(self, terms: Sequence[str], exceptions: Iterable[str]) -> None:
         self._unmask = Unmasking()
         self._automaton = ahocorasick.Automaton()
         for number, entry in [*enumerate(terms), *[(None, phrase) for phrase in exceptions]]:
-            if words := self._unmask(entry):
+            if words := self._unmask(entry)[0]:
                 pattern = f" {words}" if entry.endswith(STEM) else f" {words} "
                 self._automaton.add_word(pattern, (number, len(pattern)))
         self._automaton.make_automaton()
 
     def count(self, text: str | None) -> tuple[Counter[int], int]:
         """How often each term, by its number, occurs outside any exception phrase; and the number of words."""
-        words = self._unmask(text)
-        found = self._automaton.iter(f" {words} ") if len(self._automaton) else ()
+        spellings = self._unmask(text)
+        found = {match for words in spellings if len(self._automaton) for match in self._automaton.iter(f" {words} ")}
         counts, excused_until = Counter(), -1
         # Of matches that begin together, exceptions come first.
         for _, is_term, end, number in sorted((end - size, n is not None, end, n) for end, (n, size) in found):
@@ -72,4 +87,21 @@ class Matcher:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
                 counts[number] += 1
-        return counts, words.count(" ") + bool(words)
+        return counts, spellings[0].count(" ") + bool(spellings[0])
+
+
+def term_counts(texts: Sequence[Sequence[str]], stem_lengths: Iterable[int]) -> pa.Table:
+    """Every word and stem of the unmasked texts as a ``term``, with its ``row``, its ``hits`` and the row's ``words``."""
+    words = pc.split_pattern(pa.array([spelling for text in texts for spelling in text], pa.string()), " ")
+    whole = pa.table({"spelling": pc.list_parent_indices(words), "term": words.flatten()})
+    terms, lengths = [whole.filter(pc.field("term") != "")], pc.utf8_length(whole["term"])
+    for length in stem_lengths:
+        longer = whole.filter(pc.greater_equal(lengths, length))
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer["term"], 0, length), STEM, "")
+        terms.append(pa.table({"spelling": longer["spelling"], "term": stems}))
+    counted = pa.concat_tables(terms).group_by(["spelling", "term"], use_threads=False).aggregate([([], "count_all")])
+    rows = np.repeat(np.arange(len(texts)), list(map(len, texts)))[counted["spelling"].to_numpy()]
+    found = counted.append_column("row", [rows]).group_by(["row", "term"], use_threads=False)
+    found = found.aggregate([("count_all", "max"), ("spelling", "min")])
+    sizes = pc.list_value_length(words).take(found["spelling_min"])
+    return pa.table({"row": found["row"], "term": found["term"], "hits": found["count_all_max"], "words": sizes})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from metrotrek.llm.corpus import training_sample
 from metrotrek.llm.kernels.arrays import logistic
-from metrotrek.llm.kernels.lexicon import STEM, Matcher, Unmasking
+from metrotrek.llm.kernels.lexicon import Matcher, Unmasking, term_counts
 from metrotrek.llm.kernels.texts import small_batches, text_portions
-from metrotrek.sources.storage import materialize
+from metrotrek.sources.storage import measured
 
 # Everyday phrases in which a word that is otherwise an insult is harmless.
 HARMLESS_PHRASES = (
@@ -26,7 +25,7 @@ HARMLESS_PHRASES = (
 # Added to every text's length, so that one word in a very short text is not overwhelming evidence.
 _PRIOR_WORDS = 100
 _STEM_LENGTHS = range(4, 9)
-# A term must be in more toxic than clean documents by this many standard errors.
+# A term's votes from toxic documents must outweigh those from clean ones by this many standard errors.
 _MIN_LEAD = 1.5
 _RIDGE, _FITTING_STEPS = 0.01, 1000
 
@@ -36,7 +35,8 @@ class Lexicon:
     """A text's log-odds of being toxic are ``bias`` plus, for each term, its weight times its hits per 100 words.
 
     A term is a word, a phrase, or a stem that ends in ``*``. Hits within one of the ``exceptions`` do not count.
-    Case, accents, look-alike letters and digits or signs typed for letters make no difference.
+    Case, look-alike letters and digits or signs typed for letters make no difference, and accents only if the term
+    has some.
     """
 
     weights: Mapping[str, float]
@@ -77,16 +77,18 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms and weights from at most ``sample_size`` documents whose ``label`` is 1 if toxic and else 0.
 
-    Spark counts the toxic and clean documents of every word and stem. Those most surely tied to toxicity become
-    terms: at most ``max_terms``, with at most ``max_hits`` pairs of term and document, which are all that is
-    collected. A logistic regression without negative weights then sets the weights, so that a word that merely
-    keeps bad company gets little.
+    Spark weighs every word and stem in the toxic documents against the clean ones. Those most surely tied to
+    toxicity become terms: at most ``max_terms``, with at most ``max_hits`` pairs of term and document, which are
+    all that is collected. A logistic regression without negative weights then sets the weights, so that a word
+    that merely keeps bad company gets little. Toxic examples are rare and fit their own terms better than unseen
+    texts will, so in both steps they count more: by the square root of how far they are outnumbered.
 
     Equal texts count once, null ones as empty, and odd ids and labels follow ``training_sample``. Other columns are
     ignored. Without toxic examples the lexicon is empty and finds nothing toxic.
     """
-    sample = materialize(training_sample(docs, labels, sample_size).distinct())
-    terms = _candidate_terms(sample, max_terms, max_hits)
+    sample, figures = measured(training_sample(docs, labels, sample_size).distinct(), toxic_share=F.avg("label"))
+    importance = math.sqrt(max(1 / (figures["toxic_share"] or 1) - 1, 1))
+    terms = _candidate_terms(sample, importance, max_terms, max_hits)
 
     @F.arrow_udf("map<int, double>")
     def rates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -96,35 +98,41 @@ def learn_lexicon(
 
     examples = sample.select(F.xxhash64("text").alias("key"), "label", rates("text").alias("rates")).toArrow()
     examples = examples.sort_by([("key", "ascending"), ("label", "ascending")])
-    weights, bias = _fit(examples["rates"].combine_chunks(), examples["label"].to_numpy(), len(terms))
+    weights, bias = _fit(examples["rates"].combine_chunks(), examples["label"].to_numpy(), len(terms), importance)
     return Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias, exceptions)
 
 
+def _rate(hits: np.ndarray | int, words: np.ndarray | int) -> np.ndarray | float:
+    return 100 * hits / (words + _PRIOR_WORDS)
+
+
 def _rates(matcher: Matcher, text: str | None) -> dict[int, float]:
     counts, words = matcher.count(text)
-    return {term: 100 * count / (words + _PRIOR_WORDS) for term, count in counts.items()}
+    return {term: _rate(hits, words) for term, hits in counts.items()}
+
 
+def _candidate_terms(sample: DataFrame, toxic_importance: float, max_terms: int, max_hits: int) -> list[str]:
+    """The words and stems that belong mostly to toxic documents, surest first.
 
-def _candidate_terms(sample: DataFrame, max_terms: int, max_hits: int) -> list[str]:
-    """The words and stems whose documents are mostly toxic, surest first."""
+    A document votes for or against each of its terms with the term's rate, so that a stray hit in a long text
+    hardly counts, but with no more than 1, so that one text cannot make a term by repeating it.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unmask = Unmasking()
         for batch in small_batches(batches):
-            seen, toxic = Counter(), Counter()
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                terms = set(unmask(text).split())
-                terms |= {word[:length] + STEM for length in _STEM_LENGTHS for word in terms if len(word) >= length}
-                seen.update(terms)
-                toxic.update(terms if label else ())
-            counts = [np.fromiter(values, np.int64) for values in (seen.values(), map(toxic.__getitem__, seen))]
-            yield pa.record_batch([pa.array(list(seen), pa.string()), *counts], ["term", "seen", "toxic"])
+            found = term_counts(list(map(unmask, batch["text"].to_pylist())), _STEM_LENGTHS)
+            rows, hits, words = (found[name].to_numpy() for name in ("row", "hits", "words"))
+            votes = np.minimum(_rate(hits, words), 1) * np.where(batch["label"].to_numpy(), toxic_importance, -1)[rows]
+            ballots = pa.table({"term": found["term"], "vote": votes, "square": votes**2})
+            sums = [("vote", "count"), ("vote", "sum"), ("square", "sum")]
+            totals = ballots.group_by("term", use_threads=False).aggregate(sums)
+            yield from totals.rename_columns(["term", "seen", "votes", "squares"]).to_batches()
 
     surest = (
-        sample.mapInArrow(tally, "term string, seen bigint, toxic bigint")
+        sample.mapInArrow(tally, "term string, seen bigint, votes double, squares double")
         .groupBy("term")
-        .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-        .withColumn("lead", F.expr("(2 * toxic - seen) / sqrt(seen)"))
+        .agg(F.sum("seen").alias("seen"), F.expr("round(sum(votes) / sqrt(sum(squares)), 9)").alias("lead"))
         .where(F.col("lead") > _MIN_LEAD)
         .orderBy(F.desc("lead"), "term")
         .limit(max_terms)
@@ -133,12 +141,8 @@ def _candidate_terms(sample: DataFrame, max_terms: int, max_hits: int) -> list[s
     return surest["term"].filter(np.cumsum(surest["seen"].to_numpy()) <= max_hits).to_pylist()
 
 
-def _fit(rates: pa.MapArray, labels: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression with weights of 0 or more, by accelerated projected gradient steps.
-
-    Toxic examples are rare and fit their own terms better than unseen texts will, so they count more: by the
-    square root of how far they are outnumbered.
-    """
+def _fit(rates: pa.MapArray, labels: np.ndarray, n_terms: int, toxic_importance: float) -> tuple[np.ndarray, float]:
+    """Ridge logistic regression with weights of 0 or more, by accelerated projected gradient steps."""
     if not n_terms:
         return np.zeros(0), math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
     size = len(labels)
@@ -146,7 +150,7 @@ def _fit(rates: pa.MapArray, labels: np.ndarray, n_terms: int) -> tuple[np.ndarr
     rows = np.append(np.repeat(np.arange(size), np.diff(rates.offsets.to_numpy())), np.arange(size))
     terms = np.append(rates.keys.to_numpy(), np.full(size, n_terms))
     values = np.append(rates.items.to_numpy(), np.ones(size))
-    importance = np.where(labels == 1, math.sqrt(max(size / labels.sum() - 1, 1)), 1)
+    importance = np.where(labels == 1, toxic_importance, 1)
     curvature = np.bincount(terms, values * (importance * np.bincount(rows, values))[rows]) / 4 + _RIDGE
     least = np.append(np.zeros(n_terms), -np.inf)
     weights = ahead = np.zeros(n_terms + 1)

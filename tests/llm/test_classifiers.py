@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metrotrek.llm.corpus import training_sample
 from metrotrek.llm.kernels.additive_model import fit_additive_model
-from metrotrek.llm.kernels.lexicon import Matcher
+from metrotrek.llm.kernels.lexicon import Matcher, Unmasking, term_counts
 from metrotrek.llm.quality import FEATURES, drop_low_quality, learn_quality_model, quality_score, text_features
 from metrotrek.llm.queries import document_quality, document_toxicity
 from metrotrek.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, toxicity_score
@@ -55,6 +55,19 @@ def test_terms_match_whole_words_through_disguises_but_not_within_exceptions(tex
     assert Matcher(["idiot", "loser*", "trash", "shut up", "ass"], ["trash can"]).count(text)[0] == expected
 
 
+def test_a_term_with_accents_needs_them_and_one_without_takes_any():
+    matcher = Matcher(["dölt", "nitwit"], [])
+    assert matcher.count("dolt dólt DÖLT do\u0308l7 nïtwit nitwit") == ({0: 2, 1: 2}, 6)
+
+
+def test_terms_are_counted_for_learning_as_the_matcher_counts_them():
+    texts = ["Grübs grub 9rub gr", "", None, "x nitwit"]
+    found = term_counts(list(map(Unmasking(), texts)), [4]).to_pylist()
+    assert {row["term"] for row in found} == set("grübs grubs grub gr grüb* grub* x nitwit nitw*".split())
+    for row in found:
+        assert Matcher([row["term"]], []).count(texts[row["row"]]) == ({0: row["hits"]}, row["words"])
+
+
 def test_the_same_hits_weigh_less_in_a_longer_text(corpus):
     docs = corpus([(1, "dolt " * 2 + prose(1, 98)), (2, "dolt " * 2 + prose(1, 898)), (3, None), (4, "")])
     scores = docs.select("doc_id", toxicity_score(F.col("text"), Lexicon({"dolt": 5.0}, bias=-4)))
@@ -69,6 +82,12 @@ def test_the_learnt_lexicon_blames_the_insults_and_not_the_words_of_a_much_copie
     assert sorted(row.doc_id for row in drop_toxic(corpus(unseen), lexicon).collect()) == list(range(1000, 1100, 2))
 
 
+def test_a_stray_hit_in_many_long_clean_texts_does_not_keep_a_term_out(corpus, labels):
+    texts = {n: f"grub {prose(n, 30)} grub" if n < 8 else f"{prose(n, 3000)} grub" for n in range(30)}
+    lexicon = learn_lexicon(corpus(texts.items()), labels([(n, int(n < 8)) for n in texts]))
+    assert {"grub", "grub*"} & set(lexicon.weights)
+
+
 def test_the_quality_model_tells_unseen_junk_from_prose(corpus, labels):
     def rows(ids):
         return [(n, junk(n) if n % 4 == 0 else prose(n, 5 + n % 250)) for n in ids]

@@ -91,9 +91,11 @@ def test_the_trip_plan_takes_every_open_goal_once_and_its_miles_add_up(spark, re
     (home,) = query(source, f"SELECT longitude, latitude FROM points_by_id WHERE msa_id = '{HOME_METRO}'")
     plan = touring.seasonal_trip_plan(spark, source, max_stops=6).toPandas().sort_values("stop")
     assert sorted(zip(plan["state_id"], plan["msa_id"])) == sorted(points)
+    scored_states = {state for (state,) in query(source, "SELECT DISTINCT state_id FROM scored")}
     for _, trip in plan.groupby("trip_id"):
         assert trip["stop"].tolist() == list(range(1, len(trip) + 1)) and len(trip) <= 6
-        assert trip["month"].nunique() == 1
+        has_weather = bool(scored_states & set(trip["state_id"]))
+        assert trip["month"].nunique(dropna=False) == 1 and trip["month"].notna().all() == has_weather
         stops = [points[key] for key in zip(trip["state_id"], trip["msa_id"])]
         if stops[0][0] is not None:
             legs = list(map(haversine, [home, *stops], [*stops, home]))

@@ -9,6 +9,8 @@ from tests.support import assert_matches_statement, assert_scalable
 
 STATED = [name for name, job in JOBS.items() if statement(job)]
 OPEN_ENDED = [name for name in JOBS if name not in STATED]
+# The repair report always has its row for the trip sheets and unlisted states.
+ALWAYS_RETURNED = {"sheet_repair_apply": [(None, 0, 0, 0, 0, *[None] * 18)]}
 
 pytestmark = pytest.mark.usefixtures("scalable_writes")
 
@@ -33,7 +35,7 @@ def test_on_sample_awkward_and_empty_sheets(spark, spread_out, sample, awkward,
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_other_jobs_return_nothing_for_empty_sheets(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+    assert JOBS[name](spark, empty).collect() == ALWAYS_RETURNED.get(name, [])
 
 
 def test_a_cross_join_is_caught_even_if_its_result_is_stored(spark):

@@ -1,8 +1,10 @@
-"""Running a tokenizer over batches of texts, without giving it the same word twice where that is safe."""
+"""Running a tokenizer over batches of texts, without giving it the same word again and again where that is safe."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -10,13 +12,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from metrotrek.llm.kernels.texts import text_portions
+from metrotrek.llm.kernels.arrays import scramble
+from metrotrek.llm.kernels.texts import Bytes, text_portions
 
-_BYTES_PER_CALL, _MAX_REMEMBERED_BYTES = 1 << 11, 24 << 20
+_BYTES_PER_CALL = 1 << 11
+# The word cache takes 64 MB. A word and its ids must each be shorter than a field.
+_SLOTS, _FIELD_BYTES = 1_370_000, 24
+_SLOT = np.dtype([("word", "<u8", _FIELD_BYTES // 8), ("ids", "u1", _FIELD_BYTES), ("size", "u1")])
 
 
 class Encoder:
-    """Turns texts into little-endian ids of ``width`` bytes. Going by word, it remembers a bounded number of words."""
+    """Turns texts into little-endian ids of ``width`` bytes, either whole or ``by_word``."""
 
     def __init__(self, definition: str, end_id: int, by_word: bool) -> None:
         # Spark already runs one task per core.
@@ -28,35 +34,30 @@ class Encoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.width = 2 if max(end_id, *vocabulary.values()) < 1 << 16 else 4
-        self._end, self._by_word = end_id.to_bytes(self.width, "little"), by_word
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._end, self._cache = end_id.to_bytes(self.width, "little"), WordCache() if by_word else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids followed by the end id."""
         texts = texts.cast(pa.string()).fill_null("")
-        ids = self._word_by_word(texts) if self._by_word else self._tokenize(texts)
+        ids = self._word_by_word(texts) if self._cache else self._tokenize(texts)
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
-        """The remembered words are numbered first, so the end of the dictionary holds the new ones."""
-        words, known = pc.ascii_split_whitespace(texts), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._new_words(numbered.dictionary[known:])])
-        if numbered.dictionary.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._words, self._word_ids = numbered.dictionary, word_ids
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids.take(numbered.indices[known:])), b"")
+        words = pc.ascii_split_whitespace(_with_marks_apart(texts))
+        numbered = words.flatten().dictionary_encode()
+        word_ids = self._cache.ids_of(numbered.dictionary, self._new_words)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids.take(numbered.indices)), b"")
 
     def _new_words(self, words: pa.Array) -> pa.Array:
         plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
-        both = [self._tokenize(words.filter(~plain)), self._tokenize(words.filter(plain), together=True)]
-        return pa.concat_arrays(both).take(np.argsort(np.argsort(plain, kind="stable")))
+        others = self._tokenize(words.filter(~plain))
+        return _interleaved(plain, self._tokenize(words.filter(plain), together=True), others)
 
     def _tokenize(self, texts: pa.Array, together: bool = False) -> pa.Array:
         packed = [pa.array([], pa.binary())]
         for portion in text_portions(texts, _BYTES_PER_CALL):
             ids, ends = (self._together if together else self._apart)(texts[portion].to_pylist())
-            buffers = [(self.width * np.append(0, ends)).astype(np.int32), ids.astype(f"<u{self.width}")]
-            packed.append(pa.Array.from_buffers(pa.binary(), len(ends), [None, *map(pa.py_buffer, buffers)]))
+            packed.append(_binary(ids.astype(f"<u{self.width}"), self.width * ends))
         return pa.concat_arrays(packed)
 
     def _apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +66,58 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int64), np.cumsum(list(map(len, ids)))
 
     def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Words of letters cost half as much in one text. Its ids are cut at the word ends, if there is one for each."""
+        """Words of letters cost half as much in one text. Its ids are cut at the word ends, if each word has one."""
         ids, _ = self._apart([" ".join(words)])
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return (ids, ends) if len(ends) == len(words) else self._apart(words)
+
+
+class WordCache:
+    """The ids of recent words, in a table of fixed size. A word's hash picks its slot, and the newer word takes it."""
+
+    def __init__(self, slots: int = _SLOTS) -> None:
+        self._table = np.zeros(slots, _SLOT)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of words without spaces. Only those that are not in the table go to ``encode``."""
+        fields, lengths = _in_fields(words)
+        keys, fits = fields.view("<u8"), lengths < _FIELD_BYTES
+        hashes = scramble(reduce(lambda mixed, part: scramble(mixed) + part, keys.T))
+        slots = (hashes % len(self._table)).astype(np.int64)
+        held = self._table.take(slots)
+        known = fits & (held["word"] == keys).all(axis=1)
+        new_ids = encode(words.filter(~known))
+        self._store(slots[fits & ~known], keys[fits & ~known], new_ids.filter(fits[~known]))
+        ids, sizes = held["ids"][known], held["size"][known]
+        return _interleaved(known, _binary(ids[np.arange(_FIELD_BYTES) < sizes[:, None]], np.cumsum(sizes)), new_ids)
+
+    def _store(self, slots: np.ndarray, keys: np.ndarray, ids: pa.Array) -> None:
+        fields, sizes = _in_fields(ids)
+        fits = sizes < _FIELD_BYTES
+        self._table.put(slots[fits], np.rec.fromarrays([keys[fits], fields[fits], sizes[fits]], _SLOT))
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space between a letter from a to z and a full stop or comma, which leaves far fewer words."""
+    text = Bytes(texts)
+    marks = np.flatnonzero((text.data == ord(".")) | (text.data == ord(",")))
+    marks = marks[(text.data[marks - 1] >= ord("a")) & (text.data[marks - 1] <= ord("z"))]
+    ends = text.ends + np.searchsorted(marks, text.ends)
+    return _binary(np.insert(text.data, marks, ord(" ")), ends).view(pa.string())
+
+
+def _in_fields(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's bytes filled up with spaces, or spaces alone if it is too long; and each value's length."""
+    lengths = pc.binary_length(values).to_numpy()
+    padded = pc.ascii_rpad(pc.if_else(lengths < _FIELD_BYTES, values.view(pa.string()), ""), _FIELD_BYTES)
+    return np.frombuffer(padded.buffers()[2], np.uint8, len(values) * _FIELD_BYTES).reshape(-1, _FIELD_BYTES), lengths
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.append(0, ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _interleaved(mask: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    places = np.where(mask, len(where_false) + np.cumsum(mask), np.cumsum(~mask)) - 1
+    return pa.concat_arrays([where_false, where_true]).take(places)

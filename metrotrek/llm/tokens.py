@@ -35,7 +35,7 @@ _BLOCKS = (
 _SHARDS = "shard bigint, shard_start bigint"
 # Blocks are large and never equal, and a reader holds a whole row group of them.
 _FILE_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
-_BLOCK_BYTES, _TEXT_BYTES_AT_A_TIME = 1 << 18, 12 << 20
+_BLOCK_BYTES, _TEXT_BYTES_AT_A_TIME = 1 << 18, 1 << 20
 
 
 def write_token_files(
@@ -50,8 +50,8 @@ def write_token_files(
     """Encode every whole text, append ``end_id`` to each, and store the ids by ascending ``doc_id`` in a new folder.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library on the submitting machine. Set ``by_word`` if that
-    tokenizer drops white space and never looks across it: each distinct word is then encoded once per shard,
-    which gives the same ids several times faster. A shard takes about ``shard_bytes`` of text.
+    tokenizer drops white space and splits there and between letters and punctuation: the ids of recent words are
+    then cached, which gives the same ids several times faster. A shard takes about ``shard_bytes`` of text.
 
     A null or empty text becomes the end id alone. Rows that share an id, such as the repeats of a mix, are all
     written, ordered by text; rows without an id are left out. Other columns are ignored, and no rows give a

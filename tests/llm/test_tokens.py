@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from metrotrek.llm.kernels.elias_fano import EliasFano, encode_sorted
+from metrotrek.llm.kernels.encoder import WordCache
 from metrotrek.llm.tokens import read_token_files, write_token_files
 from tests.llm.brute_force import prose
 
@@ -41,7 +43,8 @@ def test_select_reads_any_stretch_of_a_sequence_that_takes_near_minimal_space():
 
 def test_odd_rows_are_all_written_in_order_and_can_be_read_by_range(spark, odd, tokenizer_file, output):
     write_token_files(odd, output, tokenizer_file, 2, by_word=True)
-    expected = assert_round_trip(read_token_files(spark, output), odd.select("doc_id", "text").collect(), tokenizer_file, 2)
+    rows = odd.select("doc_id", "text").collect()
+    expected = assert_round_trip(read_token_files(spark, output), rows, tokenizer_file, 2)
     some = read_token_files(spark, output, first_id=3, last_id=7)
     assert sorted(map(tuple, some.collect())) == [row for row in expected if 3 <= row[0] <= 7]
 
@@ -55,6 +58,16 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark, corpus, tokeniz
     assert_round_trip(read_token_files(spark, output), rows, tokenizer_file, 2)
 
 
+@given(st.lists(st.lists(st.text("a\x00é", max_size=3) | st.text("a\x00", min_size=22, max_size=25), max_size=9)))
+def test_a_crowded_word_cache_never_mixes_up_words(batches):
+    def encode(words):
+        return pa.array([word.encode()[::-1] * (1 + len(word) % 2) for word in words.to_pylist()], pa.binary())
+
+    cache = WordCache(slots=3)
+    for words in (pa.array(batch, pa.string()) for batch in batches):
+        assert cache.ids_of(words, encode) == encode(words)
+
+
 def test_a_tokenizer_that_keeps_spaces_and_ids_beyond_16_bits(spark, corpus, output):
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = [(number, f"  {prose(number, 30)}\n\n") for number in range(40)]

@@ -37,16 +37,16 @@ def plan_mix(
 
     ``weights`` has ``source`` and ``weight``. Null is a source like any other. Repeated weights add up, and a
     source without a positive weight is not read. Returns ``doc_id``, ``source``, ``size`` (words; 0 for a null
-    or empty text), ``source_size``, the source's ``target``, ``copies`` and the words ``taken``. Texts of any
-    length are taken whole. Null and repeated ids follow ``one_per_id``. Other columns are ignored, and no rows
-    give no rows.
+    or empty text), ``source_size``, the source's ``target``, ``copies``, the words ``taken`` and the ``seed``.
+    Texts of any length are taken whole. Null and repeated ids follow ``one_per_id``. Other columns are ignored, and
+    no rows give no rows.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("budget must not be negative and max_epochs must be at least 1")
     docs = one_per_id(docs.select("doc_id", "source", "text"))
     sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     # A struct is never null, so the documents without a source form a group too.
-    queued = sizes.withColumns({"queue": F.struct("source"), "draw": F.xxhash64(F.lit(seed), "doc_id")})
+    queued = sizes.withColumns({"queue": F.struct("source"), "draw": _draw(F.lit(seed))})
     queued = running_totals(queued, ["queue"], ["draw", "doc_id"], reached=F.col("size"))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     once_more = F.col("reached") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
@@ -54,15 +54,27 @@ def plan_mix(
     return (
         lookup(queued, _targets(sizes, weights, budget, max_epochs), ["source"], "inner", null_safe=True)
         .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
-        .withColumn("taken", F.col("size") * F.col("copies"))
+        .withColumns({"taken": F.col("size") * F.col("copies"), "seed": F.lit(seed)})
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document, with all its columns and its own id, as many times as the plan's ``copies`` say."""
-    rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    chosen = rows.join(plan.select("doc_id", "copies").where("copies > 0"), "doc_id")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Each of the documents that the plan was made for, with all its columns, as often as its ``copies`` say.
+
+    A source's extra copies go to its first draws, so the plan comes down to one row per source. Spark broadcasts
+    these if they are few, and no text is shuffled.
+    """
+    last_drawn = F.max(F.struct("copies", _draw(F.col("seed")).alias("draw"), "doc_id"))
+    quotas = materialize(plan.groupBy("source", "seed").agg(F.min("copies").alias("epochs"), last_drawn.alias("last")))
+    is_drawn = F.struct("last.copies", _draw(F.col("seed")).alias("draw"), "doc_id") <= F.col("last")
+    copies = F.when(is_drawn, F.col("last.copies")).otherwise(F.col("epochs"))
+    rows = one_per_id(docs).select("doc_id", "source", F.struct("*").alias("row"))
+    placed = lookup(rows, quotas, ["source"], "inner", null_safe=True)
+    return placed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
+
+def _draw(seed: Column) -> Column:
+    return F.xxhash64(seed, "doc_id")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:

@@ -48,6 +48,14 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(corpus, weight
     assert rows_of(plan_mix(docs.repartition(7), even)) == first != rows_of(plan_mix(docs, even, seed=1))
 
 
+def test_applying_a_plan_gives_exactly_its_copies_without_shuffling_the_texts(corpus):
+    docs = corpus([(n, "word " * (n % 7), ["hot", "hot", "hot", "cold", None][n % 5]) for n in range(200)])
+    mix = plan_mix(docs, repeating_weights(docs, [2, 1, 3]), seed=11)
+    mixed = apply_mix(docs, mix)
+    assert_rows(mixed.groupBy("doc_id").count(), rows_of(mix.select("doc_id", "copies").where("copies > 0")))
+    assert "hashpartitioning" not in plan(mixed)
+
+
 def test_odd_rows_are_planned_once_per_id_and_repeated_with_all_their_columns(odd, odd_texts):
     mix = plan_mix(odd, repeating_weights(odd, [1]), budget=2)
     assert_rows(mix.select("doc_id", "size", "copies"), [(n, len(words_of(text)), 2) for n, text in odd_texts.items()])
@@ -59,7 +67,7 @@ def test_odd_rows_are_planned_once_per_id_and_repeated_with_all_their_columns(od
 def test_a_source_without_words_passes_its_share_to_the_null_source(corpus):
     docs = corpus([(1, None, "blank"), (2, "two words", None)])
     mix = plan_mix(docs, repeating_weights(docs, [5, 1]))
-    assert_rows(mix, [(1, "blank", 0, 0, 0.0, 0, 0), (2, None, 2, 2, 2.0, 1, 2)])
+    assert_rows(mix, [(1, "blank", 0, 0, 0.0, 0, 0, 0), (2, None, 2, 2, 2.0, 1, 2, 0)])
 
 
 def test_no_rows_give_no_rows(corpus):

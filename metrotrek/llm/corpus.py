@@ -1,4 +1,4 @@
-"""What the operators share: document ids, training samples and disk space."""
+"""What the operators share: document ids, training samples, and thrift with disk and memory."""
 
 from __future__ import annotations
 
@@ -51,3 +51,8 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     Otherwise they wait for a garbage collection, and a job of several steps needs disk for all of them at once.
     """
     return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this context, Spark hands Python 2 MB of rows at a time. Both sides hold several copies of each batch."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)})

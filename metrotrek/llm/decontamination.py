@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrotrek.llm.corpus import small_transfers
 from metrotrek.llm.kernels.qgrams import PassageIndex
 from metrotrek.llm.kernels.texts import Folding, code_points, small_batches
 from metrotrek.operators.joins import union_all
@@ -58,7 +59,8 @@ def find_quotations(
     for number in range(blocks):
         block = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == number).toArrow()
         if len(block):
-            found.append(materialize(_scan(texts, block, matching)))
+            with small_transfers(docs.sparkSession):
+                found.append(materialize(_scan(texts, block, matching)))
     return union_all(found).groupBy("doc_id", "item_id").agg(F.min("edits").cast("int").alias("edits"))
 
 
@@ -86,13 +88,16 @@ def _plain(character: str) -> str:
 
 
 def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    @F.arrow_udf("string")
-    def folded(texts: pa.Array) -> pa.Array:
-        return pa.array(map(Folding(_plain).text, texts.to_pylist()), pa.string())
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folding = Folding(_plain)
+        for batch in small_batches(batches):
+            texts = pa.array(map(folding.text, batch["text"].to_pylist()), pa.string())
+            yield pa.record_batch([batch["item_id"], texts], ["item_id", "text"])
 
     stride, last = matching.passage // 2, F.greatest(F.length("text") - matching.passage, F.lit(0))
     return (
-        benchmark.select(F.col("item_id").cast("bigint"), folded("text").alias("text"))
+        benchmark.select(F.col("item_id").cast("bigint"), "text")
+        .mapInArrow(fold, "item_id bigint, text string")
         .withColumn("start", F.explode(F.sequence(F.lit(0), last + stride - 1, F.lit(stride))))
         .select("item_id", F.substring("text", F.least("start", last) + 1, matching.passage).alias("passage"))
         .where(F.length("passage") >= matching.min_length)

@@ -22,10 +22,18 @@ def text_portions(texts: pa.Array, size: int = _BYTES_AT_A_TIME) -> Iterator[sli
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = _BYTES_AT_A_TIME) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with about ``size`` bytes of ``text``."""
+    """A task's rows, in batches with about ``size`` bytes of ``text``."""
+    _release_memory()
     for batch in batches:
         for portion in text_portions(batch["text"], size):
             yield batch[portion]
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Spark reuses its Python workers, whose allocators would otherwise keep the peak of every earlier task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrotrek.functions.forests import lowest_connected
-from metrotrek.llm.corpus import one_per_id
+from metrotrek.llm.corpus import one_per_id, small_transfers
 from metrotrek.llm.kernels.arrays import equal_runs, portions, ranges
 from metrotrek.llm.kernels.texts import text_portions, utf8
 from metrotrek.operators.graph.grouping import connected_components
@@ -70,7 +70,8 @@ def near_duplicate_groups(
     if shingle < 1 or not 0 <= max_distance <= 6:
         raise ValueError("shingle must be positive and max_distance from 0 to 6")
     docs = one_per_id(docs.select("doc_id", "text"))
-    prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("node")))
+    with small_transfers(docs.sparkSession):
+        prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("node")))
     nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     grouped = connected_components(nodes, _links(_tiles(nodes, max_distance, block_size), max_distance))
     leaders = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))

@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotrek.llm.corpus import freeing_shuffles
+from metrotrek.llm.corpus import freeing_shuffles, small_transfers
 from metrotrek.llm.kernels.arrays import offsets_of
 from metrotrek.llm.kernels.elias_fano import EliasFano, encode_sorted
 from metrotrek.llm.kernels.encoder import Encoder
 from metrotrek.llm.kernels.texts import small_batches, text_portions
 from metrotrek.operators.ordering import running_totals
-from metrotrek.session import temporary_settings
 
 _BLOCKS = (
     "shard bigint, offset bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint, width bigint, "
@@ -37,8 +36,6 @@ _SHARDS = "shard bigint, shard_start bigint"
 # Blocks are large and never equal, and a reader holds a whole row group of them.
 _FILE_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
 _BLOCK_BYTES, _TEXT_BYTES_AT_A_TIME = 1 << 18, 1 << 20
-# Spark and Python each hold several copies of an Arrow batch, and the tokenizer needs the room.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * _TEXT_BYTES_AT_A_TIME)}
 
 
 def write_token_files(
@@ -78,7 +75,7 @@ def write_token_files(
     cores = spark.sparkContext.defaultParallelism
     shards = cores * max(round(size / shard_bytes / cores), 1)
     ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    with freeing_shuffles(spark), temporary_settings(spark, _SMALL_BATCHES):
+    with freeing_shuffles(spark), small_transfers(spark):
         packed = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(pack, _BLOCKS)
         packed.write.options(**_FILE_OPTIONS).parquet(f"{folder}/blocks")
     sizes = _blocks(spark, folder).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrotrek.llm.corpus import training_sample
+from metrotrek.llm.corpus import small_transfers, training_sample
 from metrotrek.llm.kernels.arrays import logistic
 from metrotrek.llm.kernels.lexicon import Matcher, Unmasking, term_counts
 from metrotrek.llm.kernels.texts import small_batches, text_portions
@@ -88,16 +88,9 @@ def learn_lexicon(
     """
     sample, figures = measured(training_sample(docs, labels, sample_size).distinct(), toxic_share=F.avg("label"))
     importance = math.sqrt(max(1 / (figures["toxic_share"] or 1) - 1, 1))
-    terms = _candidate_terms(sample, importance, max_terms, max_hits)
-
-    @F.arrow_udf("map<int, double>")
-    def rates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = Matcher(terms, exceptions)
-        for texts in batches:
-            yield pa.array([_rates(matcher, text.as_py()) for text in texts], pa.map_(pa.int32(), pa.float64()))
-
-    examples = sample.select(F.xxhash64("text").alias("key"), "label", rates("text").alias("rates")).toArrow()
-    examples = examples.sort_by([("key", "ascending"), ("label", "ascending")])
+    with small_transfers(docs.sparkSession):
+        terms = _candidate_terms(sample, importance, max_terms, max_hits)
+        examples = _examples(sample, terms, exceptions)
     weights, bias = _fit(examples["rates"].combine_chunks(), examples["label"].to_numpy(), len(terms), importance)
     return Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias, exceptions)
 
@@ -141,6 +134,19 @@ def _candidate_terms(sample: DataFrame, toxic_importance: float, max_terms: int,
     return surest["term"].filter(np.cumsum(surest["seen"].to_numpy()) <= max_hits).to_pylist()
 
 
+def _examples(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
+    """Each document's ``label`` and the ``rates`` of its terms, in an order that no partitioning changes."""
+
+    @F.arrow_udf("map<int, double>")
+    def rates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = Matcher(terms, exceptions)
+        for texts in batches:
+            yield pa.array([_rates(matcher, text.as_py()) for text in texts], pa.map_(pa.int32(), pa.float64()))
+
+    examples = sample.select(F.xxhash64("text").alias("key"), "label", rates("text").alias("rates")).toArrow()
+    return examples.sort_by([("key", "ascending"), ("label", "ascending")])
+
+
 def _fit(rates: pa.MapArray, labels: np.ndarray, n_terms: int, toxic_importance: float) -> tuple[np.ndarray, float]:
     """Ridge logistic regression with weights of 0 or more, by accelerated projected gradient steps."""
     if not n_terms:

@@ -53,6 +53,10 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this context, Spark hands Python 2 MB of rows at a time. Both sides hold several copies of each batch."""
-    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)})
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, have Spark hand Python 2 MB of rows at a time, unless the session has a limit of its own.
+
+    Both sides hold several copies of a batch outside the heap, and 10,000 documents make a large one.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(limit, spark.conf.get(limit, "2m"))

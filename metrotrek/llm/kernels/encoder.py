@@ -16,8 +16,8 @@ from metrotrek.llm.kernels.arrays import scramble
 from metrotrek.llm.kernels.texts import Bytes, text_portions
 
 _BYTES_PER_CALL = 1 << 11
-# The word cache takes 64 MB. A word and its ids must each be shorter than a field.
-_SLOTS, _FIELD_BYTES = 1_370_000, 24
+# The word cache takes 49 MB. A word and its ids must each be shorter than a field.
+_SLOTS, _FIELD_BYTES = 1 << 20, 24
 _SLOT = np.dtype([("word", "<u8", _FIELD_BYTES // 8), ("ids", "u1", _FIELD_BYTES), ("size", "u1")])
 
 
@@ -30,6 +30,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A model's own cache outlives it, so a worker would keep that of every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True

@@ -32,8 +32,10 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = _BYTES_AT_A_TIM
 
 def _release_memory() -> None:
     """Spark reuses its Python workers, whose allocators would otherwise keep the peak of every earlier task."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        # Only the current pool can be released. The system's also holds what numpy and other libraries have freed.
+        pa.set_memory_pool(pool)
+        pool.release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotrek.llm.corpus import in_fold
+from metrotrek.llm.corpus import in_fold, limit_arrow_batches
 from metrotrek.llm.decontamination import flag_contaminated
 from metrotrek.llm.mixing import plan_mix, repeating_weights
 from metrotrek.llm.neighbours import build_index, search
@@ -37,7 +37,8 @@ _QUALITY_FOLD, _TOXICITY_FOLD = (4, 2), (5, 0)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One table of the source folder."""
+    """One table of the source folder, with the session made ready for rows as wide as documents."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 

@@ -16,8 +16,8 @@ from metrotrek.llm.kernels.arrays import scramble
 from metrotrek.llm.kernels.texts import Bytes, text_portions
 
 _BYTES_PER_CALL = 1 << 11
-# The word cache takes 49 MB. A word and its ids must each be shorter than a field.
-_SLOTS, _FIELD_BYTES = 1 << 20, 24
+# The word cache takes 32 MB. A word and its ids must each be shorter than a field.
+_SLOTS, _FIELD_BYTES = 680_000, 24
 _SLOT = np.dtype([("word", "<u8", _FIELD_BYTES // 8), ("ids", "u1", _FIELD_BYTES), ("size", "u1")])
 
 

@@ -25,7 +25,7 @@ from metrotrek.llm.corpus import freeing_shuffles
 from metrotrek.llm.kernels.arrays import offsets_of
 from metrotrek.llm.kernels.elias_fano import EliasFano, encode_sorted
 from metrotrek.llm.kernels.encoder import Encoder
-from metrotrek.llm.kernels.texts import small_batches, text_portions
+from metrotrek.llm.kernels.texts import small_batches
 from metrotrek.operators.ordering import running_totals
 
 _BLOCKS = (
@@ -35,7 +35,8 @@ _BLOCKS = (
 _SHARDS = "shard bigint, shard_start bigint"
 # Blocks are large and never equal, and a reader holds a whole row group of them.
 _FILE_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.enable.dictionary": "false"}
-_BLOCK_BYTES, _TEXT_BYTES_AT_A_TIME = 1 << 18, 1 << 20
+# A block holds the ids of about this much text.
+_BLOCK_BYTES = 1 << 18
 
 
 def write_token_files(
@@ -63,12 +64,10 @@ def write_token_files(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = Encoder(definition, end_id, by_word), 0
-        for batch in small_batches(batches, _TEXT_BYTES_AT_A_TIME):
-            documents, doc_ids = encoder.encode(batch["text"]), batch["doc_id"].to_numpy()
-            for portion in text_portions(documents, _BLOCK_BYTES):
-                block = _block(doc_ids[portion], documents[portion].to_pylist(), encoder.width)
-                yield pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), "offset": offset, **block}])
-                offset += block["n_tokens"]
+        for batch in small_batches(batches, _BLOCK_BYTES):
+            block = _block(batch["doc_id"].to_numpy(), encoder.encode(batch["text"]).to_pylist(), encoder.width)
+            yield pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), "offset": offset, **block}])
+            offset += block["n_tokens"]
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     size = rows.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + 8 * F.count("*")).first()[0]

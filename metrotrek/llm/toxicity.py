@@ -25,6 +25,8 @@ HARMLESS_PHRASES = (
 # Added to every text's length, so that one word in a very short text is not overwhelming evidence.
 _PRIOR_WORDS = 100
 _STEM_LENGTHS = range(4, 9)
+# Counting every word and stem takes about a hundred times the room of the text.
+_BYTES_PER_TALLY = 1 << 17
 # A term's votes from toxic documents must outweigh those from clean ones by this many standard errors.
 _MIN_LEAD = 1.5
 _RIDGE, _FITTING_STEPS = 0.01, 1000
@@ -112,7 +114,7 @@ def _candidate_terms(sample: DataFrame, toxic_importance: float, max_terms: int,
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unmask = Unmasking()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _BYTES_PER_TALLY):
             found = term_counts(list(map(unmask, batch["text"].to_pylist())), _STEM_LENGTHS)
             rows, hits, words = (found[name].to_numpy() for name in ("row", "hits", "words"))
             votes = np.minimum(_rate(hits, words), 1) * np.where(batch["label"].to_numpy(), toxic_importance, -1)[rows]

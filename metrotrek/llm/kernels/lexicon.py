@@ -91,7 +91,7 @@ class Matcher:
 
 
 def term_counts(texts: Sequence[Sequence[str]], stem_lengths: Iterable[int]) -> pa.Table:
-    """Every word and stem of the unmasked texts as a ``term``, with its ``row``, its ``hits`` and the row's ``words``."""
+    """Every word and stem of the unmasked texts as a ``term``, with its ``row``, ``hits`` and the row's ``words``."""
     words = pc.split_pattern(pa.array([spelling for text in texts for spelling in text], pa.string()), " ")
     whole = pa.table({"spelling": pc.list_parent_indices(words), "term": words.flatten()})
     terms, lengths = [whole.filter(pc.field("term") != "")], pc.utf8_length(whole["term"])

@@ -37,7 +37,9 @@ def test_the_search_finds_exactly_the_occurrences_within_the_budget(monkeypatch,
         return "".join(draw.choices(letters, k=draw.randint(least, most)))
 
     passages = [letters_up_to(q + 6, 40) for _ in range(8)]
-    texts = [letters_up_to(0, 9) + mistyped(draw.choice(passages), n % 8, draw) + letters_up_to(0, 9) for n in range(90)]
+    texts = [
+        letters_up_to(0, 9) + mistyped(draw.choice(passages), n % 8, draw) + letters_up_to(0, 9) for n in range(90)
+    ]
     texts += ["", passages[0][:5], passages[0][5:]]
     expected = {
         (row, number): edits

@@ -18,7 +18,8 @@ from tests.llm.brute_force import prose, words_of
 def few_words(seed, count):
     """Texts of so few different words that repeats of every length and overlap occur."""
     draw = random.Random(seed)
-    return {3 * n: " ".join(draw.choices(["a", "b", "é"], k=draw.randint(0, 40))) for n in draw.sample(range(999), count)}
+    numbers = draw.sample(range(999), count)
+    return {3 * n: " ".join(draw.choices(["a", "b", "é"], k=draw.randint(0, 40))) for n in numbers}
 
 
 def assert_passages_removed(result, texts, window):
@@ -35,7 +36,8 @@ def assert_bytes_removed(result, texts, length):
     rows = result.collect()
     assert len(rows) == len(texts)
     assert all(row.n_bytes == len((texts[row.doc_id] or "").encode()) for row in rows)
-    assert {row.doc_id: (row.kept, list(map(tuple, row.removed))) for row in rows} == brute_force.kept_bytes(texts, length)
+    found = {row.doc_id: (row.kept, list(map(tuple, row.removed))) for row in rows}
+    assert found == brute_force.kept_bytes(texts, length)
 
 
 def assert_grouped(result, texts, max_distance):
@@ -65,7 +67,8 @@ def test_no_rows_give_no_rows(corpus, operator):
 @pytest.mark.parametrize(("window", "doublings"), [(1, 1), (7, 0), (9, 3)])
 def test_the_number_of_levels_does_not_change_the_words_removed(corpus, many_tasks, window, doublings):
     texts = few_words(window, 80)
-    assert_passages_removed(remove_repeated_passages(corpus(texts.items()), window=window, doublings=doublings), texts, window)
+    cleaned = remove_repeated_passages(corpus(texts.items()), window=window, doublings=doublings)
+    assert_passages_removed(cleaned, texts, window)
 
 
 @pytest.mark.parametrize("shared_words", [5, 49])
@@ -77,11 +80,14 @@ def test_a_passage_short_of_the_window_stays_with_its_layout(corpus, shared_word
 @pytest.mark.parametrize(("length", "batch_size"), [(1, 4), (12, 2), (20, 16), (20, 4096)])
 def test_shards_batches_and_crowded_anchors_do_not_change_the_bytes_removed(corpus, many_tasks, length, batch_size):
     texts = few_words(length, 80)
-    assert_bytes_removed(remove_repeated_bytes(corpus(texts.items()), min_length=length, batch_size=batch_size), texts, length)
+    cleaned = remove_repeated_bytes(corpus(texts.items()), min_length=length, batch_size=batch_size)
+    assert_bytes_removed(cleaned, texts, length)
 
 
 def test_a_line_in_every_document_and_a_large_group_of_copies_lose_nothing(corpus, many_tasks):
-    texts = {n: f"{prose(n, 20)}\n{prose(0, 13)}\n{prose(n % 7, 60)}" if n % 3 else prose(-1, 90) for n in range(1, 150)}
+    texts = {
+        n: f"{prose(n, 20)}\n{prose(0, 13)}\n{prose(n % 7, 60)}" if n % 3 else prose(-1, 90) for n in range(1, 150)
+    }
     assert_bytes_removed(remove_repeated_bytes(corpus(texts.items()), batch_size=64), texts, 100)
     assert_passages_removed(remove_repeated_passages(corpus(texts.items())), texts, 50)
 
@@ -97,7 +103,8 @@ def test_the_index_family_counts_like_a_binary_counter_and_holds_each_string_onc
             seen.add(text[start : start + 4])
         fruitful += len(seen) > known
         assert family.add(text, np.arange(len(text) - 3)).tolist() == expected
-        assert [level.batches for level in family.levels] == [1 << bit for bit in range(4, -1, -1) if fruitful >> bit & 1]
+        sizes = [level.batches for level in family.levels]
+        assert sizes == [1 << bit for bit in range(4, -1, -1) if fruitful >> bit & 1]
         held = [[level.text[start : start + 4] for start in level.suffixes] for level in family.levels]
         assert all(strings == sorted(strings) for strings in held) and sorted(sum(held, [])) == sorted(seen)
 

@@ -26,7 +26,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, corpus
     copies, leaks = [(200, prose(1, 100).title()[:1] + prose(1, 100)[1:]), (201, prose(1, 100))], [(300, f"So {ITEM}")]
     corpus([*clean, *toxic, *copies, *leaks]).write.parquet(f"{source}/documents.parquet")
     result = corpus_pipeline.run(spark, source, output)
-    ids = [sorted(row.doc_id for row in spark.read.parquet(f"{output}/{name}").collect()) for name, _ in corpus_pipeline.STAGES]
+    stored = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES]
+    ids = [sorted(row.doc_id for row in table.collect()) for table in stored]
     assert ids[:3] == [[*range(40), 200, 201, 300], [*range(40), 300], [*range(40)]]
     assert Counter(Counter(ids[3]).values()) == {1: 28, 3: 4} and ids[4] == ids[3]
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]

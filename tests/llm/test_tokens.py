@@ -51,7 +51,8 @@ def test_odd_rows_are_all_written_in_order_and_can_be_read_by_range(spark, odd,
 
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark, corpus, tokenizer_file, output):
     # Deliberately garbled text, made up for the test.
-    pieces = [*" \n\u00a0\u2003\x1c\x85'.,!1ΣİJjeEs\u0301\u030c\u1100\u1161", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
+    pieces = [*" \n\u00a0\u2003\x1c\x85'.,!1ΣİJjeEs\u0301\u030c\u1100\u1161"]
+    pieces += ["'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
     draw = np.random.default_rng(4)
     rows = [(number, "".join(draw.choice(pieces, 12))) for number in range(5000)]
     write_token_files(corpus(rows), output, tokenizer_file, 2, by_word=True)

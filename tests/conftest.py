@@ -22,9 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # These suit many short jobs: compile quickly, compile each plan once, and hold on to little memory.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.codegen.useIdInClassName": "false",
         "spark.buffer.pageSize": "2m",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.retainedJobs": "100",

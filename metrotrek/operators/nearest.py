@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrotrek.functions.geo import POINT, curve_position, great_circle_miles, unit_vector
@@ -84,16 +84,15 @@ def _cells_within_radius(searches: DataFrame, boxes: DataFrame, last_cell: int)
     near_side = _length("greatest(box.low_{axis} - {axis}, {axis} - box.high_{axis}, 0d)")
     far_corner = _length("greatest({axis} - box.low_{axis}, box.high_{axis} - {axis})")
     # Any one cell holds enough targets, so the search need not go beyond the closest far corner.
-    radius = F.least("radius", F.min("far_corner").over(Window.partitionBy(*POINT)) + _SLACK)
+    radius = f"least(radius, array_min(transform(boxes, box -> {far_corner})) + {_SLACK})"
     children = parents.select("cell", "boxes")
     return (
         lookup(above, F.broadcast(children) if last_cell < _BROADCAST_BOXES else children, ["cell"], "inner")
-        .select(*POINT, *_AXES, "radius", F.explode("boxes").alias("box"))
-        .select(*POINT, *_AXES, "radius", "box.cell", near_side.alias("near_side"), far_corner.alias("far_corner"))
-        .where("near_side <= radius")
-        .withColumn("radius", radius)
-        .where("near_side <= radius")
-        .select(*searches.columns)
+        .selectExpr(*POINT, *_AXES, "radius", f"filter(boxes, box -> {near_side} <= radius) AS boxes")
+        .selectExpr(*POINT, *_AXES, f"{radius} AS radius", "boxes")
+        .selectExpr(*POINT, *_AXES, "radius", "explode_outer(boxes) AS box")
+        .where(f"box IS NOT NULL AND {near_side} <= radius")
+        .select(*POINT, *_AXES, "box.cell", "radius")
     )
 
 
@@ -102,9 +101,9 @@ def _bounding_box(low: str, high: str) -> list[Column]:
     return [F.expr(bound.format(axis=axis)) for bound in bounds for axis in _AXES]
 
 
-def _length(component: str) -> Column:
+def _length(component: str) -> str:
     squares = [f"pow({component.format(axis=axis)}, 2)" for axis in _AXES]
-    return F.sqrt(F.expr(" + ".join(squares)))
+    return f"sqrt({' + '.join(squares)})"
 
 
 def _chord_to(site: Column) -> Column:

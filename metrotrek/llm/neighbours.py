@@ -5,6 +5,7 @@ the bits: one corrects their product with a query into an unbiased estimate, the
 error. Only vectors whose upper bound reaches the best scores known are scored exactly.
 
 Blocks of queries meet blocks of the index in tiles of bounded size, so neither side is collected or broadcast.
+Each side is shuffled once per block of the other, so tiles that are about square move the fewest bytes.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrotrek.llm.corpus import one_per_id
@@ -52,18 +53,17 @@ def build_index(vectors: DataFrame, *, min_bits: int = 256, block_size: int = 16
         squares, sums = np.einsum("ij,ij->i", rotated, rotated), np.abs(rotated).sum(axis=1)
         scales = np.divide(squares, sums, out=np.zeros_like(sums), where=sums > 0)
         errors = np.sqrt(np.maximum(bits * scales**2 - squares, 0) / (bits - 1))
-        packed = [rows["vec_id"].to_numpy(), centre, np.packbits(rotated > 0), scales, errors, originals]
+        packed = [rows["vec_id"].to_numpy(), centre, np.packbits(rotated > 0), scales, errors, _narrowed(originals)]
         cells = {name: [values.tobytes()] for name, values in zip(_PACKED, packed)}
         return pa.table({"dimension": rows["dimension"][:1], "block": rows["block"][:1], **cells})
 
-    size = F.least(F.lit(block_size), F.ceil(_MAX_BLOCK_COMPONENTS / F.col("dimension")))
     schema = ", ".join(["dimension int, block bigint", *[f"{name} binary" for name in _PACKED]])
-    blocks = _in_blocks(vectors, size).groupBy("dimension", "block").applyInArrow(encode, schema)
+    blocks = _in_blocks(vectors, block_size).groupBy("dimension", "block").applyInArrow(encode, schema)
     return BitIndex(materialize(blocks), min_bits, seed)
 
 
 def search(
-    index: BitIndex, queries: DataFrame, k: int, *, confidence: float = 2.5, block_size: int = 1024
+    index: BitIndex, queries: DataFrame, k: int, *, confidence: float = 2.5, block_size: int = 8192
 ) -> DataFrame:
     """Each query's ``k`` largest inner products that were found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -88,7 +88,7 @@ def search(
         query_ids = np.repeat(ids, list(map(len, neighbours)))
         return pa.table({"query_id": query_ids, "vec_id": np.concatenate(neighbours), "score": np.concatenate(scores)})
 
-    asked = materialize(_in_blocks(queries, F.lit(block_size)).withColumnRenamed("block", "query_block"))
+    asked = materialize(_in_blocks(queries, block_size).withColumnRenamed("block", "query_block"))
     tile = ["dimension", "block", "query_block"]
     found = (
         _for_each(asked, index.blocks, "block")
@@ -106,7 +106,8 @@ class _Block:
     def __init__(self, row: dict, min_bits: int, seed: int) -> None:
         self.ids = np.frombuffer(row["ids"], np.int64)
         self.centre, self.scales, self.errors = (np.frombuffer(row[name]) for name in ("centre", "scales", "errors"))
-        self.vectors = np.frombuffer(row["vectors"]).reshape(len(self.ids), -1)
+        width = len(row["vectors"]) // (len(self.ids) * row["dimension"])
+        self.vectors = np.frombuffer(row["vectors"], f"f{width}").astype(float).reshape(len(self.ids), -1)
         self.rotation = _rotation(row["dimension"], min_bits, seed)
         bits = np.unpackbits(np.frombuffer(row["codes"], np.uint8)).reshape(len(self.ids), -1)
         self.signs = np.where(bits, np.float32(1), np.float32(-1))
@@ -145,8 +146,16 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _in_blocks(vectors: DataFrame, size: Column) -> DataFrame:
-    """The usable vectors with their ``dimension`` and a ``block`` of about ``size`` of them."""
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in single precision if that changes none of them, as with most embeddings."""
+    with np.errstate(over="ignore"):
+        singles = values.astype(np.float32)
+    return singles if np.array_equal(singles, values) else values
+
+
+def _in_blocks(vectors: DataFrame, block_size: int) -> DataFrame:
+    """The usable vectors with their ``dimension`` and a ``block`` of about ``block_size``, or fewer long ones."""
+    size = F.least(F.lit(block_size), F.ceil(_MAX_BLOCK_COMPONENTS / F.col("dimension")))
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     usable = (
         one_per_id(typed, "vec_id", "embedding")

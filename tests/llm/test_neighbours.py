@@ -40,6 +40,14 @@ def test_estimates_are_unbiased_and_their_errors_are_as_stated(vectors):
     assert abs(standardised.mean()) < 0.05 and standardised.std() == pytest.approx(1, abs=0.05)
 
 
+@pytest.mark.parametrize(("component", "width"), [(float(np.float32(0.1)), 4), (0.1, 8), (1e60, 8)])
+def test_vectors_are_stored_in_single_precision_only_if_scores_stay_exact(vectors, component, width):
+    table = vectors([(1, [component, 1.0]), (2, [component, 0.0])])
+    index = build_index(table)
+    assert len(index.blocks.first().vectors) == 4 * width
+    assert [row.score for row in search(index, table, 1).collect()] == [component * component] * 2
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(vectors):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (3, [0.0, 9.0]), (4, [1.0] * 700)]

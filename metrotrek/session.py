@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and changed setting: its own value, then that of each open block in the order in which they began.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without ``master`` the one given to spark-submit applies."""
@@ -31,15 +36,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+    """Change settings of the session for the length of a block.
+
+    The blocks of concurrent jobs may overlap. The newest open one then decides, and the last to end restores.
+    """
+    with ExitStack() as changes:
+        for key, value in settings.items():
+            changes.enter_context(_overridden(spark, key, value))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _overrides_lock:
+        before = spark.conf.get(key, None)
         spark.conf.set(key, value)
+        values = _overrides.setdefault((spark, key), {None: before})
+        values[block] = value
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _overrides_lock:
+            del values[block]
+            if len(values) == 1:
+                del _overrides[spark, key]
+            if (standing := next(reversed(values.values()))) is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, standing)

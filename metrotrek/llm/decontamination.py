@@ -1,6 +1,6 @@
 """Finding the documents that quote a benchmark, word for word or with small edits.
 
-Benchmark items are cut into overlapping passages, so that quoting part of an item counts too. The passages form
+A passage is sought at every offset of a benchmark item, so that quoting any part of it counts too. The items form
 blocks of bounded size, and the corpus is scanned once per block, where it lies: only matches are shuffled.
 """
 
@@ -19,6 +19,8 @@ from metrotrek.operators.joins import union_all
 from metrotrek.sources.storage import materialize, measured
 
 _MATCHES = "doc_id bigint, item_id bigint, edits bigint"
+# Long items are indexed in sections, so that no single item can overfill a block.
+_PASSAGES_PER_SECTION = 1024
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class Matching:
 
     A document quotes an item if it holds one of the item's passages with at most ``edit_share`` of its characters
     inserted, deleted or replaced, and with fewer edits than the passage has whole q-grams side by side. Passages
-    have ``passage`` characters and overlap by half. A shorter item is one passage, unless it has fewer than
+    have ``passage`` characters and start at every offset. A shorter item is one passage, unless it has fewer than
     ``min_length`` characters: such items occur by chance and are no evidence.
     """
 
@@ -46,17 +48,17 @@ def find_quotations(
 ) -> DataFrame:
     """One row per ``doc_id`` and the ``item_id`` that it quotes, with the fewest ``edits`` of any passage.
 
-    Both tables have a ``text``. The filter loses no quotation, and every row is verified by alignment. About
-    ``block_size`` passages are sent to the executors at a time. Null and empty texts match nothing, and texts of
-    any length are read whole. Rows that share an id, be it null, count as one document or item. Other columns are
-    ignored, and if either table is empty so is the result.
+    Both tables have a ``text``. The filter loses no quotation, and every row is verified by alignment. The
+    executors get about as much of the benchmark at a time as ``block_size`` passages laid end to end. Null and empty
+    texts match nothing, and texts of any length are read whole. Rows that share an id, be it null, count as one
+    document or item. Other columns are ignored, and if either table is empty so is the result.
     """
-    passages, figures = measured(_passages(benchmark, matching), passages=F.count("*"))
-    blocks = -(-figures["passages"] // block_size)
+    sections, figures = measured(_sections(benchmark, matching), characters=F.sum(F.length("section")))
+    blocks = -(-(figures["characters"] or 0) // (block_size * matching.passage))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     found = [docs.sparkSession.createDataFrame([], _MATCHES).limit(0)]
     for number in range(blocks):
-        block = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == number).toArrow()
+        block = sections.where(F.pmod(F.xxhash64("item_id", "section"), F.lit(blocks)) == number).toArrow()
         if len(block):
             found.append(materialize(_scan(texts, block, matching)))
     return union_all(found).groupBy("doc_id", "item_id").agg(F.min("edits").cast("int").alias("edits"))
@@ -85,30 +87,33 @@ def _plain(character: str) -> str:
     return " " if character.isspace() else character.lower()[0]
 
 
-def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _sections(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The folded items, in sections that overlap so that each passage lies wholly within one."""
+
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding(_plain)
         for batch in small_batches(batches):
             texts = pa.array(map(folding.text, batch["text"].to_pylist()), pa.string())
             yield pa.record_batch([batch["item_id"], texts], ["item_id", "text"])
 
-    stride, last = matching.passage // 2, F.greatest(F.length("text") - matching.passage, F.lit(0))
+    length = _PASSAGES_PER_SECTION + matching.passage - 1
+    last = F.greatest(F.length("text") - matching.passage, F.lit(0))
     return (
         benchmark.select(F.col("item_id").cast("bigint"), "text")
         .mapInArrow(fold, "item_id bigint, text string")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last + stride - 1, F.lit(stride))))
-        .select("item_id", F.substring("text", F.least("start", last) + 1, matching.passage).alias("passage"))
-        .where(F.length("passage") >= matching.min_length)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PASSAGES_PER_SECTION))))
+        .select("item_id", F.substring("text", F.col("start") + 1, length).alias("section"))
+        .where(F.length("section") >= matching.min_length)
         .distinct()
     )
 
 
 def _scan(texts: DataFrame, block: pa.Table, matching: Matching) -> DataFrame:
-    items, passages = block["item_id"].combine_chunks(), block["passage"].to_pylist()
+    items, sections = block["item_id"].combine_chunks(), block["section"].to_pylist()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding(_plain)
-        index = PassageIndex(list(map(code_points, passages)), matching.q, matching.edit_share)
+        index = PassageIndex(list(map(code_points, sections)), matching.q, matching.edit_share, matching.passage)
         for batch in small_batches(batches):
             rows, matched, edits = index.search(list(map(folding.codes, batch["text"].to_pylist()))).T
             columns = [batch["doc_id"].take(rows), items.take(matched), edits]

@@ -1,9 +1,10 @@
-"""Approximate search for one block of passages: a q-gram filter on diagonal bands, then banded alignment.
+"""Approximate search for every window of a block of passages: a q-gram filter on diagonal bands, then alignment.
 
 By the q-gram lemma, an occurrence of m characters with at most k edits keeps m + 1 - q (k + 1) of their q-grams.
 Its alignment stays on k + 1 neighbouring diagonals, so it lies wholly within one of the bands of 2 (k + 1)
-diagonals that overlap by half (Rasmussen, Stoye and Myers, 2006). A band with fewer shared q-grams holds no
-occurrence. Colliding hashes can only add to a count, and the alignment compares the characters themselves.
+diagonals that overlap by half (Rasmussen, Stoye and Myers, 2006). The window slides along each band, and where it
+has fewer shared q-grams it does not occur. Colliding hashes can only add to a count, and the alignment compares the
+characters themselves.
 """
 
 from __future__ import annotations
@@ -12,30 +13,33 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from metrotrek.llm.kernels.arrays import offsets_of, over_windows, ranges
+from metrotrek.llm.kernels.arrays import merge_ranges, offsets_of, over_windows, ranges
 
-# Code points that stand between texts and after short passages, and match nothing.
-_GAP, _PADDING = -1, -2
+# The code point that stands around each text, and matches nothing.
+_GAP = np.array([-1], np.int32)
 _CHARACTERS_AT_A_TIME, _HITS_AT_A_TIME, _BANDS_AT_A_TIME = 1 << 16, 1 << 20, 1 << 13
 # The 32-bit golden ratio, which spreads a q-gram's hash into its upper bits.
 _GOLDEN = np.uint32(0x9E3779B1)
 
 
 class PassageIndex:
-    """The q-grams of passages, which are arrays of at least ``q`` code points each."""
+    """The q-grams of passages, which are arrays of at least ``q`` code points each.
 
-    def __init__(self, passages: Sequence[np.ndarray], q: int, edit_share: float) -> None:
+    A passage is sought by its windows of ``window`` characters, one at every offset. If it is shorter, or no
+    ``window`` is given, it is sought whole.
+    """
+
+    def __init__(self, passages: Sequence[np.ndarray], q: int, edit_share: float, window: int | None = None) -> None:
         self._q = q
         self._lengths = np.array(list(map(len, passages)))
-        self._budgets = np.minimum((self._lengths * edit_share).astype(np.int64), self._lengths // q - 1)
-        self._needed = self._lengths + 1 - q * (self._budgets + 1)
+        self._windows = self._lengths if window is None else np.minimum(self._lengths, window)
+        self._budgets = np.minimum((self._windows * edit_share).astype(np.int64), self._windows // q - 1)
+        self._needed = self._windows + 1 - q * (self._budgets + 1)
         self._half_band = int(self._budgets.max()) + 1
-        self._characters = np.full((len(passages), self._lengths.max()), _PADDING, np.int32)
-        for row, passage in zip(self._characters, passages):
-            row[: len(passage)] = passage
+        self._characters, self._starts = np.concatenate(passages), offsets_of(self._lengths)[:-1]
         grams = self._lengths - q + 1
         self._slot_bits = min(int(grams.sum()).bit_length() + 5, 24)
-        slots = self._slots(np.concatenate(passages))[ranges(offsets_of(self._lengths)[:-1], grams)]
+        slots = self._slots(self._characters)[ranges(self._starts, grams)]
         order = np.argsort(slots)
         self._owners, self._places = np.repeat(np.arange(len(passages)), grams)[order], ranges(0, grams)[order]
         self._entries = slots[order]
@@ -43,30 +47,25 @@ class PassageIndex:
         self._occupied[slots] = True
 
     def search(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """Rows of text, passage and edits, for the passages that occur in a text within their edit budget.
+        """Rows of text, passage and edits, for the passages with a window that occurs within its edit budget.
 
         A pair may have several rows, one of which has the fewest edits possible.
         """
-        gap = np.full(self._half_band, _GAP, np.int32)
-        joined = np.concatenate([gap, *[part for text in texts for part in (text, gap)]])
-        starts = offsets_of(np.array([len(text) + len(gap) for text in texts]))
-        found = [np.zeros((0, 3), np.int64)]
-        for passages, diagonals in _regrouped(self._filter(joined)):
-            edits, ends = self._align(joined, passages, diagonals)
-            owners = np.searchsorted(starts, ends - 1 - self._lengths[passages] // 2, "right") - 1
-            found.append(np.unique(np.stack([owners, passages, edits], 1)[edits <= self._budgets[passages]], axis=0))
-        return np.concatenate(found)
+        joined = np.concatenate([_GAP, *[part for text in texts for part in (text, _GAP)]])
+        gaps = offsets_of(np.array([len(text) + 1 for text in texts]))
+        found = [self._closest(joined, gaps, bands) for bands in _regrouped(self._filter(joined, gaps))]
+        return np.concatenate([np.zeros((0, 3), np.int64), *found])
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = over_windows(codes.view(np.uint32), self._q, lambda left, right: (left ^ left >> 15) * _GOLDEN + right)
         return hashes * _GOLDEN >> 32 - self._slot_bits
 
-    def _filter(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """The passage and lowest diagonal of each band with enough shared q-grams.
+    def _filter(self, text: np.ndarray, gaps: np.ndarray) -> Iterator[np.ndarray]:
+        """The text, passage, lowest diagonal and range of offsets of each run of windows with enough shared q-grams.
 
         The text is read in stretches that overlap by the longest occurrence; one with too many hits is halved.
         """
-        overlap = self._characters.shape[1] + self._half_band
+        overlap, shift = int(self._windows.max()) + self._half_band, int(self._lengths.max()) + self._half_band
         stretches = [(begin, _CHARACTERS_AT_A_TIME) for begin in range(0, len(text), _CHARACTERS_AT_A_TIME)]
         while stretches:
             begin, size = stretches.pop()
@@ -77,29 +76,85 @@ class PassageIndex:
             if (stop - first).sum() > _HITS_AT_A_TIME and size > overlap:
                 stretches += [(begin, size // 2), (begin + size // 2, size // 2)]
                 continue
-            entries = ranges(first, stop - first)
-            half = (np.repeat(places, stop - first) - self._places[entries] + overlap) // self._half_band
-            votes = self._owners[entries] << 32 | half
-            bands, counts = np.unique(np.concatenate([votes, votes - 1]), return_counts=True)
-            passages, half = np.divmod(bands[counts >= self._needed[bands >> 32]], 1 << 32)
-            yield np.stack([passages, begin + half * self._half_band - overlap])
-
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits with which each passage occurs within its band, and where in the text it then ends."""
+            entries, places = ranges(first, stop - first), np.repeat(places, stop - first)
+            votes = self._owners[entries] << 32 | (places - self._places[entries] + shift) // self._half_band
+            votes = np.concatenate([votes, votes - 1])
+            bands, counts = np.unique(votes, return_counts=True)
+            bands = bands[counts >= self._needed[bands >> 32]]
+            if len(bands) == 0:
+                continue
+            numbers = np.searchsorted(bands, votes)
+            kept = np.flatnonzero(bands.take(numbers, mode="clip") == votes)
+            hits = kept % len(entries)
+            # A band may run through several texts, and counts apart in each.
+            rows = np.searchsorted(gaps, begin + places[hits], "right") - 1
+            parts, numbers = np.unique(numbers[kept] << 32 | rows, return_inverse=True)
+            passages, half = np.divmod(bands[parts >> 32], 1 << 32)
+            bands = np.stack([parts & 0xFFFFFFFF, passages, begin + half * self._half_band - shift])
+            numbers, first, stop = self._slide(passages, numbers, self._places[entries[hits]])
+            yield np.vstack([bands[:, numbers], first, stop])
+
+    def _slide(self, passages: np.ndarray, bands: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The band and range of offsets of the windows that cover enough hits.
+
+        ``passages`` has each band's passage; ``bands`` and ``places`` have each hit's band and place in the passage.
+        """
+        hits = np.sort(bands << 32 | places)
+        bands, places = np.divmod(hits, 1 << 32)
+        passages = passages[bands]
+        last = np.arange(len(hits)) + self._needed[passages] - 1
+        slack = self._windows[passages] - self._q - (hits.take(last, mode="clip") - hits)
+        kept = (last < len(hits)) & (slack >= 0)
+        first = np.maximum(places - slack, 0)
+        stop = np.minimum(places, self._lengths[passages] - self._windows[passages]) + 1
+        return merge_ranges(bands[kept], first[kept], stop[kept])
+
+    def _closest(self, text: np.ndarray, gaps: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Rows of text, passage and the fewest edits of any window in these ranges, where that is within the budget.
+
+        Moving a window by one character changes its edits by one at most. So the middle window of a range is aligned,
+        and of those on either side only the ones remain that are far enough away to beat the best so far.
+        """
+        rows, passages, diagonals, first, stop = bands
+        pairs, pair_of = np.unique(rows << 32 | passages, return_inverse=True)
+        budgets = self._budgets[pairs & 0xFFFFFFFF]
+        best, waiting = budgets + 1, np.stack([np.arange(len(rows)), first, stop])
+        while waiting.size:
+            (now, first, stop), waiting = waiting[:, -_BANDS_AT_A_TIME:], waiting[:, :-_BANDS_AT_A_TIME]
+            middle = (first + stop) // 2
+            edits = self._align(text, gaps[rows[now]], gaps[rows[now] + 1], passages[now], diagonals[now], middle)
+            np.minimum.at(best, pair_of[now], edits)
+            reach = edits - best[pair_of[now]]
+            waiting = np.hstack([waiting, [now, first, middle - reach], [now, middle + reach + 1, stop]])
+            waiting = waiting[:, (waiting[1] < waiting[2]) & (best[pair_of[waiting[0]]] > 0)]
+        return np.stack([*np.divmod(pairs, 1 << 32), best], 1)[best <= budgets]
+
+    def _align(
+        self,
+        text: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
+        passages: np.ndarray,
+        diagonals: np.ndarray,
+        offsets: np.ndarray,
+    ) -> np.ndarray:
+        """The fewest edits with which each window occurs in its band, between the gaps ``before`` and ``after``."""
         lanes = np.arange(2 * self._half_band, dtype=np.int32)[:, None]
-        lengths, wanted = self._lengths[passages], self._characters[passages].T
-        nearby = text.take(diagonals + np.arange(len(wanted) + len(lanes))[:, None], mode="clip")
+        lengths = self._windows[passages]
+        steps = offsets + np.arange(lengths.max() + len(lanes))[:, None]
+        wanted = self._characters.take(self._starts[passages] + steps[: -len(lanes)], mode="clip")
+        nearby = text.take(np.clip(diagonals + steps, before, after))
         costs = np.zeros((len(lanes), len(passages)), np.int32)
         for done, characters in enumerate(wanted):
             step = costs + (nearby[done : done + len(lanes)] != characters)
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs = np.where(done < lengths, np.minimum.accumulate(step - lanes) + lanes, costs)
-        return costs.min(axis=0), diagonals + costs.argmin(axis=0) + lengths
+        return costs.min(axis=0)
 
 
 def _regrouped(bands: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """The same bands in groups that are large enough to align efficiently, and small enough for memory."""
-    held = np.zeros((2, 0), np.int64)
+    held = np.zeros((5, 0), np.int64)
     for more in bands:
         held = np.concatenate([held, more], axis=1)
         while held.shape[1] > _BANDS_AT_A_TIME:

@@ -68,6 +68,40 @@ def test_whole_partial_reformatted_and_mistyped_quotations_are_found(corpus, ite
     assert_rows(quotations, [(1, 10, 0), (1, 20, 0), (2, 10, 0), (3, 20, 0), (4, 20, 3)])
 
 
+@pytest.mark.parametrize(("seed", "q", "letters"), [(1, 3, "ab"), (2, 4, "abcé"), (3, 5, "abcdefgh")])
+def test_the_search_gives_the_fewest_edits_of_any_window(monkeypatch, seed, q, letters):
+    for name, value in {"_CHARACTERS_AT_A_TIME": 256, "_HITS_AT_A_TIME": 300, "_BANDS_AT_A_TIME": 50}.items():
+        monkeypatch.setattr(qgrams, name, value)
+    # Random letters and typing slips, made up for the test.
+    draw, window = random.Random(seed), 20
+    passages = ["".join(draw.choices(letters, k=length)) for length in (12, 20, 21, 45, 70)]
+    texts = [mistyped(draw.choice(passages), n % 9, draw)[draw.randrange(8) :][: 15 + n] for n in range(60)]
+    texts += ["", passages[-1][:18], passages[-1][19:50], passages[-1][51:]]
+    expected = {}
+    for number, passage in enumerate(passages):
+        size = min(window, len(passage))
+        for row, text in enumerate(texts):
+            edits = min(fewest_edits(passage[at : at + size], text) for at in range(len(passage) - size + 1))
+            if edits <= min(int(0.15 * size), size // q - 1):
+                expected[row, number] = edits
+    index = qgrams.PassageIndex(list(map(code_points, passages)), q, 0.15, window)
+    found = index.search(list(map(code_points, texts)))
+    assert {(row, number): edits for row, number, edits in sorted(found.tolist(), reverse=True)} == expected
+
+
+@pytest.mark.parametrize("edits", [0, 6, 7])
+def test_an_excerpt_is_judged_alike_at_every_offset_of_an_item(corpus, items, edits):
+    # The item, which spans two sections, and the damage to its excerpts are made up for the test.
+    item = prose(21, 300).replace(" ", "-")[:1200]
+    damaged = range(10, 10 * edits + 1, 10)
+    docs = []
+    for start in range(len(item) - 79):
+        excerpt = "".join("#" if at in damaged else item[start + at] for at in range(80))
+        docs.append((start, f"{prose(1, 10)} {excerpt} {prose(2, 10)}"))
+    expected = [(start, 1, edits) for start, _ in docs if edits <= 6]
+    assert_rows(find_quotations(corpus(docs), items([(1, item)])), expected)
+
+
 def test_odd_rows_are_judged_by_their_id(odd, odd_texts, items):
     benchmark = items([(1, prose(1, 70)[:99]), (None, odd_texts[4][-2000:-1900])])
     quoting = {-(2**63), 3, 4, None}

@@ -6,18 +6,23 @@ blocks of bounded size, and the corpus is scanned once per block, where it lies:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrotrek.llm.kernels.lines import LineIndex
 from metrotrek.llm.kernels.qgrams import PassageIndex
 from metrotrek.llm.kernels.texts import Folding, code_points, small_batches
 from metrotrek.operators.joins import union_all
 from metrotrek.sources.storage import materialize, measured
 
+log = logging.getLogger(__name__)
+
 _MATCHES = "doc_id bigint, item_id bigint, edits bigint"
 # Long items are indexed in sections, so that no single item can overfill a block.
 _PASSAGES_PER_SECTION = 1024
@@ -30,7 +35,8 @@ class Matching:
     A document quotes an item if it holds one of the item's passages with at most ``edit_share`` of its characters
     inserted, deleted or replaced, and with fewer edits than the passage has whole q-grams side by side. Passages
     have ``passage`` characters and start at every offset. A shorter item is one passage, unless it has fewer than
-    ``min_length`` characters: such items occur by chance and are no evidence.
+    ``min_length`` characters. Such items occur by chance within a sentence, so they count only without edits and as
+    one or more whole lines of a document, or as its whole text.
     """
 
     passage: int = 80
@@ -48,12 +54,20 @@ def find_quotations(
 ) -> DataFrame:
     """One row per ``doc_id`` and the ``item_id`` that it quotes, with the fewest ``edits`` of any passage.
 
-    Both tables have a ``text``. The filter loses no quotation, and every row is verified by alignment. The
-    executors get about as much of the benchmark at a time as ``block_size`` passages laid end to end. Null and empty
+    Both tables have a ``text``. The filter loses no quotation, and every row is verified on the characters. The
+    executors get about as much of the benchmark at a time as ``block_size`` passages laid end to end. Null and blank
     texts match nothing, and texts of any length are read whole. Rows that share an id, be it null, count as one
     document or item. Other columns are ignored, and if either table is empty so is the result.
     """
-    sections, figures = measured(_sections(benchmark, matching), characters=F.sum(F.length("section")))
+    sections, figures = measured(
+        _sections(benchmark, matching), characters=F.sum(F.length("section")), short=F.count_if("short")
+    )
+    if figures["short"]:
+        log.warning(
+            "%d benchmark items have under %d characters, too few for the approximate search; they must be whole lines",
+            figures["short"],
+            matching.min_length,
+        )
     blocks = -(-(figures["characters"] or 0) // (block_size * matching.passage))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     found = [docs.sparkSession.createDataFrame([], _MATCHES).limit(0)]
@@ -88,7 +102,10 @@ def _plain(character: str) -> str:
 
 
 def _sections(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The folded items, in sections that overlap so that each passage lies wholly within one."""
+    """The folded items, in sections that overlap so that each passage lies wholly within one.
+
+    An item that is too ``short`` for the approximate search is one section.
+    """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding(_plain)
@@ -103,20 +120,30 @@ def _sections(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .mapInArrow(fold, "item_id bigint, text string")
         .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_PASSAGES_PER_SECTION))))
         .select("item_id", F.substring("text", F.col("start") + 1, length).alias("section"))
-        .where(F.length("section") >= matching.min_length)
+        .where(F.length("section") > 0)
         .distinct()
+        .withColumn("short", F.length("section") < matching.min_length)
     )
 
 
 def _scan(texts: DataFrame, block: pa.Table, matching: Matching) -> DataFrame:
-    items, sections = block["item_id"].combine_chunks(), block["section"].to_pylist()
+    long, short = block.filter(pc.invert(block["short"])), block.filter(block["short"])
+    long_items, sections = long["item_id"].combine_chunks(), long["section"].to_pylist()
+    short_items, phrases = short["item_id"].combine_chunks(), short["section"].to_pylist()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding(_plain)
-        index = PassageIndex(list(map(code_points, sections)), matching.q, matching.edit_share, matching.passage)
+        lines = LineIndex(phrases, folding)
+        if sections:
+            index = PassageIndex(list(map(code_points, sections)), matching.q, matching.edit_share, matching.passage)
         for batch in small_batches(batches):
-            rows, matched, edits = index.search(list(map(folding.codes, batch["text"].to_pylist()))).T
-            columns = [batch["doc_id"].take(rows), items.take(matched), edits]
-            yield pa.record_batch(columns, ["doc_id", "item_id", "edits"])
+            contents, found = batch["text"].to_pylist(), []
+            if sections:
+                found.append((long_items, *index.search(list(map(folding.codes, contents))).T))
+            if phrases:
+                found.append((short_items, *lines.search(contents).T))
+            for items, rows, matched, edits in found:
+                columns = [batch["doc_id"].take(rows), items.take(matched), edits]
+                yield pa.record_batch(columns, ["doc_id", "item_id", "edits"])
 
     return texts.mapInArrow(scan, _MATCHES)

@@ -65,7 +65,7 @@ def test_whole_partial_reformatted_and_mistyped_quotations_are_found(corpus, ite
     ]
     benchmark = items([(10, long), (20, short), (20, short), (30, "the answer is yes"), (40, None), (50, "")])
     quotations = find_quotations(corpus(docs), benchmark, block_size=block_size)
-    assert_rows(quotations, [(1, 10, 0), (1, 20, 0), (2, 10, 0), (3, 20, 0), (4, 20, 3)])
+    assert_rows(quotations, [(1, 10, 0), (1, 20, 0), (2, 10, 0), (3, 20, 0), (4, 20, 3), (7, 30, 0)])
 
 
 @pytest.mark.parametrize(("seed", "q", "letters"), [(1, 3, "ab"), (2, 4, "abcé"), (3, 5, "abcdefgh")])
@@ -102,6 +102,31 @@ def test_an_excerpt_is_judged_alike_at_every_offset_of_an_item(corpus, items, ed
     assert_rows(find_quotations(corpus(docs), items([(1, item)])), expected)
 
 
+@pytest.mark.parametrize("block_size", [1, 1000])
+def test_short_items_count_as_whole_lines_or_texts(corpus, items, caplog, block_size):
+    # The questions and answers are made up for the test.
+    under, enough = "which river is the longest on", "which lake is the deepest one?"
+    benchmark = [(1, "The answer is yes"), (2, "the answer is YES"), (3, "É"), (4, "2 + 2?\n4"), (5, under)]
+    benchmark += [(6, enough), (7, " \n"), (8, None)]
+    docs = [
+        (1, " THE  answer\nis\u00a0yes\n"),
+        (2, f"{prose(1, 40)}\r\n\té \r\n{prose(2, 20)}"),
+        (3, f"{prose(3, 20)}\n2 + 2?\n\n4\n{under}"),
+        (4, f"So {under} and {enough} Guess."),
+        (5, "so the answer is yes\nthe answer is yes!\nthe answer is yet\n2 + 2?\n42"),
+        (6, " \n"),
+        (7, None),
+    ]
+    quotations = find_quotations(corpus(docs), items(benchmark), block_size=block_size)
+    assert_rows(quotations, [(1, 1, 0), (1, 2, 0), (2, 3, 0), (3, 4, 0), (3, 5, 0), (4, 6, 0)])
+    assert "5 benchmark items have under 30 characters" in caplog.text
+
+
+def test_a_benchmark_of_short_items_alone_drops_documents(corpus, items):
+    kept = drop_contaminated(corpus([(1, "Yes"), (2, "Yes or no")]), items([(None, "yes")]))
+    assert_rows(kept.select("doc_id"), [(2,)])
+
+
 def test_odd_rows_are_judged_by_their_id(odd, odd_texts, items):
     benchmark = items([(1, prose(1, 70)[:99]), (None, odd_texts[4][-2000:-1900])])
     quoting = {-(2**63), 3, 4, None}

@@ -10,11 +10,13 @@ not ``near``. The bound is relative, so the largest hub is held to the same stan
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrotrek.operators.graph.network import StoredLinks
-from metrotrek.operators.joins import lookup, union_all
+from metrotrek.operators.graph.blocks import BlockedLinks
+from metrotrek.operators.joins import lean_lookup
 from metrotrek.sources.storage import RollingTable, measured
 
 _STRIDE = 6
@@ -26,41 +28,51 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         raise ValueError("The damping must be at least 0 and below 1, and the tolerance above 0")
     totals = links.groupBy("node").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    flows = StoredLinks(lookup(links, totals, ["node"], "inner").select("node", "neighbour", share))
-    state = RollingTable(links.sparkSession)
+    shares = lean_lookup(links, totals, ["node"], "inner").select("node", "neighbour", share)
+    with closing(BlockedLinks(nodes, shares, size=nodes.count() + links.count())) as flows:
+        return flows.unpacked(_converged(flows, damping, tolerance)).toDF("node", "rank")
+
 
-    ranks = ones = nodes.selectExpr("node", "1d AS rank")
-    for _ in range(_STRIDE - 1):
-        ranks = _step(ranks, flows, ones)
-    ranks = state.store(ranks.withColumns({"near": F.col("rank"), "rank": F.col("rank") / (1 - damping**_STRIDE)}))
+def _converged(flows: BlockedLinks, damping: float, tolerance: float) -> DataFrame:
+    """The ranks of each ``block`` as its ``values``."""
+    near = flows.carried(flows.filled(1.0), _STRIDE - 1, added=1.0).toDF("block", "near")
+    state = RollingTable(near.sparkSession)
+    ranks = state.store(near).withColumn("values", F.transform("near", lambda near: near / (1 - damping**_STRIDE)))
     while True:
+        moved = (
+            flows.carried(ranks, _STRIDE)
+            .join(ranks.selectExpr("block", "near", "values AS previous"), "block")
+            .withColumn("rank", F.expr("zip_with(values, near, (inflow, near) -> inflow + near)"))
+            .withColumn("change", F.expr("zip_with(rank, previous, (rank, previous) -> rank - previous)"))
+            .withColumn("relative", F.expr("zip_with(change, near, (change, near) -> change / near)"))
+            .selectExpr(
+                "block",
+                "rank",
+                "near",
+                "array_min(relative) AS low",
+                "array_max(relative) AS high",
+                "array_min(zip_with(near, previous, (near, previous) -> near / previous)) AS near_share",
+                *[f"aggregate({name}, 0d, (a, b) -> a + b) AS {name}_sum" for name in ("change", "near", "previous")],
+            )
+        )
         ranks, seen = measured(
-            _stride(ranks, flows),
-            state.store,
-            low=F.expr("min((rank - previous) / near)"),
-            mean=F.expr("sum(rank - previous) / sum(near)"),
-            high=F.expr("max((rank - previous) / near)"),
-            near_share=F.expr("min(near / previous)"),
-            total=F.sum("previous"),
+            moved,
+            lambda rows: state.store(rows.select("block", "rank", "near")),
+            low=F.min("low"),
+            mean=F.sum("change_sum") / F.sum("near_sum"),
+            high=F.max("high"),
+            near_share=F.min("near_share"),
+            total=F.sum("previous_sum"),
         )
         if seen["total"] is None:
-            return ranks.select("node", "rank")
-        # Taking out the mean change leaves the same total and the same bound, and speeds up convergence.
-        steady = F.col("rank") - seen["mean"] * F.col("near")
+            return ranks.selectExpr("block", "rank AS values")
         floor = 1 - seen["high"]
         if (seen["high"] - seen["low"]) * (1 - floor * seen["near_share"]) <= tolerance * floor:
-            return ranks.select("node", (steady / seen["total"]).alias("rank"))
-        ranks = ranks.withColumn("rank", steady / (1 - seen["mean"]))
-
-
-def _stride(ranks: DataFrame, flows: StoredLinks) -> DataFrame:
-    moving = ranks.select("node", "rank")
-    for _ in range(_STRIDE - 1):
-        moving = _step(moving, flows)
-    return _step(moving, flows, ranks.selectExpr("node", "near", "near AS rank", "rank AS previous"))
+            return _steadied(ranks, seen["mean"], seen["total"])
+        ranks = _steadied(ranks, seen["mean"], 1 - seen["mean"])
 
 
-def _step(ranks: DataFrame, flows: StoredLinks, *added: DataFrame) -> DataFrame:
-    """The rank that flows into each node, summed with the ``added`` rows."""
-    rows = union_all([flows.carrying(ranks).selectExpr("neighbour AS node", "rank * share AS rank"), *added])
-    return rows.groupBy("node").agg(*[F.sum(name).alias(name) for name in rows.columns if name != "node"])
+def _steadied(ranks: DataFrame, mean: float, divisor: float) -> DataFrame:
+    """Taking out the mean change leaves the same total and the same bound, and speeds up convergence."""
+    values = F.zip_with("rank", "near", lambda rank, near: (rank - mean * near) / divisor)
+    return ranks.select("block", "near", values.alias("values"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrotrek.operators.joins import lookup
+from metrotrek.operators.joins import has_key, lean_lookup
+from metrotrek.operators.keyed import Join, KeyedWork
 from metrotrek.operators.ordering import numbered, top_per_group
 from metrotrek.operators.trips import trip_stops
 from metrotrek.plans.models.reporting import report_quality
@@ -23,7 +24,9 @@ _ALL_TRIPS, _BASELINE = -1, -2
 _KINDS = f"explode(array(kind, {_ALL_TRIPS}, {_BASELINE}))"
 # A metro on more trips than this says proportionally less about the kind of each.
 _TELLING_TRIPS = 20
-# Lists of metros are joined in pages of this many positions.
+# The most stops that are gathered in one row.
+_STOPS_PER_ROW = 500
+# For longer trips, lists of metros are joined in pages of this many positions.
 _PAGE = 16
 
 
@@ -36,11 +39,11 @@ def trip_stop_recommendations(
     suggestions, beside the same for suggesting the most visited metros.
     """
     output = output_folder(spark, output)
-    stops = trip_stops(Sheets(spark, source)["trip_visit"])
-    trips = stops.groupBy("trip_id").agg(F.min("msa_id").alias("held_out_msa_id"), F.count("*").alias("metros"))
-    tested, figures = measured(trips.where(F.col("metros") >= _MIN_METROS_TO_TEST).drop("metros"), trips=F.count("*"))
-    training = lookup(stops, tested, ["trip_id"]).where("msa_id IS DISTINCT FROM held_out_msa_id")
-    training = materialize(training.drop("held_out_msa_id"))
+    visits = Sheets(spark, source)["trip_visit"].where(has_key(["trip_id", "msa_id"]))
+    stops = materialize(KeyedWork(visits, "trip_id").run(visits, _stops_with_one_held_out))
+    hidden = stops.where("is_held_out").selectExpr("trip_id", "msa_id AS held_out_msa_id")
+    tested, figures = measured(hidden, trips=F.count("*"))
+    training = stops.where("NOT is_held_out").drop("is_held_out")
 
     trip_kinds, kind_metros = train(training, f"{output}/model")
     lists = materialize(suggest(trip_kinds.join(tested, "trip_id"), kind_metros, training, count))
@@ -56,27 +59,23 @@ def trip_stop_recommendations(
 
 def train(stops: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store and return each trip's ``kind`` and ``size``, and each kind's metros by ``position`` in popularity."""
+    # Spark adds a part of this filter to each join. With all of it on all of them, they share their shuffles.
+    stops = stops.where(has_key(["trip_id", "msa_id"]))
     seeds = stops.groupBy("msa_id").agg(
         F.shiftrightunsigned(F.xxhash64("msa_id"), 1).alias("kind"),
         F.expr(f"1000000 div greatest(count(*), {_TELLING_TRIPS}) + 1").alias("weight"),
     )
-    first_kinds = _kinds_of_trips(stops, seeds).drop("size")
-    metro_kinds = (
-        lookup(stops, first_kinds, ["trip_id"], "inner")
-        .groupBy("msa_id", "kind")
-        .count()
-        .groupBy("msa_id")
-        .agg(
-            F.max_by("kind", F.struct("count", "kind")).alias("kind"),
-            F.expr(f"1000000 div greatest(sum(count), {_TELLING_TRIPS}) + 1").alias("weight"),
-        )
-    )
-    trip_kinds = write_table(_kinds_of_trips(stops, metro_kinds), f"{folder}/trip_kinds")
+    by_trip, by_metro = KeyedWork(stops, "trip_id"), KeyedWork(stops, "msa_id")
+    first_kinds = by_trip.run(lean_lookup(stops, seeds, ["msa_id"], "inner"), _kinds_of_trips).drop("size")
+    metro_kinds = by_metro.run(lean_lookup(stops, first_kinds, ["trip_id"], "inner"), _kinds_of_metros)
+    trip_kinds = by_trip.run(lean_lookup(stops, metro_kinds, ["msa_id"], "inner"), _kinds_of_trips)
+    trip_kinds = write_table(trip_kinds, f"{folder}/trip_kinds")
     popularity = (
-        lookup(stops, trip_kinds, ["trip_id"], "inner")
-        .select("msa_id", F.expr(_KINDS).alias("kind"))
+        lean_lookup(stops, trip_kinds, ["trip_id"], "inner")
+        .selectExpr("msa_id", f"explode(array(kind, {_ALL_TRIPS})) AS kind")
         .groupBy("kind", "msa_id")
         .agg(F.count("*").alias("trips"))
+        .withColumn("kind", F.expr(f"explode(if(kind = {_ALL_TRIPS}, array(kind, {_BASELINE}), array(kind)))"))
     )
     # Only the baseline breaks ties by id: the order of the ids must not tell the model anything.
     ties = F.when(F.col("kind") != _BASELINE, F.xxhash64("msa_id"))
@@ -90,11 +89,47 @@ def suggest(trips: DataFrame, kind_metros: DataFrame, stops: DataFrame, count: i
     ``popular`` holds the favourites of all trips. ``suggested`` holds those of the trip's kind, filled up from
     the former. A trip with n stops can rule out only n metros, so it needs just the first n + count of a list.
     """
+    is_short = F.col("size") <= _STOPS_PER_ROW
+    long_trips = materialize(trips.where(~is_short))
+    lists = _suggest_from_heads(trips.where(is_short), kind_metros, stops, count)
+    if long_trips.isEmpty():
+        return lists
+    long_stops = lean_lookup(stops, long_trips.select("trip_id"), ["trip_id"], "inner")
+    return lists.unionByName(_suggest_from_pages(long_trips, kind_metros, long_stops, count))
+
+
+def _suggest_from_heads(trips: DataFrame, kind_metros: DataFrame, stops: DataFrame, count: int) -> DataFrame:
+    """One row per trip, which strikes its stops off the head of each list. No candidate is shuffled with a trip."""
+    heads = materialize(
+        kind_metros.where(F.col("position") <= _STOPS_PER_ROW + count)
+        .groupBy("kind")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "msa_id")))["msa_id"].alias("head"))
+    )
+
+    def gathered(rows: DataFrame, join: Join) -> DataFrame:
+        visited = F.collect_list("msa_id").alias("visited")
+        return join(rows, trips, ["trip_id"], "inner").groupBy(*trips.columns).agg(visited)
+
+    rows = lean_lookup(KeyedWork(stops, "trip_id").run(stops, gathered), heads, ["kind"], "inner")
+
+    def unvisited(head: Column) -> Column:
+        within_reach = F.slice(head, 1, F.col("size").cast("int") + count)
+        return F.slice(F.array_except(within_reach, "visited"), 1, count)
+
+    filler, popular = (
+        unvisited(heads.where(F.col("kind") == kind).select("head").scalar()) for kind in (_ALL_TRIPS, _BASELINE)
+    )
+    suggested = F.slice(F.array_union(unvisited(F.col("head")), filler), 1, count)
+    return rows.select(*trips.drop("kind").columns, suggested.alias("suggested"), popular.alias("popular"))
+
+
+def _suggest_from_pages(trips: DataFrame, kind_metros: DataFrame, stops: DataFrame, count: int) -> DataFrame:
+    """One row per trip and candidate, which spreads a trip of any length over many tasks."""
     wanted = trips.withColumn("kind", F.expr(_KINDS))
     wanted = wanted.withColumn("page", F.expr(f"explode(sequence(0, (size + {count} - 1) div {_PAGE}))"))
     pages = kind_metros.selectExpr("kind", f"(position - 1) div {_PAGE} AS page", "position AS popularity", "msa_id")
-    listed = lookup(wanted, pages, ["kind", "page"], "inner").where(F.col("popularity") <= F.col("size") + count)
-    unvisited = lookup(listed, stops, ["trip_id", "msa_id"], "anti")
+    listed = lean_lookup(wanted, pages, ["kind", "page"], "inner").where(F.col("popularity") <= F.col("size") + count)
+    unvisited = lean_lookup(listed, stops, ["trip_id", "msa_id"], "anti")
 
     def in_order(is_wanted: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(is_wanted, F.struct("position", "msa_id"))))["msa_id"]
@@ -107,12 +142,32 @@ def suggest(trips: DataFrame, kind_metros: DataFrame, stops: DataFrame, count: i
     )
 
 
-def _kinds_of_trips(stops: DataFrame, metro_kinds: DataFrame) -> DataFrame:
-    """Each trip takes the kind with the most weight among its metros."""
+def _stops_with_one_held_out(visits: DataFrame, join: Join) -> DataFrame:
+    """The stops, of which the smallest ``is_held_out`` in each trip that has enough of them."""
+    stops = trip_stops(visits)
+    trips = stops.groupBy("trip_id").agg(F.min("msa_id").alias("smallest"), F.count("*").alias("metros"))
+    is_held_out = f"metros >= {_MIN_METROS_TO_TEST} AND msa_id = smallest AS is_held_out"
+    return join(stops, trips, ["trip_id"], "inner").selectExpr("trip_id", "msa_id", is_held_out)
+
+
+def _kinds_of_trips(stops: DataFrame, _: Join) -> DataFrame:
+    """Each trip takes the ``kind`` with the most ``weight`` among its stops."""
     return (
-        lookup(stops, metro_kinds, ["msa_id"], "inner")
-        .groupBy("trip_id", "kind")
+        stops.groupBy("trip_id", "kind")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
         .groupBy("trip_id")
         .agg(F.max_by("kind", F.struct("weight", "kind")).alias("kind"), F.sum("size").alias("size"))
     )
+
+
+def _kinds_of_metros(stops: DataFrame, _: Join) -> DataFrame:
+    """Each metro takes the most frequent ``kind`` among its stops."""
+    return (
+        stops.groupBy("msa_id", "kind")
+        .count()
+        .groupBy("msa_id")
+        .agg(
+            F.max_by("kind", F.struct("count", "kind")).alias("kind"),
+            F.expr(f"1000000 div greatest(sum(count), {_TELLING_TRIPS}) + 1").alias("weight"),
+        )
+    )

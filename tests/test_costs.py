@@ -5,6 +5,7 @@ import random
 import pytest
 
 from metrotrek.catalog import JOBS
+from tests import support
 from tests.costs import costs
 
 
@@ -25,3 +26,11 @@ def test_ranking_shuffles_no_row_per_metro_at_each_step(spark, sheets, tmp_path)
     expected = [1 - 0.85 ** (place + 1) for place in range(len(order))]
     assert [ranks[f"M{number}"] * sum(expected) for number in order] == pytest.approx(expected, rel=0.001)
     assert cost.shuffled_rows < 20 * len(order)
+
+
+def test_suggesting_shuffles_no_row_per_candidate(spark, sheets, tmp_path):
+    rng = random.Random(1)
+    stops = [support.stop(f"T{trip}", f"M{number}") for trip in range(1000) for number in rng.sample(range(100), 5)]
+    with costs(spark, tmp_path) as cost:
+        assert len(JOBS["trip_stop_recommendations"](spark, sheets(trip_visit=stops)).collect()) == 5000
+    assert cost.shuffled_rows < 15 * len(stops)

@@ -161,6 +161,12 @@ def test_suggestions_are_well_formed_for_damaged_trips(spark, awkward, output, m
     assert reported(spark, output) == {"hit rate": pytest.approx(rates)}
 
 
+def test_trips_too_long_for_one_row_get_the_same_suggestions(spark, awkward, monkeypatch):
+    expected = rows_of(trip_stop_recommendations(spark, awkward))
+    monkeypatch.setattr("metrotrek.plans.models.recommendations._STOPS_PER_ROW", 3)
+    assert rows_of(trip_stop_recommendations(spark, awkward)) == expected
+
+
 def test_a_fit_reports_whether_it_converged(spark, sample, output, caplog):
     climate_zones(spark, sample, output, max_iterations=1)
     assert rows_of(spark.read.parquet(f"{output}/fit")) == [(1, False, 0)] and "not converged" in caplog.text

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from metrotrek.operators.joins import union_all
 from metrotrek.operators.quality import repeated_keys
 from metrotrek.operators.spelling import closest_known_ids
+from metrotrek.session import small_tasks
 from metrotrek.sources.schemas import KEYS, METRO, METRO_DETAIL_SHEETS, WORKBOOK_SHEETS, as_key_pair
 from metrotrek.sources.sheets import Sheets
+from metrotrek.sources.storage import concurrently, materialize
 
 
 class Key(NamedTuple):
@@ -51,12 +53,14 @@ _KEYS_INVOLVED = [_METROS, _METRO_IDS, _TRIPS, _STATES, _REGIONS, *[foreign.sour
 def key_uniqueness_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find the repeated keys that would multiply rows in a join, telling plain copies from conflicting entries."""
     sheets = Sheets(spark, source).check(KEYS)
-    return union_all(
+    repeats = union_all(
         repeated_keys(sheets.with_nan(name), keys).selectExpr(
             f"'{name}' AS sheet", *as_key_pair(keys), "row_count", "distinct_rows", "distinct_rows > 1 AS is_conflict"
         )
         for name, keys in KEYS.items()
     )
+    with small_tasks(spark, max(concurrently(spark, *[sheets[name].count for name in KEYS]))):
+        return materialize(repeats)
 
 
 def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -34,3 +34,13 @@ def test_suggesting_shuffles_no_row_per_candidate(spark, sheets, tmp_path):
     with costs(spark, tmp_path) as cost:
         assert len(JOBS["trip_stop_recommendations"](spark, sheets(trip_visit=stops)).collect()) == 5000
     assert cost.shuffled_rows < 15 * len(stops)
+
+
+def test_repeated_keys_are_sought_in_more_tasks_as_a_sheet_grows(spark, sheets, tmp_path):
+    source = sheets()
+    stops = spark.range(700_001).selectExpr("hex(xxhash64(id % 700000)) AS trip_id", "'M' AS msa_id")
+    stops.write.parquet(f"{source}/trip_visit.parquet", mode="overwrite")
+    with costs(spark, tmp_path) as cost:
+        repeats = JOBS["key_uniqueness_audit"](spark, source).drop("key_1")
+        support.assert_rows(repeats, [("trip_visit", "M", 2, 1, False)])
+    assert cost.most_rows_received < 500_000

@@ -44,3 +44,11 @@ def test_repeated_keys_are_sought_in_more_tasks_as_a_sheet_grows(spark, sheets,
         repeats = JOBS["key_uniqueness_audit"](spark, source).drop("key_1")
         support.assert_rows(repeats, [("trip_visit", "M", 2, 1, False)])
     assert cost.most_rows_received < 500_000
+
+
+def test_touring_areas_shuffle_narrow_links(spark, sheets, tmp_path):
+    pairs = [(first + a, first + b) for first in range(0, 12_000, 3) for a, b in [(0, 1), (1, 2), (2, 0)]]
+    with costs(spark, tmp_path) as cost:
+        areas = JOBS["touring_areas"](spark, sheets(trip_route=segments(pairs))).collect()
+    assert [row.area_size for row in areas] == [3] * 12_000
+    assert cost.shuffled_bytes < 550 * len(pairs)

@@ -2,43 +2,50 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrotrek.operators.graph.network import StoredLinks
 from metrotrek.sources.storage import RollingTable, measured
 
-_STEPS_PER_STORE = 6
+# A step reads the state twice, so each further one doubles the plan.
+_STEPS_PER_STORE = 3
 
 
 def shortest_paths(nodes: DataFrame, links: DataFrame, starts: DataFrame) -> DataFrame:
     """For each node that directed links reach, the least total weight as ``length`` and the fewest ``hops``.
 
     Bellman-Ford, run until nothing improves. Links are joined only to the frontier, the nodes that ``improved`` in
-    the last step. Any other node meets just a link to itself, which carries its values on, so a step reads the
-    state once and several steps fit in one plan.
+    the last step. Their offers go to where the state lies, which is shuffled only after it has been stored.
     """
-    loops = nodes.selectExpr("node", "node AS neighbour", "0d AS weight", "explode(array(true, false)) AS improved")
-    onward = links.where("node != neighbour").withColumn("improved", F.lit(True))
-    roads = StoredLinks(onward.unionByName(loops), ["node", "improved"])
     state = RollingTable(links.sparkSession)
-    reached = starts.selectExpr("node", "0d AS length", "0 AS hops", "true AS improved")
-    while True:
-        for _ in range(_STEPS_PER_STORE):
-            reached = _relax(reached, roads)
-        reached, figures = measured(reached, state.store, improved=F.count_if("improved"))
-        if figures["improved"] == 0:
-            return reached.drop("improved")
-
-
-def _relax(reached: DataFrame, roads: StoredLinks) -> DataFrame:
+    origins = starts.selectExpr("node", "0d AS length", "0 AS hops").distinct()
+    known = nodes.select("node").distinct().join(origins, "node", "left")
+    known = state.store(known.withColumn("improved", F.col("length").isNotNull()))
+    with closing(StoredLinks(links.where("node != neighbour"))) as roads:
+        while True:
+            # Spark adds this filter to some uses of the state. With it on all of them, they share one shuffle.
+            known = known.where("node IS NOT NULL")
+            for _ in range(_STEPS_PER_STORE):
+                known = _relax(known, roads)
+            known, figures = measured(known, state.store, improved=F.count_if("improved"))
+            if figures["improved"] == 0:
+                return known.where("length IS NOT NULL").drop("improved")
+
+
+def _relax(known: DataFrame, roads: StoredLinks) -> DataFrame:
     """A node is first reached over its fewest hops, so only its length can improve afterwards."""
-    return (
-        roads.carrying(reached)
+    offers = (
+        roads.carrying(known.where("improved").drop("improved"))
+        .where("neighbour IS NOT NULL")
         .groupBy(F.col("neighbour").alias("node"))
-        .agg(
-            F.expr("min(length + weight) AS length"),
-            F.expr("min(hops + int(node != neighbour)) AS hops"),
-            F.expr("(min(length + weight) < min(if(node = neighbour, length, NULL))) IS NOT FALSE AS improved"),
-        )
+        .agg(F.expr("min(length + weight) AS offered"), F.expr("min(hops) + 1 AS offered_hops"))
+    )
+    return known.join(offers, "node", "left").selectExpr(
+        "node",
+        "least(length, offered) AS length",
+        "coalesce(hops, offered_hops) AS hops",
+        "coalesce(offered < length, offered IS NOT NULL) AS improved",
     )

@@ -52,3 +52,13 @@ def test_touring_areas_shuffle_narrow_links(spark, sheets, tmp_path):
         areas = JOBS["touring_areas"](spark, sheets(trip_route=segments(pairs))).collect()
     assert [row.area_size for row in areas] == [3] * 12_000
     assert cost.shuffled_bytes < 550 * len(pairs)
+
+
+def test_settled_metros_are_not_shuffled_at_each_step(spark, sheets, tmp_path):
+    star, chain = [(0, leaf) for leaf in range(8, 3000)], [(number, number + 1) for number in range(7)]
+    points = [support.point(f"M{number}", number / 100, 0) for number in range(3000)]
+    source = sheets(trip_route=segments(star + chain), msa_lonlat=points)
+    with costs(spark, tmp_path) as cost:
+        reached = JOBS["shortest_routes_from_home"](spark, source, home="M0").collect()
+    assert {row.msa_id: row.hops for row in reached} == {f"M{n}": n if n < 8 else 1 for n in range(3000)}
+    assert cost.shuffled_rows < 30 * len(points)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from metrotrek.functions.text import fold_id, without_character
 from metrotrek.operators.joins import lookup
-from metrotrek.sources.storage import materialize
+from metrotrek.session import small_tasks
+from metrotrek.sources.storage import materialize, measured
 
 
 def closest_known_ids(ids: DataFrame) -> DataFrame:
@@ -15,7 +16,9 @@ def closest_known_ids(ids: DataFrame) -> DataFrame:
 
     Adds the least ``distance`` (0 or 1), the number of ``candidates`` at it and the smallest as ``match``.
     """
-    ids = materialize(ids.withColumn("folded", fold_id("id")))
+    # The search files a known id once per place, and asks for any other three times per place.
+    variants = F.expr("zeroifnull(sum((length(folded) + 2L) * if(is_known, 1, 3)))")
+    ids, figures = measured(ids.withColumn("folded", fold_id("id")), variants=variants)
     known = (
         ids.where("is_known")
         .groupBy(F.col("folded").alias("known"))
@@ -32,7 +35,8 @@ def closest_known_ids(ids: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("distance", "candidates", "match")).alias("closest"))
         .select("folded", "closest.*")
     )
-    return lookup(unknown, closest, ["folded"]).drop("folded").fillna({"candidates": 0})
+    with small_tasks(ids.sparkSession, figures["variants"]):
+        return materialize(lookup(unknown, closest, ["folded"]).drop("folded").fillna({"candidates": 0}))
 
 
 def _within_one_slip(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -51,4 +55,5 @@ def _within_one_slip(typed: DataFrame, known: DataFrame) -> DataFrame:
     }
     asked = typed.withColumn("place", F.expr("explode(sequence(0, length(folded) + 1))"))
     asked = asked.select("folded", F.explode(F.array(*slips.values())).alias("key"))
-    return lookup(asked, filed, ["key"], "inner").drop("key").distinct()
+    # Spark's estimates overlook that every text became dozens of rows, and would have one side broadcast.
+    return lookup(asked, filed.hint("merge"), ["key"], "inner").drop("key").distinct()

@@ -90,15 +90,15 @@ def roster_matches(sheets: Sheets) -> DataFrame:
     typed_in = [*METRO_DETAIL_SHEETS, "trip_visit"]
     sheets.check(["msa_roster", *typed_in])
     listed = sheets["msa_roster"].selectExpr("msa_id", "true AS listed")
+    entries = union_all([listed, *[sheets[name].selectExpr("msa_id", "false AS listed") for name in typed_in]])
     ids = (
-        union_all([listed, *[sheets[name].selectExpr("msa_id", "false AS listed") for name in typed_in]])
-        .where("msa_id IS NOT NULL")
+        entries.where("msa_id IS NOT NULL")
         .groupBy(F.col("msa_id").alias("id"))
         .agg(F.bool_or("listed").alias("is_known"), F.count("*").alias("row_count"))
     )
-    return closest_known_ids(ids).selectExpr(
-        "id AS typed_id", "row_count", "match AS roster_id", "distance", "candidates"
-    )
+    with small_tasks(sheets.spark, entries.count()):
+        matches = closest_known_ids(ids)
+    return matches.selectExpr("id AS typed_id", "row_count", "match AS roster_id", "distance", "candidates")
 
 
 def _orphan_counts(foreign: ForeignKey) -> Column:

@@ -62,3 +62,12 @@ def test_settled_metros_are_not_shuffled_at_each_step(spark, sheets, tmp_path):
         reached = JOBS["shortest_routes_from_home"](spark, source, home="M0").collect()
     assert {row.msa_id: row.hops for row in reached} == {f"M{n}": n if n < 8 else 1 for n in range(3000)}
     assert cost.shuffled_rows < 30 * len(points)
+
+
+def test_spelling_variants_are_joined_in_more_tasks_as_the_roster_grows(spark, sheets, tmp_path):
+    roster = [support.metro(f"Township number {number:05} AA") for number in range(30_000)]
+    source = sheets(msa_roster=roster, msa_visit=[support.metro("Townshp number 00007 AA")])
+    with costs(spark, tmp_path) as cost:
+        repairs = JOBS["metro_key_repair"](spark, source)
+        support.assert_rows(repairs, [("Townshp number 00007 AA", 1, "Township number 00007 AA", 1, 1)])
+    assert cost.most_rows_received < 500_000

sheet_repair_apply: compute each repaired sheet once

Symptom: The job read 25.8 million rows to repair sheets of 5.4 million (10 times sf0.1).
Evidence: Each sheet's joins ran once for its copy and again for its changed cells, the id join also for the medians; the goals were built twice, and six sheets were scanned only to size tasks.
Fix: Repaired rows stay on the executors' disks until both products are written, medians skip the id join, both state tables share their goals, and tasks are sized from file sizes (also in metro_key_repair).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2122 -> 1556 s, shuffle 5.32 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 5.94 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 9789 -> 6933 s, shuffle 78.86 -> 49.53 GB, spill 0.04 -> 0.00 GB, read 19.08 -> 36.02 GB, longest task 49 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1926 -> 1750 s, shuffle 5.29 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 5.86 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metrotrek.operators.joins import union_all
 from metrotrek.operators.quality import repeated_keys
 from metrotrek.operators.spelling import closest_known_ids
-from metrotrek.session import small_tasks
+from metrotrek.session import rows_by_size, small_tasks
 from metrotrek.sources.schemas import KEYS, METRO, METRO_DETAIL_SHEETS, WORKBOOK_SHEETS, as_key_pair
 from metrotrek.sources.sheets import Sheets
 from metrotrek.sources.storage import concurrently, materialize
@@ -96,7 +96,7 @@ def roster_matches(sheets: Sheets) -> DataFrame:
         .groupBy(F.col("msa_id").alias("id"))
         .agg(F.bool_or("listed").alias("is_known"), F.count("*").alias("row_count"))
     )
-    with small_tasks(sheets.spark, entries.count()):
+    with small_tasks(sheets.spark, rows_by_size(entries)):
         matches = closest_known_ids(ids)
     return matches.selectExpr("id AS typed_id", "row_count", "match AS roster_id", "distance", "candidates")
 

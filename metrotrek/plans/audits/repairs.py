@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from metrotrek.plans.audits.coordinates import FAR_MILES, undone_slips
 from metrotrek.plans.audits.keys import roster_matches
 from metrotrek.sources.schemas import COLUMNS, METRO, METRO_DETAIL_SHEETS, TRIP_SHEETS, WEATHER_SHEETS, key_pair
 from metrotrek.sources.sheets import Sheets, conform
-from metrotrek.sources.storage import concurrently, materialize, output_folder, write_table
+from metrotrek.sources.storage import concurrently, disk_cache, materialize, output_folder, write_table
 
 # The columns that each kind of repair may change, in whichever sheet declares them.
 _REPAIRS = {
@@ -51,18 +52,22 @@ def sheet_repair_apply(spark: SparkSession, source: str, output: str | None = No
     def store(name: str, rows: DataFrame) -> None:
         write_table(rows, f"{output}/sheets/{name}.parquet")
 
-    def repair(name: str) -> DataFrame:
-        rows = _repaired(sheets.with_nan(name), name, ids)
+    def repair(name: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = keep(_repaired(sheets.with_nan(name), name, ids, keep))
         store(name, rows.drop("_typed"))
-        return materialize(_changed_rows(rows, name))
+        return _changed_rows(rows, name)
 
     concurrently(spark, *[partial(store, name, sheets.with_nan(name)) for name in _TRUSTED])
-    changed = union_all(concurrently(spark, *[partial(repair, name) for name in _REPAIRED]))
+    with disk_cache() as keep:
+        changed = materialize(union_all(concurrently(spark, *[partial(repair, name, keep) for name in _REPAIRED])))
     cells = changed.select("sheet", "key_1", "key_2", F.inline("cells"))
+    stored = Sheets(spark, f"{output}/sheets")
+    # The roster is stored as it was, so its goals are the same before and after.
+    goals = materialize(cities.goal_rows(stored["msa_roster"]).distinct())
     before, after, _ = concurrently(
         spark,
-        partial(_state_measures, Sheets(spark, source), "before"),
-        partial(_state_measures, Sheets(spark, f"{output}/sheets"), "after"),
+        partial(_state_measures, Sheets(spark, source), goals, "before"),
+        partial(_state_measures, stored, goals, "after"),
         partial(write_table, cells, f"{output}/changed_cells"),
     )
     counts = _rows_by_state(changed, sheets["area_state"])
@@ -70,29 +75,36 @@ def sheet_repair_apply(spark: SparkSession, source: str, output: str | None = No
     return counts.join(before, "state_id", "left").join(after, "state_id", "left").select(*counts.columns, *measures)
 
 
-def _repaired(rows: DataFrame, sheet: str, ids: DataFrame) -> DataFrame:
-    """The sheet after all repairs, with each row's declared cells as they were in ``_typed``."""
-    rows = rows.withColumn("_typed", F.struct(*COLUMNS[sheet]))
-    for name in _columns("id", sheet):
-        matched = lookup(rows, ids.toDF(name, "_meant"), [name])
-        rows = matched.withColumn(name, F.coalesce("_meant", name)).drop("_meant")
+def _repaired(as_typed: DataFrame, sheet: str, ids: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The sheet after all repairs. ``_typed`` has a changed row's declared cells as they were, and is else null."""
+    rows = _with_ids_matched(as_typed, sheet, ids)
     if sheet == "msa_lonlat":
-        rows = _with_points_put_back(rows)
+        rows = _with_points_put_back(keep(rows))
     if sheet in WEATHER_SHEETS:
-        rows = _in_fahrenheit(rows)
+        rows = _in_fahrenheit(rows, as_typed)
     for name in _columns("date", sheet):
         rows = rows.withColumn(name, F.coalesce(slashed_date(name).cast("string"), name))
     if sheet == "trip_roster":
         reversed_dates = iso_date("trip_start") > iso_date("trip_end")
         others = {"trip_start": "trip_end", "trip_end": "trip_start"}
         rows = rows.withColumns({a: F.when(reversed_dates, F.col(b)).otherwise(F.col(a)) for a, b in others.items()})
-    return rows
+    is_same = " AND ".join(f"_typed.{name} <=> {name}" for repair in _REPAIRS for name in _columns(repair, sheet))
+    return rows.withColumn("_typed", F.expr(f"if({is_same}, NULL, _typed)"))
 
 
 def _columns(repair: str, sheet: str) -> list[str]:
     return [name for name in _REPAIRS[repair] if name in COLUMNS[sheet]]
 
 
+def _with_ids_matched(rows: DataFrame, sheet: str, ids: DataFrame) -> DataFrame:
+    """Also adds ``_typed``, but only after the joins, so that they do not shuffle every cell twice."""
+    meant = {name: f"_meant_{name}" for name in _columns("id", sheet)}
+    for name, match in meant.items():
+        rows = lookup(rows, ids.toDF(name, match), [name])
+    rows = rows.withColumn("_typed", F.struct(*COLUMNS[sheet]))
+    return rows.withColumns({name: F.coalesce(match, name) for name, match in meant.items()}).drop(*meant.values())
+
+
 def _with_points_put_back(coordinates: DataFrame) -> DataFrame:
     likelihood = F.array_position(F.lit(_SAFE_SLIPS), F.col("slip"))
     meant = (
@@ -105,8 +117,9 @@ def _with_points_put_back(coordinates: DataFrame) -> DataFrame:
     return lookup(coordinates, materialize(meant), [*METRO, *POINT]).withColumns(points).drop("_meant")
 
 
-def _in_fahrenheit(weather: DataFrame) -> DataFrame:
-    years = weather.where("state_id IS NOT NULL").select("state_id", year_of(FINITE_CELL).alias("reading"))
+def _in_fahrenheit(weather: DataFrame, as_typed: DataFrame) -> DataFrame:
+    """A state's medians do not depend on metro ids, so they are taken from the sheet ``as_typed``."""
+    years = as_typed.where("state_id IS NOT NULL").select("state_id", year_of(FINITE_CELL).alias("reading"))
     usual = materialize(usual_years(years, ["state_id"]).withColumnRenamed("usual", "_usual"))
     nearer = F.zip_with(
         year_of(FINITE_CELL), "_usual", lambda typed, median: F.abs(1.8 * typed + 32 - median) < F.abs(typed - median)
@@ -126,7 +139,8 @@ def _changed_rows(rows: DataFrame, sheet: str) -> DataFrame:
         for name in _columns(repair, sheet)
     ]
     state = "state_id" if "state_id" in COLUMNS[sheet] else "string(NULL) AS state_id"
-    changed = rows.selectExpr("_typed.*", f"array_compact(array({', '.join(cells)})) AS cells").where("size(cells) > 0")
+    changed = rows.where("_typed IS NOT NULL")
+    changed = changed.selectExpr("_typed.*", f"array_compact(array({', '.join(cells)})) AS cells")
     return changed.selectExpr(f"'{sheet}' AS sheet", state, *key_pair(sheet), "cells")
 
 
@@ -138,8 +152,7 @@ def _rows_by_state(changed: DataFrame, states: DataFrame) -> DataFrame:
     return placed.groupBy(F.col("listed").alias("state_id")).agg(*counts)
 
 
-def _state_measures(sheets: Sheets, moment: str) -> DataFrame:
-    goals = materialize(cities.goal_rows(sheets["msa_roster"]).distinct())
+def _state_measures(sheets: Sheets, goals: DataFrame, moment: str) -> DataFrame:
     table = cities.city_table(goals, sheets["msa_lonlat"], sheets["msa_visit"], sheets["area_state"])
     measures = [F.col(name).alias(f"{name}_{moment}") for name in cities.STATE_MEASURES]
     return cities.state_table(table, sheets["area_state"]).select("state_id", *measures)

@@ -6,7 +6,7 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Adaptive execution picks broadcasts from measured sizes and splits hot join keys.
@@ -66,6 +66,16 @@ def small_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
     return temporary_settings(spark, {key: str(value) for key, value in settings.items()})
 
 
+def rows_by_size(table: DataFrame) -> int:
+    """The rows to give :func:`small_tasks` for grouping a table, judged by the size of its files and not by a scan.
+
+    There are then as many tasks as full splits of the files, so each receives about as many groups as one split has.
+    """
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(scans.apply(index).computeStats().sizeInBytes()) for index in range(scans.size()))
+    return size * _ROWS_PER_TASK // _BYTES_PER_TASK + 1
+
+
 @contextmanager
 def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     block = object()

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from metrotrek.sources.folders import Folder
@@ -74,6 +74,25 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_table(rows, path)
 
 
+@contextmanager
+def disk_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that keeps rows on the executors' disks, from their first use until the block ends.
+
+    This spares rows that feed several products a trip through shared storage. Spark computes lost ones anew.
+    """
+    kept: list[DataFrame] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept.append(rows)
+        return rows.persist(StorageLevel.DISK_ONLY)
+
+    try:
+        yield keep
+    finally:
+        for rows in reversed(kept):
+            rows.unpersist()
+
+
 def measured(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

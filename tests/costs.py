@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Cost:
+    rows_read: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     most_rows_received: int = 0
@@ -40,6 +41,7 @@ def costs(spark: SparkSession, folder: Path) -> Iterator[Cost]:
         for line in lines:
             if line.startswith('{"Event":"SparkListenerTaskEnd"') and (task := json.loads(line).get("Task Metrics")):
                 written, read = task["Shuffle Write Metrics"], task["Shuffle Read Metrics"]
+                cost.rows_read += task["Input Metrics"]["Records Read"]
                 cost.shuffled_rows += written["Shuffle Records Written"]
                 cost.shuffled_bytes += written["Shuffle Bytes Written"]
                 cost.most_rows_received = max(cost.most_rows_received, read["Total Records Read"])

@@ -1,4 +1,4 @@
-"""How much the jobs shuffle, and how much of it one task receives. All ids are made up for the tests."""
+"""How much the jobs read and shuffle, and how much of it one task receives. All ids are made up for the tests."""
 
 import random
 
@@ -71,3 +71,15 @@ def test_spelling_variants_are_joined_in_more_tasks_as_the_roster_grows(spark, s
         repairs = JOBS["metro_key_repair"](spark, source)
         support.assert_rows(repairs, [("Townshp number 00007 AA", 1, "Township number 00007 AA", 1, 1)])
     assert cost.most_rows_received < 500_000
+
+
+def test_each_sheet_is_repaired_once_for_its_copy_and_its_changes(spark, sheets, tmp_path):
+    routes = segments((number % 10, 0) for number in range(3000))
+    stops = [support.stop(f"T{number}", "M0") for number in range(3000)]
+    source = sheets(msa_roster=[support.metro("m0")], trip_route=routes, trip_visit=stops)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with costs(spark, tmp_path) as cost:
+        assert [row.id_rows for row in JOBS["sheet_repair_apply"](spark, source).collect()] == [6000]
+    # Each sheet is read for its repair, the stops also for their ids, and the changed rows for two products.
+    assert cost.rows_read < len(routes) + 2 * len(stops) + 2 * 6000 + 100
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached

@@ -120,3 +120,33 @@ def test_planted_mistakes_are_undone_and_a_second_pass_finds_nothing(spark, shee
     assert_rows(again.select(counts), [("AA", 0, 0, 0, 0), (None, 0, 0, 0, 0)])
     with pytest.raises(ValueError, match="source folder"):
         sheet_repair_apply(spark, f"{tmp_path}/once/sheets", f"{tmp_path}/once")
+
+
+def test_blank_and_repeated_rows_are_repaired_like_any_other(spark, sheets, output, many_tasks):
+    noon = [metro(f"Sound {number}", jan=50.0) for number in range(5)]
+    source = sheets(
+        area_state=[{"state_id": "AA"}],
+        msa_roster=[metro("Oak AA"), metro("Oak AA"), metro(None)],
+        msa_visit=[*[metro("oak aa", is_legacy=1)] * 2, metro(None, None, photo_latest="3/9/2021"), metro(""), {}],
+        msa_lonlat=[point("Oak AA", -97, 40), point(None, 40, -97), metro("oak aa", "ZZ", longitude=math.nan), {}],
+        weather_noon=[*noon, metro(None, jan=10.0, feb=math.nan), metro("Lost", None, jan=10.0), {}],
+        trip_route=[{"msa_end": "oak aa"}, {}],
+    )
+    report = sheet_repair_apply(spark, source, output)
+    assert_rows(
+        report.select("state_id", report.colRegex("`.*_rows|msa_(total|visited)_.*`")),
+        [("AA", 2, 0, 1, 0, 2, 3, 0, 2), (None, 2, 0, 0, 1, *[None] * 4)],
+    )
+    assert_rows(
+        spark.read.parquet(f"{output}/changed_cells"),
+        [
+            *[("msa_visit", "AA", "oak aa", "id", "msa_id", "oak aa", "Oak AA")] * 2,
+            ("msa_visit", None, None, "date", "photo_latest", "3/9/2021", "2021-03-09"),
+            ("msa_lonlat", "ZZ", "oak aa", "id", "msa_id", "oak aa", "Oak AA"),
+            ("weather_noon", "AA", None, "unit", "jan", "10.0", "50.0"),
+            ("trip_route", None, None, "id", "msa_end", "oak aa", "Oak AA"),
+        ],
+    )
+    for name, count in {"msa_visit": 5, "msa_lonlat": 4, "weather_noon": 8, "weather_dusk": 0, "trip_route": 2}.items():
+        stored = spark.read.parquet(f"{output}/sheets/{name}.parquet")
+        assert (stored.columns, stored.count()) == (list(COLUMNS[name]), count)

co_visited_metros: count the pairs of short trips directly

Symptom: The job wrote 686 MB of shuffle and read 788 MB for 14 MB of stops (10 times sf0.1).
Evidence: Every stop and every proposed pair went, with its text ids, through the cutoff, tile and look-up joins that only long trips need; that last step alone wrote 496 MB.
Fix: Metros travel as numbers, trips of up to 32 stops are paired in one shuffle sized by their pairs, and only longer trips keep the cutoffs, tiles and look-ups. Every trip still counts in full, and nothing carries a broadcast hint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 721 s, shuffle 7.40 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.24 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 474 -> 403 MB; at 6 GB of input CPU 4293 -> 2611 s, shuffle 45.45 -> 14.28 GB, spill 0.30 -> 0.06 GB, read 6.82 -> 7.47 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 1713 -> 1712 MB; with hot keys, at 1 GB of input CPU 856 -> 728 s, shuffle 5.23 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.19 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 487 -> 419 MB.

@@ -14,50 +14,59 @@ from pyspark.sql import functions as F
 
 from metrotrek.operators.joins import lookup
 from metrotrek.operators.ordering import numbered, top_per_group
-from metrotrek.sources.storage import materialize
+from metrotrek.session import small_tasks
+from metrotrek.sources.storage import materialize, measured
 
 _TILE_ROWS = 256
+# Up to this many stops, a trip has under 16 pairs per stop, which cost less than the joins that would spare some.
+_SHORT_TRIP = 32
+# The stops of short trips that one task sorts, and the pairs that it counts, taken together.
+_ROWS_PER_TASK = 250_000
 
 
 def co_visits(stops: DataFrame, min_shared: int) -> DataFrame:
     """Pairs of metros on at least ``min_shared`` common trips: ``shared_trips`` and each one's own trips.
 
-    Only a metro's trips below its ``cutoff``, the shortest of its min_shared - 1 longest, propose pairs. That
-    finds every pair, and counts its common trips below the lower of the two cutoffs. The remaining ones are
-    among the few longest trips of that metro and are looked up.
+    Short trips propose all their pairs. Of a metro's long trips, only those below its ``cutoff``, the shortest of
+    its min_shared - 1 longest, do. That finds every pair, and counts its common trips below the lower of the two
+    cutoffs. If both metros have one, any remaining trips are among the few longest of that metro and are looked up.
     """
     if min_shared < 2:
         raise ValueError("Metros must share at least two trips; one would pair all stops of every trip")
-    frequent = stops.groupBy("msa_id").agg(F.count("*").alias("trips")).where(F.col("trips") >= min_shared)
-    stops = lookup(stops, frequent, ["msa_id"], "inner")
-    stops = materialize(lookup(stops, stops.groupBy("trip_id").agg(F.count("*").alias("size")), ["trip_id"], "inner"))
-    length = F.struct("size", "trip_id")
-    metros = materialize(
-        top_per_group(stops, ["msa_id"], [F.desc("size"), F.desc("trip_id")], min_shared - 1)
-        .groupBy("msa_id", "trips")
-        .agg(F.min(length).alias("cutoff"), F.collect_list("trip_id").alias("longest"))
+    stops = materialize(stops)
+    long_trips, figures = measured(
+        stops.groupBy("trip_id").agg(F.count("*").alias("size")),
+        lambda trips: materialize(trips.where(F.col("size") > _SHORT_TRIP)),
+        stops_and_pairs=F.expr(f"zeroifnull(sum(if(size <= {_SHORT_TRIP}, size * (size + 1) div 2, 0)))"),
     )
-    proposing = lookup(stops, metros.select("msa_id", "cutoff"), ["msa_id"], "inner").where(length < F.col("cutoff"))
-    partners = proposing.selectExpr("trip_id", "size", "msa_id AS partner", "cutoff AS partner_cutoff")
-    proposed = (
-        _tiled_join(proposing, partners, "trip_id", "size", "partner")
-        .where("cutoff < partner_cutoff OR (cutoff = partner_cutoff AND msa_id < partner)")
-        .groupBy("msa_id", "partner")
-        .agg(F.count("*").alias("below_cutoff"))
+    long_stops = materialize(lookup(stops, long_trips, ["trip_id"], "inner"))
+    metros = materialize(_frequent_metros(stops, long_stops, min_shared))
+    numbers = metros.select("msa_id", "metro", "cutoff")
+    short_stops = lookup(lookup(stops, long_trips, ["trip_id"], "anti"), numbers, ["msa_id"], "inner").drop("msa_id")
+    long_stops = materialize(
+        lookup(long_stops, numbers.where("cutoff IS NOT NULL"), ["msa_id"], "inner").drop("msa_id")
     )
-    to_check = lookup(proposed, metros, ["msa_id"], "inner").withColumn("trip_id", F.explode("longest"))
-    pairs = (
-        lookup(to_check, stops.selectExpr("trip_id", "msa_id AS partner", "1 AS is_shared"), ["trip_id", "partner"])
-        .groupBy("msa_id", "partner", "trips")
-        .agg((F.max("below_cutoff") + F.count("is_shared")).alias("shared_trips"))
+
+    proposes = F.struct("size", "trip_id") < F.col("cutoff")
+    proposed = _proposed_pairs(short_stops, long_stops.where(proposes), min_shared, figures["stops_and_pairs"])
+    longest = long_stops.where(~proposes).select("trip_id", "metro")
+    to_check = lookup(proposed.where("is_open"), longest, ["metro"], "inner")
+    checked = (
+        lookup(to_check, long_stops.selectExpr("trip_id", "metro AS partner", "1 AS is_shared"), ["trip_id", "partner"])
+        .groupBy("metro", "partner")
+        .agg((F.max("shared_trips") + F.count("is_shared")).alias("shared_trips"))
         .where(F.col("shared_trips") >= min_shared)
     )
-    return lookup(pairs, metros.selectExpr("msa_id AS partner", "trips AS partner_trips"), ["partner"]).selectExpr(
-        "least(msa_id, partner) AS msa_a",
-        "greatest(msa_id, partner) AS msa_b",
+    pairs = proposed.where("NOT is_open").drop("is_open").unionByName(checked)
+    for side in ("metro", "partner"):
+        names = metros.select("metro", "msa_id", "trips").toDF(side, f"{side}_id", f"{side}_trips")
+        pairs = lookup(pairs, names, [side])
+    return pairs.selectExpr(
+        "least(metro_id, partner_id) AS msa_a",
+        "greatest(metro_id, partner_id) AS msa_b",
         "shared_trips",
-        "if(msa_id < partner, trips, partner_trips) AS trips_a",
-        "if(msa_id < partner, partner_trips, trips) AS trips_b",
+        "if(metro_id < partner_id, metro_trips, partner_trips) AS trips_a",
+        "if(metro_id < partner_id, partner_trips, metro_trips) AS trips_b",
     )
 
 
@@ -92,6 +101,43 @@ def similar_trip_pairs(stops: DataFrame, min_similarity: float, min_metros: int)
     )
 
 
+def _frequent_metros(stops: DataFrame, long_stops: DataFrame, min_shared: int) -> DataFrame:
+    """The metros with enough ``trips``, each with a number, ``metro``, that is cheaper to shuffle than its id.
+
+    Only those on long trips have a ``cutoff``. The numbers hold only once they are stored.
+    """
+    frequent = stops.groupBy("msa_id").agg(F.count("*").alias("trips")).where(F.col("trips") >= min_shared)
+    cutoffs = (
+        top_per_group(long_stops, ["msa_id"], [F.desc("size"), F.desc("trip_id")], min_shared - 1)
+        .groupBy("msa_id")
+        .agg(F.min(F.struct("size", "trip_id")).alias("cutoff"))
+    )
+    return lookup(frequent, cutoffs, ["msa_id"]).withColumn("metro", F.monotonically_increasing_id())
+
+
+def _proposed_pairs(short_stops: DataFrame, proposing: DataFrame, min_shared: int, rows: int) -> DataFrame:
+    """Each ``metro`` and ``partner`` with enough ``shared_trips`` below their cutoffs, or whose count ``is_open``.
+
+    It is open where both have a cutoff, and that of ``metro`` is then the lower. ``proposing`` are the stops of long
+    trips below their metro's cutoff; ``rows`` counts the stops and pairs of the short trips.
+    """
+    spark = short_stops.sparkSession
+    partner = {"metro": "partner", "cutoff": "partner_cutoff"}
+    # No short trip is a hot key, so both sides of their join can share one shuffle, sized by what comes out of it.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _ROWS_PER_TASK + 1)
+    short_stops = short_stops.repartition(tasks, "trip_id")
+    on_short_trips = short_stops.join(short_stops.withColumnsRenamed(partner), "trip_id")
+    on_long_trips = _tiled_join(proposing, proposing.withColumnsRenamed(partner), "trip_id", "size", "partner")
+    pairs = (
+        on_short_trips.unionByName(on_long_trips.drop("size"))
+        .where("if(cutoff != partner_cutoff, cutoff < partner_cutoff, metro < partner)")
+        .groupBy("metro", "partner", (F.isnotnull("cutoff") & F.isnotnull("partner_cutoff")).alias("is_open"))
+        .agg(F.count("*").alias("shared_trips"))
+    )
+    with small_tasks(spark, rows):
+        return materialize(pairs.where(F.col("is_open") | (F.col("shared_trips") >= min_shared)))
+
+
 def _similar_sets(stops: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of trips, ``first`` the smaller, with their ``shared`` metros and ``similarity``."""
     over, under = threshold.numerator, threshold.denominator

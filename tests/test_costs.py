@@ -83,3 +83,14 @@ def test_each_sheet_is_repaired_once_for_its_copy_and_its_changes(spark, sheets,
     # Each sheet is read for its repair, the stops also for their ids, and the changed rows for two products.
     assert cost.rows_read < len(routes) + 2 * len(stops) + 2 * 6000 + 100
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_the_pairs_of_short_trips_are_shuffled_once_as_numbers(spark, sheets, tmp_path):
+    rng = random.Random(1)
+    names = [f"{rng.getrandbits(96):x}" for _ in range(1000)]
+    stops = [support.stop(f"T{trip}", name) for trip in range(2000) for name in rng.sample(names, 6)]
+    source, job = sheets(trip_visit=stops), JOBS["co_visited_metros"]
+    with costs(spark, tmp_path) as cost:
+        support.assert_matches_statement(job(spark, source), job, source)
+    assert cost.shuffled_rows < 10 * len(stops)
+    assert cost.shuffled_bytes < 300 * len(stops)

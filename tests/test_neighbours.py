@@ -1,6 +1,8 @@
 """Neighbour searches, tours and overlaps against brute force."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -173,3 +175,23 @@ def test_overlaps_are_whole_with_a_hub_long_trips_and_copies(spark, sheets, job)
     stops = [{"trip_id": f"T{trip}", "msa_id": f"M{stop}"} for trip, stops in enumerate(trips) for stop in [-1, *stops]]
     source = sheets(trip_visit=stops)
     assert_matches_statement(job(spark, source), job, source)
+
+
+@pytest.mark.parametrize("min_shared", [2, 3, 5])
+def test_co_visits_add_up_over_short_and_long_trips(spark, sheets, many_tasks, min_shared):
+    rng = random.Random(min_shared)
+    names = ["", *[f"M{number}" for number in range(120)]]
+    sizes = [*rng.choices(range(1, 12), k=200), 31, 32, 32, 33, 33, 33, 34, 60, 60]
+    trips = {f"T{number}": sorted(rng.sample(names, size)) for number, size in enumerate(sizes)}
+    stops = [{"trip_id": trip, "msa_id": name} for trip, visited in trips.items() for name in visited]
+    blanks = [*[{"msa_id": name} for name in names], {"trip_id": "T0"}, {"trip_id": "Nowhere"}, {}]
+    own = Counter(row["msa_id"] for row in stops)
+    shared = Counter(pair for visited in trips.values() for pair in combinations(visited, 2))
+    assert_rows(
+        overlaps.co_visited_metros(spark, sheets(trip_visit=stops + stops[::3] + blanks), min_shared=min_shared),
+        [
+            (a, b, count, own[a], own[b], count * len(trips) / (own[a] * own[b]))
+            for (a, b), count in shared.items()
+            if count >= min_shared
+        ],
+    )

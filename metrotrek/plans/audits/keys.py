key_uniqueness_audit: shuffle whole rows only for keys that may repeat

Symptom: The audit wrote and read 260 MB of shuffle for 0.09 GB of sheets (10 times sf0.1), though about one key in ninety repeats.
Evidence: Every row was shuffled with all its cells to count its copies (208 MB), and every key again (52 MB), before the unique keys were dropped.
Fix: A first pass counts a short hash of each key. Spark's runtime Bloom filter, at most 8 MB a sheet, then drops the other rows at the scan, and the rest are compared exactly as before. No table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 505 s, shuffle 2.85 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.22 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 122 -> 103 MB; at 6 GB of input CPU 2022 -> 1650 s, shuffle 17.15 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 7.30 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 277 -> 146 MB; with hot keys, at 1 GB of input CPU 741 -> 489 s, shuffle 2.81 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.23 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 122 -> 111 MB.

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrotrek.operators.joins import union_all
-from metrotrek.operators.quality import repeated_keys
+from metrotrek.operators.quality import repeated_keys, with_copies
 from metrotrek.operators.spelling import closest_known_ids
-from metrotrek.session import rows_by_size, small_tasks
+from metrotrek.session import bloom_filtered_joins, rows_by_size, small_tasks
 from metrotrek.sources.schemas import KEYS, METRO, METRO_DETAIL_SHEETS, WORKBOOK_SHEETS, as_key_pair
 from metrotrek.sources.sheets import Sheets
-from metrotrek.sources.storage import concurrently, materialize
+from metrotrek.sources.storage import concurrently, materialize, measured, scratch_folder, write_table
 
 
 class Key(NamedTuple):
@@ -48,19 +49,32 @@ FOREIGN_KEYS = [
     ForeignKey("msa_id", Key("trip_visit", ["msa_id"]), _METRO_IDS),
 ]
 _KEYS_INVOLVED = [_METROS, _METRO_IDS, _TRIPS, _STATES, _REGIONS, *[foreign.source for foreign in FOREIGN_KEYS]]
+# A key's hash has this many values per row of its sheet: few keys share one by chance, yet it is short to shuffle.
+_HASHES_PER_ROW = 1000
 
 
 def key_uniqueness_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Find the repeated keys that would multiply rows in a join, telling plain copies from conflicting entries."""
+    """Find the repeated keys that would multiply rows in a join, telling plain copies from conflicting entries.
+
+    A first pass shuffles only a hash of each key. Whole rows are then shuffled, and compared exactly, only where
+    that hash may occur more than once.
+    """
     sheets = Sheets(spark, source).check(KEYS)
-    repeats = union_all(
-        repeated_keys(sheets.with_nan(name), keys).selectExpr(
-            f"'{name}' AS sheet", *as_key_pair(keys), "row_count", "distinct_rows", "distinct_rows > 1 AS is_conflict"
-        )
-        for name, keys in KEYS.items()
-    )
-    with small_tasks(spark, max(concurrently(spark, *[sheets[name].count for name in KEYS]))):
-        return materialize(repeats)
+    sizes = {name: rows_by_size(sheets[name]) for name in KEYS}
+    hashes = {name: F.pmod(F.xxhash64(*keys), _HASHES_PER_ROW * sizes[name]) for name, keys in KEYS.items()}
+    with small_tasks(spark, sum(sizes.values())):
+        suspects, figures = _repeated_hashes(sheets, hashes)
+
+    def repeats(number: int, name: str) -> DataFrame:
+        # Every repeated key is among the suspects. The join is there for the filter that it puts on the sheet's scan,
+        # and the hint keeps the suspects themselves, which grow with the sheet, from being broadcast.
+        own = suspects.where(F.col("number") == number).hint("merge")
+        found = repeated_keys(sheets.with_nan(name), KEYS[name]).join(own, hashes[name] == F.col("hash"), "semi")
+        counts = ["row_count", "distinct_rows", "distinct_rows > 1 AS is_conflict"]
+        return materialize(found.selectExpr(f"'{name}' AS sheet", *as_key_pair(KEYS[name]), *counts))
+
+    with small_tasks(spark, max(figures["copies"], *sizes.values())), bloom_filtered_joins(spark, figures["hashes"]):
+        return union_all(concurrently(spark, *[partial(repeats, number, name) for number, name in enumerate(KEYS)]))
 
 
 def orphan_reference_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -101,6 +115,18 @@ def roster_matches(sheets: Sheets) -> DataFrame:
     return matches.selectExpr("id AS typed_id", "row_count", "match AS roster_id", "distance", "candidates")
 
 
+def _repeated_hashes(sheets: Sheets, hashes: dict[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """Store each ``hash`` that repeats under its sheet's ``number``; count these ``hashes`` and their ``copies``."""
+    hashed = union_all(
+        sheets[name].select(F.lit(number).alias("number"), hashes[name].alias("hash"))
+        for number, name in enumerate(KEYS)
+    )
+    store = partial(write_table, path=scratch_folder(sheets.spark, "step"), partition_by=["number"])
+    # Each file will give a whole Bloom filter to merge, so they should be few and full.
+    repeated = with_copies(hashed).where("copies > 1").hint("rebalance", "number")
+    return measured(repeated, store, hashes=F.count("*"), copies=F.zeroifnull(F.sum("copies")))
+
+
 def _orphan_counts(foreign: ForeignKey) -> Column:
     """One foreign key's findings, as aggregates over the number of rows that each value has under each key."""
     rows, target_rows = (f"rows_{_KEYS_INVOLVED.index(key)}" for key in (foreign.source, foreign.target))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, ExitStack, contextmanager
@@ -26,6 +27,8 @@ SETTINGS = {
 # What one of the small tasks takes on: rows, and compressed bytes of a file or a shuffle.
 _ROWS_PER_TASK = 500_000
 _BYTES_PER_TASK = 4 << 20
+# A Bloom filter of this size lets about one in 2,000 other keys through.
+_BITS_PER_KEY = 16
 
 # Per session and changed setting: its own value, then that of each open block in the order in which they began.
 _overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
@@ -76,6 +79,24 @@ def rows_by_size(table: DataFrame) -> int:
     return size * _ROWS_PER_TASK // _BYTES_PER_TASK + 1
 
 
+def bloom_filtered_joins(spark: SparkSession, keys: int) -> AbstractContextManager[None]:
+    """For the length of a block, have a join to about that many stored keys drop other rows as they are scanned.
+
+    Spark does so with a Bloom filter where the keys come from a filtered scan, but by itself only if they are few
+    and the other table is huge. The session's limit on the size of a filter, by default 8 MB, stays in force.
+    """
+    keys = max(keys, 1)
+    settings = {
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": sys.maxsize,
+        "expectedNumItems": keys,
+        "maxNumItems": keys,
+        "numBits": keys * _BITS_PER_KEY,
+    }
+    prefix = "spark.sql.optimizer.runtime.bloomFilter"
+    return temporary_settings(spark, {f"{prefix}.{name}": str(value) for name, value in settings.items()})
+
+
 @contextmanager
 def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     block = object()

@@ -94,3 +94,14 @@ def test_the_pairs_of_short_trips_are_shuffled_once_as_numbers(spark, sheets, tm
         support.assert_matches_statement(job(spark, source), job, source)
     assert cost.shuffled_rows < 10 * len(stops)
     assert cost.shuffled_bytes < 300 * len(stops)
+
+
+def test_whole_rows_are_shuffled_only_for_repeated_keys(spark, sheets, tmp_path):
+    rng = random.Random(1)
+    trips = [support.trip(f"T{number}", trip_name=f"{rng.getrandbits(400):x}") for number in range(10_000)]
+    source = sheets(trip_roster=[*trips, *[trips[0]] * 2500, support.trip("T1")])
+    with costs(spark, tmp_path) as cost:
+        repeats = JOBS["key_uniqueness_audit"](spark, source).drop("sheet", "key_2")
+        support.assert_rows(repeats, [("T0", 2501, 1, False), ("T1", 2, 2, True)])
+    assert cost.shuffled_bytes < 20 * len(trips)
+    assert cost.shuffled_rows < 1.1 * len(trips)

@@ -36,6 +36,29 @@ def test_copies_of_a_key_are_told_from_conflicts(spark, sheets):
     )
 
 
+def test_blank_keys_repeat_and_cells_compare_exactly(spark, sheets, many_tasks):
+    source = sheets(
+        msa_lonlat=[
+            *[metro(None, None, longitude=value) for value in (math.nan, math.nan, None)],
+            *[metro("", longitude=value) for value in (0.0, -0.0)],
+            *[metro("Shifted", **{axis: 1.0}) for axis in ("longitude", "latitude")],
+        ],
+        trip_roster=[trip(None), trip(None), trip("")],
+        # A hash skips nulls, so keys with their blank on either side share one.
+        trip_visit=[stop("A", None), stop(None, "A"), stop("B", None), stop(None, "B"), stop(None, "B")],
+    )
+    assert_rows(
+        keys.key_uniqueness_audit(spark, source),
+        [
+            ("msa_lonlat", None, None, 3, 2, True),
+            ("msa_lonlat", "AA", "", 2, 1, False),
+            ("msa_lonlat", "AA", "Shifted", 2, 2, True),
+            ("trip_roster", None, None, 2, 1, False),
+            ("trip_visit", None, "B", 2, 1, False),
+        ],
+    )
+
+
 def test_blank_references_are_no_orphans_and_repeated_targets_do_not_count_twice(spark, sheets):
     visits = [metro("A"), metro("A", "BB"), metro("a"), metro("a"), metro("A", None)]
     source = sheets(msa_roster=[metro("A")] * 2, msa_visit=visits, trip_visit=[stop("T", "A")])
